@@ -26,3 +26,8 @@ def ascii_lower(text: Column) -> Column:
 def quote_name(name: str) -> str:
     """A column or table name in a form that survives dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(text: str) -> str:
+    """A text literal for the statements that take no parameters, such as table definitions."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -29,15 +29,20 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 def having_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """The rows of ``facts`` whose key occurs in ``table``; repeats there multiply nothing."""
-    aliases = [f"_wanted_{key}" for key in keys]
-    wanted = fence(table.select(*keys).distinct().toDF(*aliases), *aliases)
-    matches = [
-        F.col(key).eqNullSafe(F.col(alias)) if match_nulls else F.col(key) == F.col(alias)
-        for key, alias in zip(keys, aliases)
-    ]
-    return facts.join(wanted, matches, "left_semi")
+    return _filter_by_keys(facts, table, keys, "<=>" if match_nulls else "=", "left_semi")
+
+
+def lacking_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``facts`` whose key is null or does not occur in ``table``."""
+    return _filter_by_keys(facts, table, keys, "=", "left_anti")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
+def _filter_by_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str], equals: str, how: str) -> DataFrame:
+    aliases = [f"_wanted_{key}" for key in keys]
+    wanted = fence(table.select(*keys).distinct().toDF(*aliases), *aliases)
+    return facts.join(wanted, [F.expr(f"{quote_name(key)} {equals} {alias}") for key, alias in zip(keys, aliases)], how)

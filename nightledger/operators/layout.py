@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import quote_name
 
-COPIES_PER_TASK_ROW = 100_000
+COPIES_PER_BLOCK = 100_000
 
 
 def fence(df: DataFrame, *columns: str) -> DataFrame:
@@ -16,11 +16,19 @@ def fence(df: DataFrame, *columns: str) -> DataFrame:
     a later join on them gets a shuffle of its own. Other columns are pruned and filtered as usual.
     """
     others = [quote_name(name) for name in df.columns if name not in columns]
-    fenced = df.select(*others, F.inline(F.array(F.struct(*columns))))
-    return fenced.select(*map(quote_name, df.columns))
+    fenced = df.selectExpr(*others, f"inline(array(struct({', '.join(map(quote_name, columns))})))")
+    return fenced.selectExpr(*map(quote_name, df.columns))
 
 
-def repeat_rows(df: DataFrame, times: Column, block_size: int = COPIES_PER_TASK_ROW) -> DataFrame:
+def shared(df: DataFrame) -> DataFrame:
+    """Prepare a shuffled table for use by several branches of one query.
+
+    Spark reuses a shuffle only if the plans below it are identical, so no branch may prune it.
+    """
+    return fence(df, *df.columns)
+
+
+def repeat_rows(df: DataFrame, times: Column, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
     """Emit each row ``times`` times, which must be at least 1.
 
     The copies are dealt out in blocks, so a row that stands for billions is expanded by many tasks.

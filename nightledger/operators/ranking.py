@@ -1,12 +1,10 @@
-"""Positions and running totals that never put a whole table, or a whole group, into one task."""
+"""Picking the first rows of a table or of each group without sorting all rows in one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.sources.scratch import materialize
-
 
 def top_k_per_group(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int, position: str = "position"
@@ -20,43 +18,6 @@ def top_k_per_group(
     return df.withColumn(position, number).filter(F.col(position) <= k)
 
 
-def with_range_blocks(df: DataFrame, order_by: Sequence[Column | str], block: str) -> DataFrame:
-    """Cut the table into evenly sized blocks whose numbers ascend with the given order.
-
-    The bounds come from a sample, so the outcome is stored: a retried task must see the same blocks.
-    """
-    return materialize(df.repartitionByRange(*order_by).withColumn(block, F.spark_partition_id()), "blocks")
-
-
-def accumulate(
-    df: DataFrame,
-    keys: Sequence[str],
-    block: str,
-    order_by: Sequence[Column | str],
-    values: Mapping[str, Column],
-    combine: Callable[[Column | str], Column] = F.sum,
-) -> DataFrame:
-    """Add, for each of ``values``, its running sum (or ``F.max``, ``F.min``) within the group of ``keys``.
-
-    ``block`` names a column that never falls along ``order_by``. Each block is scanned by a task of its
-    own, starting from one extra row that carries the combined value of all earlier blocks.
-    """
-    rows = df.withColumns(dict(values))
-    earlier_blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(*keys, block)
-        .agg(*[combine(name).alias(name) for name in values])
-        .withColumns({name: combine(name).over(earlier_blocks) for name in values})
-    )
-    so_far = (
-        Window.partitionBy(*keys, block)
-        .orderBy("_is_row", *order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name in values})
-        .filter("_is_row")
-        .drop("_is_row")
-    )
+def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int, position: str = "position") -> DataFrame:
+    """The first ``k`` rows of the table, numbered from 1. Only those ``k`` rows are numbered."""
+    return df.orderBy(*order_by).limit(k).withColumn(position, F.row_number().over(Window.orderBy(*order_by)))

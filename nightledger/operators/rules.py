@@ -71,6 +71,13 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df
 
 
+def keep_positive(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Keep the rows in which all of the columns are above zero."""
+    for column in columns:
+        df = df.filter(F.col(column) > 0)
+    return df
+
+
 def fill_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace nulls in the numeric columns by 0."""
     return df.withColumns({name: F.coalesce(name, F.lit(0)) for name in columns})

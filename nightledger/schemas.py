@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 # Values with a business meaning. All are matched exactly, without trimming or case folding.
 CONFIRMED = "confirmed"
@@ -47,12 +47,62 @@ EXPORT_ORDER = "_export_order"
 LOAD_ID = "_load_id"
 TECHNICAL_COLUMNS = (RESCUED_DATA, "_rescued_data", EXPORT_ORDER, LOAD_ID, "row_no")
 
-LANDING_LINES = StructType(
-    [
-        StructField("file_path", StringType()),
-        StructField("line_no", LongType()),
-        StructField("line_text", StringType()),
-    ]
+BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
+
+# What cleaning makes of the agreed columns that do not stay text.
+_CLEAN_TYPES = {
+    "stars": "int",
+    "max_occupancy": "int",
+    "checkin_date": "timestamp_ntz",
+    "checkout_date": "timestamp_ntz",
+    "total_amount": MONEY.simpleString(),
+    "amount": MONEY.simpleString(),
+}
+_SILVER_TYPES = {
+    entity: {name: _CLEAN_TYPES.get(name, "string") for name in columns} | {"landed_at": "timestamp_ntz"}
+    for entity, columns in AGREED_COLUMNS.items()
+}
+_SILVER_TYPES["payments"] |= {"dq_orphan": "boolean", "dq_over_amount": "boolean"}
+
+_GOLD_TYPES = {
+    "kpi_daily_revenue": {"date": "date", "gross_revenue": "double", "bookings_count": "bigint"},
+    "kpi_cancellation_rate": {
+        "source": "string",
+        "total_bookings": "bigint",
+        "cancelled": "bigint",
+        "cancellation_rate_pct": "double",
+    },
+    "kpi_collection_rate": {
+        "hotel_id": "string",
+        "total_bookings_value": "double",
+        "total_payments_value": "double",
+        "collection_rate": "double",
+    },
+    "kpi_overbooking_alerts": {
+        "room_id": "string",
+        "booking_id_1": "string",
+        "booking_id_2": "string",
+        "overlap_start": "timestamp_ntz",
+        "overlap_end": "timestamp_ntz",
+    },
+    "kpi_customer_value": {
+        **dict.fromkeys(AGREED_COLUMNS["customers"], "string"),
+        "bookings_count": "bigint",
+        "revenue_sum": "double",
+        "avg_ticket": "double",
+    },
+}
+
+# The declared columns of the stored tables with their types, by layer and table. CSV needs them to be read back.
+DECLARED_TYPES = {SILVER: _SILVER_TYPES, GOLD: _GOLD_TYPES}
+
+LANDING_LINES = StructType().add("file_path", "string").add("line_no", "long").add("line_text", "string")
+LANDING_HEADERS = (
+    StructType()
+    .add("file_path", "string")
+    .add("header_line", "long")
+    .add("header_text", "string")
+    .add("header", ArrayType(StringType()))
 )
 
 
@@ -65,3 +115,8 @@ def raw_schema(entity: str) -> StructType:
     """An entity's agreed columns as text, with its delivery time and, where it matters, its export position."""
     position = [StructField("row_no", LongType())] if entity in ORDERED_ENTITIES else []
     return StructType([*position, *text_schema(AGREED_COLUMNS[entity]), StructField("landed_at", TimestampNTZType())])
+
+
+def raw_description(table: str) -> str:
+    """How the catalog describes a bronze table."""
+    return f"Raw {table}"

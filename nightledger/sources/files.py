@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips a file that is a week older than the newest it has seen.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path, under the session's settings."""
@@ -16,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, glob: str) -> bool:
+    """Whether any path matches the pattern."""
+    file_system, location = resolve(spark, glob)
+    return len(file_system.globStatus(location) or ()) > 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = resolve(spark, folder)

@@ -1,13 +1,20 @@
 """The raw exports: one Parquet table per entity, and one of landing-file lines, in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nightledger.schemas import ENTITIES, LANDING_LINES, raw_schema
+from nightledger.sources.files import KEEP_OLD_FILES
+
+
+def raw_path(data_dir: str, table: str) -> str:
+    """Where a folder of exports keeps a table."""
+    return f"{data_dir}/{table}.parquet"
 
 
 def read_raw(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """An entity's declared columns. Declaring them spares the job that would inspect the files."""
-    return spark.read.schema(raw_schema(entity)).parquet(f"{data_dir}/{entity}.parquet")
+    return spark.read.schema(raw_schema(entity)).parquet(raw_path(data_dir, entity))
 
 
 def read_all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -15,11 +22,17 @@ def read_all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {entity: read_raw(spark, data_dir, entity) for entity in ENTITIES}
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """An entity with every column that its files hold, declared or not."""
-    return spark.read.parquet(f"{data_dir}/{entity}.parquet")
-
-
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder's files as rows of ``file_path``, ``line_no`` and ``line_text``."""
-    return spark.read.schema(LANDING_LINES).parquet(f"{data_dir}/landing_lines.parquet")
+    return spark.read.schema(LANDING_LINES).parquet(raw_path(data_dir, "landing_lines"))
+
+
+def stream_deliveries(
+    spark: SparkSession, inbox: str, schema: StructType, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder, at any depth, as a stream.
+
+    Leave the batch size open for landing lines, of which a batch has to hold whole files.
+    """
+    batching = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **KEEP_OLD_FILES, **batching).parquet(inbox)
