@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import calendar_day
 from nightledger.functions.ratios import guarded_ratio, percent, sum_or_zero
 from nightledger.operators.joins import lookup, union_all
-from nightledger.operators.layout import fence, repeat_rows
+from nightledger.operators.layout import fence, repeat_rows, shared
 from nightledger.operators.overlaps import IntervalColumns, overlap_self_join
 from nightledger.operators.rules import as_double, drop_incomplete, filter_status
 from nightledger.plans.silver import silver_bookings, silver_customers, typed_payments
@@ -131,8 +131,7 @@ def alerts_of_pairs(pairs: DataFrame, extra: Sequence[Column] = ()) -> DataFrame
 
 def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     """Every pair of bookings that overlap in one room. Back-to-back stays raise nothing."""
-    stays = counted_stays(bookings)
-    return alerts_of_pairs(overlap_self_join(fence(stays, *stays.columns), STAY))
+    return alerts_of_pairs(overlap_self_join(shared(counted_stays(bookings)), STAY))
 
 
 def customer_totals(bookings: DataFrame, customers: DataFrame) -> DataFrame:
@@ -159,6 +158,17 @@ def customer_value(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     return with_average_ticket(customer_totals(bookings, customers))
 
 
+def all_kpis(bookings: DataFrame, customers: DataFrame, paid: DataFrame) -> dict[str, DataFrame]:
+    """The five KPIs, by the name of their table."""
+    return {
+        "kpi_daily_revenue": daily_revenue(bookings),
+        "kpi_cancellation_rate": cancellation_rate(bookings),
+        "kpi_collection_rate": collection_rate(bookings, paid),
+        "kpi_overbooking_alerts": overbooking_alerts(bookings),
+        "kpi_customer_value": customer_value(bookings, customers),
+    }
+
+
 def kpi_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue and bookings per check-in day."""
     return daily_revenue(silver_bookings(spark, data_dir))
