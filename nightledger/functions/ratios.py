@@ -22,7 +22,7 @@ def percent(part: Column, whole: Column) -> Column:
 def round_half_even(value: Column, digits: int) -> Column:
     """Scale a double, take the nearest integer with halves to even, and scale back, as NumPy does.
 
-    Spark's ``round`` and ``bround`` work on the decimal text instead and differ at 3.125 and 1.015.
+    Spark's own rounding functions work on the decimal text instead and differ at 3.125 and 1.015.
     """
     scale = 10**digits
     return F.rint(value * scale) / scale

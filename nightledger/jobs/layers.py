@@ -11,7 +11,7 @@ from nightledger.operators.rules import stamp_ingestion
 from nightledger.plans import kpis, silver
 from nightledger.plans.quality import booking_faults
 from nightledger.schemas import BRONZE, ENTITIES, GOLD, ORDERED_ENTITIES, SILVER, raw_description
-from nightledger.sources.csv import discover_tables, read_landing_table, with_export_order, with_source_file
+from nightledger.sources.csv_files import discover_tables, read_landing_table, with_export_order, with_source_file
 from nightledger.sources.csv_lake import CsvLake
 from nightledger.sources.warehouse import Warehouse
 

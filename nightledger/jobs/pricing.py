@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Row
 from nightledger.models.evaluation import regression_metrics
 from nightledger.models.features import labelled, split_sides, with_split
 from nightledger.models.fitted import FittedModel
-from nightledger.models.forest import PREDICTED_PRICE, fit_forest
+from nightledger.models.forest import fit_forest_on_cells, predict_prices, price_cells
 from nightledger.plans.silver import enrich_bookings
 from nightledger.schemas import GOLD
+from nightledger.sources.scratch import materialize
 from nightledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,8 +29,9 @@ class PriceRun(NamedTuple):
 def publish_predictions(warehouse: Warehouse, bookings: DataFrame, rooms: DataFrame, hotels: DataFrame) -> PriceRun:
     """Replace the gold table of enriched clean bookings with their features and ``predicted_price``."""
     rows = labelled(enrich_bookings(bookings, rooms, hotels))
-    forest = fit_forest(split_sides(with_split(rows))[0])
-    warehouse.write(GOLD, PREDICTIONS_TABLE, forest.score(rows, PREDICTED_PRICE), "Bookings with their predicted price")
+    cells = materialize(price_cells(with_split(rows), "split"), "cells")
+    forest = fit_forest_on_cells(split_sides(cells)[0])
+    warehouse.write(GOLD, PREDICTIONS_TABLE, predict_prices(rows, forest, cells), "Bookings with their predicted price")
 
     stored = with_split(warehouse.read(GOLD, PREDICTIONS_TABLE))
     metrics = regression_metrics(stored, split_sides(stored)[1]).first()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.ratios import sum_or_zero
 from nightledger.models.features import LABEL, split_sides, stored_split
 from nightledger.models.fitted import FittedModel
-from nightledger.models.forest import PREDICTED_PRICE, fit_forest
+from nightledger.models.forest import PREDICTED_PRICE, fit_forest, predict_prices
 from nightledger.operators.joins import union_all
 from nightledger.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ _KERNEL_REACH = 39
 
 def residuals(test: DataFrame, forest: FittedModel) -> DataFrame:
     """Each row's amount minus its prediction, so an underestimate is positive."""
-    scored = forest.score(test, PREDICTED_PRICE).select("booking_id", "duration_of_stay", LABEL, PREDICTED_PRICE)
+    scored = predict_prices(test, forest).select("booking_id", "duration_of_stay", LABEL, PREDICTED_PRICE)
     return scored.withColumn("residual", F.col(LABEL) - F.col(PREDICTED_PRICE))
 
 

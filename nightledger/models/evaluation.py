@@ -19,7 +19,7 @@ from nightledger.models.features import (
     stored_split,
     with_fold,
 )
-from nightledger.models.forest import PREDICTED_PRICE, fit_forest, fit_forest_on_cells
+from nightledger.models.forest import PREDICTED_PRICE, fit_forest, fit_forest_on_cells, predict_prices
 from nightledger.operators.joins import lookup, union_all
 from nightledger.plans.silver import bookings_enriched
 from nightledger.sources.scratch import materialize
@@ -57,7 +57,7 @@ def baseline_metrics(rows: DataFrame) -> DataFrame:
 def forest_metrics(rows: DataFrame) -> DataFrame:
     """How well the forest of the training rows predicts the test rows."""
     training, test = split_sides(rows)
-    return regression_metrics(rows, fit_forest(training).score(test, PREDICTED_PRICE))
+    return regression_metrics(rows, predict_prices(test, fit_forest(training)))
 
 
 def tune_depth(training: DataFrame, depths: Sequence[int] = TUNING_DEPTHS) -> DataFrame:
@@ -106,8 +106,7 @@ def backtest(enriched: DataFrame, start: str = BACKTEST_START) -> DataFrame:
     rows = materialize(rows, "features")
     past, later = rows.filter("past"), rows.filter("not past")
     return (
-        fit_forest(past)
-        .score(with_baseline(later, past), PREDICTED_PRICE)
+        with_baseline(predict_prices(later, fit_forest(past)), past)
         .groupBy("checkin_month")
         .agg(
             F.count("*").alias("row_count"),

@@ -12,7 +12,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.models.encoding import fit_encoder, slot_names
+from nightledger.models.encoding import VECTOR, fit_encoder, slot_names
 from nightledger.models.features import (
     CATEGORICAL_FEATURES,
     FEATURES,
@@ -24,9 +24,11 @@ from nightledger.models.features import (
     split_sides,
 )
 from nightledger.models.fitted import FittedModel
+from nightledger.operators.joins import lookup
+from nightledger.operators.layout import over_all_cores
 from nightledger.operators.ranking import top_k
 from nightledger.plans.silver import bookings_enriched
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import cached, materialize
 
 PREDICTED_PRICE = "predicted_price"
 
@@ -66,7 +68,18 @@ def fit_forest_on_cells(cells: DataFrame, max_depth: int = MAX_DEPTH) -> FittedM
     regressor = RandomForestRegressor(
         weightCol="weight", numTrees=TREES, maxDepth=max_depth, featureSubsetStrategy="all", seed=SEED
     )
-    return FittedModel.of(*encoder.stages, regressor.fit(encoder.transform(laid_out)))
+    with cached(encoder.transform(laid_out).select(VECTOR, "label", "weight")) as encoded:
+        return FittedModel.of(*encoder.stages, regressor.fit(encoded))
+
+
+def predict_prices(rows: DataFrame, forest: FittedModel, cells: DataFrame | None = None) -> DataFrame:
+    """Add ``predicted_price`` to rows that have all features.
+
+    Walking 100 trees costs far more than joining a row, so each combination of features is scored once. They
+    are taken from ``cells``, if the caller has those of the rows at hand, or else from a second read of the rows.
+    """
+    combinations = over_all_cores((rows if cells is None else cells).select(*FEATURES).distinct())
+    return lookup(rows, forest.score(combinations.sortWithinPartitions(*FEATURES), PREDICTED_PRICE), FEATURES)
 
 
 def feature_importance(spark: SparkSession, forest: FittedModel, k: int = TOP_FEATURES) -> DataFrame:
@@ -82,7 +95,8 @@ def feature_importance(spark: SparkSession, forest: FittedModel, k: int = TOP_FE
 def estimate_missing_amounts(enriched: DataFrame, forest: FittedModel) -> DataFrame:
     """The forest's price for the bookings that lack nothing but a usable amount."""
     unpriced = priceable(enriched).filter(F.isnull(LABEL)).select("booking_id", "hotel_id", "status", *FEATURES)
-    return forest.score(unpriced, "estimated_amount")
+    estimates = predict_prices(materialize(unpriced, "unpriced"), forest)
+    return estimates.withColumnRenamed(PREDICTED_PRICE, "estimated_amount")
 
 
 def trained_forest(spark: SparkSession, data_dir: str) -> FittedModel:

@@ -1,7 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Nothing here forces a broadcast. Spark broadcasts a side whose estimated or measured size is under its
-threshold; otherwise it shuffles both and lets adaptive execution split the oversized partitions.
+threshold; otherwise it shuffles both, and adaptive execution splits the oversized partitions.
+
+It does so only if both sides come straight out of a shuffle and no later step counts on the join's
+partitioning. A grouping by the same key just before or after the join would therefore leave the hot key
+to a single task. Fences on the keys, at both ends, rule that out.
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,16 +19,11 @@ from nightledger.operators.layout import fence
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``table`` to ``facts``, whose columns come first and win where names clash.
-
-    Adaptive execution splits a hot key only if both sides come straight out of a shuffle. A table that
-    was just grouped or deduplicated by the key would skip that shuffle, and leave the hot key of
-    ``facts`` to a single task; the fence prevents it.
-    """
+    """Join ``table`` to ``facts``, whose columns come first and win where names clash."""
     taken = {name.lower() for name in facts.columns}
     added = [quote_name(name) for name in table.columns if name.lower() not in taken]
-    joined = facts.join(fence(table.select(*keys, *added), *keys), list(keys), how)
-    return joined.select(*map(quote_name, facts.columns), *added)
+    joined = facts.join(fence(table.selectExpr(*map(quote_name, keys), *added), *keys), list(keys), how)
+    return fence(joined.selectExpr(*map(quote_name, facts.columns), *added), *keys)
 
 
 def having_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
@@ -43,6 +42,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _filter_by_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str], equals: str, how: str) -> DataFrame:
-    aliases = [f"_wanted_{key}" for key in keys]
+    aliases = [f"_wanted_{number}" for number in range(len(keys))]
     wanted = fence(table.select(*keys).distinct().toDF(*aliases), *aliases)
-    return facts.join(wanted, [F.expr(f"{quote_name(key)} {equals} {alias}") for key, alias in zip(keys, aliases)], how)
+    matches = [F.expr(f"{quote_name(key)} {equals} {alias}") for key, alias in zip(keys, aliases)]
+    return fence(facts.join(wanted, matches, how), *keys)

@@ -28,6 +28,11 @@ def shared(df: DataFrame) -> DataFrame:
     return fence(df, *df.columns)
 
 
+def over_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out rows that are small but costly to work on, which adaptive execution would put into one task."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *map(quote_name, df.columns))
+
+
 def repeat_rows(df: DataFrame, times: Column, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
     """Emit each row ``times`` times, which must be at least 1.
 
@@ -35,4 +40,4 @@ def repeat_rows(df: DataFrame, times: Column, block_size: int = COPIES_PER_BLOCK
     """
     blocks = df.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-block_size))))
     copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(block_size)).cast("int"))
-    return blocks.repartition(*blocks.columns).withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
+    return over_all_cores(blocks).withColumn("_copy", F.explode(copies)).drop("_left", "_copy")

@@ -107,11 +107,10 @@ def frequent_customers(bookings: DataFrame, share: float = FREQUENT_SHARE) -> Da
         .groupBy("_lane")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(customer_id, {FREQUENT_COUNTERS}) as sketch"))
     )
+    # Grouping by a constant spares the merge any task without sketches, on which it fails.
     return (
-        lanes.agg(
-            F.sum("rows").alias("total_rows"),
-            F.expr(f"approx_top_k_combine(sketch, {FREQUENT_COUNTERS}) as sketch"),
-        )
+        lanes.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {FREQUENT_COUNTERS}) as sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_possible}))", "total_rows")
         .toDF("customer_id", "rows_estimate", "total_rows")
         .filter(F.col("rows_estimate") >= share * F.col("total_rows"))

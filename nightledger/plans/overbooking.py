@@ -56,34 +56,25 @@ def oversold_periods(bookings: DataFrame) -> DataFrame:
 def cluster_alerts(bookings: DataFrame) -> DataFrame:
     """Group the bookings that raise alerts into cases tied together by chains of overlaps.
 
-    Within a room a sweep finds the chains, as islands in time. What is left for a graph search are the
-    few bookings whose versions lie on different islands.
+    Within a room a sweep finds the chains, as islands in time, each known by its least booking id: its
+    ``leader``. What is left for a graph search are the few bookings whose versions lie on different islands.
     """
-    on_island = drop_incomplete(with_islands(_stored_intervals(bookings), ["room_id"]), ["island"])
-    stays = materialize(on_island.select("room_id", "island", "booking_id"), "islands")
-    contested = (
-        stays.groupBy("room_id", "island")
-        .agg(F.min("booking_id").alias("leader"), F.max("booking_id").alias("last"))
-        .filter("leader < last")
-    )
-    members = materialize(
-        lookup(stays, contested, ["room_id", "island"]).select("booking_id", "room_id", "leader"), "members"
-    )
-
-    leaders = shared(members.groupBy("booking_id").agg(F.min("leader").alias("leader")))
-    bridges = lookup(members, leaders.toDF("booking_id", "other"), ["booking_id"]).select("leader", "other")
-    components = connected_components(bridges)
+    members = materialize(_island_members(bookings), "members")
+    homes = shared(members.groupBy("booking_id").agg(F.min("leader").alias("leader")))
+    bridges = lookup(members, homes.withColumnRenamed("leader", "home"), ["booking_id"])
+    components = connected_components(bridges.select("leader", "home"))
 
+    per_leader = union_all([homes.groupBy("leader").count(), members.filter("booking_id = leader")])
     clusters = (
-        with_component(members, "leader", components)
+        with_component(per_leader, "leader", components)
         .groupBy("component")
         .agg(
-            F.min("booking_id").alias("cluster_id"),
-            F.count_distinct("booking_id").alias("cluster_size"),
+            F.min("leader").alias("cluster_id"),
+            F.sum("count").alias("cluster_size"),
             F.count_distinct("room_id").alias("cluster_rooms"),
         )
     )
-    return lookup(with_component(leaders, "leader", components), clusters, ["component"]).drop("leader", "component")
+    return lookup(with_component(homes, "leader", components), clusters, ["component"]).drop("leader", "component")
 
 
 def relocate(bookings: DataFrame, rooms: DataFrame, limits: TaskLimits = TaskLimits()) -> DataFrame:
@@ -132,6 +123,18 @@ def _stored_intervals(bookings: DataFrame, *carried: Column) -> DataFrame:
     return materialize(stays.drop("checkin_date", "checkout_date"), "stays")
 
 
+def _island_members(bookings: DataFrame) -> DataFrame:
+    """The ``booking_id``, ``room_id`` and ``leader`` of the stays on islands of two or more bookings."""
+    on_island = drop_incomplete(with_islands(_stored_intervals(bookings), ["room_id"]), ["island"])
+    stays = materialize(on_island.select("room_id", "island", "booking_id"), "islands")
+    contested = (
+        stays.groupBy("room_id", "island")
+        .agg(F.min("booking_id").alias("leader"), F.max("booking_id").alias("last"))
+        .filter("leader < last")
+    )
+    return lookup(stays, contested, ["room_id", "island"]).select("booking_id", "room_id", "leader")
+
+
 def _pairs_per_room(stays: DataFrame) -> DataFrame:
     """Count each room's alerts and conflicts by inclusion and exclusion.
 

@@ -10,8 +10,6 @@ from nightledger.operators.joins import lookup
 from nightledger.schemas import AGREED_COLUMNS, EXPORT_ORDER, INVALID_COUNTRY, VALID_CURRENCIES
 from nightledger.sources.raw import read_raw
 
-PAYMENT_FLAGS = ("dq_orphan", "dq_over_amount")
-
 # What decides between versions of a booking, most significant first. The greatest value wins.
 VERSION_ORDER = ("landed_at", *AGREED_COLUMNS["bookings"][1:])
 

@@ -1,7 +1,6 @@
 """The bronze, silver and gold layers as described tables in the session's catalog."""
 
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
@@ -12,7 +11,6 @@ from nightledger.sources import files
 from nightledger.sources.scratch import scratch_folder
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Table ``name`` of a layer is ``<prefix><layer>.<name>_<layer>``, stored in ``<root>/<layer>/<name>``.
 
@@ -20,9 +18,10 @@ class Warehouse:
     Replacing a Parquet table is not atomic: a run that fails half way has to be repeated.
     """
 
-    spark: SparkSession
-    root: str
-    prefix: str = ""
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+        self.spark = spark
+        self.root = files.absolute(spark, root)
+        self.prefix = prefix
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -68,9 +67,10 @@ class Warehouse:
 
     def attach(self, layer: str, name: str, description: str, path: str | None = None) -> None:
         """Make Parquet files, by default those in the table's own folder, known as that table, unless it is."""
+        location = files.absolute(self.spark, path) if path else self.path(layer, name)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table(layer, name)} USING parquet "
-            f"LOCATION {quote_text(path or self.path(layer, name))} COMMENT {quote_text(description)}"
+            f"LOCATION {quote_text(location)} COMMENT {quote_text(description)}"
         )
 
     def prepare_for_loads(self, layer: str, name: str, schema: StructType, description: str) -> None:
@@ -89,6 +89,11 @@ class Warehouse:
         if has_loads:
             self.spark.catalog.recoverPartitions(table)
 
+    def first_load(self, layer: str, name: str) -> DataFrame | None:
+        """The rows of load 0 with the columns that they came in, if it has been written."""
+        path = f"{self.path(layer, name)}/{LOAD_ID}=0"
+        return self.spark.read.parquet(path) if files.matches_any(self.spark, f"{path}/*.parquet") else None
+
     def append_load(self, layer: str, name: str, load_id: int, rows: DataFrame) -> None:
         """Add rows as a partition of their own, so that repeating a load replaces it instead of doubling it.
 

@@ -4,7 +4,7 @@ Every entity has a stream and a checkpoint of its own. A batch becomes one parti
 batch that is repeated after a failure replaces itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,40 +28,49 @@ from nightledger.schemas import (
     raw_description,
     text_schema,
 )
-from nightledger.sources import csv
+from nightledger.sources import csv_files
 from nightledger.sources.text import numbered
 from nightledger.sources.warehouse import Warehouse
-from nightledger.streaming.queries import await_all, start
+from nightledger.streaming.queries import start
 
 
 def ingest_new_csv(warehouse: Warehouse, landing: str) -> None:
     """Load what has arrived through Spark's CSV reader, which lets values span lines.
 
-    All files of an entity must have the same header; one that differs fails the run. For exports whose
-    headers drift, use :func:`ingest_new_lines`.
+    All files of an entity must have the header of its first load; one that differs fails the run. For
+    exports whose headers drift, use :func:`ingest_new_lines`.
     """
     spark = warehouse.spark
-    delivered = csv.discover_tables(spark, landing)
+
+    def expected_header(entity: str) -> Sequence[str]:
+        loaded = warehouse.first_load(BRONZE, entity)
+        if loaded is not None:
+            return loaded.drop(RESCUED_DATA, EXPORT_ORDER, INGESTION_DATE).columns
+        return csv_files.read_header(spark, landing, entity) or AGREED_COLUMNS[entity]
 
     def ingest(entity: str) -> None:
-        columns = csv.read_header(spark, landing, entity) if entity in delivered else AGREED_COLUMNS[entity]
-        rows = csv.stream_landing_table(spark, landing, entity, columns)
+        columns = expected_header(entity)
+        rows = csv_files.stream_landing_table(spark, landing, entity, columns)
         ordered = entity in ORDERED_ENTITIES
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            batch = csv.with_export_order(batch) if ordered else batch
+            batch = csv_files.with_export_order(batch) if ordered else batch
             warehouse.append_load(BRONZE, entity, batch_id, stamp_ingestion(batch))
 
         warehouse.prepare_for_loads(BRONZE, entity, bronze_schema(entity, columns), raw_description(entity))
-        rows = csv.with_source_file(rows) if ordered else rows
+        rows = csv_files.with_source_file(rows) if ordered else rows
         start(rows.writeStream.foreachBatch(append), warehouse.checkpoint(entity)).awaitTermination()
 
     run_together(spark, [partial(ingest, entity) for entity in ENTITIES])
 
 
-def ingest_new_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Load what a stream of whole files' lines has brought for the five entities. Other files are ignored."""
-    await_all(start_line_ingestion(warehouse, lines, entity) for entity in ENTITIES)
+def ingest_new_lines(warehouse: Warehouse, lines_for: Callable[[str], DataFrame]) -> None:
+    """Load what has arrived, given for each entity a stream of whole files' lines. Other files in it are ignored."""
+
+    def ingest(entity: str) -> None:
+        start_line_ingestion(warehouse, lines_for(entity), entity).awaitTermination()
+
+    run_together(warehouse.spark, [partial(ingest, entity) for entity in ENTITIES])
 
 
 def start_line_ingestion(

@@ -1,6 +1,6 @@
-"""Starting and awaiting streaming queries."""
+"""Starting streaming queries whose output takes effect exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,16 +38,3 @@ def start_updating(
             store.commit(batch_id)
 
     return start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), f"{store.folder}/_checkpoint", interval)
-
-
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until the queries end. If one fails, the others are stopped before its error is raised."""
-    started = []
-    try:
-        for query in queries:
-            started.append(query)
-        for query in started:
-            query.awaitTermination()
-    finally:
-        for query in started:
-            query.stop()

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.models.features import LABEL, labelled
+from nightledger.models.features import FEATURES, LABEL, labelled
 from nightledger.models.fitted import FittedModel
-from nightledger.models.forest import PREDICTED_PRICE
+from nightledger.models.forest import PREDICTED_PRICE, predict_prices
 from nightledger.plans.silver import clean_bookings, enrich_bookings
-from nightledger.streaming.queries import start_appending
+from nightledger.sources.loads import LoadStore
+from nightledger.sources.scratch import cached
+from nightledger.streaming.queries import start_updating
 
 
 def start_price_scoring(
@@ -15,12 +17,23 @@ def start_price_scoring(
     rooms: DataFrame,
     hotels: DataFrame,
     forest: FittedModel,
-    folder: str,
+    store: LoadStore,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each eligible booking with its predicted price to the table in ``folder``.
+    """Append each eligible booking with its predicted price.
 
     The clean ``rooms`` and ``hotels`` are read for every batch, so they should be stored tables.
     """
-    scored = forest.score(labelled(enrich_bookings(clean_bookings(raw_bookings), rooms, hotels)), PREDICTED_PRICE)
-    return start_appending(scored.select("booking_id", "duration_of_stay", LABEL, PREDICTED_PRICE), folder, interval)
+
+    def update(batch: DataFrame) -> None:
+        with cached(batch):
+            scored = predict_prices(batch, forest)
+            store.append("scored", scored.select("booking_id", "duration_of_stay", LABEL, PREDICTED_PRICE))
+
+    rows = labelled(enrich_bookings(clean_bookings(raw_bookings), rooms, hotels))
+    return start_updating(rows.select("booking_id", *FEATURES, LABEL), store, update, interval)
+
+
+def scored_bookings(store: LoadStore) -> DataFrame:
+    """The rows that :func:`start_price_scoring` has appended."""
+    return store.history("scored")

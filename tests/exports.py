@@ -1,7 +1,7 @@
 """Small folders of raw exports, built by the tests. All names, addresses and corrupted lines are made up."""
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nightledger.schemas import AGREED_COLUMNS, ENTITIES, LANDING_LINES, raw_schema
+from nightledger.sources.raw import stream_deliveries
 
 LANDED = datetime(2024, 1, 1, 8)
 
@@ -59,6 +60,14 @@ def lines_of(files: Mapping[str, Sequence[str]]) -> list[dict[str, object]]:
     ]
 
 
+def deliver(landing: Path, files: Mapping[str, str]) -> str:
+    """Put files, given by path and content, into a landing folder, and return the folder."""
+    for path, content in files.items():
+        (landing / path).parent.mkdir(parents=True, exist_ok=True)
+        (landing / path).write_bytes(content.encode())
+    return str(landing)
+
+
 def write_exports(folder: Path, **tables: Sequence[Mapping[str, object]]) -> str:
     """Write all six tables, of which those not given are empty, and return the folder."""
     for name in (*ENTITIES, "landing_lines"):
@@ -66,6 +75,17 @@ def write_exports(folder: Path, **tables: Sequence[Mapping[str, object]]) -> str
     return str(folder)
 
 
+def shuffled_waves(spark: SparkSession, data_dir: str, inboxes: Path, *entities: str) -> Iterator[list[DataFrame]]:
+    """Let a folder's tables arrive in two random halves, yielding their streams after each."""
+    for wave in range(2):
+        for entity in entities:
+            table = pq.read_table(f"{data_dir}/{entity}.parquet")
+            order = random.Random(entity).sample(range(len(table)), len(table))
+            (inboxes / entity).mkdir(exist_ok=True)
+            pq.write_table(table.take(order[wave::2]), inboxes / entity / f"{wave}.parquet")
+        yield [stream_deliveries(spark, str(inboxes / entity), raw_schema(entity)) for entity in entities]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict[str, object]]]:
     """Tables in which few ids collide often and every column is dirty in every known way."""
     rng = random.Random(seed)
