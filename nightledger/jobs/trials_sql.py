@@ -29,13 +29,17 @@ FROM ({kpis_sql.CANCELLATION_RATE})
 
 def column_accounts(layer: str, tables: Mapping[str, str], count_flags: bool = False) -> str:
     """The statement for the rows, non-null values and total of every declared column of a layer's tables."""
-    summed = ("int", "bigint", "double", "decimal") + (("boolean",) if count_flags else ())
+
+    def total(column: str, kind: str) -> str:
+        if kind == "boolean" and count_flags:
+            return f"count(*) FILTER ({column})"
+        return f"fsum({column})" if kind.startswith(("int", "bigint", "double", "decimal")) else "NULL"
 
     def account(name: str) -> str:
         columns = " UNION ALL ".join(
             f"""SELECT '{f"{SILVER}_{name}" if layer == SILVER else name}' AS table_name, '{column}' AS column_name,
                        count(*) AS row_count, count({column}) AS filled_count,
-                       fsum({column if kind.startswith(summed) else "NULL"}::DOUBLE) AS total FROM stored"""
+                       ({total(column, kind)})::DOUBLE AS total FROM stored"""
             for column, kind in DECLARED_TYPES[layer][name].items()
         )
         return f"(WITH stored AS MATERIALIZED ({tables[name]}) {columns})"
@@ -57,7 +61,8 @@ FROM ({_RAW_SIZES})
 
 SILVER_ACCOUNT = f"""
 SELECT table_name, column_name, raw_rows AS input_rows, row_count, filled_count, total
-FROM ({column_accounts(SILVER, SILVER_TABLES, count_flags=True)}) JOIN ({_RAW_SIZES}) ON table_name = 'silver_' || entity
+FROM ({column_accounts(SILVER, SILVER_TABLES, count_flags=True)})
+JOIN ({_RAW_SIZES}) ON table_name = 'silver_' || entity
 """
 
 GOLD_ACCOUNT = f"SELECT * FROM ({column_accounts(GOLD, GOLD_TABLES)})"

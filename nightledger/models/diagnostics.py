@@ -75,7 +75,8 @@ def residual_density(errors: DataFrame, points: int = DENSITY_POINTS) -> DataFra
         F.count(residual), F.min(residual), F.max(residual), F.stddev_samp(residual)
     ).first()
     if least == greatest:
-        return errors.sparkSession.createDataFrame([], "point_no int, residual double, density double, bandwidth double")
+        schema = "point_no int, residual double, density double, bandwidth double"
+        return errors.sparkSession.createDataFrame([], schema)
 
     bandwidth, step = deviation * count ** (-1 / 5), (greatest - least) / (points - 1)
     point = _grid_point(index, least, greatest, points - 1)

@@ -93,8 +93,9 @@ def tune_depth(training: DataFrame, depths: Sequence[int] = TUNING_DEPTHS) -> Da
     fit_cells = run_together(spark, [partial(other_folds, fold) for fold in range(FOLDS)])
     trials = run_together(spark, [partial(trial, depth, fold) for depth in depths for fold in range(FOLDS)])
     results = materialize(union_all(trials), "trials")
-    ranking = results.groupBy("max_depth").agg(F.avg("rmse").alias("mean")).orderBy(F.asc_nulls_last("mean"), "max_depth")
-    return results.withColumn("chosen", F.col("max_depth") == ranking.first().max_depth)
+    means = results.groupBy("max_depth").agg(F.avg("rmse").alias("mean"))
+    best = means.orderBy(F.asc_nulls_last("mean"), "max_depth").first()
+    return results.withColumn("chosen", F.col("max_depth") == best.max_depth)
 
 
 def backtest(enriched: DataFrame, start: str = BACKTEST_START) -> DataFrame:

@@ -20,5 +20,6 @@ def aggregate_grains(df: DataFrame, grains: Mapping[str, Sequence[str]], *measur
         {"grain": name, **{key: F.col(key) if key in grain else None for key in keys}} for name, grain in grains.items()
     ]
     stacked = df.select(stack_rows(*levels), *df.drop(*keys).columns)
-    blanks = [df.sparkSession.range(0, 1, 1, 1).select(F.lit(name).alias("grain")) for name in grains if not grains[name]]
+    one_row = df.sparkSession.range(1, numPartitions=1)
+    blanks = [one_row.select(F.lit(name).alias("grain")) for name in grains if not grains[name]]
     return union_all([stacked, *blanks]).groupBy("grain", *keys).agg(*measures)

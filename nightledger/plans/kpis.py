@@ -64,7 +64,7 @@ def paid_per_booking_unflagged(bookings: DataFrame, payments: DataFrame) -> Data
     Flagging repeats a payment for every row of its booking id. Multiplying by the number of those rows
     gives the same sum without building the pairs.
     """
-    entries = union_all([bookings.select("booking_id", F.lit(1).alias("rows")), payments.select("booking_id", "amount")])
+    entries = union_all([bookings.selectExpr("booking_id", "1 as rows"), payments.select("booking_id", "amount")])
     paid = entries.groupBy("booking_id").agg((F.sum("amount") * F.sum("rows")).alias("paid"))
     return drop_incomplete(paid, ["paid"])
 

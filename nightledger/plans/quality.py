@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.parsing import parse_amount, parse_timestamp
+from nightledger.functions.parsing import parse_amount
 from nightledger.functions.ratios import sum_or_zero
 from nightledger.functions.rows import stack_rows
 from nightledger.functions.text import is_blank
@@ -154,7 +154,7 @@ def _with_read_values(raw: DataFrame, **parsers: Callable[[Column], Column]) ->
 
 
 def _read_bookings(raw: DataFrame) -> DataFrame:
-    return _with_read_values(raw, checkin_date=parse_timestamp, checkout_date=parse_timestamp, total_amount=parse_amount)
+    return _with_read_values(raw, **silver.BOOKING_PARSERS)
 
 
 def _unreadable(column: str) -> Column:

@@ -18,14 +18,15 @@ _BAD_ARRIVAL = "checkin_date IS NOT NULL AND arrival IS NULL"
 _BAD_DEPARTURE = "checkout_date IS NOT NULL AND departure IS NULL"
 _BAD_TOTAL = "total_amount IS NOT NULL AND total IS NULL"
 _BAD_CURRENCY = f"currency NOT IN {CURRENCIES}"
+_NUMBERED = "SELECT row_number() OVER (PARTITION BY {}) AS n FROM {}"
 
 RULE_HITS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS rows_checked, count(*) FILTER ({hit}) AS rows_hit
         FROM ({rows})"""
     for table, rule, rows, hit in [
         ("hotels", "country_dropped", "FROM hotels", "country IS NULL OR country = 'XX'"),
-        ("rooms", "repeat_dropped", "SELECT row_number() OVER (PARTITION BY room_id) AS n FROM rooms", "n > 1"),
-        ("customers", "repeat_dropped", "SELECT row_number() OVER (PARTITION BY customer_id) n FROM customers", "n > 1"),
+        ("rooms", "repeat_dropped", _NUMBERED.format("room_id", "rooms"), "n > 1"),
+        ("customers", "repeat_dropped", _NUMBERED.format("customer_id", "customers"), "n > 1"),
         ("customers", "blank_email", "FROM customers", f"trim(email, {WHITE_SPACE}) = ''"),
         ("bookings", "unreadable_date", BOOKINGS_AS_READ, f"{_BAD_ARRIVAL} OR {_BAD_DEPARTURE}"),
         ("bookings", "inverted_dates", BOOKINGS_AS_READ, "arrival > departure"),

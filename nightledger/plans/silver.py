@@ -13,6 +13,7 @@ from nightledger.sources.raw import read_raw
 # What decides between versions of a booking, most significant first. The greatest value wins.
 VERSION_ORDER = ("landed_at", *AGREED_COLUMNS["bookings"][1:])
 
+BOOKING_PARSERS = {"checkin_date": parse_timestamp, "checkout_date": parse_timestamp, "total_amount": parse_amount}
 _DELIVERY_TIME = {"landed_at": lambda text: text.try_cast("timestamp_ntz")}
 
 
@@ -36,9 +37,8 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 def clean_bookings(raw: DataFrame) -> DataFrame:
     """Type every booking, swap inverted dates, and null negative amounts and invalid currencies."""
-    parsers = {"checkin_date": parse_timestamp, "checkout_date": parse_timestamp, "total_amount": parse_amount}
     return (
-        rules.parse_columns(rules.drop_technical(raw), parsers | _DELIVERY_TIME)
+        rules.parse_columns(rules.drop_technical(raw), BOOKING_PARSERS | _DELIVERY_TIME)
         .transform(rules.repair_interval, "checkin_date", "checkout_date")
         .transform(rules.negative_to_null, "total_amount")
         .transform(rules.restrict_to_domain, "currency", VALID_CURRENCIES)

@@ -7,7 +7,8 @@ CURRENCIES = "('EUR', 'USD', 'GBP')"
 def read_time(column: str) -> str:
     """The expression that reads text as a time."""
     text, pattern = f"trim({column}, {WHITE_SPACE})", r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-    return f"if(regexp_full_match({text}, '{pattern}') AND {text} NOT LIKE '0000%', try_cast({text} AS TIMESTAMP), NULL)"
+    readable = f"regexp_full_match({text}, '{pattern}') AND {text} NOT LIKE '0000%'"
+    return f"if({readable}, try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def read_amount(column: str) -> str:

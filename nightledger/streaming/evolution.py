@@ -48,10 +48,11 @@ def start_evolving_ingestion(
         warehouse.append_load(BRONZE, headers_table, batch_id, file_headers(batch, lower_case=True))
         headers = warehouse.read(BRONZE, headers_table).filter(F.col(LOAD_ID) == batch_id).drop(LOAD_ID)
         records = bind_records(batch, _columns_for(headers, entity), headers)
+        sound = as_bronze_rows(records.filter("sound"), entity)
         run_together(
             warehouse.spark,
             [
-                lambda: warehouse.append_load(BRONZE, entity, batch_id, as_bronze_rows(records.filter("sound"), entity)),
+                lambda: warehouse.append_load(BRONZE, entity, batch_id, sound),
                 lambda: warehouse.append_load(BRONZE, quarantine_table, batch_id, malformed(records)),
             ],
         )

@@ -49,12 +49,9 @@ def start_payment_matching(
     raw_payments: DataFrame, raw_bookings: DataFrame, store: LoadStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append each payment with every row of its booking that landed around the same time, flagged if excessive."""
-    events = union_all(
-        [
-            type_payments(raw_payments).selectExpr("booking_id", "landed_at", "amount", "true as paid"),
-            clean_bookings(raw_bookings).selectExpr("booking_id", "landed_at", "hotel_id", "total_amount", "false as paid"),
-        ]
-    )
+    payments = type_payments(raw_payments).select("booking_id", "landed_at", "amount")
+    bookings = clean_bookings(raw_bookings).select("booking_id", "landed_at", "hotel_id", "total_amount")
+    events = union_all([payments.withColumn("paid", F.lit(True)), bookings.withColumn("paid", F.lit(False))])
 
     def update(batch: DataFrame) -> None:
         new = store.append("events", batch.withColumn("day", _day_number("landed_at")))
@@ -78,9 +75,10 @@ def _match(with_payments: DataFrame, with_bookings: DataFrame) -> DataFrame:
         "booking_id", "hotel_id", "landed_at as booking_landed_at", "total_amount"
     )
     delay = F.col("payment_landed_at") - F.col("booking_landed_at")
+    earliest, latest = F.make_dt_interval(F.lit(-DAYS_BEFORE_BOOKING)), F.make_dt_interval(F.lit(DAYS_AFTER_BOOKING))
     return (
         payments.join(bookings, "booking_id")
-        .filter(delay.between(F.make_dt_interval(F.lit(-DAYS_BEFORE_BOOKING)), F.make_dt_interval(F.lit(DAYS_AFTER_BOOKING))))
+        .filter(delay.between(earliest, latest))
         .select("booking_id", "hotel_id", "payment_landed_at", "booking_landed_at", "amount", "total_amount")
         .withColumn("dq_over_amount", payment_flags(F.col("amount"), F.col("total_amount"))["dq_over_amount"])
     )

@@ -37,4 +37,5 @@ def start_updating(
             update(batch)
             store.commit(batch_id)
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), f"{store.folder}/_checkpoint", interval)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return start(writer, f"{store.folder}/_checkpoint", interval)

@@ -169,8 +169,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict[str, object]]]:
         extras = [["Ref", "ref"], ["É", "é", "a.b c", "line_no", "ingestion_date", "fields", "x`y"], [None], agreed[:1]]
         header = [agreed, agreed, agreed[::-1], agreed[1:], *[agreed + extra for extra in extras]][variant]
         lines = [csv_line([row.get(name, dirty(None, ["7"], 0.5)) for name in header]) for row in records(entity)]
-        broken = [dirty(line, ["", " ", line + ",x", line + ",", line.rpartition(",")[0], '"' + line]) for line in lines]
-        return [""] * (variant % 2) + [csv_line(header)] + broken
+        lines = [dirty(line, ["", " ", line + ",x", line + ",", line.rpartition(",")[0], '"' + line]) for line in lines]
+        return [""] * (variant % 2) + [csv_line(header)] + lines
 
     def records(entity: str) -> list[dict[str, object]]:
         return [makers[entity]() | {"booking_id": identifier("B", 40)} for _ in range(rng.choice([1, 2, 9, 20]))]

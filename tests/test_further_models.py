@@ -46,8 +46,8 @@ def test_price_ranges_cover_nine_in_ten_and_widen_with_price(spark, medium, base
 
 def test_price_ranges_need_twenty_training_rows(spark, small):
     training, test = split_sides(stored_split(spark, small))
-    counts = [nightly_rate.predict_ranges(training.orderBy("booking_id").limit(n).union(test)).count() for n in (19, 20)]
-    assert counts == [0, test.count()]
+    for size, expected in [(19, 0), (20, test.count())]:
+        assert nightly_rate.predict_ranges(training.orderBy("booking_id").limit(size).union(test)).count() == expected
 
 
 def test_cancellation_risk_is_calibrated_and_beats_the_rate_per_channel(spark, medium):

@@ -81,7 +81,13 @@ def test_changed_files_replace_their_rows(spark, store):
     folder = F.substring_index("file_path", "/", 1)
     assert_same_rows(
         landing.account_for_payment_files(store).withColumn("file_path", folder),
-        [("same", 1, 2, 3.0), ("archived", 1, 2, 3.0), ("edited", 2, 3, 20.0), ("emptied", 2, 0, None), ("new", 2, 1, 5.0)],
+        [
+            ("same", 1, 2, 3.0),
+            ("archived", 1, 2, 3.0),
+            ("edited", 2, 3, 20.0),
+            ("emptied", 2, 0, None),
+            ("new", 2, 1, 5.0),
+        ],
     )
     assert landing.rows_of_current_files(store).count() == 8
     assert_same_rows(landing.rows_of_current_files(store, "quarantine").select(folder), [("same",), ("archived",)])

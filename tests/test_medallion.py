@@ -102,7 +102,8 @@ def test_csv_reload_replaces_every_layer(spark, tmp_path):
     cli.main(["reload-csv", deliver(tmp_path / "landing", FIRST_DROP), lake.root])
     assert lake.read(BRONZE, "bookings").count() == 1
     assert_same_rows(lake.read(SILVER, "hotels").select("hotel_id", "stars"), [("H", 4), ("N", 3)])
-    assert_same_rows(lake.read(SILVER, "payments").select("dq_orphan", "dq_over_amount"), [(False, False), (True, False)])
+    flags = lake.read(SILVER, "payments").select("dq_orphan", "dq_over_amount")
+    assert_same_rows(flags, [(False, False), (True, False)])
     assert exported(tmp_path / "lake/gold/kpi_customer_value") == [["c", "Name20", "One", "", "1", "400.0", "400.0"]]
     assert not lake.has(GOLD, "kpi_overbooking_alerts")
 

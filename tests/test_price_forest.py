@@ -44,14 +44,13 @@ def test_forest_beats_the_baseline_and_its_metrics_agree_with_its_residuals(rows
 
     bands = table.groupby((table.predicted_price // 100 * 100).astype(int))
     expected = [
-        (start, len(band), band.total_amount.mean(), band.residual.mean(), band.residual.std() if len(band) > 1 else None)
-        for start, band in bands
+        (start, len(band), band.total_amount.mean(), band.residual.mean(), band.residual.std()) for start, band in bands
     ]
-    assert_same_rows(diagnostics.residual_spread(errors), expected)
+    assert_same_rows(diagnostics.residual_spread(errors), [row if row[1] > 1 else (*row[:4], None) for row in expected])
 
 
 @pytest.mark.usefixtures("unusual_session")
-def test_price_job_gives_the_same_forest_for_other_row_order_and_other_test_amounts(spark, small, rows, forest, tmp_path):
+def test_row_order_and_test_amounts_do_not_change_the_published_prices(spark, small, rows, forest, tmp_path):
     is_test = f"{features_sql.BOOKING_HASH} % 100 < 20 AND regexp_full_match(total_amount, '[1-9][0-9.]*')"
     connection = duck(small)
     write_exports(tmp_path)

@@ -123,9 +123,8 @@ def test_landing_files_are_loaded_once_even_with_an_old_time_stamp(spark, wareho
 
 
 def test_new_header_names_widen_bronze(spark, warehouse, tmp_path):
-    drops = [{"1/payments.csv": "Booking_ID,amount\na,1\nshort\n"}, {"2/payments.csv": "Ref,É,é,line_no\nr,big,small,7\n"}]
-    for drop in drops:
-        lines = stream_lines(spark, deliver(tmp_path, drop))
+    for number, content in enumerate(["Booking_ID,amount\na,1\nshort\n", "Ref,É,é,line_no\nr,big,small,7\n"]):
+        lines = stream_lines(spark, deliver(tmp_path, {f"{number}/payments.csv": content}))
         evolution.start_evolving_ingestion(warehouse, lines, "payments").awaitTermination()
 
     columns = [evolution.column_for(name) for name in ("booking_id", "ref", "É", "é", "line_no")]
