@@ -17,23 +17,26 @@ from nightledger.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 PREDICTIONS_TABLE = "booking_predictions"
+METRICS_TABLE = "price_model_metrics"
 
 
 class PriceRun(NamedTuple):
-    """What a run leaves besides its table: the forest, and its row counts, R² and RMSE on the test rows."""
+    """What a run leaves besides its tables: the forest, and its row counts, R² and RMSE on the test rows."""
 
     forest: FittedModel
     metrics: Row
 
 
 def publish_predictions(warehouse: Warehouse, bookings: DataFrame, rooms: DataFrame, hotels: DataFrame) -> PriceRun:
-    """Replace the gold table of enriched clean bookings with their features and ``predicted_price``."""
+    """Replace two gold tables: the enriched bookings with features and ``predicted_price``, and their metrics."""
     rows = labelled(enrich_bookings(bookings, rooms, hotels))
     cells = materialize(price_cells(with_split(rows), "split"), "cells")
     forest = fit_forest_on_cells(split_sides(cells)[0])
     warehouse.write(GOLD, PREDICTIONS_TABLE, predict_prices(rows, forest, cells), "Bookings with their predicted price")
 
     stored = with_split(warehouse.read(GOLD, PREDICTIONS_TABLE))
-    metrics = regression_metrics(stored, split_sides(stored)[1]).first()
+    quality = regression_metrics(stored, split_sides(stored)[1])
+    warehouse.write(GOLD, METRICS_TABLE, quality, "Quality of the predicted prices on held-out bookings")
+    metrics = warehouse.read(GOLD, METRICS_TABLE).first()
     logger.info("Price forest on %d test rows: R2 %s, RMSE %s", metrics.test_rows, metrics.r2, metrics.rmse)
     return PriceRun(forest, metrics)

@@ -14,7 +14,8 @@ from nightledger.jobs.pricing import PREDICTIONS_TABLE, publish_predictions
 from nightledger.models.features import FEATURES, LABEL
 from nightledger.models.forest import PREDICTED_PRICE
 from nightledger.plans import kpis, silver
-from nightledger.schemas import BRONZE, ENTITIES, GOLD, SILVER, raw_description
+from nightledger.schemas import BRONZE, DECLARED_TYPES, ENTITIES, GOLD, SILVER, raw_description
+from nightledger.sources.csv_files import read_csv, write_csv
 from nightledger.sources.csv_lake import CsvLake
 from nightledger.sources.raw import raw_path, read_landing_lines
 from nightledger.sources.scratch import scratch_folder
@@ -58,9 +59,9 @@ def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bookings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bookings, written as CSV and read back with their types. Only empty text changes, to null."""
-    lake = CsvLake(spark, scratch_folder(spark, "lake"))
-    lake.write(SILVER, "bookings", silver.silver_bookings(spark, data_dir))
-    return lake.read(SILVER, "bookings")
+    folder = scratch_folder(spark, "bookings")
+    write_csv(silver.silver_bookings(spark, data_dir), folder)
+    return read_csv(spark, folder, DECLARED_TYPES[SILVER]["bookings"])
 
 
 def dq_booking_faults(spark: SparkSession, data_dir: str) -> DataFrame:

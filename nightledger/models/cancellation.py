@@ -36,7 +36,7 @@ def fit_cancellation_risk(training: DataFrame) -> FittedModel:
     cells = training.groupBy(*_NUMERIC, *_CATEGORICAL).agg(
         F.count("*").alias("weight"), F.avg(F.col("was_cancelled").cast("int")).alias("label")
     )
-    return FittedModel.of(*fit_linear(cells, _NUMERIC, _CATEGORICAL, "binomial", "logit", _PRIOR_ROWS))
+    return FittedModel.of(*fit_linear(cells, _NUMERIC, _CATEGORICAL, "binomial", _PRIOR_ROWS))
 
 
 def predict_cancellations(bookings: DataFrame) -> DataFrame:

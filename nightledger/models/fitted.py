@@ -49,7 +49,7 @@ class FittedModel:
 
 
 def fit_linear(
-    cells: DataFrame, numeric: Sequence[str], categorical: Sequence[str], family: str, link: str, prior_rows: float
+    cells: DataFrame, numeric: Sequence[str], categorical: Sequence[str], family: str, prior_rows: float
 ) -> list[Transformer]:
     """The stages of a generalised linear model; none if there are no cells.
 
@@ -62,7 +62,7 @@ def fit_linear(
         return []
     encoder = fit_encoder(cells, numeric, categorical, most_frequent=_LINEAR_SLOTS)
     regression = GeneralizedLinearRegression(
-        family=family, link=link, weightCol="weight", regParam=prior_rows / row_count, tol=1e-3
+        family=family, weightCol="weight", regParam=prior_rows / row_count, tol=1e-3
     )
     with cached(encoder.transform(cells).select(VECTOR, "label", "weight")) as encoded:
         return [*encoder.stages, regression.fit(encoded)]

@@ -5,12 +5,12 @@ Dividing it out first leaves a model that is both smaller and more accurate.
 """
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.models.features import FEATURES, LABEL, split_sides, stored_split, with_fold
 from nightledger.models.fitted import FittedModel, fit_linear
-from nightledger.models.forest import PREDICTED_PRICE, price_cells
+from nightledger.models.forest import PREDICTED_PRICE
 
 COVERAGE = 0.9
 MIN_ROWS_FOR_RANGES = 20
@@ -19,19 +19,22 @@ _PRIOR_ROWS = 1.0
 
 
 def fit_nightly_rate(training: DataFrame) -> FittedModel:
-    """A gamma regression with a factor per value of each feature, and a discount that grows with the length."""
+    """Fit the rate's logarithm, with an effect per value of each feature and a discount that grows with the length.
+
+    On that scale a mistyped amount has little pull, and the prediction is the typical rate, not the mean.
+    """
     log_nights = SQLTransformer(statement="SELECT *, ln(duration_of_stay) AS log_nights FROM __THIS__")
-    mean_rate = F.col("amount").cast("double") / (F.col("weight") * F.col("duration_of_stay"))
-    cells = log_nights.transform(price_cells(training).withColumn("label", mean_rate))
+    cells = training.groupBy(*FEATURES).agg(F.count("*").alias("weight"), F.avg(F.log(_rate())).alias("label"))
     factors = [name for name in FEATURES if name != "duration_of_stay"]
-    stages = fit_linear(cells, ["log_nights"], factors, "gamma", "log", _PRIOR_ROWS)
+    stages = fit_linear(log_nights.transform(cells), ["log_nights"], factors, "gaussian", _PRIOR_ROWS)
     return FittedModel.of(log_nights, *stages) if stages else FittedModel.of()
 
 
 def score_nightly_rate(rows: DataFrame, model: FittedModel) -> DataFrame:
     """Add ``predicted_rate`` and, for the whole stay, ``predicted_price``."""
-    scored = model.score(rows, "predicted_rate")
-    return scored.withColumn(PREDICTED_PRICE, F.col("predicted_rate") * F.col("duration_of_stay"))
+    rate = F.exp("log_rate")
+    prices = {"predicted_rate": rate, PREDICTED_PRICE: rate * F.col("duration_of_stay")}
+    return model.score(rows, "log_rate").withColumns(prices).drop("log_rate")
 
 
 def predict_nightly_rates(rows: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def predict_nightly_rates(rows: DataFrame) -> DataFrame:
     return score_nightly_rate(test, fit_nightly_rate(training)).select(
         "booking_id",
         "duration_of_stay",
-        (F.col(LABEL).cast("double") / F.col("duration_of_stay")).alias("nightly_rate"),
+        _rate().alias("nightly_rate"),
         "predicted_rate",
         PREDICTED_PRICE,
     )
@@ -76,6 +79,10 @@ def predict_ranges(rows: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     )
 
 
+def _rate() -> Column:
+    return F.col(LABEL).cast("double") / F.col("duration_of_stay")
+
+
 def nightly_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted price per night of each held-out booking."""
     return predict_nightly_rates(stored_split(spark, data_dir))

@@ -119,6 +119,19 @@ def repeated_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def hotel_mismatches(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Bookings and their value per pair of the hotel that they name and the other hotel that owns their room."""
+    per_room = bookings.groupBy("room_id", F.col("hotel_id").alias("booked_hotel_id")).agg(
+        F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
+    )
+    return (
+        lookup(per_room, rooms.select("room_id", F.col("hotel_id").alias("room_hotel_id")), ["room_id"])
+        .filter("booked_hotel_id <> room_hotel_id")
+        .groupBy("booked_hotel_id", "room_hotel_id")
+        .agg(F.sum("rows").alias("row_count"), F.sum("amount").cast("double").alias("amount_sum"))
+    )
+
+
 def version_differences(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """What each KPI would lose under the older batch rules, which drop null groups and show empty sums as 0."""
     booked_per_hotel = bookings.groupBy("hotel_id").agg(sum_or_zero("total_amount").alias("total_bookings_value"))
@@ -215,6 +228,11 @@ def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(read_all_raw(spark, data_dir))
 
 
+def dq_hotel_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that the KPIs and the price model credit to another hotel than the room's."""
+    return hotel_mismatches(silver.silver_bookings(spark, data_dir), silver.silver_rooms(spark, data_dir))
+
+
 def kpi_version_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the KPIs differ from what the older batch rules give."""
     return version_differences(silver.silver_bookings(spark, data_dir), silver.silver_customers(spark, data_dir))

@@ -87,3 +87,9 @@ VERSION_DIFFERENCES = " UNION ALL ".join(
         ("kpi_customer_value", kpis_sql.CUSTOMER_VALUE, "(first_name || last_name || email)", "revenue_sum"),
     ]
 )
+
+HOTEL_MISMATCHES = f"""
+SELECT b.hotel_id AS booked_hotel_id, r.hotel_id AS room_hotel_id, count(*) AS row_count,
+       sum(total_amount)::DOUBLE AS amount_sum
+FROM ({CLEAN_BOOKINGS}) b JOIN ({CLEAN_ROOMS}) r ON b.room_id = r.room_id AND b.hotel_id <> r.hotel_id GROUP BY 1, 2
+"""

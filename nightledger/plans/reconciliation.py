@@ -1,21 +1,28 @@
 """Holding payments against bookings. Unlike in the KPIs, a repeated booking id never multiplies a payment."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.functions.dates import calendar_day
 from nightledger.functions.parsing import parse_amount
 from nightledger.functions.ratios import sum_or_zero
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.layout import shared
-from nightledger.operators.rules import as_double, drop_incomplete, fill_zero
+from nightledger.operators.rules import as_double, drop_incomplete, fill_zero, filter_status
 from nightledger.plans.kpis import with_collection_rate
 from nightledger.plans.silver import latest_bookings, silver_bookings, typed_payments
+from nightledger.schemas import CONFIRMED
 from nightledger.sources.raw import read_raw
 
+# The last day after check-out of each age of debt. Anything older is "over 90 days".
+DEBT_AGES = {"not due": 0, "1-30 days": 30, "31-60 days": 60, "61-90 days": 90}
+
 
-def balances(bookings: DataFrame, payments: DataFrame) -> DataFrame:
-    """What is still open on the current version of each booking, once all its payments are added up."""
-    current = latest_bookings(bookings, "hotel_id", "status", "total_amount")
+def balances(bookings: DataFrame, payments: DataFrame, *carried: str) -> DataFrame:
+    """Exactly what is open on the current version of each booking, once all its payments are added up."""
+    current = latest_bookings(bookings, "hotel_id", "status", "total_amount", *carried)
     paid = payments.groupBy("booking_id").agg(F.count("*").alias("payment_count"), F.sum("amount").alias("paid_amount"))
     balance = F.col("total_amount") - F.col("paid_amount")
     settlement = (
@@ -26,7 +33,34 @@ def balances(bookings: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("partial")
     )
     matched = fill_zero(current.join(paid, "booking_id", "left"), ["payment_count", "paid_amount"])
-    return as_double(matched.withColumns({"balance": balance, "settlement": settlement}), "paid_amount", "balance")
+    return matched.withColumns({"balance": balance, "settlement": settlement})
+
+
+def age_receivables(bookings: DataFrame, payments: DataFrame, as_of: date | None = None) -> DataFrame:
+    """What guests still owe each hotel for confirmed stays, by the time since check-out.
+
+    Without ``as_of``, ages count up to the day of the latest delivery of bookings.
+    """
+    today = F.lit(as_of) if as_of else calendar_day(bookings.agg(F.max("landed_at")).scalar())
+    days = F.col("days")
+    ages = [F.when(days <= last_day, age) for age, last_day in DEBT_AGES.items()]
+    age = F.when(days.isNull(), "unknown").otherwise(F.coalesce(*ages, F.lit("over 90 days")))
+    return (
+        filter_status(balances(bookings, payments, "checkout_date"), CONFIRMED)
+        .filter("balance > 0")
+        .withColumn("days", F.datediff(today, calendar_day(F.col("checkout_date"))))
+        .groupBy("hotel_id", age.alias("age"))
+        .agg(F.count("*").alias("open_bookings"), F.sum("balance").cast("double").alias("open_balance"))
+    )
+
+
+def duplicate_payments(payments: DataFrame) -> DataFrame:
+    """Payments that one delivery holds several times. They have no id, so every copy counts as collected."""
+    return (
+        payments.groupBy("booking_id", "amount", "currency", "landed_at")
+        .agg(F.count("amount").alias("copies"), (F.sum("amount") - F.col("amount")).cast("double").alias("excess"))
+        .filter("booking_id is not null and copies > 1")
+    )
 
 
 def collection_by_currency(bookings: DataFrame, payments: DataFrame) -> DataFrame:
@@ -67,7 +101,18 @@ def orphan_causes(payments: DataFrame, raw_bookings: DataFrame) -> DataFrame:
 
 def booking_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's payments, open balance and state of settlement."""
-    return balances(silver_bookings(spark, data_dir), typed_payments(spark, data_dir))
+    exact = balances(silver_bookings(spark, data_dir), typed_payments(spark, data_dir))
+    return as_double(exact, "paid_amount", "balance")
+
+
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the money is that each hotel's collection rate is missing."""
+    return age_receivables(silver_bookings(spark, data_dir), typed_payments(spark, data_dir))
+
+
+def dq_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that were probably charged or exported twice, and what the copies add up to."""
+    return duplicate_payments(typed_payments(spark, data_dir))
 
 
 def collection_rate_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,20 @@ SELECT *, cause IN ('no_reference', 'missing_booking') AS dq_missing_booking FRO
 )
 WHERE cause IS NOT NULL
 """
+
+AGED_RECEIVABLES = f"""
+SELECT hotel_id,
+       CASE WHEN waited IS NULL THEN 'unknown' WHEN waited <= 0 THEN 'not due' WHEN waited <= 30 THEN '1-30 days'
+            WHEN waited <= 60 THEN '31-60 days' WHEN waited <= 90 THEN '61-90 days' ELSE 'over 90 days' END AS age,
+       count(*) AS open_bookings, fsum(balance) AS open_balance
+FROM (
+    SELECT b.*, (SELECT max(landed_at)::DATE FROM bookings) - checkout_date::DATE AS waited
+    FROM ({BALANCES}) b JOIN ({LATEST_BOOKINGS}) USING (booking_id)
+)
+WHERE status = 'confirmed' AND balance > 0 GROUP BY 1, 2
+"""
+
+DUPLICATE_PAYMENTS = f"""
+SELECT booking_id, amount, currency, landed_at, count(*) AS copies, (amount * (count(*) - 1))::DOUBLE AS excess
+FROM ({TYPED_PAYMENTS}) WHERE booking_id IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""

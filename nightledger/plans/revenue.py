@@ -76,17 +76,8 @@ def monthly_cancellations(bookings: DataFrame) -> DataFrame:
 
 def nightly_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Rooms sold and revenue earned per hotel and night. A stay's amount is spread evenly over its nights."""
-    stays = drop_incomplete(filter_status(bookings, CONFIRMED), ["hotel_id"]).select(
-        "hotel_id",
-        "room_id",
-        "total_amount",
-        calendar_day(F.col("checkin_date")).alias("arrival"),
-        calendar_day(F.col("checkout_date")).alias("departure"),
-    )
     sold = (
-        fence(stays, "arrival", "departure")
-        .filter("arrival < departure")
-        .withColumn("rate", F.col("total_amount").cast("double") / F.datediff("departure", "arrival"))
+        _overnight_stays(bookings)
         .withColumn("night", F.explode(F.sequence(F.unix_date("arrival"), F.unix_date("departure") - 1)))
         .groupBy("hotel_id", "night")
         .agg(
@@ -95,8 +86,7 @@ def nightly_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
             F.sum("rate").alias("revenue"),
         )
     )
-    capacity = rooms.groupBy("hotel_id").agg(F.count("room_id").alias("room_count"))
-    return fill_zero(lookup(sold, capacity, ["hotel_id"], "left"), ["room_count"]).select(
+    return _with_room_count(sold, rooms).select(
         "hotel_id",
         F.date_from_unix_date("night").alias("night"),
         "stay_count",
@@ -107,6 +97,66 @@ def nightly_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
+def monthly_performance(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Occupancy, average daily rate and revenue per available room, per hotel and month.
+
+    Stays are cut at the ends of months. Nights without an amount fill rooms, but do not lower the daily rate.
+    """
+    month, nights = F.col("month"), F.col("nights")
+    months_touched = F.sequence(F.lit(0), months_apart(F.col("arrival"), F.date_sub("departure", 1)))
+    sold = (
+        _overnight_stays(bookings)
+        .withColumn("offset", F.explode(months_touched))
+        .withColumn("month", F.add_months(month_start(F.col("arrival")), "offset"))
+        .withColumn("nights", F.datediff(F.least("departure", F.add_months(month, 1)), F.greatest("arrival", month)))
+        .groupBy("hotel_id", month)
+        .agg(
+            F.sum(nights).alias("nights_sold"),
+            F.sum(F.when(F.isnotnull("rate"), nights)).alias("nights_priced"),
+            F.sum(F.col("rate") * nights).alias("revenue"),
+        )
+    )
+    available = F.col("room_count") * F.dayofmonth(F.last_day(month))
+    return _with_room_count(sold, rooms).select(
+        "hotel_id",
+        month,
+        "nights_sold",
+        available.alias("nights_available"),
+        "revenue",
+        guarded_ratio(F.col("nights_sold"), available).alias("occupancy"),
+        guarded_ratio(F.col("revenue"), F.col("nights_priced")).alias("average_daily_rate"),
+        guarded_ratio(F.col("revenue"), available).alias("revenue_per_available_room"),
+    )
+
+
+def late_revenue(bookings: DataFrame) -> DataFrame:
+    """Confirmed revenue per check-in month and months of delay in its delivery, and the share known by then."""
+    delay = F.greatest(months_apart(F.col("checkin_month"), calendar_day(F.col("landed_at"))), F.lit(0))
+    stays = filter_status(bookings, CONFIRMED).withColumn("checkin_month", month_start(F.col("checkin_date")))
+    totals = (
+        drop_incomplete(fence(stays, "checkin_month"), ["checkin_month"])
+        .groupBy("checkin_month", delay.alias("months_late"))
+        .agg(*revenue_measures("gross_revenue"))
+    )
+    month = Window.partitionBy("checkin_month")
+    revenue = F.sum(F.coalesce("gross_revenue", F.lit(0)))
+    known = guarded_ratio(revenue.over(month.orderBy("months_late")), revenue.over(month))
+    return as_double(totals.withColumn("share_known", known), "gross_revenue")
+
+
+def _overnight_stays(bookings: DataFrame) -> DataFrame:
+    """The confirmed stays at a hotel with at least one night: their days, and their ``rate`` per night."""
+    days = {"arrival": calendar_day(F.col("checkin_date")), "departure": calendar_day(F.col("checkout_date"))}
+    stays = drop_incomplete(filter_status(bookings, CONFIRMED), ["hotel_id"]).withColumns(days)
+    rate = F.col("total_amount").cast("double") / F.datediff("departure", "arrival")
+    return fence(stays, *days).filter("arrival < departure").withColumn("rate", rate)
+
+
+def _with_room_count(per_hotel: DataFrame, rooms: DataFrame) -> DataFrame:
+    capacity = rooms.groupBy("hotel_id").agg(F.count("room_id").alias("room_count"))
+    return fill_zero(lookup(per_hotel, capacity, ["hotel_id"], "left"), ["room_count"])
+
+
 def _fill_calendar(daily: DataFrame) -> DataFrame:
     """Daily totals for every day from the first date to the last, with 0 where there are none."""
     dated = drop_incomplete(shared(daily), ["date"])
@@ -134,3 +184,13 @@ def cancellation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy and earned revenue per hotel and night."""
     return nightly_occupancy(silver_bookings(spark, data_dir), silver_rooms(spark, data_dir))
+
+
+def hotel_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three figures by which hotels of different sizes are compared, per month."""
+    return monthly_performance(silver_bookings(spark, data_dir), silver_rooms(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a month's end late bookings keep changing its revenue."""
+    return late_revenue(silver_bookings(spark, data_dir))

@@ -39,15 +39,37 @@ FROM monthly this LEFT JOIN monthly previous
   ON this.source IS NOT DISTINCT FROM previous.source AND this.checkin_month = previous.checkin_month + INTERVAL 1 MONTH
 """
 
+NIGHTS = f"""
+SELECT hotel_id, room_id, total_amount::DOUBLE / (checkout_date::DATE - checkin_date::DATE) AS rate,
+       unnest(range(checkin_date::DATE, checkout_date::DATE, INTERVAL 1 DAY))::DATE AS night,
+       (SELECT count(room_id) FROM ({CLEAN_ROOMS}) r WHERE r.hotel_id = b.hotel_id) AS room_count
+FROM ({CLEAN_BOOKINGS}) b WHERE status = 'confirmed' AND hotel_id IS NOT NULL
+"""
+
 NIGHTLY_OCCUPANCY = f"""
-WITH nights AS (
-    SELECT hotel_id, room_id, total_amount::DOUBLE / (checkout_date::DATE - checkin_date::DATE) AS rate,
-           unnest(range(checkin_date::DATE, checkout_date::DATE, INTERVAL 1 DAY))::DATE AS night
-    FROM ({CLEAN_BOOKINGS}) WHERE status = 'confirmed' AND hotel_id IS NOT NULL
-),
-capacity AS (SELECT hotel_id, count(room_id) AS total FROM ({CLEAN_ROOMS}) GROUP BY hotel_id)
-SELECT hotel_id, night, count(*) AS stay_count, count(DISTINCT room_id) AS rooms_sold,
-       coalesce(min(total), 0) AS room_count, if(room_count = 0, 0, rooms_sold / room_count) AS occupancy,
-       sum(rate) AS revenue
-FROM nights LEFT JOIN capacity USING (hotel_id) GROUP BY hotel_id, night
+SELECT hotel_id, night, count(*) AS stay_count, count(DISTINCT room_id) AS rooms_sold, room_count,
+       if(room_count = 0, 0, rooms_sold / room_count) AS occupancy, sum(rate) AS revenue
+FROM ({NIGHTS}) GROUP BY hotel_id, night, room_count
+"""
+
+MONTHLY_PERFORMANCE = f"""
+SELECT hotel_id, date_trunc('month', night)::DATE AS month, count(*) AS nights_sold,
+       min(room_count * day(last_day(night))) AS nights_available, sum(rate) AS revenue,
+       if(nights_available = 0, 0, nights_sold / nights_available) AS occupancy,
+       coalesce(avg(rate), 0) AS average_daily_rate,
+       if(nights_available = 0, 0, revenue / nights_available) AS revenue_per_available_room
+FROM ({NIGHTS}) GROUP BY 1, 2
+"""
+
+LATE_REVENUE = f"""
+SELECT *, coalesce(
+    sum(gross_revenue) OVER (PARTITION BY checkin_month ORDER BY months_late)
+    / nullif(sum(gross_revenue) OVER (PARTITION BY checkin_month), 0), 0
+) AS share_known
+FROM (
+    SELECT date_trunc('month', checkin_date)::DATE AS checkin_month,
+           greatest(date_diff('month', checkin_date, landed_at), 0)::INTEGER AS months_late,
+           sum(total_amount)::DOUBLE AS gross_revenue, count(booking_id) AS bookings_count
+    FROM ({CLEAN_BOOKINGS}) WHERE status = 'confirmed' AND checkin_date IS NOT NULL GROUP BY 1, 2
+)
 """

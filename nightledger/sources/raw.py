@@ -35,4 +35,5 @@ def stream_deliveries(
     Leave the batch size open for landing lines, of which a batch has to hold whole files.
     """
     batching = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **KEEP_OLD_FILES, **batching).parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, **KEEP_OLD_FILES, **batching)
+    return reader.schema(schema).parquet(inbox)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nightledger.models import cancellation, evaluation, features_sql, forecast, nightly_rate, segments
 from nightledger.models.features import split_sides, stored_split
@@ -31,6 +32,13 @@ def test_nightly_rates_beat_the_baseline(spark, medium, baseline):
     assert rmse(table.predicted_price - table.nightly_rate * table.duration_of_stay) <= 0.6 * baseline.rmse
 
 
+def test_one_absurd_amount_does_not_spoil_the_nightly_rates(spark, medium, baseline):
+    rows = stored_split(spark, medium)
+    mistyped = split_sides(rows)[0].orderBy("booking_id").limit(1).withColumn("total_amount", F.lit(10**11))
+    table = nightly_rate.predict_nightly_rates(rows.union(mistyped)).toPandas()
+    assert rmse(table.predicted_price - table.nightly_rate * table.duration_of_stay) <= 0.6 * baseline.rmse
+
+
 def test_price_ranges_cover_nine_in_ten_and_widen_with_price(spark, medium, baseline):
     table = nightly_rate.price_prediction_intervals(spark, medium).toPandas().sort_values("predicted_price")
     amount, half = table.total_amount.astype(float), len(table) // 2

@@ -24,11 +24,13 @@ from tests.exports import ODD_TEXT, deliver
 def test_csv_keeps_every_value_for_spark_and_for_other_readers(spark, tmp_path):
     times = [None, datetime(1, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
     texts = [*ODD_TEXT, 'long "note",\r\n' * 2_000]
-    rows = [(first, times[n % 4], last) for n, (first, last) in enumerate(product(texts, repeat=2))]
+    short = ["".join(marks) for length in range(1, 5) for marks in product('a,"\\\n\r \0#', repeat=length)]
+    pairs = [*product(texts, repeat=2), *zip(short, reversed(short))]
+    rows = [(first, times[number % 4], last) for number, (first, last) in enumerate(pairs)]
     columns = pa.table(dict(zip(("first", "time", "last"), zip(*rows))))
     table = spark.createDataFrame(columns, "first string, time timestamp_ntz, last string")
 
-    csv_files.write_csv(table, str(tmp_path / "out"), records_per_file=100)
+    csv_files.write_csv(table, str(tmp_path / "out"), records_per_file=1_000)
     expected = [(first or None, time, last or None) for first, time, last in rows]
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), dict(table.dtypes)), expected)
 
