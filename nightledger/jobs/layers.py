@@ -11,7 +11,7 @@ from nightledger.operators.rules import stamp_ingestion
 from nightledger.plans import kpis, silver
 from nightledger.plans.quality import booking_faults
 from nightledger.schemas import BRONZE, ENTITIES, GOLD, ORDERED_ENTITIES, SILVER, raw_description
-from nightledger.sources.csv_files import discover_tables, read_landing_table, with_export_order, with_source_file
+from nightledger.sources.csv_files import discover_tables, read_landing_table, with_source_file, with_source_place
 from nightledger.sources.csv_lake import CsvLake
 from nightledger.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def reload_bronze(store: LayerStore, landing: str, started_at: datetime | None =
     def load(table: str) -> None:
         rows = read_landing_table(spark, landing, table)
         if table in ORDERED_ENTITIES:
-            rows = with_export_order(with_source_file(rows))
+            rows = with_source_place(with_source_file(rows))
         store.write(BRONZE, table, stamp_ingestion(rows, started_at), raw_description(table))
 
     tables = discover_tables(spark, landing)

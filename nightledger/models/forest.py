@@ -54,7 +54,7 @@ def fit_forest_on_cells(cells: DataFrame, max_depth: int = MAX_DEPTH) -> FittedM
     """Fit on stored :func:`price_cells`.
 
     A tree's sample is drawn by partition and position, so the cells are laid out by their values alone. The
-    same rows then give the same forest on any cluster, and after any retry.
+    same rows then give the same samples in any order, on any cluster and after any retry.
     """
     cell_count = cells.count()
     if not cell_count:

@@ -43,9 +43,17 @@ ORDERED_ENTITIES = ("rooms", "customers")
 # Columns that loading adds. Only the stamp travels beyond bronze.
 INGESTION_DATE = "ingestion_date"
 RESCUED_DATA = "rescued_data"
-EXPORT_ORDER = "_export_order"
+SOURCE_FILE = "_source_file"
+SOURCE_PLACE = "_source_place"
 LOAD_ID = "_load_id"
-TECHNICAL_COLUMNS = (RESCUED_DATA, "_rescued_data", EXPORT_ORDER, LOAD_ID, "row_no")
+ADDED_IN_BRONZE = (
+    StructType()
+    .add(RESCUED_DATA, "string")
+    .add(SOURCE_FILE, "string")
+    .add(SOURCE_PLACE, "long")
+    .add(INGESTION_DATE, "timestamp")
+)
+TECHNICAL_COLUMNS = (RESCUED_DATA, "_rescued_data", SOURCE_FILE, SOURCE_PLACE, LOAD_ID, "row_no")
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 

@@ -7,6 +7,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of a stream can have a row per customer, which must not have to fit into the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A run compiles several hundred stages, and every load or batch needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each column expression was written takes longer than building it.

@@ -20,11 +20,10 @@ from nightledger.schemas import (
     LANDING_LINES,
     LOAD_ID,
     RESCUED_DATA,
-    raw_description,
 )
 from nightledger.sources.text import numbered
 from nightledger.sources.warehouse import Warehouse
-from nightledger.streaming.ingest import as_bronze_rows, bronze_schema
+from nightledger.streaming.ingest import as_bronze_rows, prepare_bronze
 from nightledger.streaming.queries import start
 
 # More names than this mean that files without a header were delivered. The load stops before they become columns.
@@ -48,7 +47,7 @@ def start_evolving_ingestion(
         warehouse.append_load(BRONZE, headers_table, batch_id, file_headers(batch, lower_case=True))
         headers = warehouse.read(BRONZE, headers_table).filter(F.col(LOAD_ID) == batch_id).drop(LOAD_ID)
         records = bind_records(batch, _columns_for(headers, entity), headers)
-        sound = as_bronze_rows(records.filter("sound"), entity)
+        sound = as_bronze_rows(records.filter("sound"))
         run_together(
             warehouse.spark,
             [
@@ -57,7 +56,7 @@ def start_evolving_ingestion(
             ],
         )
 
-    warehouse.prepare_for_loads(BRONZE, entity, bronze_schema(entity, AGREED_COLUMNS[entity]), raw_description(entity))
+    prepare_bronze(warehouse, entity, AGREED_COLUMNS[entity])
     warehouse.prepare_for_loads(BRONZE, headers_table, LANDING_HEADERS, f"Headers of the loaded {entity} files")
     warehouse.prepare_for_loads(BRONZE, quarantine_table, LANDING_LINES, f"Malformed lines of {entity} files")
     return start(files_of(lines, entity).writeStream.foreachBatch(append), warehouse.checkpoint(entity), interval)

@@ -8,92 +8,87 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from nightledger.concurrency import run_together
-from nightledger.functions.csv_fields import export_order
-from nightledger.operators.records import files_of
+from nightledger.operators.records import bind_records, files_of
 from nightledger.operators.rules import stamp_ingestion
-from nightledger.plans.landing import rescue_records
 from nightledger.schemas import (
+    ADDED_IN_BRONZE,
     AGREED_COLUMNS,
     BRONZE,
     ENTITIES,
-    EXPORT_ORDER,
-    INGESTION_DATE,
-    ORDERED_ENTITIES,
-    RESCUED_DATA,
+    SOURCE_FILE,
+    SOURCE_PLACE,
     raw_description,
     text_schema,
 )
-from nightledger.sources import csv_files
+from nightledger.sources.csv_files import read_header, stream_landing_table, with_source_file, with_source_place
 from nightledger.sources.text import numbered
 from nightledger.sources.warehouse import Warehouse
 from nightledger.streaming.queries import start
 
 
 def ingest_new_csv(warehouse: Warehouse, landing: str) -> None:
-    """Load what has arrived through Spark's CSV reader, which lets values span lines.
+    """Load what has arrived for each entity with :func:`start_csv_ingestion`."""
+    _run_per_entity(warehouse, partial(start_csv_ingestion, warehouse, landing))
 
-    All files of an entity must have the header of its first load; one that differs fails the run. For
-    exports whose headers drift, use :func:`ingest_new_lines`.
-    """
-    spark = warehouse.spark
-
-    def expected_header(entity: str) -> Sequence[str]:
-        loaded = warehouse.first_load(BRONZE, entity)
-        if loaded is not None:
-            return loaded.drop(RESCUED_DATA, EXPORT_ORDER, INGESTION_DATE).columns
-        return csv_files.read_header(spark, landing, entity) or AGREED_COLUMNS[entity]
-
-    def ingest(entity: str) -> None:
-        columns = expected_header(entity)
-        rows = csv_files.stream_landing_table(spark, landing, entity, columns)
-        ordered = entity in ORDERED_ENTITIES
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            batch = csv_files.with_export_order(batch) if ordered else batch
-            warehouse.append_load(BRONZE, entity, batch_id, stamp_ingestion(batch))
 
-        warehouse.prepare_for_loads(BRONZE, entity, bronze_schema(entity, columns), raw_description(entity))
-        rows = csv_files.with_source_file(rows) if ordered else rows
-        start(rows.writeStream.foreachBatch(append), warehouse.checkpoint(entity)).awaitTermination()
+def ingest_new_lines(warehouse: Warehouse, lines_for: Callable[[str], DataFrame]) -> None:
+    """Load what has arrived for each entity with :func:`start_line_ingestion`, from the stream given for it."""
+    _run_per_entity(warehouse, lambda entity: start_line_ingestion(warehouse, lines_for(entity), entity))
 
-    run_together(spark, [partial(ingest, entity) for entity in ENTITIES])
 
+def start_csv_ingestion(warehouse: Warehouse, landing: str, entity: str, interval: str | None = None) -> StreamingQuery:
+    """Append an entity's files through Spark's CSV reader, which lets values span lines.
 
-def ingest_new_lines(warehouse: Warehouse, lines_for: Callable[[str], DataFrame]) -> None:
-    """Load what has arrived, given for each entity a stream of whole files' lines. Other files in it are ignored."""
+    All must have the header of the first load. One that differs stops the stream until it is corrected.
+    """
 
-    def ingest(entity: str) -> None:
-        start_line_ingestion(warehouse, lines_for(entity), entity).awaitTermination()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append_load(BRONZE, entity, batch_id, stamp_ingestion(with_source_place(batch)))
 
-    run_together(warehouse.spark, [partial(ingest, entity) for entity in ENTITIES])
+    first_load = warehouse.first_load(BRONZE, entity)
+    if first_load is None:
+        header = read_header(warehouse.spark, landing, entity) or AGREED_COLUMNS[entity]
+    else:
+        header = first_load.drop(*ADDED_IN_BRONZE.names).columns
+    prepare_bronze(warehouse, entity, header)
+    rows = with_source_file(stream_landing_table(warehouse.spark, landing, entity, header))
+    return start(rows.writeStream.foreachBatch(append), warehouse.checkpoint(entity), interval)
 
 
 def start_line_ingestion(
     warehouse: Warehouse, lines: DataFrame, entity: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append an entity's records, bound by their own file's header, rescuing the lines that do not fit."""
+    """Append an entity's records from a stream of whole files' lines, ignoring the other files in it.
+
+    Each record is bound by its own file's header, and its line is rescued if it does not fit.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        records = rescue_records(numbered(batch), entity)
-        warehouse.append_load(BRONZE, entity, batch_id, as_bronze_rows(records, entity))
+        records = bind_records(numbered(batch), AGREED_COLUMNS[entity])
+        warehouse.append_load(BRONZE, entity, batch_id, as_bronze_rows(records))
 
-    warehouse.prepare_for_loads(BRONZE, entity, bronze_schema(entity, AGREED_COLUMNS[entity]), raw_description(entity))
+    prepare_bronze(warehouse, entity, AGREED_COLUMNS[entity])
     return start(files_of(lines, entity).writeStream.foreachBatch(append), warehouse.checkpoint(entity), interval)
 
 
-def bronze_schema(entity: str, columns: Sequence[str]) -> StructType:
-    """The delivered columns as text, and those that loading adds."""
-    order = [EXPORT_ORDER] if entity in ORDERED_ENTITIES else []
-    return text_schema([*columns, RESCUED_DATA, *order]).add(INGESTION_DATE, TimestampType())
+def prepare_bronze(warehouse: Warehouse, entity: str, columns: Sequence[str]) -> None:
+    """Make sure of an entity's growing table: the delivered columns as text, and those that loading adds."""
+    schema = StructType([*text_schema(columns), *ADDED_IN_BRONZE])
+    warehouse.prepare_for_loads(BRONZE, entity, schema, raw_description(entity))
+
+
+def as_bronze_rows(records: DataFrame) -> DataFrame:
+    """Stamp bound records, keeping the file and line that each came from."""
+    traced = records.withColumnsRenamed({"file_path": SOURCE_FILE, "line_no": SOURCE_PLACE})
+    return stamp_ingestion(traced.drop("line_text", "sound"))
+
 
+def _run_per_entity(warehouse: Warehouse, start_entity: Callable[[str], StreamingQuery]) -> None:
+    def run(entity: str) -> None:
+        start_entity(entity).awaitTermination()
 
-def as_bronze_rows(records: DataFrame, entity: str) -> DataFrame:
-    """Stamp bound records, and reduce their file and line to an export order where that matters."""
-    if entity in ORDERED_ENTITIES:
-        records = records.withColumn(EXPORT_ORDER, export_order(F.col("file_path"), F.col("line_no")))
-    return stamp_ingestion(records.drop("file_path", "line_no", "line_text", "sound"))
+    run_together(warehouse.spark, [partial(run, entity) for entity in ENTITIES])
