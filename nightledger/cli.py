@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger import jobs, models, plans
 from nightledger.jobs import accounting, layers, medallion
 from nightledger.jobs.export import export_kpis
-from nightledger.jobs.pricing import publish_predictions
+from nightledger.jobs.pricing import publish_diagnostics, publish_predictions
 from nightledger.plans.landing import delivered_tables, header_drift
 from nightledger.schemas import GOLD, SILVER
 from nightledger.session import session_builder
@@ -67,10 +67,11 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _predict_prices(options: argparse.Namespace) -> None:
-    """Train the price forest on a warehouse's clean tables and publish its predictions in gold."""
+    """Train the price forest on a warehouse's clean tables and publish its predictions and diagnostics."""
     inputs = ("bookings", "rooms", "hotels")
     warehouse = _warehouse(options, *inputs)
     run = publish_predictions(warehouse, *[warehouse.read(SILVER, entity) for entity in inputs])
+    publish_diagnostics(warehouse, run.forest)
     if options.save_model:
         run.forest.save(options.save_model)
 

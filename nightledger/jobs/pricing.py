@@ -1,17 +1,20 @@
 """The whole price job: train the forest, score every eligible booking, publish the table and report its quality."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
+from nightledger.concurrency import run_together
+from nightledger.models import diagnostics
 from nightledger.models.evaluation import regression_metrics
 from nightledger.models.features import labelled, split_sides, with_split
 from nightledger.models.fitted import FittedModel
-from nightledger.models.forest import fit_forest_on_cells, predict_prices, price_cells
+from nightledger.models.forest import feature_importance, fit_forest_on_cells, predict_prices, price_cells
 from nightledger.plans.silver import enrich_bookings
 from nightledger.schemas import GOLD
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import materialized
 from nightledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -30,9 +33,9 @@ class PriceRun(NamedTuple):
 def publish_predictions(warehouse: Warehouse, bookings: DataFrame, rooms: DataFrame, hotels: DataFrame) -> PriceRun:
     """Replace two gold tables: the enriched bookings with features and ``predicted_price``, and their metrics."""
     rows = labelled(enrich_bookings(bookings, rooms, hotels))
-    cells = materialize(price_cells(with_split(rows), "split"), "cells")
-    forest = fit_forest_on_cells(split_sides(cells)[0])
-    warehouse.write(GOLD, PREDICTIONS_TABLE, predict_prices(rows, forest, cells), "Bookings with their predicted price")
+    with materialized(price_cells(with_split(rows), "split"), "cells") as cells:
+        forest = fit_forest_on_cells(split_sides(cells)[0])
+        warehouse.write(GOLD, PREDICTIONS_TABLE, predict_prices(rows, forest, cells), "Bookings with predicted prices")
 
     stored = with_split(warehouse.read(GOLD, PREDICTIONS_TABLE))
     quality = regression_metrics(stored, split_sides(stored)[1])
@@ -40,3 +43,15 @@ def publish_predictions(warehouse: Warehouse, bookings: DataFrame, rooms: DataFr
     metrics = warehouse.read(GOLD, METRICS_TABLE).first()
     logger.info("Price forest on %d test rows: R2 %s, RMSE %s", metrics.test_rows, metrics.r2, metrics.rmse)
     return PriceRun(forest, metrics)
+
+
+def publish_diagnostics(warehouse: Warehouse, forest: FittedModel) -> None:
+    """Replace the gold tables behind the model's charts, from the predictions that this forest has published."""
+    errors = diagnostics.with_residual(split_sides(with_split(warehouse.read(GOLD, PREDICTIONS_TABLE)))[1])
+    tables = [
+        ("price_residual_spread", diagnostics.residual_spread(errors), "Held-out errors by predicted price"),
+        ("price_residual_histogram", diagnostics.residual_histogram(errors), "Held-out errors in equal bins"),
+        ("price_residual_density", diagnostics.residual_density(errors), "Density of the held-out errors"),
+        ("price_feature_importance", feature_importance(warehouse.spark, forest), "What matters most to the price"),
+    ]
+    run_together(warehouse.spark, [partial(warehouse.write, GOLD, *table) for table in tables])

@@ -20,12 +20,16 @@ DENSITY_POINTS = 200
 _KERNEL_REACH = 39
 
 
-def residuals(test: DataFrame, forest: FittedModel) -> DataFrame:
-    """Each row's amount minus its prediction, so an underestimate is positive."""
-    scored = predict_prices(test, forest).select("booking_id", "duration_of_stay", LABEL, PREDICTED_PRICE)
+def with_residual(scored: DataFrame) -> DataFrame:
+    """Add ``residual``: the amount minus its prediction, so an underestimate is positive."""
     return scored.withColumn("residual", F.col(LABEL) - F.col(PREDICTED_PRICE))
 
 
+def residuals(test: DataFrame, forest: FittedModel) -> DataFrame:
+    """Each feature row's booking, length, amount, prediction and residual."""
+    return with_residual(predict_prices(test, forest).select("booking_id", "duration_of_stay", LABEL, PREDICTED_PRICE))
+
+
 def residual_spread(errors: DataFrame, width: int = BAND_WIDTH) -> DataFrame:
     """Mean and standard deviation of the residuals per band of predicted price."""
     return errors.groupBy((F.floor(F.col(PREDICTED_PRICE) / width) * width).alias("band_start")).agg(

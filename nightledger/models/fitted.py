@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import quote_name
 from nightledger.models.encoding import VECTOR, fit_encoder
-from nightledger.sources.scratch import cached, materialize
+from nightledger.sources.scratch import cached, materialized
 
 # The linear solver takes at most 4,096 features.
 _LINEAR_SLOTS = 4_000
@@ -56,13 +56,12 @@ def fit_linear(
     A cell stands for ``weight`` rows with equal features and has their mean as ``label``, which gives the same
     fit as the rows themselves. Every effect is pulled towards zero with the force of ``prior_rows``.
     """
-    cells = materialize(cells, "cells")
-    row_count = cells.agg(F.sum("weight")).first()[0]
-    if not row_count:
-        return []
-    encoder = fit_encoder(cells, numeric, categorical, most_frequent=_LINEAR_SLOTS)
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=prior_rows / row_count, tol=1e-3
-    )
-    with cached(encoder.transform(cells).select(VECTOR, "label", "weight")) as encoded:
-        return [*encoder.stages, regression.fit(encoded)]
+    with materialized(cells, "cells") as stored:
+        row_count = stored.agg(F.sum("weight")).first()[0]
+        if not row_count:
+            return []
+        encoder = fit_encoder(stored, numeric, categorical, most_frequent=_LINEAR_SLOTS)
+        penalty = prior_rows / row_count
+        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-3)
+        with cached(encoder.transform(stored).select(VECTOR, "label", "weight")) as encoded:
+            return [*encoder.stages, regression.fit(encoded)]

@@ -28,7 +28,7 @@ from nightledger.operators.joins import lookup
 from nightledger.operators.layout import over_all_cores
 from nightledger.operators.ranking import top_k
 from nightledger.plans.silver import bookings_enriched
-from nightledger.sources.scratch import cached, materialize
+from nightledger.sources.scratch import cached, materialize, materialized
 
 PREDICTED_PRICE = "predicted_price"
 
@@ -47,7 +47,8 @@ def price_cells(rows: DataFrame, *keys: str) -> DataFrame:
 
 def fit_forest(training: DataFrame, max_depth: int = MAX_DEPTH) -> FittedModel:
     """Fit the encoding and the forest on all the given feature rows."""
-    return fit_forest_on_cells(materialize(price_cells(training), "cells"), max_depth)
+    with materialized(price_cells(training), "cells") as cells:
+        return fit_forest_on_cells(cells, max_depth)
 
 
 def fit_forest_on_cells(cells: DataFrame, max_depth: int = MAX_DEPTH) -> FittedModel:

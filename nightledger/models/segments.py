@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.models.features import SEED
 from nightledger.operators.rules import drop_incomplete
 from nightledger.plans.kpis import kpi_customer_value
-from nightledger.sources.scratch import cached, materialize
+from nightledger.sources.scratch import cached, materialize, materialized
 
 SEGMENTS = 5
 
@@ -27,7 +27,7 @@ def segment_customers(customer_value: DataFrame, segments: int = SEGMENTS) -> Da
         "customer_id", F.log1p("bookings_count").alias("log_bookings"), F.log1p("avg_ticket").alias("log_ticket")
     )
     customers = materialize(customers, "customers")
-    with cached(_with_vector(customers.groupBy(*_AXES).count())) as points:
+    with materialized(customers.groupBy(*_AXES).count(), "points") as stored, cached(_with_vector(stored)) as points:
         wanted = min(segments, points.count())
         if wanted < 2:
             return customers.withColumn("segment", F.lit(1))

@@ -15,9 +15,11 @@ def fence(df: DataFrame, *columns: str) -> DataFrame:
     to the computed value, instead of being pushed down as another copy of a costly expression, and
     a later join on them gets a shuffle of its own. Other columns are pruned and filtered as usual.
     """
-    others = [quote_name(name) for name in df.columns if name not in columns]
-    fenced = df.selectExpr(*others, f"inline(array(struct({', '.join(map(quote_name, columns))})))")
-    return fenced.selectExpr(*map(quote_name, df.columns))
+    first = min(map(df.columns.index, columns))
+    before, after = df.columns[:first], [name for name in df.columns[first:] if name not in columns]
+    generator = f"inline(array(struct({', '.join(map(quote_name, columns))})))"
+    fenced = df.selectExpr(*map(quote_name, before), generator, *map(quote_name, after))
+    return fenced if [*before, *columns, *after] == df.columns else fenced.selectExpr(*map(quote_name, df.columns))
 
 
 def shared(df: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Looking at folders on any Hadoop-compatible file system."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -39,7 +41,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Fails if it exists already."""
+def create(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create a small text file. Fails if it exists already."""
     file_system, location = resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content.encode())

@@ -43,7 +43,7 @@ class LoadStore:
 
     def commit(self, load_id: int) -> None:
         """Make what was written since the last commit visible, as the work of this load."""
-        files.touch(self.spark, f"{self.folder}/_applied/{self.next_version():010d}_{load_id}")
+        files.create(self.spark, f"{self.folder}/_applied/{self.next_version():010d}_{load_id}")
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Write this load's rows of a table, and return them as stored, which is cheap to read again."""

@@ -21,15 +21,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`scratch_folder` that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
     This cuts the lineage, fixes the outcome of anything non-deterministic, and gives the optimizer
     the true size of the rows.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for rows that nothing reads after the block, whose space is then freed."""
+    with temporary_folder(df.sparkSession, label) as folder:
+        yield _write_and_read(df, folder)
 
 
 @contextmanager
@@ -42,6 +58,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

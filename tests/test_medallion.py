@@ -61,6 +61,7 @@ def test_incremental_runs_then_prices_and_export(spark, tmp_path):
     cli.main(["predict-prices", *arguments, "--save-model", str(tmp_path / "model")])
     predictions = warehouse.read(GOLD, "booking_predictions").filter("predicted_price between 200 and 400")
     assert_same_rows(predictions.select("booking_id", "max_occupancy"), [("b1", 4), ("b2", 4)])
+    assert warehouse.read(GOLD, "price_feature_importance").count() == 8
     assert FittedModel.load(str(tmp_path / "model")).is_trained
 
     cli.main(["export", *arguments, str(tmp_path / "lake")])
