@@ -14,8 +14,8 @@ def strip_white_space(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """Whether the text is empty or only white space; null for null."""
-    return text.rlike(r"\A\s*\z")
+    """Whether the text is empty or only white space; null for null. Most texts show it by their first byte."""
+    return (text < "!") & text.rlike(r"\A\s*\z")
 
 
 def ascii_lower(text: Column) -> Column:

@@ -30,7 +30,7 @@ def merge_customers(store: LoadStore, load_id: int, raw_customers: DataFrame) ->
         rows = rows.withColumn("inserted_in", F.first("inserted_in").over(stored_first))
         return dedup_keep_first(rows, ["customer_id"], ["row_no", F.col("updated_in") == load_id])
 
-    store.merge("customers", ["customer_id"], offered, first_exported)
+    store.merge("customers", ["customer_id"], shared(offered), first_exported)
 
 
 def stored_customers(store: LoadStore) -> DataFrame:
@@ -41,7 +41,7 @@ def stored_customers(store: LoadStore) -> DataFrame:
 @once_per_load
 def upsert_bookings(store: LoadStore, load_id: int, raw_bookings: DataFrame) -> None:
     """Keep the latest version of each booking, in whatever order loads come. Rows without an id are set aside."""
-    offered = silver.latest_bookings(silver.clean_bookings(raw_bookings))
+    offered = silver.clean_bookings(raw_bookings)
     run_together(
         store.spark,
         [

@@ -24,6 +24,7 @@ SEED = 42
 TEST_PERCENT = 20
 FOLDS = 3
 
+_STAY_FEATURES = ("duration_of_stay", "booking_month", "day_of_week_checkin")
 _ROOM_FEATURES = ("max_occupancy", "room_type_desc")
 _HOTEL_FEATURES = ("stars", "country")
 
@@ -43,7 +44,7 @@ def with_stay_features(bookings: DataFrame) -> DataFrame:
 def priceable(enriched: DataFrame) -> DataFrame:
     """The enriched bookings that have all features and last a whole day, with or without an amount."""
     described = drop_incomplete(enriched, [*_ROOM_FEATURES, *_HOTEL_FEATURES])
-    return keep_positive(fence(with_stay_features(described), "duration_of_stay", LABEL), ["duration_of_stay"])
+    return keep_positive(fence(with_stay_features(described), *_STAY_FEATURES, LABEL), ["duration_of_stay"])
 
 
 def labelled(enriched: DataFrame) -> DataFrame:

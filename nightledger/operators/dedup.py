@@ -15,3 +15,8 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
 def dedup_any(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep an arbitrary row per key, for exports whose order is unknown. Values are never mixed."""
     return df.dropDuplicates(list(keys))
+
+
+def count_copies(df: DataFrame) -> DataFrame:
+    """Reduce equal rows to one, with their number as ``copies``."""
+    return df.groupBy(df.columns).count().withColumnRenamed("count", "copies")

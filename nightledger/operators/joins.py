@@ -3,9 +3,9 @@
 Nothing here forces a broadcast. Spark broadcasts a side whose estimated or measured size is under its
 threshold; otherwise it shuffles both, and adaptive execution splits the oversized partitions.
 
-It does so only if both sides come straight out of a shuffle and no later step counts on the join's
-partitioning. A grouping by the same key just before or after the join would therefore leave the hot key
-to a single task. Fences on the keys, at both ends, rule that out.
+It does so only if the join has shuffles of its own, which it would share with a grouping by the same key just
+before or after it. So these joins match on a hash of the keys as well as on the keys, which no grouping does.
+Sorting by that hash is also quicker than sorting ids that all begin alike.
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,25 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import quote_name
-from nightledger.operators.layout import fence
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``table`` to ``facts``, whose columns come first and win where names clash."""
+    """An inner or left join of ``table`` to ``facts``, whose columns come first and win where names clash."""
     taken = {name.lower() for name in facts.columns}
-    added = [quote_name(name) for name in table.columns if name.lower() not in taken]
-    joined = facts.join(fence(table.selectExpr(*map(quote_name, keys), *added), *keys), list(keys), how)
-    return fence(joined.selectExpr(*map(quote_name, facts.columns), *added), *keys)
+    return _join(facts, table, keys, how, added=[name for name in table.columns if name.lower() not in taken])
 
 
 def having_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """The rows of ``facts`` whose key occurs in ``table``; repeats there multiply nothing."""
-    return _filter_by_keys(facts, table, keys, "<=>" if match_nulls else "=", "left_semi")
+    return _join(facts, table.select(*keys).distinct(), keys, "left_semi", equals="<=>" if match_nulls else "=")
 
 
 def lacking_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``facts`` whose key is null or does not occur in ``table``."""
-    return _filter_by_keys(facts, table, keys, "=", "left_anti")
+    return _join(facts, table.select(*keys).distinct(), keys, "left_anti")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -41,8 +38,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
-def _filter_by_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str], equals: str, how: str) -> DataFrame:
-    aliases = [f"_wanted_{number}" for number in range(len(keys))]
-    wanted = fence(table.select(*keys).distinct().toDF(*aliases), *aliases)
-    matches = [F.expr(f"{quote_name(key)} {equals} {alias}") for key, alias in zip(keys, aliases)]
-    return fence(facts.join(wanted, matches, how), *keys)
+def _join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, added: Sequence[str] = (), equals: str = "="
+) -> DataFrame:
+    if any(facts.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {', '.join(keys)} need the same types on both sides, or their hashes differ.")
+    names, aliases = [quote_name(key) for key in keys], [f"_key_{number}" for number in range(len(keys))]
+    hashed = f"xxhash64({', '.join(names)})"
+    left = facts.selectExpr("*", f"{hashed} as _hash")
+    right = table.selectExpr(f"{hashed} as _key_hash", *map("{} as {}".format, names, aliases), *map(quote_name, added))
+    matches = ["_hash = _key_hash", *[f"{name} {equals} {alias}" for name, alias in zip(names, aliases)]]
+    return left.join(right, F.expr(" and ".join(matches)), how).drop("_hash", "_key_hash", *aliases)

@@ -12,8 +12,8 @@ def fence(df: DataFrame, *columns: str) -> DataFrame:
     """Return the same rows, but hide from the optimizer where ``columns`` came from.
 
     The columns pass through a generator of exactly one row. A later filter on them is then applied
-    to the computed value, instead of being pushed down as another copy of a costly expression, and
-    a later join on them gets a shuffle of its own. Other columns are pruned and filtered as usual.
+    to the computed value, instead of being pushed down as another copy of a costly expression. Other
+    columns are pruned and filtered as usual.
     """
     first = min(map(df.columns.index, columns))
     before, after = df.columns[:first], [name for name in df.columns[first:] if name not in columns]

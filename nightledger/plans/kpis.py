@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import calendar_day
 from nightledger.functions.ratios import guarded_ratio, percent, sum_or_zero
+from nightledger.operators.dedup import count_copies
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.layout import fence, repeat_rows, shared
-from nightledger.operators.overlaps import IntervalColumns, overlap_self_join
+from nightledger.operators.overlaps import IntervalColumns, drop_isolated, overlap_self_join
 from nightledger.operators.rules import as_double, drop_incomplete, filter_status
+from nightledger.operators.skew import hot_keys
 from nightledger.plans.silver import silver_bookings, silver_customers, typed_payments
 from nightledger.schemas import AGREED_COLUMNS, CANCELLED, CONFIRMED
 
@@ -109,13 +111,13 @@ def dated_stays(bookings: DataFrame, *carried: Column | str) -> DataFrame:
     return drop_incomplete(fence(bookings.select(*STAY, *carried), STAY.start, STAY.end), STAY)
 
 
-def counted_stays(bookings: DataFrame, *carried: str) -> DataFrame:
-    """:func:`dated_stays` with equal rows reduced to one and their number of ``copies``."""
-    return dated_stays(bookings, *carried).groupBy(*STAY, *carried).agg(F.count("*").alias("copies"))
+def contested_stays(bookings: DataFrame, *carried: Column | str) -> DataFrame:
+    """:func:`dated_stays` without most of those that have their room to themselves."""
+    return drop_isolated(dated_stays(bookings, *carried), STAY, hot_keys(bookings, STAY.key))
 
 
 def alerts_of_pairs(pairs: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """Turn overlapping pairs of :func:`counted_stays` into one alert per pair of original rows."""
+    """Turn overlapping pairs of stays with their ``copies`` into one alert per pair of original rows."""
     ids = F.col("earlier.booking_id"), F.col("later.booking_id")
     alerts = pairs.select(
         "room_id",
@@ -131,7 +133,7 @@ def alerts_of_pairs(pairs: DataFrame, extra: Sequence[Column] = ()) -> DataFrame
 
 def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     """Every pair of bookings that overlap in one room. Back-to-back stays raise nothing."""
-    return alerts_of_pairs(overlap_self_join(shared(counted_stays(bookings)), STAY))
+    return alerts_of_pairs(overlap_self_join(shared(count_copies(contested_stays(bookings))), STAY))
 
 
 def customer_totals(bookings: DataFrame, customers: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from nightledger.operators.layout import shared
 from nightledger.operators.packing import TaskLimits, assign_slots
 from nightledger.operators.rules import drop_incomplete, filter_status
 from nightledger.operators.timeline import busy_periods, merge_intervals, overlap_totals, with_islands
-from nightledger.plans.kpis import dated_stays
+from nightledger.plans.kpis import contested_stays
 from nightledger.plans.silver import latest_bookings, silver_bookings, silver_rooms
 from nightledger.schemas import CANCELLED, CONFIRMED
 from nightledger.sources.scratch import materialize
@@ -118,8 +118,8 @@ def _in_seconds() -> list[Column]:
 
 
 def _stored_intervals(bookings: DataFrame, *carried: Column) -> DataFrame:
-    """The stays as narrow rows with ``start`` and ``end`` in seconds, stored so their dates are parsed once."""
-    stays = dated_stays(bookings, *carried).select("*", *_in_seconds())
+    """The stays that may overlap, with ``start`` and ``end`` in seconds, stored so that they are found once."""
+    stays = contested_stays(bookings, *carried).select("*", *_in_seconds())
     return materialize(stays.drop("checkin_date", "checkout_date"), "stays")
 
 

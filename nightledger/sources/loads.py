@@ -77,11 +77,9 @@ class LoadStore:
     def merge(
         self, table: str, keys: Sequence[str], offered: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert what ``combine`` makes of each offered row and the stored row, if any, of its key."""
-        if self.next_version():
-            combined = combine(offered.unionByName(self.current(table, keys, only=offered)))
-            offered = combined.select(*[F.col(name).cast(kind) for name, kind in offered.dtypes])
-        self.upsert(table, keys, offered)
+        """Upsert the one row per key that ``combine`` makes of the offered rows and the stored rows of their keys."""
+        combined = combine(offered.unionByName(self.current(table, keys, only=offered)))
+        self.upsert(table, keys, combined.to(offered.schema.toNullable()))
 
     def _read(self, table: str, versions: range, like: DataFrame | None) -> DataFrame:
         reader = self.spark.read.option("basePath", f"{self.folder}/{table}")

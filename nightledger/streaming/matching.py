@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.functions.dates import calendar_day
-from nightledger.operators.joins import union_all
+from nightledger.operators.dedup import count_copies
+from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.overlaps import starts_within
 from nightledger.operators.rules import drop_incomplete
-from nightledger.plans.kpis import STAY, alerts_of_pairs, counted_stays
+from nightledger.plans.kpis import STAY, alerts_of_pairs, dated_stays
 from nightledger.plans.silver import clean_bookings, payment_flags, type_payments
 from nightledger.sources.loads import LoadStore
 from nightledger.streaming.queries import start_updating
@@ -29,7 +30,7 @@ def start_overbooking_alerts(raw_bookings: DataFrame, store: LoadStore, interval
 
     def update(batch: DataFrame) -> None:
         days = {"first_day": _day_number("checkin_date"), "last_day": _day_number("checkout_date")}
-        new = store.append("stays", counted_stays(batch, "landed_at").withColumns(days))
+        new = store.append("stays", count_copies(dated_stays(batch, "landed_at")).withColumns(days))
         first, last = new.agg(F.min("first_day"), F.max("last_day")).first()
         old = store.history("stays", like=new).filter((F.col("last_day") >= first) & (F.col("first_day") <= last))
         new, old = new.drop(*days), old.drop(*days)
@@ -77,7 +78,7 @@ def _match(with_payments: DataFrame, with_bookings: DataFrame) -> DataFrame:
     delay = F.col("payment_landed_at") - F.col("booking_landed_at")
     earliest, latest = F.make_dt_interval(F.lit(-DAYS_BEFORE_BOOKING)), F.make_dt_interval(F.lit(DAYS_AFTER_BOOKING))
     return (
-        payments.join(bookings, "booking_id")
+        lookup(payments, bookings, ["booking_id"])
         .filter(delay.between(earliest, latest))
         .select("booking_id", "hotel_id", "payment_landed_at", "booking_landed_at", "amount", "total_amount")
         .withColumn("dq_over_amount", payment_flags(F.col("amount"), F.col("total_amount"))["dq_over_amount"])

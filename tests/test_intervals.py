@@ -1,7 +1,7 @@
 """Pairing and sweeping intervals, against brute force. Lengths run from nothing to thousands of years."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, pairwise
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import from_clock_seconds
 from nightledger.operators import timeline
-from nightledger.operators.overlaps import IntervalColumns, overlap_self_join
+from nightledger.operators.overlaps import IntervalColumns, drop_isolated, overlap_self_join
+from nightledger.operators.skew import hot_keys
 from nightledger.plans.kpis import overbooking_alerts
 from nightledger.plans.overbooking import oversold_periods, summarise_by_hotel
 from nightledger.plans.silver import clean_bookings, clean_rooms
@@ -77,6 +78,15 @@ def test_self_join_finds_each_pair_once(intervals, by_key):
     )
 
 
+def test_only_isolated_intervals_of_ordinary_keys_are_dropped(intervals, by_key):
+    hot = hot_keys(intervals, "key", min_rows=20)
+    kept = Counter(rows_of(drop_isolated(intervals, IntervalColumns("key", "id", "start", "end"), hot)))
+    given = Counter((key, *row) for key, rows in by_key.items() for row in rows)
+    paired = {(key, *row) for key, rows in by_key.items() for pair in pairs_of(rows) for row in pair}
+    assert kept < given
+    assert all(kept[row] == given[row] for row in given if row in paired or len(by_key[row[0]]) >= 20)
+
+
 def test_totals_equal_those_of_the_pairs(intervals, by_key):
     lengths = {key: [min(a[2], b[2]) - max(a[1], b[1]) for a, b in pairs_of(rows)] for key, rows in by_key.items()}
     expected = [(key, len(shared), sum(shared)) for key, shared in lengths.items()]

@@ -6,6 +6,7 @@ from itertools import accumulate as running
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from nightledger.operators.components import connected_components
@@ -50,6 +51,11 @@ def test_lookup_keeps_the_left_value_of_a_clashing_column(spark):
     assert_same_rows(lookup(facts, rooms, ["room"], "left"), [("own", 1, 2), ("own", None, None)])
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.sql("SELECT 1 AS id"), spark.range(2), ["id"])
+
+
 def test_filtering_by_keys_matches_nulls_only_on_request(spark):
     facts, wanted = spark.sql("VALUES 1, 2, NULL AS t(key)"), spark.sql("VALUES 1, 1, NULL AS t(key)")
     assert_same_rows(having_keys(facts, wanted, ["key"]), [(1,)])
