@@ -15,6 +15,7 @@ class Warehouse:
     """Table ``name`` of a layer is ``<prefix><layer>.<name>_<layer>``, stored in ``<root>/<layer>/<name>``.
 
     The tables are external, so a session with an empty catalog can take over a root that another wrote.
+    Within one catalog, each root needs a prefix of its own.
     Replacing a Parquet table is not atomic: a run that fails half way has to be repeated.
     """
 
@@ -25,7 +26,7 @@ class Warehouse:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new warehouse that shares no folder and no name with any other, and ends with the application."""
+        """A new warehouse that shares no folder and no name with any other. Its files end with the application."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid.uuid4().hex[:12]}_")
 
     def namespace(self, layer: str) -> str:
