@@ -6,25 +6,53 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger import jobs, models, plans
-from nightledger.jobs import accounting, layers, medallion
+from nightledger.jobs import accounting, incremental, layers, medallion
 from nightledger.jobs.export import export_kpis
 from nightledger.jobs.pricing import publish_diagnostics, publish_predictions
 from nightledger.plans.landing import delivered_tables, header_drift
-from nightledger.schemas import GOLD, SILVER
+from nightledger.schemas import GOLD, SILVER, raw_schema
 from nightledger.session import session_builder
 from nightledger.sources.csv_lake import CsvLake
+from nightledger.sources.loads import LoadStore
+from nightledger.sources.raw import read_raw, stream_deliveries
 from nightledger.sources.text import read_lines
 from nightledger.sources.warehouse import Warehouse
+from nightledger.streaming import kpis, matching
 
 Report = Callable[[SparkSession, str], DataFrame]
 
 SHOWN_ROWS = 60
 
 
+class KeptTable(NamedTuple):
+    """A table that is kept current: the job that updates it, how it is read, and the entities that feed it."""
+
+    update: Callable
+    read: Callable[[LoadStore], DataFrame]
+    entities: Sequence[str]
+
+
+KEPT_BY_LOADS = {
+    "customers": KeptTable(incremental.merge_customers, incremental.stored_customers, ["customers"]),
+    "bookings": KeptTable(incremental.upsert_bookings, incremental.stored_bookings, ["bookings"]),
+    "payments": KeptTable(incremental.flag_payments, incremental.stored_payments, ["payments", "bookings"]),
+    "daily-revenue": KeptTable(incremental.add_daily_revenue, incremental.stored_daily_revenue, ["bookings"]),
+}
+KEPT_BY_STREAMS = {
+    "daily-revenue": KeptTable(kpis.start_daily_revenue, kpis.current_daily_revenue, ["bookings"]),
+    "cancellations": KeptTable(kpis.start_cancellation_windows, kpis.current_cancellation_windows, ["bookings"]),
+    "collection-rate": KeptTable(kpis.start_collection_rate, kpis.current_collection_rate, ["bookings", "payments"]),
+    "customer-value": KeptTable(kpis.start_customer_value, kpis.current_customer_value, ["bookings", "customers"]),
+    "overbooking": KeptTable(matching.start_overbooking_alerts, matching.raised_alerts, ["bookings"]),
+    "payment-matches": KeptTable(matching.start_payment_matching, matching.matched_payments, ["payments", "bookings"]),
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(argv)
@@ -76,6 +104,21 @@ def _predict_prices(options: argparse.Namespace) -> None:
         run.forest.save(options.save_model)
 
 
+def _apply_load(options: argparse.Namespace) -> None:
+    """Apply one delivery of raw Parquet exports to a stored table, unless its id was applied before."""
+    store, table = LoadStore(_spark(), options.store), KEPT_BY_LOADS[options.table]
+    table.update(store, options.id, *[read_raw(store.spark, options.delivery, entity) for entity in table.entities])
+    _show(table.read(store))
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a stored table current from the Parquet files that arrive in INBOX/<entity>."""
+    store, table = LoadStore(_spark(), options.store), KEPT_BY_STREAMS[options.table]
+    streams = [stream_deliveries(store.spark, f"{options.inbox}/{name}", raw_schema(name)) for name in table.entities]
+    table.update(*streams, store, options.interval).awaitTermination()
+    _show(table.read(store))
+
+
 def _inspect(options: argparse.Namespace) -> None:
     """List the tables in a landing folder, and the files whose header is not the agreed one."""
     lines = read_lines(_spark(), options.landing, "*.csv")
@@ -116,6 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     add("reload-csv", _reload_csv, "landing", "lake")
     add("export", _export, "warehouse", "lake")
     add("predict-prices", _predict_prices, "warehouse").add_argument("--save-model", help="a new folder for the model")
+    load = add("apply-load", _apply_load, "delivery", "store")
+    load.add_argument("--table", required=True, choices=KEPT_BY_LOADS)
+    load.add_argument("--id", required=True, type=int, help="a number that no other delivery has")
+    stream = add("stream", _stream, "inbox", "store")
+    stream.add_argument("--table", required=True, choices=KEPT_BY_STREAMS)
+    stream.add_argument("--interval", help="keep running and take a batch this often, such as '5 minutes'")
     add("inspect", _inspect, "landing")
     add("reports", _list_reports)
     report = add("report", _report)

@@ -68,7 +68,7 @@ def bind_records(
     values = [field_at(fields, F.col("places")[index]).alias(name) for index, name in enumerate(targets.values())]
     sent = F.array_size(F.array_remove(fields, "")).alias("_sent")
     bound = records.select(*LANDING_LINES.names, *values, "sound", sent)
-    taken = F.expr(" + ".join(f"int({quote_name(name)} is not null)" for name in targets.values()))
+    taken = F.array_size(F.array_compact(F.array(*map(quote_name, targets.values()))))
     lossy = ~F.col("sound") | (F.col("_sent") > taken)
     return bound.withColumn(RESCUED_DATA, F.when(lossy, F.col("line_text"))).drop("_sent")
 

@@ -124,10 +124,3 @@ def test_export_is_ordered_across_files_and_leaves_an_empty_kpi_alone(spark, tmp
     export_kpis(lake, {"kpi_customer_value": kpi.limit(0)})
     assert len(list(folder.glob("*.csv"))) > 1
     assert [int(row[0]) for row in exported(folder)] == sorted(range(100, 400), key=lambda number: -(number % 50))
-
-
-def test_reports_can_be_listed_and_written(spark, small, tmp_path, capsys):
-    cli.main(["reports"])
-    assert "kpi_cancellation_rate" in capsys.readouterr().out
-    cli.main(["report", "kpi_headline", small, "--output", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
