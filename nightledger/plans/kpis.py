@@ -113,7 +113,7 @@ def dated_stays(bookings: DataFrame, *carried: Column | str) -> DataFrame:
 
 def contested_stays(bookings: DataFrame, *carried: Column | str) -> DataFrame:
     """:func:`dated_stays` without most of those that have their room to themselves."""
-    return drop_isolated(dated_stays(bookings, *carried), STAY, hot_keys(bookings, STAY.key))
+    return drop_isolated(dated_stays(bookings, *carried), STAY, hot_keys(bookings, [STAY.key]))
 
 
 def alerts_of_pairs(pairs: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:

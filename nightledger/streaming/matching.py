@@ -3,7 +3,7 @@
 Spark's join of two streams keeps a key's rows in the state of one task and drops those behind its
 watermark. Here one room or one placeholder id can hold a large share of the rows, and none may be lost. So
 each batch is stored, and joined as a batch to the stored rows that are near it in time: Parquet's statistics
-skip the others, and adaptive execution splits a hot key.
+skip the others, and a hot key is split as in any batch join.
 """
 
 from pyspark.sql import Column, DataFrame

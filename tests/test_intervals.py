@@ -79,7 +79,7 @@ def test_self_join_finds_each_pair_once(intervals, by_key):
 
 
 def test_only_isolated_intervals_of_ordinary_keys_are_dropped(intervals, by_key):
-    hot = hot_keys(intervals, "key", min_rows=20)
+    hot = hot_keys(intervals, ["key"], min_rows=20)
     kept = Counter(rows_of(drop_isolated(intervals, IntervalColumns("key", "id", "start", "end"), hot)))
     given = Counter((key, *row) for key, rows in by_key.items() for row in rows)
     paired = {(key, *row) for key, rows in by_key.items() for pair in pairs_of(rows) for row in pair}

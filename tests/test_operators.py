@@ -14,6 +14,7 @@ from nightledger.operators.grains import aggregate_grains
 from nightledger.operators.joins import having_keys, lacking_keys, lookup
 from nightledger.operators.layout import repeat_rows
 from nightledger.operators.running import accumulate, with_range_blocks
+from nightledger.operators.skew import salted_join
 from tests.compare import assert_same_rows, rows_of
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -63,6 +64,15 @@ def test_filtering_by_keys_matches_nulls_only_on_request(spark):
     assert_same_rows(lacking_keys(facts, wanted, ["key"]), [(2,), (None,)])
 
 
+def test_a_salted_join_has_every_pair_and_spreads_those_of_one_key(spark):
+    left = spark.range(230).selectExpr("if(id < 200, 0, nullif(id, 229)) as key", "id as a")
+    right = left.withColumnRenamed("a", "b")
+    pairs = salted_join(left, right, ["key"], rows_per_salt=5)
+    assert_same_rows(pairs, left.join(right, "key"))
+    per_task = [row[1] for row in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_rows_are_repeated_across_blocks(spark):
     repeated = repeat_rows(spark.range(1, 9), F.col("id"), block_size=3)
     assert_same_rows(repeated.groupBy("id").count(), [(times, times) for times in range(1, 9)])
