@@ -54,7 +54,7 @@ _GRANTS = "pool string, slot string, start long, end long, request string"
 def assign_slots(
     requests: DataFrame, slots: DataFrame, taken: DataFrame | None = None, limits: TaskLimits = TaskLimits()
 ) -> DataFrame:
-    """The requests that get a slot, with that ``slot`` added.
+    """The requests that can be served: their four columns, and the ``slot`` that each gets.
 
     ``requests`` has ``pool``, a unique ``request``, and ``start < end`` in whole seconds. ``slots`` has one
     row per ``pool`` and ``slot``. ``taken`` lists by ``pool``, ``slot``, ``start`` and ``end`` when slots

@@ -133,7 +133,8 @@ def alerts_of_pairs(pairs: DataFrame, extra: Sequence[Column] = ()) -> DataFrame
 
 def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     """Every pair of bookings that overlap in one room. Back-to-back stays raise nothing."""
-    return alerts_of_pairs(overlap_self_join(shared(count_copies(contested_stays(bookings))), STAY))
+    stays = shared(count_copies(contested_stays(bookings)))
+    return alerts_of_pairs(overlap_self_join(stays, STAY))
 
 
 def customer_totals(bookings: DataFrame, customers: DataFrame) -> DataFrame:

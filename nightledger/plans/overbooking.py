@@ -80,7 +80,7 @@ def cluster_alerts(bookings: DataFrame) -> DataFrame:
 def relocate(bookings: DataFrame, rooms: DataFrame, limits: TaskLimits = TaskLimits()) -> DataFrame:
     """Decide for each current, confirmed stay whether it keeps its room, moves, or cannot be housed.
 
-    First every room keeps as many of its own stays as fit in order of arrival. The others then look for a
+    First every room keeps those of its own stays that fit, in order of arrival. The others then look for a
     room of the same hotel and type that is free throughout. Dates never change and no stay is split.
     """
     current = latest_bookings(bookings, "room_id", "checkin_date", "checkout_date", "status")
@@ -142,26 +142,33 @@ def _pairs_per_room(stays: DataFrame) -> DataFrame:
     ``guest``, less those of one booking and those of one guest, plus those of both. A booking or guest
     with a single stay in the room has no pairs of its own and is left out of those corrections.
     """
-    booking, guest, anyone = F.col("booking_id"), F.col("guest"), F.lit(None).cast("string")
 
     def repeated(column: str) -> DataFrame:
         keys = ["room_id", column]
         rows = drop_incomplete(stays, keys)
         return having_keys(rows, rows.groupBy(*keys).count().filter("count > 1"), keys)
 
-    def terms(rows: DataFrame, *parts: tuple[bool, int, Column, Column]) -> DataFrame:
-        stacked = stack_rows(*[dict(zip(("conflict", "sign", "same_booking", "same_guest"), part)) for part in parts])
-        return rows.select("room_id", "start", "end", guest, stacked).filter("not conflict or guest is not null")
+    def term(conflict: bool, same_booking: bool = False, same_guest: bool = False) -> dict[str, object]:
+        return {
+            "conflict": conflict,
+            "sign": 1 if same_booking == same_guest else -1,
+            "same_booking": F.when(F.lit(same_booking), F.col("booking_id")),
+            "same_guest": F.when(F.lit(same_guest), F.col("guest")),
+        }
+
+    def count_in(rows: DataFrame, *terms: dict[str, object]) -> DataFrame:
+        stacked = rows.select("room_id", "start", "end", "guest", stack_rows(*terms))
+        return stacked.filter("not conflict or guest is not null")
 
     counted = union_all(
         [
-            terms(stays, (False, 1, anyone, anyone), (True, 1, anyone, anyone)),
-            terms(repeated("guest"), (True, -1, anyone, guest)),
-            terms(
+            count_in(stays, term(conflict=False), term(conflict=True)),
+            count_in(repeated("guest"), term(conflict=True, same_guest=True)),
+            count_in(
                 repeated("booking_id"),
-                (False, -1, booking, anyone),
-                (True, -1, booking, anyone),
-                (True, 1, booking, guest),
+                term(conflict=False, same_booking=True),
+                term(conflict=True, same_booking=True),
+                term(conflict=True, same_booking=True, same_guest=True),
             ),
         ]
     )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from nightledger.concurrency import run_together
 from nightledger.schemas import BRONZE, GOLD
 from nightledger.sources import csv_files
+from nightledger.sources.files import exists
 from nightledger.sources.loads import LoadStore, once_per_load
-from nightledger.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from nightledger.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_folder
 from nightledger.sources.text import read_lines
 from nightledger.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
@@ -131,6 +132,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_temporary_rows_are_removed_after_their_block_and_others_are_not(spark):
+    lasting = materialize(spark.range(3), "test")
+    with materialized(lasting, "test") as temporary:
+        paths = temporary.inputFiles()
+    assert paths and not any(exists(spark, path) for path in paths)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

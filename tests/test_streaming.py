@@ -3,19 +3,21 @@
 import os
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightledger.jobs.accounting import account_for_ingestion
 from nightledger.plans import kpis_sql, silver_sql
-from nightledger.schemas import BRONZE
+from nightledger.schemas import BRONZE, raw_schema
 from nightledger.sources.loads import LoadStore
+from nightledger.sources.raw import stream_deliveries
 from nightledger.sources.text import stream_lines
 from nightledger.streaming import evolution, ingest, kpis, matching
 from nightledger.streaming.queries import appended_rows
 from nightledger.streaming.silver import start_cleaning_bookings
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.exports import deliver, shuffled_waves, stay, write_exports
+from tests.exports import deliver, shuffled_waves, stay, table_of, write_exports
 
 
 class CrashingStore(LoadStore):
@@ -59,6 +61,20 @@ def test_daily_revenue(replay, awkward):
     assert_matches_sql(kpis.current_daily_revenue(store), kpis_sql.DAILY_REVENUE, awkward)
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches_across_a_snapshot(spark, tmp_path):
+    for number in range(4):
+        (tmp_path / f"inbox/{number}").mkdir(parents=True)
+        bookings = [stay("b", day, None, total_amount="10") for day in ("2024-01-09", f"2024-01-0{number + 1}")]
+        pq.write_table(table_of("bookings", bookings), tmp_path / f"inbox/{number}/bookings.parquet")
+
+    store = LoadStore(spark, str(tmp_path / "store"), snapshot_interval=2)
+    backlog = stream_deliveries(spark, str(tmp_path / "inbox"), raw_schema("bookings"), max_bytes_per_batch=1)
+    kpis.start_daily_revenue(backlog, store).awaitTermination()
+    assert store.applied_loads() == [0, 1, 2, 3]
+    expected = [(date(2024, 1, day), 10.0, 1) for day in range(1, 5)] + [(date(2024, 1, 9), 40.0, 4)]
+    assert_same_rows(kpis.current_daily_revenue(store), expected)
+
+
 def test_customer_value(replay, awkward):
     store = replay(kpis.start_customer_value, awkward, "bookings", "customers")
     assert_matches_sql(kpis.current_customer_value(store), kpis_sql.CUSTOMER_VALUE, awkward)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.models.features import price_features
 from nightledger.plans import kpis, silver
+from nightledger.plans.reconciliation import age_receivables
 from nightledger.schemas import AGREED_COLUMNS, DECLARED_TYPES, GOLD, SILVER
 from nightledger.sources.raw import read_raw
 from tests.compare import assert_same_rows, rows_of
@@ -154,6 +155,14 @@ def test_kpis(spark, exports, kpi):
     assert_same_rows(result, EXPECTED_KPIS[kpi])
 
 
+def test_debts_age_from_the_day_of_check_out(spark, exports):
+    bookings, payments = silver.silver_bookings(spark, exports), silver.typed_payments(spark, exports)
+    assert_same_rows(
+        age_receivables(bookings, payments, as_of=date(2024, 4, 11)),
+        [("HA", "1-30 days", 1, 200.0), ("HA", "31-60 days", 1, 50.0), ("HB", "31-60 days", 1, 80.0)],
+    )
+
+
 def test_price_features(spark, exports):
     assert_same_rows(
         price_features(spark, exports).select("booking_id", "duration_of_stay", "booking_month", "day_of_week_checkin"),
