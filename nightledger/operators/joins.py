@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 from nightledger.functions.text import quote_name
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
     """An inner or left join of ``table`` to ``facts``, whose columns come first and win where names clash."""
     taken = {name.lower() for name in facts.columns}
-    return _join(facts, table, keys, how, added=[name for name in table.columns if name.lower() not in taken])
+    return _join(facts, table, keys, how, match_nulls, [name for name in table.columns if name.lower() not in taken])
 
 
 def having_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """The rows of ``facts`` whose key occurs in ``table``; repeats there multiply nothing."""
-    return _join(facts, table.select(*keys).distinct(), keys, "left_semi", equals="<=>" if match_nulls else "=")
+    return _join(facts, table.select(*keys).distinct(), keys, "left_semi", match_nulls)
 
 
-def lacking_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``facts`` whose key is null or does not occur in ``table``."""
-    return _join(facts, table.select(*keys).distinct(), keys, "left_anti")
+def lacking_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
+    """The rows of ``facts`` whose key does not occur in ``table``, as a null key never does unless nulls match."""
+    return _join(facts, table.select(*keys).distinct(), keys, "left_anti", match_nulls)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -39,12 +41,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, added: Sequence[str] = (), equals: str = "="
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, added: Sequence[str] = ()
 ) -> DataFrame:
     if any(facts.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {', '.join(keys)} need the same types on both sides, or their hashes differ.")
     names, aliases = [quote_name(key) for key in keys], [f"_key_{number}" for number in range(len(keys))]
-    hashed = f"xxhash64({', '.join(names)})"
+    hashed, equals = f"xxhash64({', '.join(names)})", "<=>" if match_nulls else "="
     left = facts.selectExpr("*", f"{hashed} as _hash")
     right = table.selectExpr(f"{hashed} as _key_hash", *map("{} as {}".format, names, aliases), *map(quote_name, added))
     matches = ["_hash = _key_hash", *[f"{name} {equals} {alias}" for name, alias in zip(names, aliases)]]
