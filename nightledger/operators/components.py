@@ -7,6 +7,7 @@ links it happens to hold, which saves most of those passes once little is left.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql.types import LongType, StructType
 from nightledger.functions.rows import stack_rows
 from nightledger.operators.dedup import dedup_keep_first
 from nightledger.operators.joins import lookup
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import RollingTable, materialized
 
 LINKS_IN_MEMORY = 500_000
 
@@ -25,19 +26,24 @@ LINKS_IN_MEMORY = 500_000
 def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """Label each ``node`` that is linked to another with its ``component``, which is one of its members.
 
-    ``links`` has two non-null columns of one type. Every pass is stored, so a lost executor costs one pass.
+    ``links`` has two non-null columns of one type. Every pass is stored, so a lost executor costs one pass, and
+    freed again once the labels are known.
     """
-    edges = materialize(links.toDF("a", "b").filter("a <> b"), "links")
-    renamings = []
-    while not renamings or not edges.isEmpty():
-        renamings.append(materialize(_rename_nodes(edges, len(renamings), links_in_memory), "renaming"))
-        edges = materialize(_contract(edges, renamings[-1]), "links")
-
-    labels = renamings.pop()
-    for renaming in reversed(renamings):
-        onward = lookup(renaming, labels.toDF("component", "final"), ["component"], "left")
-        labels = materialize(onward.select("node", F.coalesce("final", "component").alias("component")), "labels")
-    return labels
+    remaining, resolved, renamings = RollingTable("links"), RollingTable("labels"), []
+    edges = remaining.replace(links.toDF("a", "b").filter("a <> b"))
+    with ExitStack() as passes:
+        while not renamings or not edges.isEmpty():
+            renamed = _rename_nodes(edges, len(renamings), links_in_memory)
+            renamings.append(passes.enter_context(materialized(renamed, "renaming")))
+            edges = remaining.replace(_contract(edges, renamings[-1]))
+
+        labels = renamings.pop()
+        if not renamings:
+            return resolved.replace(labels)
+        for renaming in reversed(renamings):
+            onward = lookup(renaming, labels.toDF("component", "final"), ["component"], "left")
+            labels = resolved.replace(onward.select("node", F.coalesce("final", "component").alias("component")))
+        return labels
 
 
 def with_component(df: DataFrame, node: str, components: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +30,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = resolve(spark, folder)
-        file_system.delete(location, True)
+        _free(spark, folder)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -48,6 +49,22 @@ def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _write_and_read(df, folder)
 
 
+class RollingTable:
+    """A scratch table that each pass of an iteration replaces, so that at most two versions take up space."""
+
+    def __init__(self, label: str) -> None:
+        self._label, self._folder = label, None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """:func:`materialize` the rows, which may derive from the previous version, and then free that version."""
+        folder = scratch_folder(df.sparkSession, self._label)
+        stored = _write_and_read(df, folder)
+        if self._folder:
+            _free(df.sparkSession, self._folder)
+        self._folder = folder
+        return stored
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for an iterative fit. A lost part is recomputed from its lineage."""
@@ -63,6 +80,13 @@ def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
+def _free(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`scratch_folder` made in this application."""
+    file_system, location = resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -70,5 +94,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nightledger-"))
-    return context.getCheckpointDir()
+    return Path(_single_machine_folder().name).as_uri()
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """If all tasks run on this machine, a temporary folder is shared by them. It is removed when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="nightledger-", ignore_cleanup_errors=True)
