@@ -1,0 +1,67 @@
+"""A blocked Bloom filter (Putze, Sanders and Singler, WEA 2007), built and probed with DataFrame functions.
+
+A key sets one bit in each of the eight words of one 512-bit block, so a probe reads a single row of the filter.
+Put before a join, the filter keeps the rows that cannot match out of the shuffle.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BITS_PER_KEY = 16
+MAX_BLOCKS = 1 << 20
+_WORDS = [f"_word_{number}" for number in range(8)]
+_BLOCK_BITS = 64 * len(_WORDS)
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """The keys of a table, with about one false positive in a thousand and no false negative.
+
+    It has at most :data:`MAX_BLOCKS` rows, or 64 MiB of bits, which is the bound on what probing broadcasts.
+    Beyond some 30 million keys it lets more rows through instead of growing. Null is a key like any other.
+    """
+
+    keys: Sequence[str]
+    blocks: DataFrame
+    n_blocks: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], bits_per_key: float = BITS_PER_KEY) -> "BloomFilter":
+        """The filter of the table's ``keys``. The table is read more than once, so it should be a stored one."""
+        n_blocks = min(max(math.ceil(table.count() * bits_per_key / _BLOCK_BITS), 1), MAX_BLOCKS)
+        blocks = (
+            table.select(F.xxhash64(*keys).alias("_bloom_hash"))
+            .groupBy(F.pmod("_bloom_hash", F.lit(n_blocks)).alias("_block"))
+            .agg(*[F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)])
+        )
+        return cls(keys, blocks, n_blocks)
+
+    def probe(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether the row's keys, of the same types as the table's, may be among them."""
+        all_set = reduce(and_, [F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS)])
+        return (
+            df.withColumn("_bloom_hash", F.xxhash64(*self.keys))
+            .join(F.broadcast(self.blocks), F.pmod("_bloom_hash", F.lit(self.n_blocks)) == F.col("_block"), "left")
+            .withColumn(name, F.coalesce(all_set, F.lit(False)))
+            .drop("_bloom_hash", "_block", *_WORDS)
+        )
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose keys may be in the table, and those whose keys certainly are not."""
+        probed = self.probe(df, "_possible")
+        return probed.filter("_possible").drop("_possible"), probed.filter("not _possible").drop("_possible")
+
+    def possible(self, df: DataFrame) -> DataFrame:
+        """The rows whose keys may be in the table."""
+        return self.split(df)[0]
+
+
+def _bit(word: int) -> Column:
+    """The key's bit in one word of its block. Each word takes six of the hash's upper 48 bits."""
+    return F.expr(f"shiftleft(1L, int(shiftrightunsigned(_bloom_hash, {16 + 6 * word}) & 63))")
