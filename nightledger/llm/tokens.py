@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator, Sequence
 from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,6 @@ ID_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 2 << 20
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
 _PIECE_COLUMNS = ("start", "length", "doc_tokens")
 
 
@@ -60,13 +60,13 @@ class _Encoder:
         self._tokenizer.no_padding()
         probe = " One\ttwo's,  three\r\n(4)\v5\f. "
         self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
-        self._separator = self._ids(_SEPARATOR)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
         if not self._by_word:
-            return self._encode_each(texts.to_pylist())
+            ids = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
+            return np.concat(ids), np.array(list(map(len, ids)))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().cast(pa.string()).dictionary_encode()
         entries = self._look_up(words.dictionary)[words.indices.to_numpy()]
@@ -99,20 +99,11 @@ class _Encoder:
         return entries
 
     def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words in a row, and how many each has.
-
-        One call with a separator after each word is much quicker than one per word, which is the way out if a word
-        gives the separator's id too.
-        """
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), ID_TYPE)
-        ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else ()
-        if len(ends) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        return self._encode_each(words)
-
-    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._ids(text), ID_TYPE) for text in texts]
-        return np.concat(ids), np.array(list(map(len, ids)))
+        """The ids of the words in a row, and how many each has. One call for all is much quicker than one each."""
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64) + 1)
+        return np.array(encoded.ids, ID_TYPE), np.diff(np.searchsorted(token_starts, word_ends), prepend=0)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_length: int) -> pa.RecordBatch:
