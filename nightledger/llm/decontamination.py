@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import ascii_lower
-from nightledger.llm.bloom import BloomFilter
 from nightledger.llm.documents import DOCUMENT_KEY, drop_documents, keyed_texts
+from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.joins import lookup
 from nightledger.sources.scratch import materialize
 

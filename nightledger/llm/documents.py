@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.bloom import BloomFilter
+from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.joins import lacking_keys
 from nightledger.sources.scratch import materialize
 

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.llm.bloom import BloomFilter
 from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_texts, text_slices
 from nightledger.llm.ngrams import hashed_ngrams
+from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.dedup import count_copies
 from nightledger.operators.joins import having_keys, lookup
 from nightledger.operators.running import accumulate, with_range_blocks

@@ -11,8 +11,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.bloom import BloomFilter
 from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_rows, keyed_texts
+from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.dedup import dedup_keep_first
 from nightledger.operators.joins import lacking_keys, lookup, union_all
 from nightledger.operators.layout import fence

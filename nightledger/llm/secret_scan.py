@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import quote_name
-from nightledger.llm.bloom import BloomFilter
+from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.joins import lookup
 from nightledger.sources.files import exists
 from nightledger.sources.scratch import materialize, materialized

@@ -11,9 +11,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.bloom import BloomFilter
 from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_rows, keyed_texts
 from nightledger.llm.vantage_trees import link_fingerprints
+from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.components import connected_components, with_component
 from nightledger.operators.dedup import dedup_keep_first
 from nightledger.operators.joins import having_keys, lacking_keys, lookup

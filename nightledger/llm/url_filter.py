@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import ascii_lower
-from nightledger.llm.bloom import BITS_PER_KEY, BloomFilter
+from nightledger.operators.bloom import BITS_PER_KEY, BloomFilter
 from nightledger.operators.joins import lookup, union_all
 from nightledger.sources.scratch import materialize
 
