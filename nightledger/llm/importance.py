@@ -22,7 +22,7 @@ from nightledger.operators.running import accumulate, with_range_blocks
 from nightledger.sources.scratch import materialized
 
 BUCKETS = 1 << 16
-PRIOR_NGRAMS = 10
+PRIOR_NGRAMS = 1_000
 SEED = 42
 
 _SLICE_BYTES = 1 << 18
@@ -93,9 +93,11 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = SEED) -> DataFrame:
     return drawn.drop("block").withColumn("selected", F.col("draw") <= k)
 
 
-def importance_resample(docs: DataFrame, target: DataFrame, k: int, seed: int = SEED) -> DataFrame:
+def importance_resample(
+    docs: DataFrame, target: DataFrame, k: int, buckets: int = BUCKETS, seed: int = SEED
+) -> DataFrame:
     """:func:`weigh_documents` against a target corpus, and draw ``k`` of them with :func:`gumbel_top_k`."""
-    with materialized(weigh_documents(docs, target), "log-weights") as weighted:
+    with materialized(weigh_documents(docs, target, buckets), "log-weights") as weighted:
         return gumbel_top_k(weighted, k, seed)
 
 
