@@ -89,7 +89,8 @@ def content_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     for zones in ({ARTICLE, ARTICLE_HEAD}, {MAIN, ARTICLE, ARTICLE_HEAD}):
         if _holds_the_content(zones, blocks, labels):
             marked = [(block, label) for block, label in zip(blocks, labels) if block.zone in zones]
-            return _judge_by_neighbours(marked, beyond=GOOD)
+            body = [(block, label) for block, label in marked if (block.zone, label) != (ARTICLE_HEAD, BAD)]
+            return _judge_by_neighbours(body, beyond=GOOD)
     return _judge_by_neighbours(list(zip(blocks, labels)), beyond=BAD)
 
 
@@ -108,7 +109,7 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
         return SHORT
     words = block.text.lower().split()
     density = sum(word.strip(".,;:!?\"'()") in rules.stop_words for word in words) / len(words)
-    if density >= rules.high_stop_density and length >= rules.long_length:
+    if length >= rules.long_length and (marked or density >= rules.high_stop_density):
         return GOOD
     return LIKELY if marked or density >= rules.low_stop_density else BAD
 
@@ -133,14 +134,14 @@ def _judge_by_neighbours(judged: Sequence[tuple[Block, str]], beyond: str) -> li
     labels = [own if own != LIKELY else GOOD if GOOD in (a, b) else BAD for a, own, b in neighbours(labels)]
 
     def inherits(block: Block, before: str, after: str) -> bool:
-        if block.zone != PAGE or block.tag == "p" and not block.link_chars:
+        if block.zone != PAGE or (block.tag == "p" and not block.link_chars):
             return GOOD in (before, after)
         return after == GOOD and (before == GOOD or block.tag in _HEADINGS)
 
     return [
         block.text
         for (block, _), (before, own, after) in zip(judged, neighbours(labels))
-        if own == GOOD or own == SHORT and inherits(block, before, after)
+        if own == GOOD or (own == SHORT and inherits(block, before, after))
     ]
 
 
@@ -156,7 +157,7 @@ def _zone_of(outer: str, tag: str, source: str) -> str:
         return ARTICLE if outer == ARTICLE else MAIN
     if outer == BOILERPLATE or tag in _BOILERPLATE_TAGS:
         return BOILERPLATE
-    if tag in ("html", "body") or not source and tag not in ("article", "form", "header"):
+    if tag in ("html", "body") or (not source and tag not in ("article", "form", "header")):
         return outer
 
     attributes = attributes_of(source)
