@@ -32,18 +32,18 @@ def cut_into_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES, horizon
     """
     lines = keyed_texts(docs).select(*DOCUMENT_KEY, F.split("text", "\n").alias("lines"))
     hashed = fence(lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line))), "hashes")
+    last = F.size("lines") - 1
 
     def roll(own: Column, line: Column) -> Column:
         earlier = [_rotate(F.coalesce(F.get("hashes", line - age), F.lit(0)), age) for age in range(1, rolling_lines)]
         return reduce(lambda total, part: total.bitwiseXOR(part), earlier, own)
 
-    def is_lowest(line: Column) -> Column:
+    def is_boundary(line: Column) -> Column:
         around = [F.get("rolling", line + step) for step in range(-horizon, horizon + 1) if step]
-        return reduce(and_, [F.get("rolling", line) < other for other in around])
+        return reduce(and_, [F.get("rolling", line) < other for other in around], line + horizon < last)
 
     rolled = fence(hashed.withColumn("rolling", F.transform("hashes", roll)), "rolling")
-    last = F.size("lines") - 1
-    ends = F.filter(F.transform("lines", lambda _, line: line), lambda line: (line == last) | is_lowest(line))
+    ends = F.filter(F.transform("lines", lambda _, line: line), lambda line: (line == last) | is_boundary(line))
 
     def chunk(end: Column, number: Column) -> Column:
         first = F.coalesce(F.get("ends", number - 1) + 1, F.lit(0))
