@@ -115,13 +115,14 @@ def _places(texts: DataFrame, shingles: DataFrame, window_words: int) -> DataFra
         .withColumn("shingle", _shingle_hash("position", widths[-1]))
         .withColumn("is_first", (F.col("position") == 0) & (F.col("width") == widths[0]))
     )
+    context = F.slice("words", F.col("context_start") + 1, 2 * window_words)
     return (
         BloomFilter.of(shingles, ["shingle"])
         .probe(positions, "possible")
         .filter("possible or is_first")
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("context_start", F.greatest(F.col("position") - window_words + F.col("width"), F.lit(0)))
-        .withColumn("context", F.when(F.col("possible"), F.slice("words", F.expr("context_start + 1"), 2 * window_words)))
+        .withColumn("context", F.when(F.col("possible"), context))
         .drop("words")
     )
 

@@ -45,7 +45,8 @@ def two_letter_texts(seed, lengths):
 @pytest.mark.usefixtures("unusual_session")
 def test_hits_equal_brute_force(spark):
     items = list(enumerate(two_letter_texts(1, [7, 9, 10, 10, 11, 14, 25])))
-    items += [items[5], (5, prose("item", 12)), (None, "comes TWICE"), (20, "École"), (21, None), (22, "?!"), (23, "😀 x")]
+    items += [items[5], (5, prose("item", 12)), (None, "comes TWICE"), (20, "École")]
+    items += [(21, None), (22, "?!"), (23, "😀 x")]
     rows = list(enumerate(two_letter_texts(2, range(80)))) + [(80 + item, text) for item, text in items[:7]]
     rows += [(99, f"{prose('long', 30_000)} {prose('item', 11)}"), *ODD_DOCUMENTS]
     found = find_contamination(documents(spark, rows), benchmark(spark, items))

@@ -71,7 +71,8 @@ def test_held_out_junk_is_rejected_and_held_out_prose_is_kept(spark, medium):
 
 
 def test_the_report_has_a_row_per_document(spark, small):
-    assert_same_rows(quality_selection(spark, small).select("doc_id"), read_table(spark, small, "documents")[["doc_id"]])
+    docs = read_table(spark, small, "documents")
+    assert_same_rows(quality_selection(spark, small).select("doc_id"), docs.select("doc_id"))
 
 
 def test_without_usable_labels_every_row_stays(spark):

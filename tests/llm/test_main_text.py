@@ -17,6 +17,7 @@ from tests.llm.corpus import frame
 PROSE = " ".join(["The keeper of the inn is at the door, and it is open to all who come by the road."] * 3)
 LINKS = "<div><a href=/>Home</a> | <a href=/news>News of the week</a></div>"
 KEYWORDS = "rooms breakfast sauna garden parking offers vouchers weddings seminars hiking cycling"
+FRAGMENTS = [*"<>/=\"'&#; a1", "<p", "</p>", "<a ", "<li>", "<!--", "<script>", "<nav>", "</div>"]
 
 PAGES = {
     "short blocks inherit from both neighbours": (
@@ -54,7 +55,7 @@ def test_content_blocks(case):
     assert content_blocks(page) == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'&#; a1", "<p", "</p>", "<a ", "<li>", "<!--", "<script>", "<nav>", "</div>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_markup_gives_clean_blocks(parts):
     assert all(block and block == " ".join(block.split()) for block in content_blocks("<article>" + "".join(parts)))
 
@@ -71,7 +72,8 @@ def test_odd_pages(spark):
     rows = [(1, None, None), (None, "u", ""), (2, "u", "<nav>menu"), (3, "u", long_page), *[(4, "u", PROSE)] * 2]
     texts = ["", "", "", " ".join(["😀 word"] * 100_000), PROSE, PROSE]
     schema = "page_id long, url string, html string"
-    assert_same_rows(extract_main_text(frame(spark, rows, schema)), [(*row[:2], text) for row, text in zip(rows, texts)])
+    expected = [(*row[:2], text) for row, text in zip(rows, texts)]
+    assert_same_rows(extract_main_text(frame(spark, rows, schema)), expected)
     assert extract_main_text(frame(spark, [], schema)).isEmpty()
 
 

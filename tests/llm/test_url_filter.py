@@ -40,7 +40,8 @@ def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
     }
     listed = pages(spark, [None, "", "http://example.com/EN/listed", *["http://example.org/listed"] * 2])
     rows = frame(spark, [(None, url) for url in expected] * 2, "page_id long, url string")
-    assert_same_rows(judge_urls(rows, listed, RULES).select("host", "path", "rule", "verdict"), [*expected.values()] * 2)
+    verdicts = judge_urls(rows, listed, RULES)
+    assert_same_rows(verdicts.select("host", "path", "rule", "verdict"), [*expected.values()] * 2)
 
 
 @pytest.mark.parametrize("bits_per_key", [16, 0.5], ids=["sharp filter", "saturated filter"])
