@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from nightledger.concurrency import run_together
 from nightledger.models import diagnostics
-from nightledger.models.evaluation import regression_metrics
+from nightledger.models.evaluation import held_out_metrics
 from nightledger.models.features import labelled, split_sides, with_split
 from nightledger.models.fitted import FittedModel
 from nightledger.models.forest import feature_importance, fit_forest_on_cells, predict_prices, price_cells
@@ -37,8 +37,7 @@ def publish_predictions(warehouse: Warehouse, bookings: DataFrame, rooms: DataFr
         forest = fit_forest_on_cells(split_sides(cells)[0])
         warehouse.write(GOLD, PREDICTIONS_TABLE, predict_prices(rows, forest, cells), "Bookings with predicted prices")
 
-    stored = with_split(warehouse.read(GOLD, PREDICTIONS_TABLE))
-    quality = regression_metrics(stored, split_sides(stored)[1])
+    quality = held_out_metrics(with_split(warehouse.read(GOLD, PREDICTIONS_TABLE)))
     warehouse.write(GOLD, METRICS_TABLE, quality, "Quality of the predicted prices on held-out bookings")
     metrics = warehouse.read(GOLD, METRICS_TABLE).first()
     logger.info("Price forest on %d test rows: R2 %s, RMSE %s", metrics.test_rows, metrics.r2, metrics.rmse)

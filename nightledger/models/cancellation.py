@@ -1,5 +1,6 @@
 """Each booking's chance of being cancelled, from its sales channel, length, season, weekday and amount."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +10,7 @@ from nightledger.plans.silver import latest_bookings, silver_bookings
 from nightledger.schemas import CANCELLED, CONFIRMED
 from nightledger.sources.scratch import materialize
 
-# Longer stays count as this long, so that a mistyped year cannot decide the effect of length.
-LONGEST_STAY = 31
-
-_NUMERIC = ("nights", "nights_unknown", "price_band", "price_unknown")
+_NUMERIC = ("log_nights", "nights_unknown", "price_band", "price_unknown")
 _CATEGORICAL = ("channel", "booking_month", "day_of_week_checkin")
 _PRIOR_ROWS = 2.0
 
@@ -23,7 +21,7 @@ def risk_features(bookings: DataFrame) -> DataFrame:
     return with_stay_features(bookings).withColumns(
         {
             "channel": F.coalesce(F.concat(F.lit("named "), "source"), F.lit("unknown")),
-            "nights": F.least(F.coalesce(length, F.lit(0)), F.lit(LONGEST_STAY)),
+            "log_nights": F.log1p(F.coalesce(length, F.lit(0))),
             "nights_unknown": length.isNull(),
             "price_band": F.floor(F.log2(F.coalesce(amount, F.lit(0)) + 1)),
             "price_unknown": amount.isNull(),
@@ -33,10 +31,10 @@ def risk_features(bookings: DataFrame) -> DataFrame:
 
 def fit_cancellation_risk(training: DataFrame) -> FittedModel:
     """A logistic regression of ``was_cancelled`` on :func:`risk_features`."""
-    cells = training.groupBy(*_NUMERIC, *_CATEGORICAL).agg(
-        F.count("*").alias("weight"), F.avg(F.col("was_cancelled").cast("int")).alias("label")
-    )
-    return FittedModel.of(*fit_linear(cells, _NUMERIC, _CATEGORICAL, "binomial", _PRIOR_ROWS))
+    outcome = F.col("was_cancelled").cast("double").alias("label")
+    cells = training.groupBy(*_NUMERIC, *_CATEGORICAL, outcome).agg(F.count("*").alias("weight"))
+    regression = LogisticRegression(family="binomial", standardization=False, tol=1e-5)
+    return FittedModel.of(*fit_linear(cells, _NUMERIC, _CATEGORICAL, regression, _PRIOR_ROWS))
 
 
 def predict_cancellations(bookings: DataFrame) -> DataFrame:

@@ -19,13 +19,10 @@ _CATEGORIES = "_categories"
 _SLOTS = "_slots"
 
 
-def fit_encoder(
-    training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], most_frequent: int | None = None
-) -> PipelineModel:
+def fit_encoder(training: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> PipelineModel:
     """Learn the categories. A row's value sets its slot to 1; a null or unseen value sets none.
 
-    The slots follow the numbers, column by column, ascending by the value's text. With ``most_frequent``,
-    categories beyond that many count as unseen.
+    The slots follow the numbers, column by column, ascending by the value's text. Every category has one.
     """
     names = ", ".join(f"concat('{column}_', {column})" for column in categorical)
     naming = SQLTransformer(statement=f"SELECT *, array({names}) AS {_CATEGORIES} FROM __THIS__")
@@ -33,10 +30,8 @@ def fit_encoder(
         naming.transform(training)
         .select(F.posexplode(_CATEGORIES).alias("column", "slot"))
         .filter("slot is not null")
-        .groupBy("column", "slot")
-        .count()
-        .orderBy(F.desc("count"), "slot")
-        .take(most_frequent or MAX_SLOTS + 1)
+        .distinct()
+        .take(MAX_SLOTS + 1)
     )
     if len(seen) > MAX_SLOTS:
         raise ValueError(f"The columns {', '.join(categorical)} hold more than {MAX_SLOTS} categories.")

@@ -32,8 +32,17 @@ _BASELINE_PRICE = "baseline_price"
 
 def regression_metrics(rows: DataFrame, scored_test: DataFrame, prediction: str = PREDICTED_PRICE) -> DataFrame:
     """One row: the sizes of both sides of the split ``rows``, and R² and RMSE of the scored test rows."""
+    return _metrics(union_all([rows.select("split"), scored_test.select(LABEL, prediction)]), prediction)
+
+
+def held_out_metrics(scored: DataFrame) -> DataFrame:
+    """:func:`regression_metrics` from one scan of split rows that are all scored."""
+    return _metrics(scored.withColumn(LABEL, F.when(F.col("split") == "test", F.col(LABEL))), PREDICTED_PRICE)
+
+
+def _metrics(rows: DataFrame, prediction: str) -> DataFrame:
     error = _mean_squared_error(prediction)
-    return union_all([rows.select("split"), scored_test.select(LABEL, prediction)]).agg(
+    return rows.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
         (1 - F.try_divide(error, F.var_pop(LABEL))).alias("r2"),

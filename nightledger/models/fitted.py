@@ -4,7 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,6 @@ from nightledger.functions.text import quote_name
 from nightledger.models.encoding import VECTOR, fit_encoder
 from nightledger.sources.scratch import cached, materialized
 
-# The linear solver takes at most 4,096 features.
-_LINEAR_SLOTS = 4_000
-
 
 @dataclass(frozen=True)
 class FittedModel:
@@ -42,26 +41,31 @@ class FittedModel:
         self.pipeline.save(path)
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows, of a table or a stream, with the prediction added as ``column``."""
+        """The rows, of a table or a stream, with the prediction, or a classifier's probability, as ``column``."""
         if not self.is_trained:
             return rows.filter(F.lit(False)).withColumn(column, F.lit(None).cast("double"))
-        return self.pipeline.transform(rows).selectExpr(*map(quote_name, rows.columns), f"prediction as {column}")
+        scored = self.pipeline.transform(rows)
+        result = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
+        return scored.select(*map(quote_name, rows.columns), result.alias(column))
 
 
 def fit_linear(
-    cells: DataFrame, numeric: Sequence[str], categorical: Sequence[str], family: str, prior_rows: float
+    cells: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    regression: LinearRegression | LogisticRegression,
+    prior_rows: float,
 ) -> list[Transformer]:
-    """The stages of a generalised linear model; none if there are no cells.
+    """The stages of a linear model with an effect for every category; none if there are no cells.
 
-    A cell stands for ``weight`` rows with equal features and has their mean as ``label``, which gives the same
-    fit as the rows themselves. Every effect is pulled towards zero with the force of ``prior_rows``.
+    A cell stands for ``weight`` rows with equal features and their ``label``, or its mean, which gives the same fit
+    as the rows themselves. Every effect is pulled towards zero with the force of ``prior_rows``.
     """
     with materialized(cells, "cells") as stored:
         row_count = stored.agg(F.sum("weight")).first()[0]
         if not row_count:
             return []
-        encoder = fit_encoder(stored, numeric, categorical, most_frequent=_LINEAR_SLOTS)
-        penalty = prior_rows / row_count
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-3)
+        encoder = fit_encoder(stored, numeric, categorical)
+        settings = {regression.weightCol: "weight", regression.regParam: prior_rows / row_count}
         with cached(encoder.transform(stored).select(VECTOR, "label", "weight")) as encoded:
-            return [*encoder.stages, regression.fit(encoded)]
+            return [*encoder.stages, regression.fit(encoded, settings)]

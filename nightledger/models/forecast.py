@@ -1,53 +1,53 @@
 """Forecasting each hotel's daily revenue from the top down.
 
-One hotel's days are too noisy to show a season, but the chain's are not. So the chain's revenue is forecast
-from the same weeks a year earlier, its weekday pattern and its recent growth, and each hotel gets the share
-that it had over the last year.
+One hotel's days are too noisy to show a season, but the chain's are not. So one model of growth, season and weekday
+is fitted to all earlier days of the chain, and each hotel gets the share that it has had. In both, a day counts half
+as much as the same day a year later.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.ratios import guarded_ratio, sum_or_zero
 from nightledger.operators.layout import fence
 from nightledger.operators.rules import drop_incomplete
 from nightledger.plans.kpis import daily_totals
-from nightledger.plans.revenue import WEEK_DAYS, YEAR_DAYS
+from nightledger.plans.revenue import WEEK_DAYS
 from nightledger.plans.silver import silver_bookings
 from nightledger.sources.scratch import materialize
 
 FORECAST_START = date(2025, 10, 1)
 HORIZON_DAYS = 28
 
-# Last year's level is the mean of three weeks around a day, and growth is measured over the last quarter.
-_SEASON_RADIUS = 10
-_GROWTH_DAYS = 91
-_HISTORY_DAYS = YEAR_DAYS + _GROWTH_DAYS
+_YEAR = 365.25
+_SEASON_WAVES = 4
+# Growth and season are drawn towards none, and weekdays towards being alike, with the force of so many days.
+_PRIOR_DAYS, _WEEKDAY_PRIOR_DAYS = 5.0, 0.02
+_NEWTON_STEPS = 50
 
 
 def forecast_revenue(bookings: DataFrame, start: date = FORECAST_START, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast and actual confirmed revenue for each day from ``start``, per hotel that has earlier stays."""
-    if not 0 < horizon <= YEAR_DAYS:
-        raise ValueError(f"The horizon must be from 1 to {YEAR_DAYS} days.")
+    if horizon < 1:
+        raise ValueError("The horizon must be at least one day.")
     day, revenue = F.col("day"), F.col("gross_revenue")
     daily = daily_totals(drop_incomplete(bookings, ["hotel_id"]), "hotel_id").select(
         "hotel_id", F.datediff("date", F.lit(start)).alias("day"), revenue
     )
     daily = materialize(fence(daily, "day").filter(day < horizon), "daily")
 
-    chain = np.zeros(_HISTORY_DAYS)
-    for offset, total in daily.filter(day.between(-_HISTORY_DAYS, -1)).groupBy(day).agg(sum_or_zero(revenue)).collect():
-        chain[offset] = total
-
-    last_year = sum_or_zero(F.when(day >= -YEAR_DAYS, revenue))
+    # One row per calendar day.
+    chain = daily.filter(day < 0).groupBy(day).agg(sum_or_zero(revenue).cast("double").alias("total")).toArrow()
+    days, totals = (column.to_numpy() for column in chain.sort_by("day").columns)
+    share = guarded_ratio(sum_or_zero(revenue * _weight(day)), F.lit(float((totals * _weight(days)).sum())))
     return (
         daily.filter(day < 0)
         .groupBy("hotel_id")
-        .agg(guarded_ratio(last_year, F.lit(chain[-YEAR_DAYS:].sum())).alias("share"))
-        .select("*", F.posexplode(F.lit(forecast_chain(chain, horizon))).alias("day", "chain_revenue"))
+        .agg(share.alias("share"))
+        .select("*", F.posexplode(F.lit(forecast_chain(days, totals, horizon))).alias("day", "chain_revenue"))
         .join(daily.filter(day >= 0), ["hotel_id", "day"], "left")
         .select(
             "hotel_id",
@@ -58,22 +58,40 @@ def forecast_revenue(bookings: DataFrame, start: date = FORECAST_START, horizon:
     )
 
 
-def forecast_chain(history: np.ndarray, horizon: int) -> list[float]:
-    """Continue a daily series. With less than a year of it, its last four weeks set the level."""
-    history = np.trim_zeros(history, "f")
-    if len(history) < 2 * WEEK_DAYS:
-        return [float(history.sum() / max(len(history), 1))] * horizon
-
-    weeks = history[-min(YEAR_DAYS, len(history) // WEEK_DAYS * WEEK_DAYS) :].reshape(-1, WEEK_DAYS)
-    weekday = np.resize(weeks.mean(axis=0) / (weeks.mean() or 1.0), horizon)
-
-    year_ago = len(history) - YEAR_DAYS
-    if year_ago < 0:
-        return (history[-4 * WEEK_DAYS :].mean() * weekday).tolist()
-    days = range(year_ago, year_ago + horizon)
-    season = np.array([history[max(day - _SEASON_RADIUS, 0) : day + _SEASON_RADIUS + 1].mean() for day in days])
-    growth = history[-year_ago:].sum() / history[:year_ago].sum() if year_ago > _GROWTH_DAYS // 2 else 1.0
-    return (season * np.clip(growth, 0.5, 2.0) * weekday).tolist()
+def forecast_chain(days: np.ndarray, totals: np.ndarray, horizon: int) -> list[float]:
+    """Continue the totals of ascending negative days from day 0 on, by a penalised Poisson regression.
+
+    A missing day counts as 0 within a week after a listed one. Longer gaps are times without business, such as the
+    centuries after a mistyped year, and say nothing about demand.
+    """
+    observed = np.unique(days[:, None] + np.arange(WEEK_DAYS))
+    observed = observed[observed < 0]
+    revenue, weights = np.zeros(len(observed)), _weight(observed)
+    revenue[np.searchsorted(observed, days)] = totals
+    if not (weights * revenue).any():
+        return [0.0] * horizon
+
+    level, terms = np.average(revenue, weights=weights), _terms(observed)
+    prior = np.repeat([1e-9, _WEEKDAY_PRIOR_DAYS, _PRIOR_DAYS], [1, WEEK_DAYS, 1 + 2 * _SEASON_WAVES])
+    effects = np.zeros(len(prior))
+    for _ in range(_NEWTON_STEPS):
+        expected = np.exp(terms @ effects)
+        slope = (weights * (revenue / level - expected)) @ terms - prior * effects
+        step = np.linalg.solve(np.einsum("d,di,dj->ij", weights * expected, terms, terms) + np.diag(prior), slope)
+        effects += step / max(1, np.abs(step).max())
+    return (level * np.exp(_terms(np.arange(horizon)) @ effects)).tolist()
+
+
+def _weight(day: np.ndarray | Column) -> np.ndarray | Column:
+    return 2.0 ** (day / _YEAR)
+
+
+def _terms(days: np.ndarray) -> np.ndarray:
+    """Per day: a constant, its weekday, a growth that levels off far from now, and the waves of the year."""
+    angles = 2 * np.pi / _YEAR * np.outer(days, np.arange(1, _SEASON_WAVES + 1))
+    growth = 2 * np.tanh(days / (2 * _YEAR))
+    weekdays = np.eye(WEEK_DAYS)[days % WEEK_DAYS]
+    return np.column_stack([np.ones(len(days)), weekdays, growth, np.sin(angles), np.cos(angles)])
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

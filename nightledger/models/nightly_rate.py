@@ -4,13 +4,18 @@ Most of an amount is explained by the length of the stay, and a tree spends most
 Dividing it out first leaves a model that is both smaller and more accurate.
 """
 
+from functools import partial
+
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.models.features import FEATURES, LABEL, split_sides, stored_split, with_fold
+from nightledger.concurrency import run_together
+from nightledger.models.features import FEATURES, FOLDS, LABEL, split_sides, stored_split, with_fold
 from nightledger.models.fitted import FittedModel, fit_linear
 from nightledger.models.forest import PREDICTED_PRICE
+from nightledger.operators.joins import union_all
 
 COVERAGE = 0.9
 MIN_ROWS_FOR_RANGES = 20
@@ -26,7 +31,8 @@ def fit_nightly_rate(training: DataFrame) -> FittedModel:
     log_nights = SQLTransformer(statement="SELECT *, ln(duration_of_stay) AS log_nights FROM __THIS__")
     cells = training.groupBy(*FEATURES).agg(F.count("*").alias("weight"), F.avg(F.log(_rate())).alias("label"))
     factors = [name for name in FEATURES if name != "duration_of_stay"]
-    stages = fit_linear(log_nights.transform(cells), ["log_nights"], factors, "gaussian", _PRIOR_ROWS)
+    regression = LinearRegression(solver="l-bfgs", tol=1e-5)
+    stages = fit_linear(log_nights.transform(cells), ["log_nights"], factors, regression, _PRIOR_ROWS)
     return FittedModel.of(log_nights, *stages) if stages else FittedModel.of()
 
 
@@ -50,23 +56,24 @@ def predict_nightly_rates(rows: DataFrame) -> DataFrame:
 
 
 def predict_ranges(rows: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """A price range for each test row, by split conformal prediction, and whether its amount lies outside.
+    """A price range for each test row, by cross-conformal prediction, and whether its amount lies outside.
 
-    One fold of the training rows is kept from the model. The quantiles of amount over prediction in that fold
-    scale every prediction to its bounds, so ranges widen with the price. If either part is too small to stand
-    alone, all training rows serve for both.
+    Each fold of the training rows is priced by a model of the other folds. The quantiles of amount over that price
+    scale the predictions of the model of all folds to their bounds, so ranges widen with the price. Fewer than 20
+    training rows cannot tell such quantiles, and give no ranges.
     """
     training, test = split_sides(with_fold(rows))
-    held_out = F.col("fold") == 0
-    sizes = training.agg(F.count_if(~held_out), F.count_if(held_out)).first()
-    if min(sizes) >= MIN_ROWS_FOR_RANGES:
-        fitting, calibration = training.filter(~held_out), training.filter(held_out)
-    else:
-        fitting = calibration = training
-    model = fit_nightly_rate(fitting) if sum(sizes) >= MIN_ROWS_FOR_RANGES else FittedModel.of()
+    if training.count() < MIN_ROWS_FOR_RANGES:
+        training = training.limit(0)
+
+    def priced_by_others(fold: int) -> DataFrame:
+        held_out = F.col("fold") == fold
+        return score_nightly_rate(training.filter(held_out), fit_nightly_rate(training.filter(~held_out)))
 
+    fits = [partial(fit_nightly_rate, training), *[partial(priced_by_others, fold) for fold in range(FOLDS)]]
+    model, *folds = run_together(rows.sparkSession, fits)
     amount, price, tail = F.col(LABEL).cast("double"), F.col(PREDICTED_PRICE), (1 - coverage) / 2
-    ratios = score_nightly_rate(calibration, model).agg(F.percentile_approx(amount / price, [tail, 1 - tail]))
+    ratios = union_all(folds).agg(F.percentile_approx(amount / price, [tail, 1 - tail]))
     low, high = ratios.first()[0] or (1.0, 1.0)
     lower, upper = price * min(low, 1.0), price * max(high, 1.0)
     return score_nightly_rate(test, model).select(

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.models import cancellation, evaluation, features_sql, forecast, nightly_rate, segments
+from nightledger.models import cancellation, encoding, evaluation, features_sql, forecast, nightly_rate, segments
 from nightledger.models.features import split_sides, stored_split
 from nightledger.plans import kpis_sql, silver_sql
 from tests.compare import assert_same_rows, duck, rows_of
@@ -75,6 +75,28 @@ def test_cancellation_risk_is_calibrated_and_beats_the_rate_per_channel(spark, m
     assert area_under_curve(table.was_cancelled, table.risk) > area_under_curve(table.was_cancelled, by_channel)
 
 
+def test_every_channel_and_every_length_of_stay_has_its_own_effect(spark):
+    bookings = spark.range(6_000).selectExpr(
+        "if(id < 5000, string(id), 'portal') as source",
+        "timestamp_ntz'2024-01-01' as checkin_date",
+        "checkin_date + make_dt_interval(if(id % 2 = 0, 31, 90)) as checkout_date",
+        "100.00 as total_amount",
+        "id >= 5000 or id % 8 = 1 as was_cancelled",
+    )
+    rows = cancellation.risk_features(bookings)
+    model = cancellation.fit_cancellation_risk(rows)
+    assert sum(name.startswith("channel_") for name in encoding.slot_names(model.pipeline)) == 5_001
+    risks = dict(rows_of(model.score(rows.filter("source = 'portal'"), "risk").select("duration_of_stay", "risk")))
+    assert 0.9 < risks[31] < risks[90]
+
+
+def test_more_categories_than_a_model_can_hold_are_refused_not_dropped(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_SLOTS", 5)
+    assert len(encoding.slot_names(encoding.fit_encoder(spark.range(5), [], ["id"]))) == 5
+    with pytest.raises(ValueError, match="more than 5"):
+        encoding.fit_encoder(spark.range(6), [], ["id"])
+
+
 @pytest.mark.parametrize("folder", ["small", "medium"])
 def test_segments_are_compact_and_ordered(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -127,7 +149,15 @@ def test_forecast_does_not_look_at_the_days_that_it_forecasts(spark, tmp_path):
 @pytest.mark.parametrize("days", [14, 100, 364, 455])
 def test_a_weekly_pattern_is_continued(days):
     series = np.resize([1.0, 2, 3, 4, 5, 6, 7], days + 28)
-    assert forecast.forecast_chain(series[:days], 28) == pytest.approx(series[days:], rel=0.15)
+    assert forecast.forecast_chain(np.arange(-days, 0), series[:days], 28) == pytest.approx(series[days:], rel=0.15)
+
+
+def test_the_season_is_learned_from_all_years_and_a_mistyped_year_does_no_harm():
+    days = np.arange(-1_500, 28)
+    series = 100 * np.exp(np.sin(2 * np.pi * days / 365.25))
+    closed_lately = (days < -500) | ((days >= -20) & (days < 0))
+    known = np.append(-700_000, days[closed_lately]), np.append(10**6, series[closed_lately])
+    assert forecast.forecast_chain(*known, 28) == pytest.approx(series[-28:], rel=0.1)
 
 
 MODELS = [

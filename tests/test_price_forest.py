@@ -111,6 +111,12 @@ def test_tuning_scores_each_fold_as_a_plain_fit_would(rows, small):
     assert trials[4, 1][:3] == pytest.approx((fitted.count(), len(errors), np.sqrt(np.mean(errors**2))))
 
 
+def test_deep_trees_beat_shallow_ones_in_every_fold(spark, small):
+    errors = {(row.max_depth, row.fold): row.rmse for row in evaluation.price_model_tuning(spark, small).collect()}
+    assert sorted(errors) == [(depth, fold) for depth in (2, 5, 8) for fold in range(3)]
+    assert all(max(errors[5, fold], errors[8, fold]) < errors[2, fold] for fold in range(3))
+
+
 def test_backtest_beats_the_baseline_on_later_months(spark, small):
     months = evaluation.price_model_backtest(spark, small)
     later = f"""
