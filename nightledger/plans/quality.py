@@ -11,6 +11,7 @@ from nightledger.functions.rows import stack_rows
 from nightledger.functions.text import is_blank
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.rules import drop_incomplete
+from nightledger.operators.running import accumulate
 from nightledger.plans import kpis, silver
 from nightledger.schemas import AGREED_COLUMNS, ENTITY_KEYS, INVALID_COUNTRY, VALID_CURRENCIES
 from nightledger.sources.raw import read_all_raw
@@ -186,10 +187,13 @@ def _invalid_currency() -> Column:
     return ~F.col("currency").isin(*VALID_CURRENCIES)
 
 
-def _count_hits(rows: DataFrame, table: str, rules: Mapping[str, Column], copies: Column | int = 1) -> DataFrame:
-    hits = [sum_or_zero(F.when(hit, copies)).alias(rule) for rule, hit in rules.items()]
-    totals = rows.agg(sum_or_zero(F.lit(copies)).alias("rows_checked"), *hits)
-    return totals.unpivot("rows_checked", list(rules), "rule", "rows_hit").select(
+def _count_hits(rows: DataFrame, table: str, rules: Mapping[str, Column]) -> DataFrame:
+    hits = [F.count_if(hit).alias(rule) for rule, hit in rules.items()]
+    return _one_row_per_rule(rows.agg(F.count("*").alias("rows_checked"), *hits), table)
+
+
+def _one_row_per_rule(totals: DataFrame, table: str) -> DataFrame:
+    return totals.unpivot("rows_checked", None, "rule", "rows_hit").select(
         F.lit(table).alias("table_name"), "rule", "rows_checked", "rows_hit"
     )
 
@@ -205,12 +209,39 @@ def _count_repeats(rows: DataFrame, entity: str) -> DataFrame:
 
 
 def _count_payment_flags(raw_payments: DataFrame, raw_bookings: DataFrame) -> DataFrame:
-    """Count the rows of the clean payments table without repeating them for copies of a booking."""
-    totals = silver.clean_bookings(raw_bookings).groupBy("booking_id", "total_amount").count()
-    matched = lookup(silver.type_payments(raw_payments), totals, ["booking_id"], "left")
-    flags = silver.payment_flags(F.col("amount"), F.col("total_amount"))
-    rules = {"orphan": flags["dq_orphan"], "over_amount": flags["dq_over_amount"]}
-    return _count_hits(matched, "payments", rules, copies=F.coalesce("count", F.lit(1)))
+    """Count the rows and flags of the clean payments, which pair payments with bookings, without building a pair.
+
+    Rows and orphans are products of counts per id. With an id's amounts and totals in one order, a payment exceeds
+    the totals that come before it. That order is worked off in blocks of similar size of amount.
+    """
+    totals = drop_incomplete(silver.clean_bookings(raw_bookings), ["booking_id"])
+    entries = union_all(
+        [
+            totals.selectExpr("booking_id", "total_amount as value", "true as is_total"),
+            silver.type_payments(raw_payments).selectExpr("booking_id", "amount as value", "false as is_total"),
+        ]
+    )
+    value, is_total = F.col("value"), F.col("is_total")
+    values = entries.groupBy("booking_id", value, F.floor(16 * F.asinh(value)).alias("block")).agg(
+        F.count_if(is_total).alias("totals"), F.count_if(~is_total).alias("payments")
+    )
+    known_totals = {"lower_totals": F.when(value.isNotNull(), F.col("totals"))}
+    per_id = (
+        accumulate(values, ["booking_id"], "block", [value], known_totals, include_current=False)
+        .groupBy("booking_id")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.sum("totals").alias("totals"),
+            sum_or_zero(F.when(value.isNull(), F.col("totals"))).alias("null_totals"),
+            F.sum(F.col("payments") * F.col("lower_totals")).alias("excessive"),
+        )
+    )
+    counts = per_id.agg(
+        sum_or_zero(F.expr("payments * greatest(totals, 1)")).alias("rows_checked"),
+        sum_or_zero(F.expr("payments * if(totals = 0, 1, null_totals)")).alias("orphan"),
+        sum_or_zero("excessive").alias("over_amount"),
+    )
+    return _one_row_per_rule(counts, "payments")
 
 
 def dq_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:

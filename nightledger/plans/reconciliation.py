@@ -39,8 +39,11 @@ def balances(bookings: DataFrame, payments: DataFrame, *carried: str) -> DataFra
 def age_receivables(bookings: DataFrame, payments: DataFrame, as_of: date | None = None) -> DataFrame:
     """What guests still owe each hotel for confirmed stays, by the time since check-out.
 
-    Without ``as_of``, ages count up to the day of the latest delivery of bookings.
+    With ``as_of``, only what was delivered up to the end of that day counts. Without, ages count up to the day of
+    the latest delivery of bookings.
     """
+    if as_of:
+        bookings, payments = (rows.filter(calendar_day(F.col("landed_at")) <= as_of) for rows in (bookings, payments))
     today = F.lit(as_of) if as_of else calendar_day(bookings.agg(F.max("landed_at")).scalar())
     days = F.col("days")
     ages = [F.when(days <= last_day, age) for age, last_day in DEBT_AGES.items()]
@@ -54,12 +57,22 @@ def age_receivables(bookings: DataFrame, payments: DataFrame, as_of: date | None
     )
 
 
-def duplicate_payments(payments: DataFrame) -> DataFrame:
-    """Payments that one delivery holds several times. They have no id, so every copy counts as collected."""
-    return (
-        payments.groupBy("booking_id", "amount", "currency", "landed_at")
-        .agg(F.count("amount").alias("copies"), (F.sum("amount") - F.col("amount")).cast("double").alias("excess"))
-        .filter("booking_id is not null and copies > 1")
+def duplicate_payments(raw_payments: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Payments that one delivery holds several times, letter for letter, and by how much the copies inflate it.
+
+    Where the id names no booking, as with a placeholder, equal rows may well be different payments. Those have
+    ``names_booking`` false and no ``excess``.
+    """
+    copies = (
+        drop_incomplete(raw_payments, ["booking_id"])
+        .groupBy("booking_id", "amount", "currency", "landed_at")
+        .agg(F.count("*").alias("copies"))
+        .filter("copies > 1")
+    )
+    known = bookings.select("booking_id", F.lit(True).alias("known")).distinct()
+    excess = F.when(F.col("known"), parse_amount(F.col("amount")) * (F.col("copies") - 1))
+    return lookup(copies, known, ["booking_id"], "left").select(
+        *copies.columns, F.isnotnull("known").alias("names_booking"), excess.cast("double").alias("excess")
     )
 
 
@@ -112,7 +125,7 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that were probably charged or exported twice, and what the copies add up to."""
-    return duplicate_payments(typed_payments(spark, data_dir))
+    return duplicate_payments(read_raw(spark, data_dir, "payments"), read_raw(spark, data_dir, "bookings"))
 
 
 def collection_rate_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The reconciliation reports in plain DuckDB SQL."""
 
 from nightledger.plans.kpis_sql import COLLECTION_RATIO
-from nightledger.plans.silver_sql import BOOKINGS_AS_READ, LATEST_BOOKINGS, TYPED_PAYMENTS
+from nightledger.plans.silver_sql import BOOKINGS_AS_READ, LATEST_BOOKINGS, TYPED_PAYMENTS, read_amount
 
 BALANCES = f"""
 SELECT booking_id, hotel_id, status, total_amount, payment_count, paid::DOUBLE AS paid_amount,
@@ -54,6 +54,9 @@ WHERE status = 'confirmed' AND balance > 0 GROUP BY 1, 2
 """
 
 DUPLICATE_PAYMENTS = f"""
-SELECT booking_id, amount, currency, landed_at, count(*) AS copies, (amount * (count(*) - 1))::DOUBLE AS excess
-FROM ({TYPED_PAYMENTS}) WHERE booking_id IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+SELECT *, if(names_booking, {read_amount("amount")} * (copies - 1), NULL)::DOUBLE AS excess FROM (
+    SELECT booking_id, amount, currency, landed_at, count(*) AS copies,
+           EXISTS (FROM bookings b WHERE b.booking_id = p.booking_id) AS names_booking
+    FROM payments p WHERE booking_id IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+)
 """

@@ -11,7 +11,7 @@ from nightledger.operators.layout import fence, shared
 from nightledger.operators.rules import as_double, drop_incomplete, fill_zero, filter_status
 from nightledger.operators.running import accumulate
 from nightledger.plans.kpis import cancellation_measures, daily_totals, revenue_measures
-from nightledger.plans.silver import silver_bookings, silver_hotels, silver_rooms
+from nightledger.plans.silver import latest_bookings, silver_bookings, silver_hotels, silver_rooms
 from nightledger.schemas import CANCELLED, CONFIRMED
 
 WEEK_DAYS = 7
@@ -27,13 +27,13 @@ ROLLUP_GRAINS = {
 }
 
 
-def daily_trend(bookings: DataFrame) -> DataFrame:
-    """Confirmed revenue for every calendar day, with weekly average, running total and last year's value.
+def trend_of(daily: DataFrame) -> DataFrame:
+    """Exact daily totals filled up to every calendar day, with weekly average, running total and last year's value.
 
     The calendar is worked off year by year. Each day also serves as lead-in to the year after its own.
     """
     own_year = F.floor(F.unix_date("date") / YEAR_DAYS)
-    days = _fill_calendar(daily_totals(bookings)).withColumn("year", own_year)
+    days = _fill_calendar(daily).withColumn("year", own_year)
     days = accumulate(days, [], "year", ["date"], {"running_revenue": F.col("gross_revenue")})
     in_year = Window.partitionBy("year").orderBy("date")
     week = in_year.rowsBetween(1 - WEEK_DAYS, Window.currentRow)
@@ -77,8 +77,7 @@ def monthly_cancellations(bookings: DataFrame) -> DataFrame:
 def nightly_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Rooms sold and revenue earned per hotel and night. A stay's amount is spread evenly over its nights."""
     sold = (
-        _overnight_stays(bookings)
-        .withColumn("night", F.explode(F.sequence(F.unix_date("arrival"), F.unix_date("departure") - 1)))
+        _nights(bookings)
         .groupBy("hotel_id", "night")
         .agg(
             F.count("*").alias("stay_count"),
@@ -100,20 +99,18 @@ def nightly_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
 def monthly_performance(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Occupancy, average daily rate and revenue per available room, per hotel and month.
 
-    Stays are cut at the ends of months. Nights without an amount fill rooms, but do not lower the daily rate.
+    Only the current version of a booking counts, and a room that is sold twice for a night is occupied once. The daily
+    rate is the mean over the booked nights that have an amount, and null if there is none.
     """
-    month, nights = F.col("month"), F.col("nights")
-    months_touched = F.sequence(F.lit(0), months_apart(F.col("arrival"), F.date_sub("departure", 1)))
+    needed = ("hotel_id", "room_id", "checkin_date", "checkout_date", "total_amount", "status")
+    month = F.col("month")
     sold = (
-        _overnight_stays(bookings)
-        .withColumn("offset", F.explode(months_touched))
-        .withColumn("month", F.add_months(month_start(F.col("arrival")), "offset"))
-        .withColumn("nights", F.datediff(F.least("departure", F.add_months(month, 1)), F.greatest("arrival", month)))
-        .groupBy("hotel_id", month)
+        _nights(latest_bookings(bookings, *needed))
+        .groupBy("hotel_id", month_start(F.date_from_unix_date("night")).alias("month"))
         .agg(
-            F.sum(nights).alias("nights_sold"),
-            F.sum(F.when(F.isnotnull("rate"), nights)).alias("nights_priced"),
-            F.sum(F.col("rate") * nights).alias("revenue"),
+            F.count_distinct("room_id", "night").alias("nights_sold"),
+            F.sum("rate").alias("revenue"),
+            F.avg("rate").alias("average_daily_rate"),
         )
     )
     available = F.col("room_count") * F.dayofmonth(F.last_day(month))
@@ -124,7 +121,7 @@ def monthly_performance(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
         available.alias("nights_available"),
         "revenue",
         guarded_ratio(F.col("nights_sold"), available).alias("occupancy"),
-        guarded_ratio(F.col("revenue"), F.col("nights_priced")).alias("average_daily_rate"),
+        "average_daily_rate",
         guarded_ratio(F.col("revenue"), available).alias("revenue_per_available_room"),
     )
 
@@ -144,12 +141,13 @@ def late_revenue(bookings: DataFrame) -> DataFrame:
     return as_double(totals.withColumn("share_known", known), "gross_revenue")
 
 
-def _overnight_stays(bookings: DataFrame) -> DataFrame:
-    """The confirmed stays at a hotel with at least one night: their days, and their ``rate`` per night."""
+def _nights(bookings: DataFrame) -> DataFrame:
+    """One row per ``night``, in days since 1970, of each confirmed stay at a hotel, with the stay's even ``rate``."""
     days = {"arrival": calendar_day(F.col("checkin_date")), "departure": calendar_day(F.col("checkout_date"))}
     stays = drop_incomplete(filter_status(bookings, CONFIRMED), ["hotel_id"]).withColumns(days)
     rate = F.col("total_amount").cast("double") / F.datediff("departure", "arrival")
-    return fence(stays, *days).filter("arrival < departure").withColumn("rate", rate)
+    night = F.explode(F.sequence(F.unix_date("arrival"), F.unix_date("departure") - 1))
+    return fence(stays, *days).filter("arrival < departure").withColumn("rate", rate).withColumn("night", night)
 
 
 def _with_room_count(per_hotel: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -168,7 +166,7 @@ def _fill_calendar(daily: DataFrame) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gapless daily revenue line."""
-    return daily_trend(silver_bookings(spark, data_dir))
+    return trend_of(daily_totals(silver_bookings(spark, data_dir)))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

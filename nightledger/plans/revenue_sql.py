@@ -1,7 +1,7 @@
 """The reports over time in plain DuckDB SQL."""
 
 from nightledger.plans.kpis_sql import CANCELLATION_MEASURES, DAILY_REVENUE
-from nightledger.plans.silver_sql import CLEAN_BOOKINGS, CLEAN_HOTELS, CLEAN_ROOMS
+from nightledger.plans.silver_sql import CLEAN_BOOKINGS, CLEAN_HOTELS, CLEAN_ROOMS, LATEST_BOOKINGS
 
 DAILY_TREND = f"""
 WITH daily AS ({DAILY_REVENUE}),
@@ -39,26 +39,27 @@ FROM monthly this LEFT JOIN monthly previous
   ON this.source IS NOT DISTINCT FROM previous.source AND this.checkin_month = previous.checkin_month + INTERVAL 1 MONTH
 """
 
-NIGHTS = f"""
-SELECT hotel_id, room_id, total_amount::DOUBLE / (checkout_date::DATE - checkin_date::DATE) AS rate,
-       unnest(range(checkin_date::DATE, checkout_date::DATE, INTERVAL 1 DAY))::DATE AS night,
-       (SELECT count(room_id) FROM ({CLEAN_ROOMS}) r WHERE r.hotel_id = b.hotel_id) AS room_count
-FROM ({CLEAN_BOOKINGS}) b WHERE status = 'confirmed' AND hotel_id IS NOT NULL
+_NIGHT_COLUMNS = f"""
+hotel_id, room_id, total_amount::DOUBLE / (checkout_date::DATE - checkin_date::DATE) AS rate,
+unnest(range(checkin_date::DATE, checkout_date::DATE, INTERVAL 1 DAY))::DATE AS night,
+(SELECT count(room_id) FROM ({CLEAN_ROOMS}) r WHERE r.hotel_id = b.hotel_id) AS room_count
 """
+_SOLD = "status = 'confirmed' AND hotel_id IS NOT NULL"
 
 NIGHTLY_OCCUPANCY = f"""
 SELECT hotel_id, night, count(*) AS stay_count, count(DISTINCT room_id) AS rooms_sold, room_count,
        if(room_count = 0, 0, rooms_sold / room_count) AS occupancy, sum(rate) AS revenue
-FROM ({NIGHTS}) GROUP BY hotel_id, night, room_count
+FROM (SELECT {_NIGHT_COLUMNS} FROM ({CLEAN_BOOKINGS}) b WHERE {_SOLD}) GROUP BY hotel_id, night, room_count
 """
 
 MONTHLY_PERFORMANCE = f"""
-SELECT hotel_id, date_trunc('month', night)::DATE AS month, count(*) AS nights_sold,
+SELECT hotel_id, date_trunc('month', night)::DATE AS month,
+       count(DISTINCT (room_id, night)) FILTER (room_id IS NOT NULL) AS nights_sold,
        min(room_count * day(last_day(night))) AS nights_available, sum(rate) AS revenue,
        if(nights_available = 0, 0, nights_sold / nights_available) AS occupancy,
-       coalesce(avg(rate), 0) AS average_daily_rate,
+       avg(rate) AS average_daily_rate,
        if(nights_available = 0, 0, revenue / nights_available) AS revenue_per_available_room
-FROM ({NIGHTS}) GROUP BY 1, 2
+FROM (SELECT {_NIGHT_COLUMNS} FROM ({LATEST_BOOKINGS}) b WHERE {_SOLD}) GROUP BY 1, 2
 """
 
 LATE_REVENUE = f"""

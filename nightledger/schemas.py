@@ -10,6 +10,10 @@ CANCELLED = "cancelled"
 VALID_CURRENCIES = ("EUR", "USD", "GBP")
 INVALID_COUNTRY = "XX"
 
+# A payment can belong to a booking if it lands from 30 days before it to 120 days after it.
+DAYS_BEFORE_BOOKING = 30
+DAYS_AFTER_BOOKING = 120
+
 MONEY = DecimalType(18, 2)
 
 # The columns that the source system has agreed to export, in file order.

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nightledger.schemas import AGREED_COLUMNS, ENTITIES, LANDING_LINES, raw_schema
 from nightledger.sources.raw import stream_deliveries
@@ -34,15 +35,20 @@ ODD_COUNTS = [None, "", "4.0", " 3 ", "2+1", "unrated", "2.5", "+2", "-1", "3.",
 ODD_CURRENCIES = [None, "", "eur", "EUR ", "CHF"]
 
 
+def schema_of(name: str) -> StructType:
+    """The columns of a raw table."""
+    return LANDING_LINES if name == "landing_lines" else raw_schema(name)
+
+
 def table_of(name: str, rows: Sequence[Mapping[str, object]]) -> pa.Table:
     """A raw table. Omitted values are null; rows are numbered in order and land at one time unless they say."""
-    schema = to_arrow_schema(LANDING_LINES if name == "landing_lines" else raw_schema(name))
+    schema = to_arrow_schema(schema_of(name))
     return pa.Table.from_pylist([{"row_no": n, "landed_at": LANDED, **row} for n, row in enumerate(rows)], schema)
 
 
 def raw_frame(spark: SparkSession, name: str, *rows: Mapping[str, object]) -> DataFrame:
     """:func:`table_of` as a DataFrame."""
-    return spark.createDataFrame(table_of(name, rows))
+    return spark.createDataFrame(table_of(name, rows), schema_of(name))
 
 
 def stay(booking_id: str | None, checkin: str | None, checkout: str | None, **values: object) -> dict[str, object]:
