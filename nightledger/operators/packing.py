@@ -9,7 +9,7 @@ in the way. That holds for any order of serving, which lets the work be cut into
 * Of the requests that start together, a shard can serve at most one per slot, and none if a shorter one
   was refused. Only that many of the shortest are sent to it.
 
-Pools of ordinary size need a single pass.
+Pools of ordinary size need a single pass. Each pass stores only its own grants.
 """
 
 import heapq
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import SECONDS_PER_DAY
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.ranking import top_k_per_group
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import materialize, scratch_folder
 
 
 class TaskLimits(NamedTuple):
@@ -60,7 +60,8 @@ def assign_slots(
     row per ``pool`` and ``slot``. ``taken`` lists by ``pool``, ``slot``, ``start`` and ``end`` when slots
     are in use already. All three are read more than once.
     """
-    granted = requests.sparkSession.createDataFrame([], _GRANTS).limit(0)
+    spark = requests.sparkSession
+    granted, folder = spark.createDataFrame([], _GRANTS).limit(0), scratch_folder(spark, "grants")
     taken = granted if taken is None else taken
     pools = materialize(_measure_pools(requests, slots, taken, limits), "pools")
     requests = lookup(requests, pools, ["pool"]).withColumn("grid", _finest_grid())
@@ -77,7 +78,8 @@ def assign_slots(
             asking = asking.withColumn("shard", _shard(F.col("request"), turn))
             asking = top_k_per_group(asking, ["pool", "shard", "start"], ["end", "request"], largest_shard)
             in_use = lookup(union_all([taken, granted]).select("pool", "slot", "start", "end"), pools, ["pool"])
-            granted = materialize(granted.unionByName(_serve(asking, slots, in_use, number)), "grants")
+            _serve(asking, slots, in_use, number).write.parquet(f"{folder}/{number}-{turn}")
+            granted = spark.read.schema(_GRANTS).parquet(folder, recursiveFileLookup=True)
     return granted
 
 

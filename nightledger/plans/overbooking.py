@@ -11,15 +11,17 @@ from nightledger.functions.dates import SECONDS_PER_HOUR, clock_seconds, from_cl
 from nightledger.functions.ratios import sum_or_zero
 from nightledger.functions.rows import stack_rows
 from nightledger.operators.components import connected_components, with_component
-from nightledger.operators.joins import having_keys, lookup, union_all
+from nightledger.operators.joins import having_keys, lacking_keys, lookup, union_all
 from nightledger.operators.layout import shared
+from nightledger.operators.overlaps import IntervalColumns, drop_isolated
 from nightledger.operators.packing import TaskLimits, assign_slots
 from nightledger.operators.rules import drop_incomplete, filter_status
+from nightledger.operators.skew import hot_keys
 from nightledger.operators.timeline import busy_periods, merge_intervals, overlap_totals, with_islands
 from nightledger.plans.kpis import contested_stays
 from nightledger.plans.silver import latest_bookings, silver_bookings, silver_rooms
 from nightledger.schemas import CANCELLED, CONFIRMED
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import materialize, materialized
 
 
 def summarise_by_hotel(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -80,8 +82,9 @@ def cluster_alerts(bookings: DataFrame) -> DataFrame:
 def relocate(bookings: DataFrame, rooms: DataFrame, limits: TaskLimits = TaskLimits()) -> DataFrame:
     """Decide for each current, confirmed stay whether it keeps its room, moves, or cannot be housed.
 
-    First every room keeps those of its own stays that fit, in order of arrival. The others then look for a
-    room of the same hotel and type that is free throughout. Dates never change and no stay is split.
+    A stay that overlaps no other simply keeps its room. Of the rest, every room keeps those that fit, in order of
+    arrival. The others then look for a room of the same hotel and type that is free throughout. Dates never change
+    and no stay is split.
     """
     current = latest_bookings(bookings, "room_id", "checkin_date", "checkout_date", "status")
     confirmed = filter_status(current, CONFIRMED).filter("checkin_date < checkout_date")
@@ -95,8 +98,12 @@ def relocate(bookings: DataFrame, rooms: DataFrame, limits: TaskLimits = TaskLim
 
     own_room = {"pool": F.col("room_id")}
     slots = rooms.withColumn("slot", F.col("room_id"))
-    kept = assign_slots(stays.withColumns(own_room), slots.withColumns(own_room), limits=limits)
-    stays = materialize(stays.join(kept.select("request", "slot"), "request", "left"), "stays")
+    columns = IntervalColumns("room_id", "request", "start", "end")
+    with materialized(drop_isolated(stays, columns, hot_keys(stays, ["room_id"])), "contested") as contested:
+        kept = assign_slots(contested.withColumns(own_room), slots.withColumns(own_room), limits=limits)
+        ousted = lacking_keys(contested, kept, ["request"]).select("request", F.lit(True).alias("ousted"))
+        own_slot = F.when(F.isnull("ousted"), F.col("room_id"))
+        stays = materialize(lookup(stays, ousted, ["request"], "left").withColumn("slot", own_slot), "stays")
 
     movable = drop_incomplete(stays, ["pool"])
     displaced, staying = movable.filter("slot is null").drop("slot"), movable.filter("slot is not null")
