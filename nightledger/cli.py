@@ -6,16 +6,17 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger import jobs, models, plans
-from nightledger.jobs import accounting, incremental, layers, medallion
+from nightledger.jobs import accounting, arrivals, dashboard, erasure, incremental, layers, medallion
 from nightledger.jobs.export import export_kpis
 from nightledger.jobs.pricing import publish_diagnostics, publish_predictions
 from nightledger.plans.landing import delivered_tables, header_drift
-from nightledger.schemas import GOLD, SILVER, raw_schema
+from nightledger.schemas import DECLARED_TYPES, GOLD, SILVER, raw_schema
 from nightledger.session import session_builder
 from nightledger.sources.csv_lake import CsvLake
 from nightledger.sources.loads import LoadStore
@@ -40,6 +41,7 @@ class KeptTable(NamedTuple):
 KEPT_BY_LOADS = {
     "customers": KeptTable(incremental.merge_customers, incremental.stored_customers, ["customers"]),
     "bookings": KeptTable(incremental.upsert_bookings, incremental.stored_bookings, ["bookings"]),
+    "booking-history": KeptTable(incremental.extend_booking_history, incremental.stored_booking_history, ["bookings"]),
     "payments": KeptTable(incremental.flag_payments, incremental.stored_payments, ["payments", "bookings"]),
     "daily-revenue": KeptTable(incremental.add_daily_revenue, incremental.stored_daily_revenue, ["bookings"]),
 }
@@ -74,9 +76,9 @@ def reports() -> dict[str, Report]:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Append new landing files to bronze, then rebuild the silver and gold tables."""
+    """Load new and overwritten landing files into bronze, then rebuild the silver and gold tables."""
     warehouse = _warehouse(options)
-    medallion.run_incremental(warehouse, options.landing, options.drifting_headers)
+    medallion.run_incremental(warehouse, options.landing, multi_line=not options.single_line)
     _show(accounting.account_for_layers(warehouse, SILVER, GOLD))
 
 
@@ -90,14 +92,35 @@ def _reload_csv(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Export the KPIs of a warehouse's clean tables as CSV."""
     lake = CsvLake(_spark(), options.lake)
-    export_kpis(lake, layers.kpis_from_silver(_warehouse(options, *layers.KPI_INPUTS)))
+    export_kpis(lake, layers.kpis_from_silver(_warehouse(options, SILVER, *layers.KPI_INPUTS)))
     _show(accounting.account_for_export(lake))
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Show the dashboard's panels from a warehouse's KPIs, or write all their rows."""
+    for name, panel in dashboard.dashboard_panels(_warehouse(options, GOLD, *DECLARED_TYPES[GOLD])).items():
+        if options.output:
+            panel.write.parquet(f"{options.output}/{name}")
+        else:
+            print(name)
+            _show(panel.orderBy("position" if "position" in panel.columns else panel.columns[0]))
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the names and emails of the customers without activity since a day from all layers."""
+    warehouse = _warehouse(options)
+    warehouse.finish_rewrites()
+    for layer in (SILVER, GOLD):
+        warehouse.attach(layer, erasure.PERSONAL_TABLES[layer], layers.DESCRIPTIONS[erasure.PERSONAL_TABLES[layer]])
+    for entity in ("bookings", "customers"):
+        arrivals.prepare_bronze(warehouse, entity)
+    erasure.erase_inactive_customers(warehouse, options.inactive_since)
+
+
 def _predict_prices(options: argparse.Namespace) -> None:
     """Train the price forest on a warehouse's clean tables and publish its predictions and diagnostics."""
     inputs = ("bookings", "rooms", "hotels")
-    warehouse = _warehouse(options, *inputs)
+    warehouse = _warehouse(options, SILVER, *inputs)
     run = publish_predictions(warehouse, *[warehouse.read(SILVER, entity) for entity in inputs])
     publish_diagnostics(warehouse, run.forest)
     if options.save_model:
@@ -155,9 +178,12 @@ def _parser() -> argparse.ArgumentParser:
         return arguments
 
     run = add("run", _run, "landing", "warehouse")
-    run.add_argument("--drifting-headers", action="store_true", help="bind each file by its own header, line by line")
+    run.add_argument("--single-line", action="store_true", help="never join lines: no value holds a line break")
     add("reload-csv", _reload_csv, "landing", "lake")
     add("export", _export, "warehouse", "lake")
+    add("dashboard", _dashboard, "warehouse").add_argument("--output", help="a new folder for the panels as Parquet")
+    erase = add("erase", _erase, "warehouse")
+    erase.add_argument("--inactive-since", required=True, type=date.fromisoformat, help="a day, as yyyy-mm-dd")
     add("predict-prices", _predict_prices, "warehouse").add_argument("--save-model", help="a new folder for the model")
     load = add("apply-load", _apply_load, "delivery", "store")
     load.add_argument("--table", required=True, choices=KEPT_BY_LOADS)
@@ -178,12 +204,12 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
-def _warehouse(options: argparse.Namespace, *clean_tables: str) -> Warehouse:
-    """The named warehouse, with clean tables that an earlier process wrote made known to this one's catalog."""
+def _warehouse(options: argparse.Namespace, layer: str = SILVER, *tables: str) -> Warehouse:
+    """The named warehouse, with tables that an earlier process wrote made known to this one's catalog."""
     warehouse = Warehouse(_spark(), options.warehouse, options.prefix)
     warehouse.create_layers()
-    for entity in clean_tables:
-        warehouse.attach(SILVER, entity, layers.DESCRIPTIONS[entity])
+    for name in tables:
+        warehouse.attach(layer, name, layers.DESCRIPTIONS[name])
     return warehouse
 
 

@@ -1,7 +1,7 @@
 """Keeping stored tables current from one delivery at a time.
 
-Each job writes only what the delivery changes. A load that was applied before is skipped, and one that
-was interrupted can simply be applied again.
+Each job writes only what the delivery changes, and reads only the partitions in which the delivery's keys lie. A load
+that was applied before is skipped, and one that was interrupted can simply be applied again.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from nightledger.concurrency import run_together
 from nightledger.operators.dedup import dedup_keep_first
-from nightledger.operators.joins import having_keys, lacking_keys, lookup
+from nightledger.operators.joins import lacking_keys, lookup
 from nightledger.operators.layout import shared
 from nightledger.operators.rules import as_double, drop_incomplete
 from nightledger.plans import kpis, silver
-from nightledger.sources.loads import LoadStore, once_per_load
+from nightledger.sources.loads import Layout, LoadStore, once_per_load
+
+_DELIVERY = ("booking_id", "landed_at")
+_BOOKING_VALUES = silver.VERSION_ORDER[1:]
 
 
 @once_per_load
@@ -30,7 +33,7 @@ def merge_customers(store: LoadStore, load_id: int, raw_customers: DataFrame) ->
         rows = rows.withColumn("inserted_in", F.first("inserted_in").over(stored_first))
         return dedup_keep_first(rows, ["customer_id"], ["row_no", F.col("updated_in") == load_id])
 
-    store.merge("customers", ["customer_id"], shared(offered), first_exported)
+    store.merge("customers", ["customer_id"], shared(offered), first_exported, Layout.by_key("customer_id"))
 
 
 def stored_customers(store: LoadStore) -> DataFrame:
@@ -41,11 +44,11 @@ def stored_customers(store: LoadStore) -> DataFrame:
 @once_per_load
 def upsert_bookings(store: LoadStore, load_id: int, raw_bookings: DataFrame) -> None:
     """Keep the latest version of each booking, in whatever order loads come. Rows without an id are set aside."""
-    offered = silver.clean_bookings(raw_bookings)
+    offered, layout = silver.clean_bookings(raw_bookings), Layout.by_key("booking_id")
     run_together(
         store.spark,
         [
-            lambda: store.merge("bookings", ["booking_id"], offered, silver.latest_bookings),
+            lambda: store.merge("bookings", ["booking_id"], offered, silver.latest_bookings, layout),
             lambda: store.append("quarantine", raw_bookings.filter("booking_id is null")),
         ],
     )
@@ -61,6 +64,47 @@ def quarantined_bookings(store: LoadStore) -> DataFrame:
     return store.history("quarantine")
 
 
+@once_per_load
+def extend_booking_history(store: LoadStore, load_id: int, raw_bookings: DataFrame) -> None:
+    """Keep every version of each booking with the period in which it was current. Rows without an id are set aside.
+
+    A delivery that only repeats the version before it is stored as well, without a number: a late row may yet come
+    between the two and make it a version of its own.
+    """
+    identified = drop_incomplete(silver.clean_bookings(raw_bookings), ["booking_id"])
+    offered = identified.select("booking_id", *silver.VERSION_ORDER).withColumns(
+        {"version_no": F.lit(None).cast("int"), "valid_to": F.lit(None).cast("timestamp_ntz")}
+    )
+    run_together(
+        store.spark,
+        [
+            lambda: store.merge("deliveries", _DELIVERY, offered, _number_versions, Layout.by_key("booking_id")),
+            lambda: store.append("quarantine", raw_bookings.filter("booking_id is null")),
+        ],
+    )
+
+
+def stored_booking_history(store: LoadStore) -> DataFrame:
+    """One row per version of a booking, valid from its delivery until the next version's, or still if that is null."""
+    versions = drop_incomplete(store.current("deliveries", _DELIVERY), ["version_no"])
+    valid_from = F.col("landed_at").alias("valid_from")
+    return versions.select("booking_id", "version_no", *_BOOKING_VALUES, valid_from, "valid_to")
+
+
+def _number_versions(rows: DataFrame) -> DataFrame:
+    """One row per booking and delivery. Those whose values differ from the one before get a number and an end."""
+    in_time = Window.partitionBy("booking_id").orderBy("landed_at")
+    later = Window.partitionBy("booking_id").orderBy(F.desc("landed_at")).rowsBetween(Window.unboundedPreceding, -1)
+    values, is_new = F.struct(*_BOOKING_VALUES), F.col("is_new")
+    return (
+        dedup_keep_first(rows, _DELIVERY, [F.desc_nulls_last(name) for name in _BOOKING_VALUES])
+        .withColumn("is_new", ~values.eqNullSafe(F.lag(values).over(in_time)))
+        .withColumn("version_no", F.when(is_new, F.count_if(is_new).over(in_time).cast("int")))
+        .withColumn("valid_to", F.when(is_new, F.min(F.when(is_new, F.col("landed_at"))).over(later)))
+        .drop("is_new")
+    )
+
+
 @once_per_load
 def add_daily_revenue(store: LoadStore, load_id: int, raw_bookings: DataFrame) -> None:
     """Add a load's confirmed revenue to the stored days, however far back they lie."""
@@ -91,21 +135,22 @@ def flag_payments(store: LoadStore, load_id: int, raw_payments: DataFrame, raw_b
     A payment's verdict against a booking row is final, so those are only ever added. The one row that a
     payment has while it waits for its booking is withdrawn by listing the id as ``resolved``.
     """
-    key, arrival = ["booking_id"], F.lit(store.next_version())
+    key, layout, arrival = ["booking_id"], Layout.by_key("booking_id"), F.lit(store.next_version())
     totals = drop_incomplete(silver.clean_bookings(raw_bookings), key).select(*key, "total_amount")
     new_totals, new_payments = run_together(
         store.spark,
         [
-            lambda: store.append("booking_totals", totals.withColumn("booked_in", arrival)),
-            lambda: store.append("payments", silver.type_payments(raw_payments).withColumn("paid_in", arrival)),
+            lambda: store.append("booking_totals", totals.withColumn("booked_in", arrival), layout),
+            lambda: store.append("payments", silver.type_payments(raw_payments).withColumn("paid_in", arrival), layout),
         ],
     )
     touched = new_totals.select(key).union(new_payments.select(key))
-    old_totals = shared(having_keys(store.history("booking_totals", like=new_totals), touched, key))
+    old_totals = shared(store.history_of("booking_totals", new_totals, "booking_id", wanted=touched))
+    old_payments = store.history_of("payments", new_payments, "booking_id", wanted=new_totals)
     first_booked = old_totals.groupBy(key).agg(F.min("booked_in").alias("first_booked_in"))
 
     fresh = lookup(new_payments, old_totals.unionByName(new_totals), key, "left")
-    revised = lookup(lookup(store.history("payments", like=new_payments), new_totals, key), first_booked, key, "left")
+    revised = lookup(lookup(old_payments, new_totals, key), first_booked, key, "left")
     late = F.col("paid_in") < F.coalesce("first_booked_in", arrival)
     flagged = store.append(
         "flagged",

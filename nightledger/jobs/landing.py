@@ -37,8 +37,7 @@ def collection_rate_from_files(warehouse: Warehouse, lines: DataFrame) -> DataFr
     """Load the booking and payment files, and return the collection KPI over their sound records."""
     loads = [partial(load_sound_records, warehouse, lines, entity) for entity in ("bookings", "payments")]
     raw_bookings, raw_payments = run_together(warehouse.spark, loads)
-    bookings = silver.clean_bookings(raw_bookings)
-    return kpis.collection_rate(bookings, kpis.paid_per_booking_unflagged(bookings, silver.type_payments(raw_payments)))
+    return kpis.collection_rate(silver.clean_bookings(raw_bookings), silver.type_payments(raw_payments))
 
 
 @once_per_load

@@ -1,6 +1,6 @@
 """Rebuilding one layer from the one before. The tables of a layer are written side by side."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -10,9 +10,18 @@ from nightledger.concurrency import run_together
 from nightledger.operators.rules import stamp_ingestion
 from nightledger.plans import kpis, silver
 from nightledger.plans.quality import booking_faults
-from nightledger.schemas import BRONZE, ENTITIES, GOLD, ORDERED_ENTITIES, SILVER, raw_description
-from nightledger.sources.csv_files import discover_tables, read_landing_table, with_source_file, with_source_place
+from nightledger.schemas import (
+    BRONZE,
+    ENTITIES,
+    GOLD,
+    ORDERED_ENTITIES,
+    SILVER,
+    SOURCE_FILE,
+    SOURCE_PLACE,
+    raw_description,
+)
 from nightledger.sources.csv_lake import CsvLake
+from nightledger.sources.landing import discover_tables, landing_table
 from nightledger.sources.warehouse import Warehouse
 
 LayerStore = Warehouse | CsvLake
@@ -45,10 +54,9 @@ def reload_bronze(store: LayerStore, landing: str, started_at: datetime | None =
     spark, started_at = store.spark, started_at or datetime.now(timezone.utc)
 
     def load(table: str) -> None:
-        rows = read_landing_table(spark, landing, table)
-        if table in ORDERED_ENTITIES:
-            rows = with_source_place(with_source_file(rows))
-        store.write(BRONZE, table, stamp_ingestion(rows, started_at), raw_description(table))
+        with landing_table(spark, landing, table) as rows:
+            kept = rows if table in ORDERED_ENTITIES else rows.drop(SOURCE_FILE, SOURCE_PLACE)
+            store.write(BRONZE, table, stamp_ingestion(kept, started_at), raw_description(table))
 
     tables = discover_tables(spark, landing)
     run_together(spark, [partial(load, table) for table in tables])
@@ -83,14 +91,17 @@ def audit_bookings(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SILVER, "booking_faults")
 
 
-def kpis_from_silver(store: LayerStore) -> dict[str, DataFrame]:
-    """The five KPIs over the stored clean tables, by name."""
+def kpis_from_silver(store: LayerStore) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each of the five KPIs from the stored clean tables, by name."""
     reads = [partial(store.read, SILVER, entity) for entity in KPI_INPUTS]
     bookings, customers, payments = run_together(store.spark, reads)
-    return kpis.all_kpis(bookings, customers, kpis.paid_per_booking(payments))
+    return kpis.all_kpis(bookings, customers, payments, flagged=True)
 
 
 def refresh_gold(store: LayerStore) -> None:
     """Replace the five KPI tables from stored silver. An empty KPI becomes an empty table."""
-    tables = kpis_from_silver(store)
-    run_together(store.spark, [partial(store.write, GOLD, name, tables[name], DESCRIPTIONS[name]) for name in tables])
+
+    def refresh(name: str, build: Callable[[], DataFrame]) -> None:
+        store.write(GOLD, name, build(), DESCRIPTIONS[name])
+
+    run_together(store.spark, [partial(refresh, name, build) for name, build in kpis_from_silver(store).items()])

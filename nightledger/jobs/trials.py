@@ -5,9 +5,11 @@ delivery can be checked without touching a real warehouse. Jobs that promise to
 run twice, as a scheduler's retry would.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.jobs import accounting, layers
+from nightledger.jobs import accounting, erasure, layers
 from nightledger.jobs.export import export_kpis
 from nightledger.jobs.landing import collection_rate_from_files
 from nightledger.jobs.pricing import PREDICTIONS_TABLE, publish_predictions
@@ -17,11 +19,12 @@ from nightledger.plans import kpis, silver
 from nightledger.schemas import BRONZE, DECLARED_TYPES, ENTITIES, GOLD, SILVER, raw_description
 from nightledger.sources.csv_files import read_csv, write_csv
 from nightledger.sources.csv_lake import CsvLake
-from nightledger.sources.raw import raw_path, read_landing_lines
+from nightledger.sources.raw import raw_path, read_landing_lines, read_raw
 from nightledger.sources.scratch import scratch_folder
 from nightledger.sources.warehouse import Warehouse
 
 RUNS = 2
+ACTIVE_SINCE = date(2025, 1, 1)
 
 
 def layer_catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +55,8 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five KPIs as CSV and account for the files."""
     lake, bookings = CsvLake(spark, scratch_folder(spark, "lake")), silver.silver_bookings(spark, data_dir)
-    paid = kpis.paid_per_booking_unflagged(bookings, silver.typed_payments(spark, data_dir))
-    export_kpis(lake, kpis.all_kpis(bookings, silver.silver_customers(spark, data_dir), paid))
+    customers, payments = silver.silver_customers(spark, data_dir), silver.typed_payments(spark, data_dir)
+    export_kpis(lake, kpis.all_kpis(bookings, customers, payments))
     return accounting.account_for_export(lake)
 
 
@@ -82,6 +85,18 @@ def booking_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GOLD, PREDICTIONS_TABLE).select("booking_id", *FEATURES, LABEL, PREDICTED_PRICE)
 
 
+def customer_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and emails that each layer still holds once those of customers inactive since 2025 are erased."""
+    warehouse, entities, kpi = _trial_warehouse(spark), ("bookings", "customers"), "kpi_customer_value"
+    layers.publish_bronze(warehouse, {entity: read_raw(spark, data_dir, entity) for entity in entities})
+    layers.refresh_silver(warehouse, entities)
+    value = kpis.customer_value(*[warehouse.read(SILVER, entity) for entity in entities])
+    warehouse.write(GOLD, kpi, value, layers.DESCRIPTIONS[kpi])
+    for _ in range(RUNS):
+        erasure.erase_inactive_customers(warehouse, ACTIVE_SINCE)
+    return erasure.personal_data(warehouse)
+
+
 def _trial_warehouse(spark: SparkSession, data_dir: str = "", *entities: str) -> Warehouse:
     """A new warehouse in which the exports of the entities serve as bronze where they lie, without a copy."""
     warehouse = Warehouse.in_scratch(spark)

@@ -27,12 +27,16 @@ FROM ({kpis_sql.CANCELLATION_RATE})
 """
 
 
-def column_accounts(layer: str, tables: Mapping[str, str], count_flags: bool = False) -> str:
+def column_accounts(
+    layer: str, tables: Mapping[str, str], count_flags: bool = False, text_lengths: bool = False
+) -> str:
     """The statement for the rows, non-null values and total of every declared column of a layer's tables."""
 
     def total(column: str, kind: str) -> str:
         if kind == "boolean" and count_flags:
             return f"count(*) FILTER ({column})"
+        if kind == "string" and text_lengths:
+            return f"sum(length({column}))"
         return f"fsum({column})" if kind.startswith(("int", "bigint", "double", "decimal")) else "NULL"
 
     def account(name: str) -> str:
@@ -92,3 +96,18 @@ BOOKINGS_THROUGH_CSV = f"""
 SELECT * REPLACE ({", ".join(f"nullif({column}, '') AS {column}" for column in _BOOKING_TEXTS)})
 FROM ({silver_sql.CLEAN_BOOKINGS})
 """
+
+PERSONAL_DATA_AFTER_ERASURE = f"""
+WITH active AS (
+    SELECT customer_id FROM customers WHERE landed_at >= '2025-01-01' UNION
+    SELECT customer_id FROM ({silver_sql.CLEAN_BOOKINGS})
+    WHERE landed_at >= '2025-01-01' OR checkin_date >= '2025-01-01' OR checkout_date >= '2025-01-01'
+), held AS (
+    SELECT 'bronze' AS layer, * FROM customers
+    UNION ALL BY NAME SELECT 'silver' AS layer, * FROM ({silver_sql.CLEAN_CUSTOMERS})
+    UNION ALL BY NAME SELECT 'gold' AS layer, * FROM ({kpis_sql.CUSTOMER_VALUE})
+)
+SELECT layer, customer_id, row_no, if(stays, first_name, NULL) AS first_name, if(stays, last_name, NULL) AS last_name,
+       if(stays, email, NULL) AS email, revenue_sum
+FROM (SELECT *, if(customer_id IS NULL, landed_at >= '2025-01-01', customer_id IN (FROM active)) AS stays FROM held)
+"""

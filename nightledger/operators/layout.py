@@ -35,11 +35,19 @@ def over_all_cores(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *map(quote_name, df.columns))
 
 
-def repeat_rows(df: DataFrame, times: Column, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
-    """Emit each row ``times`` times, which must be at least 1.
+def repeat_rows(df: DataFrame, times: Column, at_most: int, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Emit each row ``times`` times, which must be from 1 to ``at_most``.
 
-    The copies are dealt out in blocks, so a row that stands for billions is expanded by many tasks.
+    Rows are repeated where they are. Only those that stand for more than a block are shuffled, a block at a time, so
+    that one standing for billions is expanded by many tasks.
     """
-    blocks = df.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-block_size))))
-    copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(block_size)).cast("int"))
-    return over_all_cores(blocks).withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
+
+    def in_place(rows: DataFrame, copies: Column) -> DataFrame:
+        return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int")))).drop("_copy")
+
+    if at_most <= block_size:
+        return in_place(df, times)
+    countdown = F.sequence(times, F.lit(1), F.lit(-block_size))
+    blocks = df.filter(times > block_size).withColumn("_left", F.explode(countdown))
+    dealt_out = in_place(over_all_cores(blocks), F.least("_left", F.lit(block_size))).drop("_left")
+    return in_place(df.filter(times <= block_size), times).unionByName(dealt_out)

@@ -5,17 +5,23 @@ A file's header is its first non-empty line and its other non-empty lines are it
 header, never grouped by file, so one huge file is worked on by many tasks.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.csv_fields import field_at, file_name, split_fields
+from nightledger.functions.csv_fields import distinct_names, field_at, file_name, split_fields
 from nightledger.functions.text import ascii_lower, quote_name
 from nightledger.operators.dedup import dedup_keep_first
 from nightledger.operators.joins import lookup
 from nightledger.operators.layout import fence
-from nightledger.schemas import LANDING_LINES, RESCUED_DATA
+from nightledger.schemas import INGESTION_DATE, LANDING_LINES, RESCUED_DATA, SOURCE_FILE, SOURCE_PLACE
+
+# The width up to which a table gains columns. Only files without a header, whose values pass for names, reach it.
+MAX_COLUMNS = 2_000
+
+_RESERVED = {*LANDING_LINES.names, "sound", RESCUED_DATA, INGESTION_DATE}
 
 
 def files_of(lines: DataFrame, *tables: str) -> DataFrame:
@@ -38,6 +44,45 @@ def file_headers(lines: DataFrame, lower_case: bool = False) -> DataFrame:
     )
 
 
+def column_for(name: str) -> str:
+    """The column of a lower-cased header name: the name itself if it is plain, otherwise ``_x`` and its bytes in hex.
+
+    That keeps out names which catalogs reject, which differ only in case, or which loading uses itself.
+    """
+    plain = re.fullmatch(r"[a-z0-9][a-z0-9_ -]*", name) and name not in _RESERVED
+    return name if plain else f"_x{name.encode().hex()}"
+
+
+def name_of(column: str) -> str:
+    """The header name that :func:`column_for` gives this column."""
+    return bytes.fromhex(column[2:]).decode() if column.startswith("_x") else column
+
+
+def columns_for(
+    headers: DataFrame, agreed: Sequence[str], stored: Sequence[str] = (), max_columns: int = MAX_COLUMNS
+) -> dict[str, str]:
+    """The agreed names and the others in the headers, each with its column in a table that has the ``stored`` ones.
+
+    If that would make the table wider than ``max_columns``, files without any agreed name add no column, and the
+    others add the most widespread names that fit. Values without a column stay in ``rescued_data``.
+    """
+    recognised = F.exists("header", lambda name: name.isin(*agreed))
+    offered = (
+        headers.select(recognised.alias("recognised"), F.posexplode(distinct_names(F.col("header"))))
+        .groupBy("col")
+        .agg(F.count_if("recognised").alias("files"), F.min("pos").alias("position"))
+        .orderBy(F.desc("files"), "position", "col")
+        .take(max_columns + 1)
+    )
+    known = {*agreed, *stored}
+    new = [row for row in offered if column_for(row.col) not in known]
+    if len(known) + len(new) > max_columns:
+        new = [row for row in new if row.files][: max(max_columns - len(known), 0)]
+    known.update(column_for(row.col) for row in new)
+    names = [*agreed, *[row.col for row in offered]]
+    return {name: column_for(name) for name in names if column_for(name) in known}
+
+
 def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The records, with the columns of ``headers``, their ``fields`` and whether they are ``sound``."""
     widths = headers.withColumn("_width", F.array_size("header")).drop("header", "header_text")
@@ -73,6 +118,11 @@ def bind_records(
     return bound.withColumn(RESCUED_DATA, F.when(lossy, F.col("line_text"))).drop("_sent")
 
 
+def as_bronze_rows(records: DataFrame) -> DataFrame:
+    """Bound records as bronze keeps them: with the file and the line that each came from."""
+    return records.withColumnsRenamed({"file_path": SOURCE_FILE, "line_no": SOURCE_PLACE}).drop("line_text", "sound")
+
+
 def malformed(records: DataFrame) -> DataFrame:
     """The lines of the records that are not sound, as a quarantine keeps them."""
     return records.filter("not sound").select(LANDING_LINES.names)

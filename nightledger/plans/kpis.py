@@ -5,21 +5,23 @@ Money is added as decimals, across currencies and without conversion, and become
 looks at the status; everywhere else cancelled bookings count too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import calendar_day
 from nightledger.functions.ratios import guarded_ratio, percent, sum_or_zero
 from nightledger.operators.dedup import count_copies
-from nightledger.operators.joins import lookup, union_all
-from nightledger.operators.layout import fence, repeat_rows, shared
+from nightledger.operators.joins import union_all
+from nightledger.operators.layout import fence, repeat_rows
 from nightledger.operators.overlaps import IntervalColumns, drop_isolated, overlap_self_join
 from nightledger.operators.rules import as_double, drop_incomplete, filter_status
 from nightledger.operators.skew import hot_keys
 from nightledger.plans.silver import silver_bookings, silver_customers, typed_payments
 from nightledger.schemas import AGREED_COLUMNS, CANCELLED, CONFIRMED
+from nightledger.sources.scratch import materialize
 
 STAY = IntervalColumns(key="room_id", id="booking_id", start="checkin_date", end="checkout_date")
 
@@ -55,22 +57,6 @@ def cancellation_rate(bookings: DataFrame) -> DataFrame:
     return bookings.groupBy("source").agg(*cancellation_measures())
 
 
-def paid_per_booking(flagged_payments: DataFrame) -> DataFrame:
-    """The sum of the clean payment rows of each booking id."""
-    return flagged_payments.groupBy("booking_id").agg(F.sum("amount").alias("paid"))
-
-
-def paid_per_booking_unflagged(bookings: DataFrame, payments: DataFrame) -> DataFrame:
-    """The same sums as :func:`paid_per_booking`, from payments that were typed but not flagged.
-
-    Flagging repeats a payment for every row of its booking id. Multiplying by the number of those rows
-    gives the same sum without building the pairs.
-    """
-    entries = union_all([bookings.selectExpr("booking_id", "1 as rows"), payments.select("booking_id", "amount")])
-    paid = entries.groupBy("booking_id").agg((F.sum("amount") * F.sum("rows")).alias("paid"))
-    return drop_incomplete(paid, ["paid"])
-
-
 def collection_measures() -> list[Column]:
     """The aggregates of booking rows joined to their ``paid`` sum. Nothing is collected for a null hotel."""
     return [
@@ -85,25 +71,49 @@ def with_collection_rate(totals: DataFrame) -> DataFrame:
     return as_double(totals.withColumn("collection_rate", rate), "total_bookings_value", "total_payments_value")
 
 
-def collection_rate(bookings: DataFrame, paid: DataFrame) -> DataFrame:
-    """Booked value against money received per hotel.
+def collection_rate(bookings: DataFrame, payments: DataFrame, flagged: bool = False) -> DataFrame:
+    """Booked value against money received per hotel. Each booking row collects all clean payments of its id.
 
-    ``paid`` has one row per booking id (see :func:`paid_per_booking`), so instalments never multiply the
-    booked value.
+    Flagging repeats a payment for every row of its booking id. For payments that are only typed, multiplying by the
+    number of those rows gives the same sum without building the pairs.
     """
-    totals = lookup(bookings, paid, ["booking_id"], "left").groupBy("hotel_id").agg(*collection_measures())
+    same_booking = Window.partitionBy("booking_id")
+    paid = _paid_per_row(F.sum("amount").over(same_booking), F.sum("rows").over(same_booking), flagged)
+    collected = _ledger(bookings, payments, "hotel_id").withColumn("paid", paid * F.col("rows"))
+    return with_collection_rate(collected.filter("rows > 0").groupBy("hotel_id").agg(*collection_measures()))
+
+
+def headline(bookings: DataFrame, payments: DataFrame, flagged: bool = False) -> DataFrame:
+    """One row: the totals of daily revenue and of :func:`collection_rate`, and the overall collection rate."""
+    paid = _paid_per_row(F.col("amount"), F.col("rows"), flagged) * F.col("rows_with_hotel")
+    totals = _ledger(bookings, payments).agg(
+        sum_or_zero("gross_revenue").cast("double").alias("gross_revenue"),
+        sum_or_zero("bookings_count").alias("bookings_count"),
+        sum_or_zero("total_amount").alias("total_bookings_value"),
+        sum_or_zero(paid).alias("total_payments_value"),
+    )
     return with_collection_rate(totals)
 
 
-def headline(bookings: DataFrame, paid: DataFrame) -> DataFrame:
-    """One row: the totals of daily revenue and of the collection KPI, and the overall collection rate."""
+def _ledger(bookings: DataFrame, payments: DataFrame, *keys: str) -> DataFrame:
+    """Bookings and payments added up per booking id and ``keys``: one scan of each, one shuffle and no join."""
     confirmed = F.col("status") == CONFIRMED
-    totals = lookup(bookings, paid, ["booking_id"], "left").agg(
-        sum_or_zero(F.when(confirmed, F.col("total_amount"))).cast("double").alias("gross_revenue"),
-        F.count(F.when(confirmed, F.col("booking_id"))).alias("bookings_count"),
-        *collection_measures(),
+    booked = bookings.select("booking_id", "hotel_id", "status", "total_amount", F.lit(True).alias("is_booking"))
+    return (
+        union_all([booked, drop_incomplete(payments, ["booking_id"]).select("booking_id", "amount")])
+        .groupBy("booking_id", *keys)
+        .agg(
+            F.count("is_booking").alias("rows"),
+            F.count("hotel_id").alias("rows_with_hotel"),
+            F.count(F.when(confirmed, F.col("booking_id"))).alias("bookings_count"),
+            F.sum(F.when(confirmed, F.col("total_amount"))).alias("gross_revenue"),
+            *[F.sum(name).alias(name) for name in ("total_amount", "amount")],
+        )
     )
-    return with_collection_rate(totals)
+
+
+def _paid_per_row(amount: Column, rows: Column, flagged: bool) -> Column:
+    return amount if flagged else amount * rows
 
 
 def dated_stays(bookings: DataFrame, *carried: Column | str) -> DataFrame:
@@ -116,8 +126,9 @@ def contested_stays(bookings: DataFrame, *carried: Column | str) -> DataFrame:
     return drop_isolated(dated_stays(bookings, *carried), STAY, hot_keys(bookings, [STAY.key]))
 
 
-def alerts_of_pairs(pairs: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """Turn overlapping pairs of stays with their ``copies`` into one alert per pair of original rows."""
+def alerts_of_pairs(pairs: DataFrame, stays: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Turn overlapping pairs of the stored stays, with their ``copies``, into one alert per pair of original rows."""
+    most_copies = stays.agg(F.max("copies")).first()[0] or 1
     ids = F.col("earlier.booking_id"), F.col("later.booking_id")
     alerts = pairs.select(
         "room_id",
@@ -128,13 +139,13 @@ def alerts_of_pairs(pairs: DataFrame, extra: Sequence[Column] = ()) -> DataFrame
         *extra,
         (F.col("earlier.copies") * F.col("later.copies")).alias("copies"),
     )
-    return repeat_rows(alerts, F.col("copies")).drop("copies")
+    return repeat_rows(alerts, F.col("copies"), most_copies**2).drop("copies")
 
 
 def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     """Every pair of bookings that overlap in one room. Back-to-back stays raise nothing."""
-    stays = shared(count_copies(contested_stays(bookings)))
-    return alerts_of_pairs(overlap_self_join(stays, STAY))
+    stays = materialize(count_copies(contested_stays(bookings)), "stays")
+    return alerts_of_pairs(overlap_self_join(stays, STAY), stays)
 
 
 def customer_totals(bookings: DataFrame, customers: DataFrame) -> DataFrame:
@@ -161,14 +172,16 @@ def customer_value(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     return with_average_ticket(customer_totals(bookings, customers))
 
 
-def all_kpis(bookings: DataFrame, customers: DataFrame, paid: DataFrame) -> dict[str, DataFrame]:
-    """The five KPIs, by the name of their table."""
+def all_kpis(
+    bookings: DataFrame, customers: DataFrame, payments: DataFrame, flagged: bool = False
+) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each of the five KPIs, by the name of its table, so that they can be worked on side by side."""
     return {
-        "kpi_daily_revenue": daily_revenue(bookings),
-        "kpi_cancellation_rate": cancellation_rate(bookings),
-        "kpi_collection_rate": collection_rate(bookings, paid),
-        "kpi_overbooking_alerts": overbooking_alerts(bookings),
-        "kpi_customer_value": customer_value(bookings, customers),
+        "kpi_overbooking_alerts": partial(overbooking_alerts, bookings),
+        "kpi_collection_rate": partial(collection_rate, bookings, payments, flagged),
+        "kpi_customer_value": partial(customer_value, bookings, customers),
+        "kpi_daily_revenue": partial(daily_revenue, bookings),
+        "kpi_cancellation_rate": partial(cancellation_rate, bookings),
     }
 
 
@@ -184,8 +197,7 @@ def kpi_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_collection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked value, money received and their ratio per hotel."""
-    bookings = silver_bookings(spark, data_dir)
-    return collection_rate(bookings, paid_per_booking_unflagged(bookings, typed_payments(spark, data_dir)))
+    return collection_rate(silver_bookings(spark, data_dir), typed_payments(spark, data_dir))
 
 
 def kpi_overbooking_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,5 +212,4 @@ def kpi_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's counters: revenue, bookings and the overall collection rate."""
-    bookings = silver_bookings(spark, data_dir)
-    return headline(bookings, paid_per_booking_unflagged(bookings, typed_payments(spark, data_dir)))
+    return headline(silver_bookings(spark, data_dir), typed_payments(spark, data_dir))

@@ -7,7 +7,7 @@ from nightledger.functions.parsing import parse_amount, parse_timestamp, parse_w
 from nightledger.operators import rules
 from nightledger.operators.dedup import dedup_any, dedup_keep_first
 from nightledger.operators.joins import lookup
-from nightledger.schemas import AGREED_COLUMNS, INVALID_COUNTRY, SOURCE_FILE, SOURCE_PLACE, VALID_CURRENCIES
+from nightledger.schemas import AGREED_COLUMNS, INVALID_COUNTRY, LOAD_ID, SOURCE_FILE, SOURCE_PLACE, VALID_CURRENCIES
 from nightledger.sources.raw import read_raw
 
 # What decides between versions of a booking, most significant first. The greatest value wins.
@@ -92,8 +92,8 @@ def enrich_bookings(bookings: DataFrame, rooms: DataFrame, hotels: DataFrame) ->
 
 
 def _export_order(raw: DataFrame) -> list[Column]:
-    """The source's own row number where it sends one, then the file and place recorded on loading."""
-    kinds = {"row_no": "long", SOURCE_FILE: "string", SOURCE_PLACE: "long"}
+    """The source's own row number where it sends one, then the load, file and place recorded on loading."""
+    kinds = {"row_no": "long", LOAD_ID: "long", SOURCE_FILE: "string", SOURCE_PLACE: "long"}
     order = [F.col(name).try_cast(kind).asc_nulls_last() for name, kind in kinds.items() if name in raw.columns]
     if not order:
         raise ValueError(f"The first exported row cannot be told without a row_no or {SOURCE_PLACE} column.")

@@ -55,14 +55,25 @@ SELECT booking_id, customer_id, hotel_id, room_id,
 FROM ({BOOKINGS_AS_READ})
 """
 
+_VALUES = "customer_id, hotel_id, room_id, checkin_date, checkout_date, total_amount, currency, status, source, notes"
+_GREATEST_FIRST = ", ".join(f"{column} DESC NULLS LAST" for column in _VALUES.split(", "))
+
 LATEST_BOOKINGS = f"""
 SELECT * FROM ({CLEAN_BOOKINGS}) WHERE booking_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY booking_id
-    ORDER BY landed_at DESC, customer_id DESC NULLS LAST, hotel_id DESC NULLS LAST, room_id DESC NULLS LAST,
-             checkin_date DESC NULLS LAST, checkout_date DESC NULLS LAST, total_amount DESC NULLS LAST,
-             currency DESC NULLS LAST, status DESC NULLS LAST, source DESC NULLS LAST, notes DESC NULLS LAST
-) = 1
+QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY landed_at DESC, {_GREATEST_FIRST}) = 1
+"""
+
+BOOKING_VERSIONS = f"""
+SELECT booking_id, (row_number() OVER in_time)::INTEGER AS version_no, {_VALUES}, landed_at AS valid_from,
+       lead(landed_at) OVER in_time AS valid_to
+FROM (
+    SELECT * FROM (
+        SELECT * FROM ({CLEAN_BOOKINGS}) WHERE booking_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY booking_id, landed_at ORDER BY {_GREATEST_FIRST}) = 1
+    )
+    QUALIFY row({_VALUES}) IS DISTINCT FROM lag(row({_VALUES})) OVER (PARTITION BY booking_id ORDER BY landed_at)
+)
+WINDOW in_time AS (PARTITION BY booking_id ORDER BY landed_at)
 """
 
 TYPED_PAYMENTS = f"""

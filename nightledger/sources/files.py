@@ -1,5 +1,7 @@
 """Looking at folders on any Hadoop-compatible file system."""
 
+from bisect import bisect_left
+from collections.abc import Callable
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +43,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def first_missing(present: Callable[[int], object], start: int = 0) -> int:
+    """The number after the last of a gapless series of markers, found in a logarithmic number of looks."""
+    step = 1
+    while present(start + step - 1):
+        start, step = start + step, 2 * step
+    return start + bisect_left(range(start, start + step - 1), True, key=lambda number: not present(number))
+
+
 def create(spark: SparkSession, path: str, content: str = "") -> None:
     """Create a small text file. Fails if it exists already."""
     file_system, location = resolve(spark, path)

@@ -2,11 +2,11 @@
 
 import functools
 from collections.abc import Callable, Sequence
-from typing import Concatenate, ParamSpec
+from typing import Concatenate, NamedTuple, ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from nightledger.operators.dedup import dedup_keep_first
 from nightledger.operators.joins import having_keys
@@ -14,83 +14,178 @@ from nightledger.sources import files
 
 P = ParamSpec("P")
 
-# A keyed table is written in full every so many loads, which bounds the changes that a reader has to apply.
-SNAPSHOT_INTERVAL = 16
+# So many folders of equally many loads are merged into one. A reader of n loads then opens at most
+# 15 log16(n) folders, and a row is written log16(n) times.
+MERGE_FACTOR = 16
 
-_VERSION = "_version"
+_VERSION, _SLOT, _PART = "_version", "_slot", "_part"
+_KEY_SLOTS, _KEY_PARTS = 1 << 16, 32
+# Parquet tests every page against every listed value, which stops paying for longer lists.
+_MAX_LISTED_SLOTS = 1_000
+
+
+class Layout(NamedTuple):
+    """Where a large table keeps a row: sorted by its ``slot``, in a partition of ``slots_per_part`` slots.
+
+    The expression must have a bounded number of values. A table keeps one layout for life.
+    """
+
+    slot: Column
+    slots_per_part: int = 1
+
+    @classmethod
+    def by_key(cls, key: str) -> "Layout":
+        """By a hash of the key: 32 partitions, within which Parquet's statistics tell 65,536 slots apart."""
+        return cls(F.pmod(F.xxhash64(key), F.lit(_KEY_SLOTS)), _KEY_SLOTS // _KEY_PARTS)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows with slot and partition, arranged for writing. Adaptive execution splits a large partition."""
+        part = F.floor(F.col(_SLOT) / self.slots_per_part).cast("int")
+        placed = rows.withColumn(_SLOT, self.slot.cast("int")).withColumn(_PART, part)
+        return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, _SLOT)
+
+    def covering(self, slots: DataFrame) -> str:
+        """A filter that lets a scan skip what lies outside the slots in a table of one column."""
+        wanted = {row[0] for row in slots.distinct().dropna().collect()}
+        lists = {_PART: {slot // self.slots_per_part for slot in wanted}}
+        if len(wanted) <= _MAX_LISTED_SLOTS:
+            lists[_SLOT] = wanted
+        return " and ".join(f"{name} in ({', '.join(map(str, values)) or 'null'})" for name, values in lists.items())
 
 
 class LoadStore:
     """The tables of one job, under one folder. Only one run of the job may use it at a time.
 
-    The n-th load writes ``<table>/_version=n`` for each table and then leaves a marker in ``_applied``.
+    The n-th load writes ``<table>/_version=n`` for each table and then leaves a marker in ``_applied/n``.
     Readers see only the marked versions, so a load takes effect in all tables or in none, and whatever an
-    interrupted load has left is overwritten by the next.
+    interrupted load has left is overwritten by the next. No load lists the markers of the others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, snapshot_interval: int = SNAPSHOT_INTERVAL) -> None:
+    def __init__(self, spark: SparkSession, folder: str, merge_factor: int = MERGE_FACTOR) -> None:
         self.spark = spark
         self.folder = folder
-        self.snapshot_interval = snapshot_interval
+        self.merge_factor = merge_factor
+        self._known_versions = 0
 
     def applied_loads(self) -> list[int]:
-        """The ids of the committed loads, in the order in which they were applied."""
-        return [int(marker.partition("_")[2]) for marker in files.list_names(self.spark, f"{self.folder}/_applied")]
+        """The ids of all committed loads, in the order in which they were applied."""
+        return [int(self._marker(version)[0]) for version in range(self.next_version())]
+
+    def has_applied(self, load_id: int) -> bool:
+        """Whether a load of this id was committed."""
+        attempts = files.list_names(self.spark, f"{self.folder}/_attempted/{load_id}")
+        return any(self._marker(int(version)) == [str(load_id)] for version in attempts)
 
     def next_version(self) -> int:
         """The position of the load that is being written, from 0."""
-        return len(self.applied_loads())
+        self._known_versions = files.first_missing(self._marker, self._known_versions)
+        return self._known_versions
 
     def commit(self, load_id: int) -> None:
         """Make what was written since the last commit visible, as the work of this load."""
-        files.create(self.spark, f"{self.folder}/_applied/{self.next_version():010d}_{load_id}")
+        version = self.next_version()
+        if not files.exists(self.spark, attempt := f"{self.folder}/_attempted/{load_id}/{version}"):
+            files.create(self.spark, attempt)
+        files.create(self.spark, f"{self.folder}/_applied/{version}/{load_id}")
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Write this load's rows of a table, and return them as stored, which is cheap to read again."""
-        path = f"{self.folder}/{table}/{_VERSION}={self.next_version()}"
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        return self._write(table, rows, layout, keys=())
 
     def history(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """All rows that the committed loads appended. Before the first, ``like`` has to give the columns."""
-        return self._read(table, range(self.next_version()), like).drop(_VERSION)
+        return _plain(self._committed(table, like))
 
-    def current(self, table: str, keys: Sequence[str], only: DataFrame | None = None) -> DataFrame:
-        """The latest row per key of a keyed table; with ``only``, a table like it, just for the keys in that."""
-        last = self.next_version() - 1
-        versions = range(last - last % self.snapshot_interval, last + 1) if last >= 0 else range(0)
-        rows = self._read(table, versions, only)
-        if only is not None:
-            rows = having_keys(rows, only, keys, match_nulls=True)
-        if len(versions) > 1:
-            rows = dedup_keep_first(rows, keys, [F.desc(_VERSION)])
-        return rows.drop(_VERSION)
+    def history_in(self, table: str, like: DataFrame, layout: Layout, slots: DataFrame) -> DataFrame:
+        """:meth:`history` of at least the given slots, which is read from the partitions that hold them."""
+        return _plain(self._committed(table, like, layout, slots))
 
-    def upsert(self, table: str, keys: Sequence[str], changed: DataFrame) -> None:
+    def history_of(self, table: str, like: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+        """:meth:`history` of the keys that occur in ``wanted``, for a table that is laid out by that key."""
+        layout = Layout.by_key(key)
+        return having_keys(self.history_in(table, like, layout, wanted.select(layout.slot)), wanted, [key])
+
+    def upsert(self, table: str, keys: Sequence[str], changed: DataFrame, layout: Layout | None = None) -> None:
         """Insert or replace rows of a keyed table. ``changed`` has one row per key."""
-        version = self.next_version()
-        if version and version % self.snapshot_interval == 0:
-            both = changed.withColumn(_VERSION, F.lit(version)).unionByName(self.current(table, keys), True)
-            changed = dedup_keep_first(both, keys, [F.desc_nulls_last(_VERSION)]).drop(_VERSION)
-        self.append(table, changed)
+        self._write(table, changed, layout, keys)
+
+    def current(
+        self, table: str, keys: Sequence[str], only: DataFrame | None = None, layout: Layout | None = None
+    ) -> DataFrame:
+        """The latest row per key of a keyed table; with ``only``, a table like it, just for its first key's values."""
+        rows = self._committed(table, only, layout, layout and only.select(layout.slot))
+        if only is not None:
+            rows = having_keys(rows, only, keys[:1], match_nulls=True)
+        return _plain(_latest(rows, keys) if len(self._folders(table, 0, self.next_version())) > 1 else rows)
 
     def merge(
-        self, table: str, keys: Sequence[str], offered: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        table: str,
+        keys: Sequence[str],
+        offered: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        layout: Layout | None = None,
     ) -> None:
-        """Upsert the one row per key that ``combine`` makes of the offered rows and the stored rows of their keys."""
-        combined = combine(offered.unionByName(self.current(table, keys, only=offered)))
-        self.upsert(table, keys, combined.to(offered.schema.toNullable()))
-
-    def _read(self, table: str, versions: range, like: DataFrame | None) -> DataFrame:
+        """Upsert what ``combine`` makes of the offered rows and the stored ones that share their first key."""
+        combined = combine(offered.unionByName(self.current(table, keys, offered, layout)))
+        self.upsert(table, keys, combined.to(offered.schema.toNullable()), layout)
+
+    def _marker(self, version: int) -> list[str]:
+        return files.list_names(self.spark, f"{self.folder}/_applied/{version}")
+
+    def _folder(self, table: str, last_version: int, loads: int) -> str:
+        return f"{self.folder}/{table}/{_VERSION}={last_version}/_loads={loads}"
+
+    def _merged_loads(self, end: int) -> int:
+        """How many loads the largest folder holds that ends just before this version."""
+        loads = 1
+        while end % (loads * self.merge_factor) == 0:
+            loads *= self.merge_factor
+        return loads
+
+    def _folders(self, table: str, first: int, end: int) -> list[str]:
+        folders = []
+        while end > first:
+            folders.append(self._folder(table, end - 1, self._merged_loads(end)))
+            end -= self._merged_loads(end)
+        return folders
+
+    def _write(self, table: str, rows: DataFrame, layout: Layout | None, keys: Sequence[str]) -> DataFrame:
+        version = self.next_version()
+        own = self._folder(table, version, 1)
+        self._save(rows, own, layout)
+        if (loads := self._merged_loads(version + 1)) > 1:
+            merged = self._read(table, [own, *self._folders(table, version + 1 - loads, version)], rows)
+            self._save(_plain(_latest(merged, keys) if keys else merged), self._folder(table, version, loads), layout)
+        return _plain(self._read(table, [own], rows))
+
+    def _save(self, rows: DataFrame, folder: str, layout: Layout | None) -> None:
+        if layout is None:
+            rows.write.parquet(folder, mode="overwrite")
+            return
+        placed = layout.place(rows)
+        placed.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=_PART)
+        if not files.matches_any(self.spark, f"{folder}/{_PART}=*"):
+            placed.drop(_PART).limit(0).write.parquet(f"{folder}/{_PART}=0")
+
+    def _committed(
+        self, table: str, like: DataFrame | None, layout: Layout | None = None, slots: DataFrame | None = None
+    ) -> DataFrame:
+        folders = self._folders(table, 0, self.next_version())
+        rows = self._read(table, folders, like)
+        return rows.filter(layout.covering(slots)) if folders and layout else rows
+
+    def _read(self, table: str, folders: Sequence[str], like: DataFrame | None) -> DataFrame:
         reader = self.spark.read.option("basePath", f"{self.folder}/{table}")
         if like is not None:
-            schema = StructType(like.schema.toNullable().fields).add(_VERSION, IntegerType())
-            if not versions:
+            positions = [StructField(name, IntegerType()) for name in (_SLOT, _VERSION, _PART)]
+            schema = StructType([*like.schema.toNullable(), *positions])
+            if not folders:
                 return self.spark.createDataFrame([], schema).limit(0)
             reader = reader.schema(schema)
-        elif not versions:
+        elif not folders:
             raise FileNotFoundError(f"No load has been applied to {self.folder} yet.")
-        return reader.parquet(*[f"{self.folder}/{table}/{_VERSION}={version}" for version in versions])
+        return reader.parquet(*folders)
 
 
 def once_per_load(
@@ -100,8 +195,16 @@ def once_per_load(
 
     @functools.wraps(update)
     def guarded(store: LoadStore, load_id: int, *args: P.args, **kwargs: P.kwargs) -> None:
-        if load_id not in store.applied_loads():
+        if not store.has_applied(load_id):
             update(store, load_id, *args, **kwargs)
             store.commit(load_id)
 
     return guarded
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return dedup_keep_first(rows, keys, [F.desc(_VERSION)])
+
+
+def _plain(rows: DataFrame) -> DataFrame:
+    return rows.drop(_SLOT, _VERSION, "_loads", _PART)

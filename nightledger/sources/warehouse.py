@@ -1,8 +1,10 @@
 """The bronze, silver and gold layers as described tables in the session's catalog."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from nightledger.functions.text import quote_name, quote_text
@@ -10,6 +12,8 @@ from nightledger.schemas import LAYERS, LOAD_ID
 from nightledger.sources import files
 from nightledger.sources.scratch import scratch_folder
 
+_WHOLE_TABLE = "all"
+
 
 class Warehouse:
     """Table ``name`` of a layer is ``<prefix><layer>.<name>_<layer>``, stored in ``<root>/<layer>/<name>``.
@@ -51,6 +55,12 @@ class Warehouse:
             location = quote_text(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
 
+    def start_run(self) -> int:
+        """Take the number of a new run, counting from 1."""
+        run = files.first_missing(lambda number: files.exists(self.spark, f"{self.root}/runs/{number}"), start=1)
+        files.create(self.spark, f"{self.root}/runs/{run}")
+        return run
+
     def listed_tables(self, layer: str) -> list[str]:
         """The names under which the catalog lists a layer's tables."""
         listing = self.spark.sql(f"SHOW TABLES IN {self.namespace(layer)}").collect()
@@ -90,10 +100,9 @@ class Warehouse:
         if has_loads:
             self.spark.catalog.recoverPartitions(table)
 
-    def first_load(self, layer: str, name: str) -> DataFrame | None:
-        """The rows of load 0 with the columns that they came in, if it has been written."""
-        path = f"{self.path(layer, name)}/{LOAD_ID}=0"
-        return self.spark.read.parquet(path) if files.matches_any(self.spark, f"{path}/*.parquet") else None
+    def next_load(self, layer: str, name: str) -> int:
+        """The number after that of the last load which has rows in the table; 0 if there is none."""
+        return self.read(layer, name).agg(F.coalesce(F.max(LOAD_ID) + 1, F.lit(0))).first()[0]
 
     def append_load(self, layer: str, name: str, load_id: int, rows: DataFrame) -> None:
         """Add rows as a partition of their own, so that repeating a load replaces it instead of doubling it.
@@ -106,3 +115,43 @@ class Warehouse:
         if added := [field for field in rows.schema.toNullable() if field.name.lower() not in known]:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({LOAD_ID}={load_id})")
+        self.spark.catalog.refreshTable(table)
+
+    def rewrite(
+        self, layer: str, name: str, change: Callable[[DataFrame], DataFrame], load_id: int | None = None
+    ) -> None:
+        """Replace the files of a table, or of one of its loads, by what ``change`` makes of their rows.
+
+        The new rows are complete in a journal before the old ones go. If the job stops in between,
+        :meth:`finish_rewrites` puts them in place.
+        """
+        rows = self.read(layer, name)
+        if load_id is not None:
+            rows = rows.filter(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        journal = self._open_journal(layer, name)
+        change(rows).write.parquet(f"{journal}/rows", mode="overwrite")
+        files.create(self.spark, f"{journal}/ready/{_WHOLE_TABLE if load_id is None else load_id}")
+        self._finish_rewrite(layer, name)
+
+    def finish_rewrites(self) -> None:
+        """Complete what an interrupted :meth:`rewrite` has left. Jobs that rewrite tables begin with this."""
+        for layer in files.list_names(self.spark, f"{self.root}/rewrites"):
+            for name in files.list_names(self.spark, f"{self.root}/rewrites/{layer}"):
+                self._finish_rewrite(layer, name)
+
+    def _open_journal(self, layer: str, name: str) -> str:
+        """The folder of the table's first rewrite that is not done."""
+        folder = f"{self.root}/rewrites/{layer}/{name}"
+        return f"{folder}/{files.first_missing(lambda number: files.exists(self.spark, f'{folder}/{number}/done'))}"
+
+    def _finish_rewrite(self, layer: str, name: str) -> None:
+        journal, table = self._open_journal(layer, name), self.table(layer, name)
+        for part in files.list_names(self.spark, f"{journal}/ready"):
+            rows = self.spark.read.parquet(f"{journal}/rows")
+            target = self.path(layer, name) + ("" if part == _WHOLE_TABLE else f"/{LOAD_ID}={part}")
+            loads = [LOAD_ID] if LOAD_ID in rows.columns else None
+            rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite", partitionBy=loads)
+            files.create(self.spark, f"{journal}/done")
+            self.spark.createDataFrame([], rows.schema).limit(0).write.parquet(f"{journal}/rows", mode="overwrite")
+            if self.spark.catalog.tableExists(table):
+                self.spark.catalog.refreshTable(table)

@@ -1,7 +1,5 @@
 """Loading files that bring new columns, by widening the bronze table instead of losing their values."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,27 +8,14 @@ from nightledger.concurrency import run_together
 from nightledger.functions.csv_fields import distinct_names
 from nightledger.functions.rows import stack_rows
 from nightledger.functions.text import quote_name
-from nightledger.operators.records import bind_records, file_headers, files_of, malformed
-from nightledger.operators.rules import fill_zero
-from nightledger.schemas import (
-    AGREED_COLUMNS,
-    BRONZE,
-    INGESTION_DATE,
-    LANDING_HEADERS,
-    LANDING_LINES,
-    LOAD_ID,
-    RESCUED_DATA,
-)
+from nightledger.jobs.arrivals import prepare_bronze
+from nightledger.operators.records import as_bronze_rows, bind_records, columns_for, file_headers, files_of, malformed
+from nightledger.operators.rules import fill_zero, stamp_ingestion
+from nightledger.schemas import AGREED_COLUMNS, BRONZE, LANDING_HEADERS, LANDING_LINES, LOAD_ID
 from nightledger.sources.text import numbered
 from nightledger.sources.warehouse import Warehouse
-from nightledger.streaming.ingest import as_bronze_rows, prepare_bronze
 from nightledger.streaming.queries import start
 
-# More names than this mean that files without a header were delivered. The load stops before they become columns.
-MAX_COLUMNS = 2_000
-
-_RESERVED = {*LANDING_LINES.names, "sound", RESCUED_DATA, INGESTION_DATE}
-
 
 def start_evolving_ingestion(
     warehouse: Warehouse, lines: DataFrame, entity: str, interval: str | None = None
@@ -46,8 +31,8 @@ def start_evolving_ingestion(
         batch = numbered(batch)
         warehouse.append_load(BRONZE, headers_table, batch_id, file_headers(batch, lower_case=True))
         headers = warehouse.read(BRONZE, headers_table).filter(F.col(LOAD_ID) == batch_id).drop(LOAD_ID)
-        records = bind_records(batch, _columns_for(headers, entity), headers)
-        sound = as_bronze_rows(records.filter("sound"))
+        records = bind_records(batch, _columns(warehouse, headers, entity), headers)
+        sound = stamp_ingestion(as_bronze_rows(records.filter("sound")))
         run_together(
             warehouse.spark,
             [
@@ -56,7 +41,7 @@ def start_evolving_ingestion(
             ],
         )
 
-    prepare_bronze(warehouse, entity, AGREED_COLUMNS[entity])
+    prepare_bronze(warehouse, entity)
     warehouse.prepare_for_loads(BRONZE, headers_table, LANDING_HEADERS, f"Headers of the loaded {entity} files")
     warehouse.prepare_for_loads(BRONZE, quarantine_table, LANDING_LINES, f"Malformed lines of {entity} files")
     return start(files_of(lines, entity).writeStream.foreachBatch(append), warehouse.checkpoint(entity), interval)
@@ -72,29 +57,13 @@ def account_for_columns(warehouse: Warehouse, entity: str) -> DataFrame:
             "row_count": F.count("*"),
             "filled_count": F.count(quote_name(column)),
         }
-        for name, column in _columns_for(headers, entity).items()
+        for name, column in _columns(warehouse, headers, entity).items()
     ]
-    files = _names(headers).groupBy("column_name").agg(F.count("*").alias("file_count"))
+    names = headers.select(F.explode(distinct_names(F.col("header"))).alias("column_name"))
+    files = names.groupBy("column_name").agg(F.count("*").alias("file_count"))
     counted = warehouse.read(BRONZE, entity).agg(stack_rows(*filled)).join(files, "column_name", "left")
     return fill_zero(counted, ["file_count"]).select("column_name", "added", "file_count", "row_count", "filled_count")
 
 
-def column_for(name: str) -> str:
-    """The bronze column of a header name: the name itself if it is plain, otherwise ``_x`` and its bytes in hex.
-
-    That keeps out names which catalogs reject, which differ only in case, or which loading uses itself.
-    """
-    plain = re.fullmatch(r"[a-z0-9][a-z0-9_]*", name) and name not in _RESERVED
-    return name if plain else f"_x{name.encode().hex()}"
-
-
-def _names(headers: DataFrame) -> DataFrame:
-    return headers.select(F.explode(distinct_names(F.col("header"))).alias("column_name"))
-
-
-def _columns_for(headers: DataFrame, entity: str) -> dict[str, str]:
-    """The agreed names and all others in the headers, each with its bronze column."""
-    names = sorted(row[0] for row in _names(headers).distinct().take(MAX_COLUMNS + 1))
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The {entity} files have more than {MAX_COLUMNS} different column names.")
-    return {name: column_for(name) for name in (*AGREED_COLUMNS[entity], *names)}
+def _columns(warehouse: Warehouse, headers: DataFrame, entity: str) -> dict[str, str]:
+    return columns_for(headers, AGREED_COLUMNS[entity], warehouse.read(BRONZE, entity).columns)

@@ -1,62 +1,47 @@
 """Appending the files that arrive in one landing folder to five bronze tables, each file exactly once.
 
-Every entity has a stream and a checkpoint of its own. A batch becomes one partition of its table, so a
-batch that is repeated after a failure replaces itself.
+Every entity has a stream and a checkpoint of its own. A load becomes one partition of its table, so one that is
+repeated after a failure replaces itself.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from nightledger.concurrency import run_together
-from nightledger.operators.records import bind_records, files_of
+from nightledger.jobs.arrivals import load_arrivals, prepare_bronze
+from nightledger.operators.records import as_bronze_rows, bind_records, files_of
 from nightledger.operators.rules import stamp_ingestion
-from nightledger.schemas import (
-    ADDED_IN_BRONZE,
-    AGREED_COLUMNS,
-    BRONZE,
-    ENTITIES,
-    SOURCE_FILE,
-    SOURCE_PLACE,
-    raw_description,
-    text_schema,
-)
-from nightledger.sources.csv_files import read_header, stream_landing_table, with_source_file, with_source_place
+from nightledger.schemas import AGREED_COLUMNS, BRONZE, ENTITIES
+from nightledger.sources.landing import stream_files
 from nightledger.sources.text import numbered
 from nightledger.sources.warehouse import Warehouse
 from nightledger.streaming.queries import start
 
 
-def ingest_new_csv(warehouse: Warehouse, landing: str) -> None:
-    """Load what has arrived for each entity with :func:`start_csv_ingestion`."""
-    _run_per_entity(warehouse, partial(start_csv_ingestion, warehouse, landing))
+def start_csv_ingestion(warehouse: Warehouse, landing: str, entity: str, interval: str | None = None) -> StreamingQuery:
+    """Load an entity's arrivals as the incremental job does, whenever the folder has a new file.
 
+    The stream and that job keep the same record of loaded files, so they can take turns on one warehouse.
+    """
 
-def ingest_new_lines(warehouse: Warehouse, lines_for: Callable[[str], DataFrame]) -> None:
-    """Load what has arrived for each entity with :func:`start_line_ingestion`, from the stream given for it."""
-    _run_per_entity(warehouse, lambda entity: start_line_ingestion(warehouse, lines_for(entity), entity))
+    def load(_new_files: DataFrame, _batch_id: int) -> None:
+        load_arrivals(warehouse, landing, entity, run)
 
+    warehouse.finish_rewrites()
+    run, arriving = warehouse.start_run(), stream_files(warehouse.spark, landing, entity)
+    return start(arriving.writeStream.foreachBatch(load), warehouse.checkpoint(f"{entity}_files"), interval)
 
-def start_csv_ingestion(warehouse: Warehouse, landing: str, entity: str, interval: str | None = None) -> StreamingQuery:
-    """Append an entity's files through Spark's CSV reader, which lets values span lines.
 
-    All must have the header of the first load. One that differs stops the stream until it is corrected.
-    """
+def ingest_new_lines(warehouse: Warehouse, lines_for: Callable[[str], DataFrame]) -> None:
+    """Load what has arrived for each entity with :func:`start_line_ingestion`, from the stream given for it."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_load(BRONZE, entity, batch_id, stamp_ingestion(with_source_place(batch)))
+    def run(entity: str) -> None:
+        start_line_ingestion(warehouse, lines_for(entity), entity).awaitTermination()
 
-    first_load = warehouse.first_load(BRONZE, entity)
-    if first_load is None:
-        header = read_header(warehouse.spark, landing, entity) or AGREED_COLUMNS[entity]
-    else:
-        header = first_load.drop(*ADDED_IN_BRONZE.names).columns
-    prepare_bronze(warehouse, entity, header)
-    rows = with_source_file(stream_landing_table(warehouse.spark, landing, entity, header))
-    return start(rows.writeStream.foreachBatch(append), warehouse.checkpoint(entity), interval)
+    run_together(warehouse.spark, [partial(run, entity) for entity in ENTITIES])
 
 
 def start_line_ingestion(
@@ -64,31 +49,13 @@ def start_line_ingestion(
 ) -> StreamingQuery:
     """Append an entity's records from a stream of whole files' lines, ignoring the other files in it.
 
-    Each record is bound by its own file's header, and its line is rescued if it does not fit.
+    The table keeps to the agreed columns. Each record is bound by its own file's header, and its line is rescued if
+    it does not fit. Batches number the loads, so nothing else may load this table.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         records = bind_records(numbered(batch), AGREED_COLUMNS[entity])
-        warehouse.append_load(BRONZE, entity, batch_id, as_bronze_rows(records))
+        warehouse.append_load(BRONZE, entity, batch_id, stamp_ingestion(as_bronze_rows(records)))
 
-    prepare_bronze(warehouse, entity, AGREED_COLUMNS[entity])
+    prepare_bronze(warehouse, entity)
     return start(files_of(lines, entity).writeStream.foreachBatch(append), warehouse.checkpoint(entity), interval)
-
-
-def prepare_bronze(warehouse: Warehouse, entity: str, columns: Sequence[str]) -> None:
-    """Make sure of an entity's growing table: the delivered columns as text, and those that loading adds."""
-    schema = StructType([*text_schema(columns), *ADDED_IN_BRONZE])
-    warehouse.prepare_for_loads(BRONZE, entity, schema, raw_description(entity))
-
-
-def as_bronze_rows(records: DataFrame) -> DataFrame:
-    """Stamp bound records, keeping the file and line that each came from."""
-    traced = records.withColumnsRenamed({"file_path": SOURCE_FILE, "line_no": SOURCE_PLACE})
-    return stamp_ingestion(traced.drop("line_text", "sound"))
-
-
-def _run_per_entity(warehouse: Warehouse, start_entity: Callable[[str], StreamingQuery]) -> None:
-    def run(entity: str) -> None:
-        start_entity(entity).awaitTermination()
-
-    run_together(warehouse.spark, [partial(run, entity) for entity in ENTITIES])

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.functions.dates import calendar_day
 from nightledger.functions.ratios import sum_or_zero
-from nightledger.operators.joins import having_keys, lookup, union_all
+from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.layout import shared
 from nightledger.operators.rules import as_double, blank_to_null, drop_incomplete
 from nightledger.plans import kpis
 from nightledger.plans.silver import clean_bookings, type_payments
-from nightledger.sources.loads import LoadStore
+from nightledger.sources.loads import Layout, LoadStore
 from nightledger.streaming.queries import start_updating
 
 CANCELLATION_WINDOW = "7 days"
@@ -89,7 +89,7 @@ def start_collection_rate(
     """Keep each hotel's booked and paid value.
 
     A payment may wait for its booking for ever, so what is known of every booking id goes to a stored
-    ledger, not to the executors' state. A batch reads back the entries of the ids that it touches.
+    ledger, not to the executors' state. The ledger is partitioned by id, and a batch reads only where its ids lie.
     """
     events = union_all(
         [
@@ -100,8 +100,8 @@ def start_collection_rate(
 
     def update(batch: DataFrame) -> None:
         sums = [F.sum(name).alias(name) for name in ("rows", "total_amount", "amount")]
-        new = store.append("ledger", batch.groupBy("booking_id", "hotel_id").agg(*sums))
-        old = having_keys(store.history("ledger", like=new), new, ["booking_id"])
+        new = store.append("ledger", batch.groupBy("booking_id", "hotel_id").agg(*sums), Layout.by_key("booking_id"))
+        old = store.history_of("ledger", new, "booking_id", wanted=new)
         store.merge(_KPI, ["hotel_id"], shared(_collection_changes(old, new)), _add_up_hotels)
 
     return start_updating(events, store, update, interval)

@@ -2,8 +2,8 @@
 
 Spark's join of two streams keeps a key's rows in the state of one task and drops those behind its
 watermark. Here one room or one placeholder id can hold a large share of the rows, and none may be lost. So
-each batch is stored, and joined as a batch to the stored rows that are near it in time: Parquet's statistics
-skip the others, and a hot key is split as in any batch join.
+each batch is stored in partitions of about a month, and joined as a batch to the partitions within its reach. A hot
+key is split as in any batch join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,26 +17,28 @@ from nightledger.operators.overlaps import starts_within
 from nightledger.operators.rules import drop_incomplete
 from nightledger.plans.kpis import STAY, alerts_of_pairs, dated_stays
 from nightledger.plans.silver import clean_bookings, payment_flags, type_payments
-from nightledger.sources.loads import LoadStore
+from nightledger.schemas import DAYS_AFTER_BOOKING, DAYS_BEFORE_BOOKING
+from nightledger.sources.loads import Layout, LoadStore
 from nightledger.streaming.queries import start_updating
 
-# A payment matches a booking if it lands from 30 days before it to 120 days after it.
-DAYS_BEFORE_BOOKING = 30
-DAYS_AFTER_BOOKING = 120
+_PERIOD_DAYS = 32
+# The partition of the stays that are longer than a period, which every batch reads. No date falls into it.
+_LONG_STAYS = 1_000_000
+_MATCHING_DAYS = DAYS_BEFORE_BOOKING + DAYS_AFTER_BOOKING + 1
 
 
 def start_overbooking_alerts(raw_bookings: DataFrame, store: LoadStore, interval: str | None = None) -> StreamingQuery:
     """Append an alert as soon as the second of two overlapping bookings arrives."""
 
     def update(batch: DataFrame) -> None:
-        days = {"first_day": _day_number("checkin_date"), "last_day": _day_number("checkout_date")}
-        new = store.append("stays", count_copies(dated_stays(batch, "landed_at")).withColumns(days))
-        first, last = new.agg(F.min("first_day"), F.max("last_day")).first()
-        old = store.history("stays", like=new).filter((F.col("last_day") >= first) & (F.col("first_day") <= last))
-        new, old = new.drop(*days), old.drop(*days)
+        arrival, departure = _day_number("checkin_date"), _day_number("checkout_date")
+        layout = Layout(F.when(departure - arrival > _PERIOD_DAYS, _LONG_STAYS).otherwise(_period(arrival)))
+        new = store.append("stays", count_copies(dated_stays(batch, "landed_at")), layout)
+        reach = F.array_append(F.sequence(_period(arrival) - 1, _period(departure)), F.lit(_LONG_STAYS).cast("long"))
+        old = store.history_in("stays", new, layout, new.select(F.explode(reach)))
         pairs = starts_within(new, new.unionByName(old), STAY).unionByName(starts_within(old, new, STAY))
         detected_at = F.greatest("earlier.landed_at", "later.landed_at").alias("detected_at")
-        store.append("alerts", alerts_of_pairs(pairs, [detected_at]))
+        store.append("alerts", alerts_of_pairs(pairs, new.unionByName(old), [detected_at]))
 
     return start_updating(clean_bookings(raw_bookings).select(*STAY, "landed_at"), store, update, interval)
 
@@ -55,10 +57,12 @@ def start_payment_matching(
     events = union_all([payments.withColumn("paid", F.lit(True)), bookings.withColumn("paid", F.lit(False))])
 
     def update(batch: DataFrame) -> None:
-        new = store.append("events", batch.withColumn("day", _day_number("landed_at")))
-        reach = max(DAYS_BEFORE_BOOKING, DAYS_AFTER_BOOKING)
-        first, last = new.agg(F.min("day") - reach, F.max("day") + reach).first()
-        old = store.history("events", like=new).filter(F.col("day").between(first, last))
+        day = _day_number("landed_at")
+        layout = Layout(_period(day))
+        new = store.append("events", batch, layout)
+        first = day - F.when(F.col("paid"), DAYS_AFTER_BOOKING).otherwise(DAYS_BEFORE_BOOKING)
+        reach = F.sequence(_period(first), _period(first + _MATCHING_DAYS - 1))
+        old = store.history_in("events", new, layout, new.select(F.explode(reach)))
         store.append("matches", _match(new, new.unionByName(old)).unionByName(_match(old, new)))
 
     return start_updating(drop_incomplete(events, ["booking_id"]), store, update, interval)
@@ -70,15 +74,22 @@ def matched_payments(store: LoadStore) -> DataFrame:
 
 
 def _match(with_payments: DataFrame, with_bookings: DataFrame) -> DataFrame:
-    """Pair the payments among the first events with the bookings among the second."""
+    """Pair the payments among the first events with the bookings among the second.
+
+    They are joined on id and a stretch of time, so the rows of a busy id meet only those that landed near them.
+    """
     payments = with_payments.filter("paid").selectExpr("booking_id", "landed_at as payment_landed_at", "amount")
     bookings = with_bookings.filter("not paid").selectExpr(
         "booking_id", "hotel_id", "landed_at as booking_landed_at", "total_amount"
     )
+    booked = _day_number("booking_landed_at")
+    stretches = [F.floor((booked + days) / _MATCHING_DAYS) for days in (-DAYS_BEFORE_BOOKING, DAYS_AFTER_BOOKING)]
+    bookings = bookings.withColumn("stretch", F.explode(F.sequence(*stretches)))
+    payments = payments.withColumn("stretch", F.floor(_day_number("payment_landed_at") / _MATCHING_DAYS))
     delay = F.col("payment_landed_at") - F.col("booking_landed_at")
     earliest, latest = F.make_dt_interval(F.lit(-DAYS_BEFORE_BOOKING)), F.make_dt_interval(F.lit(DAYS_AFTER_BOOKING))
     return (
-        lookup(payments, bookings, ["booking_id"])
+        lookup(payments, bookings, ["booking_id", "stretch"])
         .filter(delay.between(earliest, latest))
         .select("booking_id", "hotel_id", "payment_landed_at", "booking_landed_at", "amount", "total_amount")
         .withColumn("dq_over_amount", payment_flags(F.col("amount"), F.col("total_amount"))["dq_over_amount"])
@@ -86,5 +97,8 @@ def _match(with_payments: DataFrame, with_bookings: DataFrame) -> DataFrame:
 
 
 def _day_number(time: str) -> Column:
-    """Days since 1970. Filters on plain numbers reach Parquet's statistics, unlike those on wall-clock times."""
     return F.unix_date(calendar_day(F.col(time)))
+
+
+def _period(day: Column) -> Column:
+    return F.floor(day / _PERIOD_DAYS)

@@ -30,7 +30,7 @@ def start_updating(
     """Apply each batch's new or changed rows to a store as one load."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.applied_loads():
+        if store.has_applied(batch_id):
             # The store has this batch already, but the stream's state only advances if it is computed.
             batch.write.format("noop").mode("overwrite").save()
         else:

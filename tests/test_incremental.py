@@ -1,13 +1,17 @@
 """Tables kept load by load end up as a rebuild would leave them, in whatever order the loads come."""
 
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger.jobs import incremental, landing
 from nightledger.plans import kpis_sql, silver_sql
+from nightledger.sources.loads import Layout, LoadStore
 from nightledger.sources.raw import read_raw
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.exports import lines_of, raw_frame
+from tests.exports import lines_of, raw_frame, stay
 
 pytestmark = pytest.mark.usefixtures("unusual_session")
 
@@ -42,6 +46,40 @@ def test_upserted_bookings(store, awkward):
     assert_matches_sql(incremental.quarantined_bookings(store), "FROM bookings WHERE booking_id IS NULL", awkward)
 
 
+def test_a_load_of_one_key_reads_one_partition_in_thirty_two(spark, tmp_path, small):
+    """The files of all other partitions are made unreadable, so the jobs would fail if they opened one."""
+    bookings, payments = read_raw(spark, small, "bookings"), read_raw(spark, small, "payments")
+    amended = bookings.dropna().orderBy("booking_id").limit(1).withColumn("landed_at", F.expr("timestamp_ntz'2030'"))
+    part = Layout.by_key("booking_id").place(amended).first()["_part"]
+    for job, others in [(incremental.upsert_bookings, []), (incremental.flag_payments, [payments])]:
+        store = LoadStore(spark, str(tmp_path / job.__name__))
+        job(store, 1, *others, bookings)
+        stored = list(Path(store.folder).glob("*/*/*/_part=*/*.parquet"))
+        elsewhere = [path for path in stored if path.parent.name != f"_part={part}"]
+        assert len(elsewhere) > 0.95 * len(stored)
+        for path in elsewhere:
+            path.write_bytes(b"spoiled for the test")
+        job(store, 2, *[rows.limit(0) for rows in others], amended)
+        assert store.applied_loads() == [1, 2]
+
+
+def test_booking_history(store, awkward):
+    apply_scattered_loads(incremental.extend_booking_history, store, awkward, "bookings")
+    assert_matches_sql(incremental.stored_booking_history(store), silver_sql.BOOKING_VERSIONS, awkward)
+
+
+def test_a_late_row_turns_a_repeat_into_a_version(spark, store):
+    def apply(load_id, *deliveries):
+        rows = [stay("b", None, None, status=status, landed_at=landed_at) for landed_at, status in deliveries]
+        incremental.extend_booking_history(store, load_id, raw_frame(spark, "bookings", *rows))
+        return incremental.stored_booking_history(store).select("version_no", "status", "valid_from", "valid_to")
+
+    first, second, third = (datetime(2024, month, 1) for month in (1, 2, 3))
+    assert_same_rows(apply(1, (first, "confirmed"), (third, "confirmed")), [(1, "confirmed", first, None)])
+    expected = [(1, "confirmed", first, second), (2, None, second, third), (3, "confirmed", third, None)]
+    assert_same_rows(apply(2, (second, None)), expected)
+
+
 def test_daily_revenue(store, awkward):
     apply_scattered_loads(incremental.add_daily_revenue, store, awkward, "bookings")
     revenue = incremental.stored_daily_revenue(store).drop("first_load", "last_load")

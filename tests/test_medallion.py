@@ -4,15 +4,17 @@ import csv
 import uuid
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from nightledger import cli
-from nightledger.jobs import layers, medallion
+from nightledger.jobs import arrivals, erasure, layers, medallion
 from nightledger.jobs.export import export_kpis
 from nightledger.models.fitted import FittedModel
 from nightledger.schemas import BRONZE, GOLD, SILVER
+from nightledger.sources import files
 from nightledger.sources.csv_lake import CsvLake
 from nightledger.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
@@ -64,33 +66,92 @@ def test_incremental_runs_then_prices_and_export(spark, tmp_path):
     assert warehouse.read(GOLD, "price_feature_importance").count() == 8
     assert FittedModel.load(str(tmp_path / "model")).is_trained
 
+    cli.main(["dashboard", *in_new_catalog(spark, warehouse.root)[1], "--output", str(tmp_path / "panels")])
+    panels = {folder.name: rows_of(spark.read.parquet(str(folder))) for folder in (tmp_path / "panels").iterdir()}
+    assert panels == {
+        "kpi_headline": [(400.0, 1, 600.0, 150.0, 0.25)],
+        "revenue_trend": [(date(2024, 3, 4), 400.0, 1, 400.0, 400.0, None)],
+        "kpi_cancellation_rate": [("web", 2, 1, 50.0)],
+        "kpi_collection_rate": [("H", 600.0, 150.0, 0.25)],
+        "customer_ranking": [("c", 1, 2, 600.0, 1.0)],
+        "kpi_overbooking_alerts": [("R", "b1", "b2", datetime(2024, 3, 6), datetime(2024, 3, 8))],
+    }
+
     cli.main(["export", *arguments, str(tmp_path / "lake")])
     alerts = exported(tmp_path / "lake/gold/kpi_overbooking_alerts")
     assert alerts == [["R", "b1", "b2", "2024-03-06 00:00:00", "2024-03-08 00:00:00"]]
 
 
-def test_a_drifted_header_stops_the_run_until_the_file_is_corrected(warehouse, tmp_path):
-    landing = deliver(tmp_path, FIRST_DROP)
-    medallion.run_incremental(warehouse, landing)
-    deliver(tmp_path, SECOND_DROP | {"0/payments.csv": "amount,booking_id,currency\n7,b1,EUR\n"})
-    with pytest.raises(StreamingQueryException):
-        medallion.run_incremental(warehouse, landing)
-    assert warehouse.read(SILVER, "bookings").count() == 1
-
-    deliver(tmp_path, {"0/payments.csv": "booking_id,amount,currency\nb1,7,EUR\n"})
-    medallion.run_incremental(warehouse, landing)
-    assert rows_of(warehouse.read(GOLD, "kpi_collection_rate").drop("collection_rate")) == [("H", 600.0, 157.0)]
-
-
-def test_drifting_headers_are_bound_by_name_on_request(warehouse, tmp_path, capsys):
-    drifted = {"2/payments.csv": "amount,booking_id\n7,b1\n", "1/hotels.csv": "country,hotel_id\nIT,H\n"}
-    landing = deliver(tmp_path, FIRST_DROP | SECOND_DROP | drifted)
-    cli.main(["inspect", landing])
-    assert "hotel_name,stars" in capsys.readouterr().out
+def crash_once_at(monkeypatch, marker):
+    """Let the job die just before it leaves a marker whose path ends so."""
+    create = files.create
+
+    def crashing(spark, path, content=""):
+        if path.endswith(marker):
+            monkeypatch.setattr(files, "create", create)
+            raise RuntimeError("made-up crash")
+        create(spark, path, content)
+
+    monkeypatch.setattr(files, "create", crashing)
+
+
+def test_headers_may_drift_and_the_first_export_of_an_id_stays(warehouse, tmp_path, capsys):
+    early = {"drop9/customers.csv": "customer_id,first_name\nd,Early\n", "drop9/rooms.csv": "room_id,row_no\nS,9\n"}
+    medallion.run_incremental(warehouse, deliver(tmp_path, FIRST_DROP | early))
+    late = {
+        "drop10/customers.csv": "First_Name,customer_id\nLate,d\n",
+        "drop10/rooms.csv": "row_no,room_id,hotel_id\n1,S,first exported\n",
+        "drop10/payments.csv": 'amount,booking_id,Paid By\n7,b1,"two\nlines"\n"8,b1,stray quote\n',
+    }
+    medallion.run_incremental(warehouse, deliver(tmp_path, late))
+
+    assert warehouse.read(SILVER, "customers").filter("customer_id = 'd'").first().first_name == "Early"
+    assert warehouse.read(SILVER, "rooms").filter("room_id = 'S'").first().hotel_id == "first exported"
+    payments = warehouse.read(SILVER, "payments").select("amount", "paid by")
+    assert_same_rows(payments, [(100, None), (50, None), (7, "two\nlines"), (None, None)])
+    cli.main(["inspect", str(tmp_path)])
+    assert "Paid By" in capsys.readouterr().out
+
+
+def test_an_overwritten_file_replaces_its_rows_and_no_others_despite_a_crash(warehouse, tmp_path, monkeypatch):
+    def load(files_per_load=10):
+        run = warehouse.start_run()
+        warehouse.finish_rewrites()
+        arrivals.load_arrivals(warehouse, str(tmp_path), "payments", run, files_per_load=files_per_load)
+
+    deliver(tmp_path, {f"{name}/payments.csv": f"booking_id\n{name}\n" for name in ("a", "it's [b]", "z")})
+    load(files_per_load=2)
+    deliver(tmp_path, {"it's [b]/payments.csv": "fee,booking_id\n1,new\n1,new\n"})
+    crash_once_at(monkeypatch, "/done")
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        load()
+    load()
+    load()
+    stored = warehouse.read(BRONZE, "payments").select("booking_id", "fee")
+    assert_same_rows(stored, [("a", None), ("z", None), ("new", "1"), ("new", "1")])
+    assert_same_rows(arrivals.loaded_files(warehouse, "payments").select("run"), [(1,), (3,), (1,)])
+
+
+def test_erasure_leaves_no_copy_and_no_figure_changed_despite_a_crash(spark, tmp_path, monkeypatch):
+    drop = {
+        "2/customers.csv": CUSTOMERS + "c,Name21,One,c@example.com,surplus\nd,Recent,Guest,d@example.com\n",
+        "2/bookings.csv": BOOKINGS + "b3,d,H,R,2024-12-30,2025-01-01,80,EUR,cancelled,web\n",
+    }
+    warehouse, _ = in_new_catalog(spark, tmp_path / "warehouse")
+    medallion.run_incremental(warehouse, deliver(tmp_path / "landing", FIRST_DROP | drop))
+    crash_once_at(monkeypatch, "/done")
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        erasure.erase_inactive_customers(warehouse, date(2025, 1, 1))
+    warehouse, arguments = in_new_catalog(spark, tmp_path / "warehouse")
+    cli.main(["erase", *arguments, "--inactive-since", "2025-01-01"])
 
-    medallion.run_incremental(warehouse, landing, drifting_headers=True)
-    assert rows_of(warehouse.read(GOLD, "kpi_collection_rate").drop("collection_rate")) == [("H", 600.0, 157.0)]
-    assert rows_of(warehouse.read(SILVER, "customers").select("first_name")) == [("Name20",)]
+    everything = str([pq.ParquetFile(path).read().to_pylist() for path in tmp_path.glob("warehouse/**/*.parquet")])
+    assert "Name2" not in everything and "c@example.com" not in everything
+    assert warehouse.read(BRONZE, "customers").count() == 22
+    expected = [("c", None, None, None, 1, 400.0, 400.0), ("d", "Recent", "Guest", "d@example.com", 1, 80.0, 80.0)]
+    assert_same_rows(warehouse.read(GOLD, "kpi_customer_value"), expected)
+    medallion.run_incremental(warehouse, str(tmp_path / "landing"))
+    assert_same_rows(warehouse.read(GOLD, "kpi_customer_value"), expected)
 
 
 def test_csv_reload_replaces_every_layer(spark, tmp_path):
@@ -120,7 +181,7 @@ def test_export_is_ordered_across_files_and_leaves_an_empty_kpi_alone(spark, tmp
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lake, folder = CsvLake(spark, str(tmp_path)), tmp_path / "gold/kpi_customer_value"
     kpi = spark.range(100, 400).select(F.col("id").alias("customer_id"), F.expr("nullif(id % 50, 0) as revenue_sum"))
-    export_kpis(lake, {"kpi_customer_value": kpi})
-    export_kpis(lake, {"kpi_customer_value": kpi.limit(0)})
+    export_kpis(lake, {"kpi_customer_value": lambda: kpi})
+    export_kpis(lake, {"kpi_customer_value": lambda: kpi.limit(0)})
     assert len(list(folder.glob("*.csv"))) > 1
     assert [int(row[0]) for row in exported(folder)] == sorted(range(100, 400), key=lambda number: -(number % 50))

@@ -74,7 +74,7 @@ def test_a_salted_join_has_every_pair_and_spreads_those_of_one_key(spark):
 
 
 def test_rows_are_repeated_across_blocks(spark):
-    repeated = repeat_rows(spark.range(1, 9), F.col("id"), block_size=3)
+    repeated = repeat_rows(spark.range(1, 9), F.col("id"), at_most=8, block_size=3)
     assert_same_rows(repeated.groupBy("id").count(), [(times, times) for times in range(1, 9)])
 
 

@@ -3,6 +3,7 @@
 import csv
 from datetime import datetime
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from nightledger.concurrency import run_together
 from nightledger.schemas import BRONZE, GOLD
-from nightledger.sources import csv_files
+from nightledger.sources import csv_files, files
 from nightledger.sources.files import exists
-from nightledger.sources.loads import LoadStore, once_per_load
-from nightledger.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_folder
+from nightledger.sources.loads import Layout, LoadStore, once_per_load
+from nightledger.sources.scratch import CHECKPOINT_SETTING, RollingTable, materialize, materialized, scratch_folder
 from nightledger.sources.text import read_lines
 from nightledger.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.exports import ODD_TEXT, deliver
 
 
@@ -54,21 +55,6 @@ def test_inferred_types_follow_the_values(spark, tmp_path):
     assert_same_rows(hotels, [(4, "4", "NA"), (5, "unrated", "IT")])
 
 
-def test_landing_tables_are_found_at_any_depth_and_keep_their_broken_records(spark, tmp_path):
-    files = {
-        "rooms.csv": "\N{BYTE ORDER MARK}a,b\r\n1,2\r\n",
-        "late/deep/rooms.csv": "a,b\n3\n4,5,6\n",
-        "tax[1].csv": "zone\nnorth\n",
-        "ROOMS.CSV": "a\nstray\n",
-        "rooms.csv.tmp": "a\nstray\n",
-    }
-    landing = deliver(tmp_path, files)
-    assert csv_files.discover_tables(spark, landing) == ["rooms", "tax[1]"]
-    assert rows_of(csv_files.read_landing_table(spark, landing, "tax[1]")) == [("north", None)]
-    rooms = csv_files.read_landing_table(spark, landing, "rooms")
-    assert_same_rows(rooms, [("1", "2", None), ("3", None, "3"), ("4", "5", "4,5,6")])
-
-
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 1_001)]
@@ -117,19 +103,41 @@ def test_an_interrupted_load_leaves_no_trace(spark, store):
     assert_same_rows(store.history("rows"), [(3,), (7,), (8,)])
 
 
-def test_a_keyed_table_is_read_from_its_last_snapshot(spark, tmp_path):
-    store = LoadStore(spark, str(tmp_path), snapshot_interval=3)
+def test_loads_are_merged_into_ever_larger_folders(spark, tmp_path):
+    store = LoadStore(spark, str(tmp_path), merge_factor=2)
     for load_id, keys in enumerate(["'a', 'b', NULL", "'b'", "'c'", "'d', NULL", "'c'"]):
-        store.upsert("rows", ["key"], spark.sql(f"SELECT key, {load_id} AS value FROM VALUES {keys} AS t(key)"))
+        rows = spark.sql(f"SELECT key, {load_id} AS value FROM VALUES {keys} AS t(key)")
+        store.upsert("rows", ["key"], rows)
+        store.append("log", rows.filter("key <> 'c'"), Layout.by_key("key"))
         store.commit(load_id)
     current = store.current("rows", ["key"])
     assert_same_rows(current, [("a", 0), ("b", 1), ("c", 4), ("d", 3), (None, 3)])
-    assert {path.split("/")[-2] for path in current.inputFiles()} == {"_version=3", "_version=4"}
+    assert_same_rows(store.history("log"), [("a", 0), ("b", 0), ("b", 1), ("d", 3)])
+    assert {path.split("/")[-3] for path in current.inputFiles()} == {"_version=3", "_version=4"}
+
+
+def test_a_new_run_looks_at_few_markers_however_many_there_are(spark, store, monkeypatch):
+    for load_id in range(100):
+        store.commit(1_000 - load_id)
+    looks, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *arguments: looks.append(list_names(*arguments)) or looks[-1])
+    reopened = LoadStore(spark, store.folder)
+    assert (reopened.next_version(), reopened.has_applied(950), reopened.has_applied(5)) == (100, True, False)
+    assert len(looks) < 20 and max(map(len, looks)) == 1
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    folder = scratch_folder(spark, "test")
-    assert folder.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
+def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
+    settings = {CHECKPOINT_SETTING: str(tmp_path)}
+    cluster = SimpleNamespace(conf=settings, sparkContext=None, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(scratch_folder(cluster, "test")).parent == tmp_path
+
+
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    table = RollingTable("test")
+    first = table.replace(spark.range(3))
+    paths = first.inputFiles()
+    assert_same_rows(table.replace(first.selectExpr("id + 1")), [(1,), (2,), (3,)])
+    assert paths and not any(exists(spark, path) for path in paths)
 
 
 def test_temporary_rows_are_removed_after_their_block_and_others_are_not(spark):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightledger.jobs.accounting import account_for_ingestion
+from nightledger.operators.records import column_for
 from nightledger.plans import kpis_sql, silver_sql
 from nightledger.schemas import BRONZE, raw_schema
 from nightledger.sources.loads import LoadStore
@@ -61,13 +62,13 @@ def test_daily_revenue(replay, awkward):
     assert_matches_sql(kpis.current_daily_revenue(store), kpis_sql.DAILY_REVENUE, awkward)
 
 
-def test_a_backlog_is_worked_off_in_bounded_batches_across_a_snapshot(spark, tmp_path):
+def test_a_backlog_is_worked_off_in_bounded_batches_across_a_merge(spark, tmp_path):
     for number in range(4):
         (tmp_path / f"inbox/{number}").mkdir(parents=True)
         bookings = [stay("b", day, None, total_amount="10") for day in ("2024-01-09", f"2024-01-0{number + 1}")]
         pq.write_table(table_of("bookings", bookings), tmp_path / f"inbox/{number}/bookings.parquet")
 
-    store = LoadStore(spark, str(tmp_path / "store"), snapshot_interval=2)
+    store = LoadStore(spark, str(tmp_path / "store"), merge_factor=2)
     backlog = stream_deliveries(spark, str(tmp_path / "inbox"), raw_schema("bookings"), max_bytes_per_batch=1)
     kpis.start_daily_revenue(backlog, store).awaitTermination()
     assert store.applied_loads() == [0, 1, 2, 3]
@@ -87,7 +88,7 @@ def test_collection_rate(replay, awkward):
 
 def test_overbooking_alerts(replay, awkward):
     store = replay(matching.start_overbooking_alerts, awkward, "bookings")
-    assert_matches_sql(matching.raised_alerts(store).drop("detected_at"), kpis_sql.OVERBOOKING_ALERTS, awkward)
+    assert_matches_sql(matching.raised_alerts(store), kpis_sql.DETECTED_ALERTS, awkward)
 
 
 @pytest.mark.usefixtures("unusual_session")
@@ -138,12 +139,22 @@ def test_landing_files_are_loaded_once_even_with_an_old_time_stamp(spark, wareho
     )
 
 
+def test_a_stream_of_csv_files_loads_each_once_with_its_line_breaks(warehouse, tmp_path):
+    # The stray quote is made up for the test.
+    for files in ({"1/payments.csv": 'booking_id,amount\n"a,1\nb,2\n'}, {"2/payments.csv": 'amount\n"3\n"\n'}, {}):
+        ingest.start_csv_ingestion(warehouse, deliver(tmp_path, files), "payments").awaitTermination()
+    assert_same_rows(
+        warehouse.read(BRONZE, "payments").select("booking_id", "amount", "rescued_data"),
+        [(None, None, '"a,1'), ("b", "2", None), (None, "3\n", None)],
+    )
+
+
 def test_new_header_names_widen_bronze(spark, warehouse, tmp_path):
     for number, content in enumerate(["Booking_ID,amount\na,1\nshort\n", "Ref,É,é,line_no\nr,big,small,7\n"]):
         lines = stream_lines(spark, deliver(tmp_path, {f"{number}/payments.csv": content}))
         evolution.start_evolving_ingestion(warehouse, lines, "payments").awaitTermination()
 
-    columns = [evolution.column_for(name) for name in ("booking_id", "ref", "É", "é", "line_no")]
+    columns = [column_for(name) for name in ("booking_id", "ref", "É", "é", "line_no")]
     assert_same_rows(
         warehouse.read(BRONZE, "payments").select(columns),
         [("a", None, None, None, None), (None, "r", "big", "small", "7")],
