@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.operators import bloom
 from nightledger.operators.components import connected_components
 from nightledger.operators.grains import aggregate_grains
 from nightledger.operators.joins import having_keys, lacking_keys, lookup
@@ -83,3 +84,17 @@ def test_grains_tell_a_null_key_from_a_total(spark):
     totals = aggregate_grains(rows, grains, F.sum("value"))
     assert_same_rows(totals, [("key", "a", 1), ("key", None, 2), ("total", None, 3)])
     assert_same_rows(aggregate_grains(rows.limit(0), grains, F.count("value")), [("total", None, 0)])
+
+
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) as key")
+    keys = rows.filter("key is null or key % 10 = 0")
+    possible, absent = bloom.BloomFilter.of(keys, ["key"]).split(rows)
+    assert absent.intersect(keys).isEmpty()
+    assert 20_000 <= possible.count() == 200_000 - absent.count() < 20_400
+
+
+def test_a_bloom_filter_stops_growing_at_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 4)
+    full = bloom.BloomFilter.of(spark.range(10_000), ["id"])
+    assert (full.blocks.count(), full.possible(spark.range(10_000)).count()) == (4, 10_000)
