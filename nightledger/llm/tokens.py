@@ -19,7 +19,7 @@ from nightledger.llm.documents import text_slices
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 _PIECE_COLUMNS = ("start", "length", "doc_tokens")
 
@@ -84,7 +84,7 @@ class _Encoder:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each of the distinct words among the remembered ones, to which the new ones are added."""
-        if len(self._words) > _REMEMBERED_WORDS:
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         entries = np.full(len(words), -1)
         wanted_as = pc.index_in(self._words, words)
