@@ -1,7 +1,7 @@
 """Reading delivered CSV files of any size and condition, without losing or merging a record.
 
-Files are read as lines, so a large one is split over many tasks. A first pass sums up each split: how many lines it
-has, its first line, and the few lines that leave a quote open or close one. That gives every file's header, every
+Files are read once, as lines, so a large one is split over many tasks. Each split is then summed up: how many lines
+it has, its first line, and the few lines that leave a quote open or close one. That gives every file's header, every
 line's number and the places where a record may span lines. Only the lines in those places are shuffled.
 
 Lines are joined into one record only if the result is well quoted and as wide as the header. So a stray quote
@@ -73,6 +73,8 @@ def landing_table(
         "value as line_text",
     )
     with ExitStack() as scratch:
+        # A second scan could be split differently, when executors have come or gone, or find a file overwritten.
+        unnumbered = scratch.enter_context(materialized(unnumbered, "lines"))
         splits = scratch.enter_context(materialized(_sum_up_splits(unnumbered), "splits"))
         lines = lookup(unnumbered, splits.select("file_path", "split", "shift"), ["file_path", "split"])
         lines = lines.withColumn("line_no", F.col("place") + F.col("shift")).select(LANDING_LINES.names)

@@ -77,6 +77,11 @@ def test_one_large_damaged_file_is_read_by_many_tasks_without_a_shuffle(spark, t
         assert "Exchange" not in capsys.readouterr().out.partition("FileScan text")[0]
 
 
+def test_a_file_without_a_usable_header_is_rescued_line_by_line(spark, tmp_path):
+    landing = deliver(tmp_path, {"notes.csv": 'a,"b\n1,2"\n3,4\n'})
+    assert records_of(spark, landing, "notes") == [('1,2"',), ("3,4",)]
+
+
 def test_lines_are_never_joined_on_request(spark, tmp_path):
     landing = deliver(tmp_path, {"notes.csv": 'a,b\n1,"x\n2,y"\n'})
     assert records_of(spark, landing, "notes") == [("1", "x\n2,y", None)]
