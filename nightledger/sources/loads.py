@@ -19,15 +19,15 @@ P = ParamSpec("P")
 MERGE_FACTOR = 16
 
 _VERSION, _SLOT, _PART = "_version", "_slot", "_part"
-_KEY_SLOTS, _KEY_PARTS = 1 << 16, 32
-# Parquet tests every page against every listed value, which stops paying for longer lists.
-_MAX_LISTED_SLOTS = 1_000
+_KEY_SLOTS, _KEY_PARTS = 1 << 24, 32
+# A load that touches more slots than this is narrowed down by partition only.
+_MAX_LISTED_SLOTS = 10_000
 
 
 class Layout(NamedTuple):
     """Where a large table keeps a row: sorted by its ``slot``, in a partition of ``slots_per_part`` slots.
 
-    The expression must have a bounded number of values. A table keeps one layout for life.
+    The number of partitions must be bounded. A table keeps one layout for life.
     """
 
     slot: Column
@@ -35,22 +35,25 @@ class Layout(NamedTuple):
 
     @classmethod
     def by_key(cls, key: str) -> "Layout":
-        """By a hash of the key: 32 partitions, within which Parquet's statistics tell 65,536 slots apart."""
+        """By a hash of the key: 32 partitions, in each file of which a key lies in about one row group."""
         return cls(F.pmod(F.xxhash64(key), F.lit(_KEY_SLOTS)), _KEY_SLOTS // _KEY_PARTS)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The rows with slot and partition, arranged for writing. Adaptive execution splits a large partition."""
-        part = F.floor(F.col(_SLOT) / self.slots_per_part).cast("int")
-        placed = rows.withColumn(_SLOT, self.slot.cast("int")).withColumn(_PART, part)
+        placed = self._with_part(rows.withColumn(_SLOT, self.slot.cast("int")))
         return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, _SLOT)
 
     def covering(self, slots: DataFrame) -> str:
-        """A filter that lets a scan skip what lies outside the slots in a table of one column."""
-        wanted = {row[0] for row in slots.distinct().dropna().collect()}
-        lists = {_PART: {slot // self.slots_per_part for slot in wanted}}
-        if len(wanted) <= _MAX_LISTED_SLOTS:
-            lists[_SLOT] = wanted
-        return " and ".join(f"{name} in ({', '.join(map(str, values)) or 'null'})" for name, values in lists.items())
+        """A filter that lets a scan skip the partitions and row groups without any slot of a one-column table."""
+        wanted = self._with_part(slots.toDF(_SLOT).dropna())
+        lists = wanted.distinct().limit(_MAX_LISTED_SLOTS + 1).toArrow()
+        if len(lists) > _MAX_LISTED_SLOTS:
+            lists = wanted.select(_PART).distinct().toArrow()
+        literals = {name: ", ".join(map(str, set(values))) for name, values in lists.to_pydict().items()}
+        return " and ".join(f"{name} in ({values or 'null'})" for name, values in literals.items())
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, F.floor(F.col(_SLOT) / self.slots_per_part).cast("int"))
 
 
 class LoadStore:
