@@ -24,8 +24,9 @@ PERSONAL_TABLES = {BRONZE: "customers", SILVER: "customers", GOLD: "kpi_customer
 def erase_inactive_customers(warehouse: Warehouse, recent_since: date) -> None:
     """Null the personal columns of the ids that have no delivery, check-in or check-out from that day on.
 
-    A row without an id is judged by its own delivery time. A rescued line repeats its row's values and goes with
-    them. The tables' files are replaced, and a run that was interrupted is completed by the next.
+    A row without an id is judged by its own delivery time, and exports without ``landed_at`` by their stays alone.
+    A rescued line repeats its row's values and goes with them. The tables' files are replaced, and a run that was
+    interrupted is completed by the next.
     """
     warehouse.finish_rewrites()
     sources = warehouse.read(BRONZE, "customers"), clean_bookings(warehouse.read(BRONZE, "bookings"))

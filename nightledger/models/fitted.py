@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -44,9 +44,9 @@ class FittedModel:
         """The rows, of a table or a stream, with the prediction, or a classifier's probability, as ``column``."""
         if not self.is_trained:
             return rows.filter(F.lit(False)).withColumn(column, F.lit(None).cast("double"))
-        scored = self.pipeline.transform(rows)
-        result = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
-        return scored.select(*map(quote_name, rows.columns), result.alias(column))
+        classifies = isinstance(self.pipeline.stages[-1], LogisticRegressionModel)
+        result = vector_to_array(F.col("probability"))[1] if classifies else F.col("prediction")
+        return self.pipeline.transform(rows).select(*map(quote_name, rows.columns), result.alias(column))
 
 
 def fit_linear(
