@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_texts, text_slices
 from nightledger.llm.ngrams import hashed_ngrams
-from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.dedup import count_copies
-from nightledger.operators.joins import having_keys, lookup
+from nightledger.operators.joins import lookup
 from nightledger.operators.running import accumulate, with_range_blocks
 from nightledger.sources.scratch import materialized
 
 BUCKETS = 1 << 16
 PRIOR_NGRAMS = 1_000
+MAX_TARGET_DOCUMENTS = 1_000_000
 SEED = 42
 
 _SLICE_BYTES = 1 << 18
@@ -101,17 +101,22 @@ def importance_resample(
         return gumbel_top_k(weighted, k, seed)
 
 
-def resample_by_labels(docs: DataFrame, labels: DataFrame, seed: int = SEED) -> DataFrame:
+def resample_by_labels(
+    docs: DataFrame, labels: DataFrame, max_target_documents: int = MAX_TARGET_DOCUMENTS, seed: int = SEED
+) -> DataFrame:
     """Like :func:`importance_resample`, with the target and ``k`` taken from ``labels`` (doc_id, quality, toxic).
 
-    The target is the documents of quality 1 that are not marked toxic, and ``k`` is the number of documents that
-    are expected to have quality 1. A label with a null id or quality says nothing; without others, all are drawn.
+    The target is the documents of quality 1 that are not marked toxic or, if there are more, a random
+    ``max_target_documents`` of them. Their ids are broadcast, so no text is shuffled. ``k`` is the number of
+    documents that all labels let one expect to have quality 1. A label with a null id or quality says nothing;
+    without others, all documents are drawn.
     """
     ids = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
     known = labels.select(ids, (F.col("quality") == 1).alias("good"), F.col("toxic").eqNullSafe(1).alias("toxic"))
-    approved = known.filter("good and not toxic")
-    possible = BloomFilter.of(approved, ["doc_id"]).possible(docs.select("doc_id", "text"))
-    with materialized(weigh_documents(docs, having_keys(possible, approved, ["doc_id"])), "log-weights") as weighted:
+    approved = known.filter("good and not toxic").select("doc_id")
+    sample = approved.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_target_documents)
+    target = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
+    with materialized(weigh_documents(docs, target), "log-weights") as weighted:
         return gumbel_top_k(weighted, _expected_good(weighted, known), seed)
 
 
