@@ -3,16 +3,19 @@
 Two bag-of-n-grams models over hashed unigrams and bigrams are counted, one on the target and one on all raw text. A
 document's importance weight is the ratio of its probabilities under the two. Adding Gumbel noise to the log weights
 and taking the top k draws k documents without replacement, in proportion to their weights.
+
+A few toxic words would vanish in the weight of a long and otherwise good text. So where examples of such text are
+known, the model of raw text is a mixture that has a component for it.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.ratios import sum_or_zero
 from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_texts, text_slices
 from nightledger.llm.ngrams import hashed_ngrams
 from nightledger.operators.dedup import count_copies
@@ -22,10 +25,13 @@ from nightledger.sources.scratch import materialized
 
 BUCKETS = 1 << 16
 PRIOR_NGRAMS = 1_000
-MAX_TARGET_DOCUMENTS = 1_000_000
+TOXIC_SHARE = 0.05
+MAX_EXAMPLES = 1_000_000
 SEED = 42
 
 _SLICE_BYTES = 1 << 18
+# An n-gram marks toxic text if the examples hold it so many times as often as expected, and so many times more.
+_MARKING_FACTOR, _MARKING_SURPLUS = 20, 5
 
 
 def count_ngrams(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -54,29 +60,47 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray, prior_ngrams:
     return np.log(target / target.sum() / raw)
 
 
-def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """The log of the text's importance weight: the sum of the :func:`log_ratios` of all its n-grams."""
+def toxic_log_ratios(target_counts: np.ndarray, toxic_counts: np.ndarray) -> np.ndarray:
+    """The same over a model of toxic text: the target's, plus the n-grams of which the examples have far more."""
+    target = (target_counts + 1) / (target_counts + 1).sum()
+    expected = target * max(toxic_counts.sum(), 1)
+    toxic = np.where(toxic_counts > _MARKING_FACTOR * expected + _MARKING_SURPLUS, toxic_counts, expected)
+    return np.log(target * toxic.sum() / toxic)
+
+
+def log_weight(text: Column, mixture: Sequence[tuple[float, np.ndarray]]) -> Column:
+    """The log of the text's importance weight, given the share and the log ratios of each component of raw text."""
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         weights = np.zeros(len(texts))
         for part in text_slices(texts, _SLICE_BYTES):
-            rows, buckets = hashed_ngrams(texts[part], len(ratios))
-            weights[part] = np.bincount(rows, ratios[buckets], part.stop - part.start)
+            rows, buckets = hashed_ngrams(texts[part], len(mixture[0][1]))
+            raw_over_target = [
+                np.log(share) - np.bincount(rows, ratios[buckets], part.stop - part.start) for share, ratios in mixture
+            ]
+            weights[part] = -np.logaddexp.reduce(raw_over_target)
         return pa.array(weights)
 
     return weigh(text)
 
 
-def weigh_documents(docs: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def weigh_documents(
+    docs: DataFrame, target: DataFrame, toxic: DataFrame | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """One row per document: its key, its ``log_weight`` and the number of rows that are ``copies`` of it.
 
-    Both models are counted over every whole text of their table. A null or empty text has no n-grams and the log
+    Each model is counted over every whole text of its table. A null or empty text has no n-grams and the log
     weight zero, as all texts have if the target is empty. Rows that agree in id and text are one document, and ids
     may be null. An empty table gives an empty one, and other columns are not read.
     """
-    ratios = log_ratios(count_ngrams(target, buckets), count_ngrams(docs, buckets))
-    return count_copies(keyed_texts(docs).select(*DOCUMENT_KEY, log_weight(F.col("text"), ratios).alias("log_weight")))
+    target_counts = count_ngrams(target, buckets)
+    ratios = log_ratios(target_counts, count_ngrams(docs, buckets))
+    mixture = [(1.0, ratios)]
+    if toxic is not None and target_counts.any():
+        toxic_ratios = toxic_log_ratios(target_counts, count_ngrams(toxic, buckets))
+        mixture = [(1 - TOXIC_SHARE, ratios), (TOXIC_SHARE, toxic_ratios)]
+    return count_copies(keyed_texts(docs).select(*DOCUMENT_KEY, log_weight(F.col("text"), mixture).alias("log_weight")))
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = SEED) -> DataFrame:
@@ -97,41 +121,44 @@ def importance_resample(
     docs: DataFrame, target: DataFrame, k: int, buckets: int = BUCKETS, seed: int = SEED
 ) -> DataFrame:
     """:func:`weigh_documents` against a target corpus, and draw ``k`` of them with :func:`gumbel_top_k`."""
-    with materialized(weigh_documents(docs, target, buckets), "log-weights") as weighted:
+    with materialized(weigh_documents(docs, target, buckets=buckets), "log-weights") as weighted:
         return gumbel_top_k(weighted, k, seed)
 
 
 def resample_by_labels(
-    docs: DataFrame, labels: DataFrame, max_target_documents: int = MAX_TARGET_DOCUMENTS, seed: int = SEED
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = SEED
 ) -> DataFrame:
-    """Like :func:`importance_resample`, with the target and ``k`` taken from ``labels`` (doc_id, quality, toxic).
+    """Like :func:`importance_resample`, with examples and ``k`` taken from ``labels`` (doc_id, quality, toxic).
 
-    The target is the documents of quality 1 that are not marked toxic or, if there are more, a random
-    ``max_target_documents`` of them. Their ids are broadcast, so no text is shuffled. ``k`` is the number of
-    documents that all labels let one expect to have quality 1. A label with a null id or quality says nothing;
-    without others, all documents are drawn.
+    The documents of quality 1 are the toxic examples if they are marked so, and the target if not. Of either a
+    random ``max_examples`` are used if there are more; their ids are broadcast, so no text is shuffled. As many
+    documents are drawn as weigh enough to pass for the target. A label with a null id or quality says nothing, a
+    null mark is none, and without labels all documents are drawn.
     """
+    sound, marked = F.col("quality") == 1, F.col("toxic").eqNullSafe(1)
     ids = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
-    known = labels.select(ids, (F.col("quality") == 1).alias("good"), F.col("toxic").eqNullSafe(1).alias("toxic"))
-    approved = known.filter("good and not toxic").select("doc_id")
-    sample = approved.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_target_documents)
-    target = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
-    with materialized(weigh_documents(docs, target), "log-weights") as weighted:
-        return gumbel_top_k(weighted, _expected_good(weighted, known), seed)
+    known = labels.dropna(subset="quality").select(ids, (sound & ~marked).alias("good"), sound.alias("sound"))
+
+    def examples(condition: str) -> DataFrame:
+        sample = known.filter(condition).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_examples)
+        return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
+
+    weighted = weigh_documents(docs, target=examples("good"), toxic=examples("sound and not good"))
+    with materialized(weighted, "log-weights") as stored:
+        return gumbel_top_k(stored, _number_to_draw(stored, known), seed)
 
 
-def _expected_good(weighted: DataFrame, labels: DataFrame) -> int:
-    """How many documents are ``good``, estimated in strata of similar weight.
+def _number_to_draw(weighted: DataFrame, labels: DataFrame) -> int:
+    """How many documents lie above the weight that best tells ``good`` labels from others; on a tie, the most.
 
-    Within a stratum the labels mostly agree, so it matters little how many there are and how they were chosen. A
-    stratum without labels counts as good as the next one above it.
+    Weights are compared in strata that widen geometrically, of which all doubles fill fewer than 1,500.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("good").cast("int")).alias("good"))
-    from_above = F.last("share", ignorenulls=True).over(Window.orderBy(F.desc("stratum")))
+    votes = labels.groupBy("doc_id").agg(F.sum(F.when(F.col("good"), 1).otherwise(-1)).alias("votes"))
     strata = (
-        lookup(weighted, verdicts, ["doc_id"], "left")
+        lookup(weighted, votes, ["doc_id"], "left")
         .groupBy(F.round(F.asinh("log_weight")).alias("stratum"))
-        .agg(F.count("*").alias("documents"), F.avg("good").alias("share"))
-        .select((F.col("documents") * F.coalesce(from_above, F.lit(1))).alias("expected"))
+        .agg(sum_or_zero("votes").alias("votes"), F.count("*").alias("documents"))
+        .collect()
     )
-    return math.ceil(strata.agg(F.round(F.sum("expected"), 6)).first()[0] or 0)
+    from_the_top = [(0, 0), *[(row.votes, row.documents) for row in sorted(strata, reverse=True)]]
+    return max(np.cumsum(from_the_top, axis=0).tolist())[1]

@@ -61,15 +61,24 @@ def test_documents_are_drawn_in_proportion_to_their_weights_however_they_are_par
     assert sum(row.doc_id % 2 for row in selected[0]) == pytest.approx(900, abs=50)
 
 
-def test_held_out_junk_is_rejected_and_held_out_prose_is_kept(spark, medium):
+def test_held_out_junk_is_rejected_and_held_out_clean_prose_is_kept(spark, medium):
     docs, labels = read_table(spark, medium, "documents"), read_table(spark, medium, "labels")
     drawn = importance.resample_by_labels(docs, labels.filter("doc_id % 2 = 0"))
-    held_out = drawn.join(labels.filter("doc_id % 2 = 1"), "doc_id")
+    held_out = drawn.join(labels.filter("doc_id % 2 = 1 and (quality = 0 or toxic = 0)"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
     assert kept[1] >= 0.98
     assert kept[0] <= 0.15
 
 
+def test_a_few_toxic_words_reject_an_unlabelled_text_of_any_length(spark):
+    # The insults are made up for the test.
+    rows = [(number, prose(number, 300) + " grumbleworm snarkfish" * 2 * (number % 5 == 0)) for number in range(200)]
+    rows += [(200, prose("toxic", 2_000) + " grumbleworm snarkfish" * 5), (201, prose("clean", 2_000))]
+    labels = frame(spark, [(number, 1, int(number % 5 == 0)) for number in range(100)], LABELS)
+    rejected = importance.resample_by_labels(documents(spark, rows), labels).filter("not selected")
+    assert_same_rows(rejected.select("doc_id"), zip(range(0, 201, 5)))
+
+
 def test_the_report_has_a_row_per_document(spark, small):
     docs = read_table(spark, small, "documents")
     assert_same_rows(quality_selection(spark, small).select("doc_id"), docs.select("doc_id"))
