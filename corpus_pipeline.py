@@ -18,7 +18,7 @@ from nightledger.sources.scratch import RollingTable
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling towards the well-labelled ones draws.
+    """Keep the documents that importance resampling towards those labelled sound and not toxic draws.
 
     Null and empty texts have a neutral weight, long ones count whole, and repeated rows stay or go together.
     """
