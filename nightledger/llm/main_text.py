@@ -5,7 +5,7 @@ decides running prose and lists of links, but not headings, captions or short pa
 take the label of their nearest decided neighbours, since content and boilerplate both come in runs.
 
 What the markup says about a block, its zone, shifts the burden of proof: nothing in a menu or an advert is content,
-and inside a marked article a lack of stop words alone condemns no block.
+and in a paragraph or a marked article a lack of stop words alone condemns no block.
 """
 
 import re
@@ -111,7 +111,7 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
     density = sum(word.strip(".,;:!?\"'()") in rules.stop_words for word in words) / len(words)
     if length >= rules.long_length and (marked or density >= rules.high_stop_density):
         return GOOD
-    return LIKELY if marked or density >= rules.low_stop_density else BAD
+    return LIKELY if marked or block.tag == "p" or density >= rules.low_stop_density else BAD
 
 
 def _judge_by_neighbours(judged: Sequence[tuple[Block, str]], beyond: str) -> list[str]:

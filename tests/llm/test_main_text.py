@@ -40,6 +40,7 @@ PAGES = {
         f"<article><p>{PROSE}</article></article>",
         ["Title", KEYWORDS, "Short.", "Also short."],
     ),
+    "paragraphs without known stop words": (f"{LINKS}<p>{KEYWORDS}<p>{KEYWORDS}!{LINKS}", [KEYWORDS, f"{KEYWORDS}!"]),
     "a teaser is not the article": (f"<article>Next</article>{LINKS}<div>{PROSE}</div>", [PROSE]),
     "markup, scripts and references": (
         '<TITLE>No</TITLE><main><script>a="</p><p>no"</script><style>p{}</style><!-- <p>no -->'
