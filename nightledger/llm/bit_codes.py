@@ -4,8 +4,8 @@ A vector's direction is rotated at random into a space of ``code_bits`` dimensio
 scalars per vector turn the product of those signs with a rotated query into an unbiased estimate of the inner product,
 and bound its error. A vector is scored exactly only if that bound lets it be among the nearest.
 
-Every query meets every code, a block of each at a time. A task holds two blocks and returns ``k`` rows per query,
-so even a third of all vectors being equal burdens no task more than another.
+Every query meets every code, a block of each at a time. A task holds two blocks and returns ``k`` rows per query for
+them, so even a third of all vectors being equal burdens no task more than another.
 """
 
 import math
@@ -27,6 +27,7 @@ SEED = 42
 
 _ESTIMATES_AT_ONCE = 1 << 22
 _ROWS_AT_ONCE = 1 << 12
+_MAX_TASKS = 1 << 17
 
 
 def build_index(vectors: DataFrame, min_code_bits: int = MIN_CODE_BITS, seed: int = SEED) -> DataFrame:
@@ -71,7 +72,7 @@ def search_index(
     def in_cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copied.repartition(2 * n_own * n_other, *cell)
+        return copied.repartition(min(2 * n_own * n_other, _MAX_TASKS), *cell)
 
     def search(codes: pa.Table, questions: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
