@@ -32,9 +32,11 @@ class BloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], bits_per_key: float = BITS_PER_KEY) -> "BloomFilter":
-        """The filter of the table's ``keys``. The table is read more than once, so it should be a stored one."""
-        n_blocks = min(max(math.ceil(table.count() * bits_per_key / _BLOCK_BITS), 1), MAX_BLOCKS)
+    def of(
+        cls, table: DataFrame, keys: Sequence[str], bits_per_key: float = BITS_PER_KEY, rows: int | None = None
+    ) -> "BloomFilter":
+        """The filter of the ``keys`` of a stored table, whose ``rows`` are counted unless the caller knows them."""
+        n_blocks = min(max(math.ceil((rows or table.count()) * bits_per_key / _BLOCK_BITS), 1), MAX_BLOCKS)
         blocks = (
             table.select(F.xxhash64(*keys).alias("_bloom_hash"))
             .groupBy(F.pmod("_bloom_hash", F.lit(n_blocks)).alias("_block"))

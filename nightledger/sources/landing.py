@@ -15,6 +15,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nightledger.concurrency import run_together
 from nightledger.functions.csv_fields import csv_table_name, split_fields
 from nightledger.functions.text import ascii_lower, quote_text
 from nightledger.operators.bloom import BloomFilter
@@ -78,12 +79,15 @@ def landing_table(
         splits = scratch.enter_context(materialized(_sum_up_splits(unnumbered), "splits"))
         lines = lookup(unnumbered, splits.select("file_path", "split", "shift"), ["file_path", "split"])
         lines = lines.withColumn("line_no", F.col("place") + F.col("shift")).select(LANDING_LINES.names)
-        if multi_line and not splits.filter("size(spans) > 0").isEmpty():
-            lines = _join_continued_lines(lines, splits.select("file_path", "width", F.inline("spans")), scratch)
-
         headers = splits.filter("has_header").select("file_path", "header_line", "header_text", "header")
-        columns = columns_for(headers, AGREED_COLUMNS.get(table, ()), stored_columns)
-        records = fence(lines.withColumn("line_text", _without_carriage_return(F.col("line_text"))), "line_text")
+        records, columns = run_together(
+            spark,
+            [
+                lambda: _join_continued_lines(lines, splits, scratch) if multi_line else lines,
+                lambda: columns_for(headers, AGREED_COLUMNS.get(table, ()), stored_columns),
+            ],
+        )
+        records = fence(records.withColumn("line_text", _without_carriage_return(F.col("line_text"))), "line_text")
         yield as_bronze_rows(bind_records(records, columns, headers))
 
 
@@ -136,10 +140,13 @@ def _sum_up_splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_continued_lines(lines: DataFrame, spans: DataFrame, scratch: ExitStack) -> DataFrame:
+def _join_continued_lines(lines: DataFrame, splits: DataFrame, scratch: ExitStack) -> DataFrame:
     """The lines, with those of every span that proves to be a record joined under the number of its first."""
+    spans = splits.select("file_path", "width", F.inline("spans"))
     claims = spans.withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-    suspects, plain = BloomFilter.of(claims, _LINE).split(lines)
+    if not (claimed := claims.count()):
+        return lines
+    suspects, plain = BloomFilter.of(claims, _LINE, rows=claimed).split(lines)
     suspects = scratch.enter_context(materialized(suspects, "continued-lines"))
 
     contested = F.count("*").over(Window.partitionBy(*_LINE)) > 1

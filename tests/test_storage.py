@@ -132,6 +132,12 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
     assert Path(scratch_folder(cluster, "test")).parent == tmp_path
 
 
+def test_a_single_machine_needs_no_setting(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    laptop = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert exists(spark, scratch_folder(laptop, "test"))
+
+
 def test_an_iteration_keeps_only_its_last_pass(spark):
     table = RollingTable("test")
     first = table.replace(spark.range(3))
