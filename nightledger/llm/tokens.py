@@ -19,7 +19,7 @@ from nightledger.llm.documents import text_slices
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _PIECE_COLUMNS = ("start", "length", "doc_tokens")
 
@@ -34,15 +34,18 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_
     A null or empty text is one piece of just ``end_id``. Every row is tokenized, whether its id is null or
     repeated. An empty table gives no piece, and other columns are not read.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = StructType([texts.schema["doc_id"]])
     for name in _PIECE_COLUMNS:
         schema.add(name, "long")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = _Encoder(definition)
+        # A Python worker keeps a broadcast value from task to task, and with it the words that it has tokenized.
+        if "encoder" not in tokenizer.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer.value["encoder"] = _Encoder(tokenizer.value["definition"])
+        encoder = tokenizer.value["encoder"]
         for batch in batches:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 ids, counts = encoder.encode(batch["text"][rows])
@@ -70,9 +73,10 @@ class _Encoder:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().cast(pa.string()).dictionary_encode()
         entries = self._look_up(words.dictionary)[words.indices.to_numpy()]
-        firsts, counts = self._bounds[entries], np.diff(self._bounds)[entries]
-        word_ends = np.cumsum(counts)
-        ids = self._word_ids[np.repeat(firsts - word_ends + counts, counts) + np.arange(word_ends[-1])]
+        firsts = self._bounds[entries]
+        counts = self._bounds[1:][entries] - firsts
+        word_ends = np.cumsum(counts, dtype=np.int32)
+        ids = self._word_ids[np.repeat(firsts - word_ends + counts, counts) + np.arange(word_ends[-1], dtype=np.int32)]
         return ids, np.diff(word_ends[np.cumsum(split.value_lengths().to_numpy()) - 1], prepend=0)
 
     def _ids(self, text: str) -> list[int]:
@@ -80,22 +84,24 @@ class _Encoder:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
-        self._word_ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+        self._word_ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int32)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each of the distinct words among the remembered ones, to which the new ones are added."""
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        entries = np.full(len(words), -1)
+        entries = np.full(len(words), -1, np.int32)
         wanted_as = pc.index_in(self._words, words)
         entries[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        lots = map(self._encode_words, batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        ids, counts = zip((self._word_ids, np.diff(self._bounds, prepend=0)), *lots)
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids, self._bounds = np.concat(ids), np.cumsum(np.concat(counts))
+        if len(new):
+            ids, counts = zip(*map(self._encode_words, batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
+            self._words = pa.concat_arrays([self._words, new])
+            self._bounds = np.concat([self._bounds, len(self._word_ids) + np.cumsum(np.concat(counts), dtype=np.int32)])
+            self._word_ids = np.concat([self._word_ids, *ids])
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
