@@ -20,7 +20,8 @@ from nightledger.sources.scratch import materialize
 SEQUENCE_LENGTH = 4096
 MAX_SIZES = 1024
 
-_RANKING_BLOCKS = 1024
+# The pieces of one size are ranked in blocks, so that no task has to number all of a frequent size.
+_MIN_BLOCKS, _PIECES_PER_BLOCK = 32, 1_000_000
 
 
 def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, max_sizes: int = MAX_SIZES) -> DataFrame:
@@ -36,19 +37,17 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, max_s
     """
     grain = math.ceil(sequence_length / max_sizes)
     capacity, length = sequence_length // grain, F.col("length")
-    sized = pieces.select(
-        F.struct("*").alias("piece"),
-        F.when(length.between(1, sequence_length), F.least(F.ceil(length / grain), F.lit(capacity))).alias("size"),
-        F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANKING_BLOCKS)).alias("block"),
-    )
-    sized = materialize(sized, "pieces")
+    size = F.when(length.between(1, sequence_length), F.least(F.ceil(length / grain), F.lit(capacity)))
+    sized = materialize(pieces.select(F.struct("*").alias("piece"), size.alias("size")), "pieces")
     histogram = dict(sized.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {sequence_length}.")
     places = pieces.sparkSession.createDataFrame(_places(plan_patterns(histogram, capacity)))
 
+    blocks = max(_MIN_BLOCKS, max(histogram.values(), default=0) // _PIECES_PER_BLOCK)
+    block = F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.lit(blocks))
     # The stored position tells equal pieces apart, so a task that is run again ranks them as before.
-    stored = sized.withColumn("stored_at", F.struct("_metadata.file_name", "_metadata.row_index"))
+    stored = sized.withColumns({"block": block, "stored_at": F.struct("_metadata.file_name", "_metadata.row_index")})
     order = ["piece.doc_id", "piece.start", "piece.length", "stored_at"]
     ranked = accumulate(stored, ["size"], "block", order, {"rank": F.lit(1)})
     placed = (
