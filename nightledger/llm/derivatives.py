@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from nightledger.llm.documents import text_slices
+from nightledger.llm.documents import send_small_batches, text_slices
 from nightledger.llm.markup import OPEN, RAW, attributes_of, decode, text_blocks, tokenize
 from nightledger.llm.warc import by_name, declared_length, format_record, split_message
 
@@ -63,6 +63,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
                 rows = [row for record in batch["record"][part].to_pylist() for row in _derive(record or b"")]
                 yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
+    send_small_batches(records.sparkSession)
     return records.select("record").mapInArrow(derive, from_arrow_schema(_SCHEMA))
 
 

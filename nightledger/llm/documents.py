@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.bloom import BloomFilter
@@ -18,6 +18,9 @@ from nightledger.sources.scratch import materialize
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def document_order() -> list[Column]:
     """Which document counts as the first: the smallest id, with null last, and then the smallest text hash."""
@@ -41,6 +44,16 @@ def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return others.unionByName(lacking_keys(suspects, keys, DOCUMENT_KEY, match_nulls=True)).select("row.*")
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have texts go to Python :data:`BATCH_BYTES` at a time, unless the session sets a size of its own.
+
+    Executors hold several copies of each batch outside their heap, which at Spark's default size is hundreds of
+    megabytes per core. No result depends on the size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``slice_bytes``, which bounds the working memory of a task."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

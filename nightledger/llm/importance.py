@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.ratios import sum_or_zero
-from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_texts, text_slices
+from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_texts, send_small_batches, text_slices
 from nightledger.llm.ngrams import hashed_ngrams
 from nightledger.operators.dedup import count_copies
 from nightledger.operators.joins import lookup
@@ -94,6 +94,7 @@ def weigh_documents(
     weight zero, as all texts have if the target is empty. Rows that agree in id and text are one document, and ids
     may be null. An empty table gives an empty one, and other columns are not read.
     """
+    send_small_batches(docs.sparkSession)
     target_counts = count_ngrams(target, buckets)
     ratios = log_ratios(target_counts, count_ngrams(docs, buckets))
     mixture = [(1.0, ratios)]

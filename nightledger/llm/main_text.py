@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.documents import send_small_batches
 from nightledger.llm.markup import Block, attributes_of, text_blocks, tokenize
 
 # The most frequent function words of English, German, French and Spanish.
@@ -79,6 +80,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     broken. Null ids and URLs and repeated rows pass through, an empty table stays empty, and other columns are not
     read.
     """
+    send_small_batches(pages.sparkSession)
     return pages.select("page_id", "url", main_text(F.col("html"), rules).alias("text"))
 
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_rows, keyed_texts
+from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_rows, keyed_texts, send_small_batches
 from nightledger.llm.vantage_trees import link_fingerprints
 from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.components import connected_components, with_component
@@ -87,6 +87,7 @@ def drop_near_duplicates(
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The key and ``fingerprint`` of each row, and as its ``component`` one fingerprint of its group."""
+    send_small_batches(docs.sparkSession)
     hashed = keyed_texts(docs).select(*DOCUMENT_KEY, simhash(F.col("text"), shingle_words).alias("fingerprint"))
     with (
         materialized(hashed, "fingerprints") as rows,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from nightledger.llm.documents import text_slices
+from nightledger.llm.documents import send_small_batches, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -34,6 +34,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_
     A null or empty text is one piece of just ``end_id``. Every row is tokenized, whether its id is null or
     repeated. An empty table gives no piece, and other columns are not read.
     """
+    send_small_batches(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = StructType([texts.schema["doc_id"]])
