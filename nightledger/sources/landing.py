@@ -29,6 +29,8 @@ from nightledger.sources.scratch import materialized
 # Two quotes further apart than this are taken for strays, and the lines between them for records of their own.
 MAX_RECORD_LINES = 100_000
 
+# The numbers of so few lines are small enough for Spark to broadcast, so a filter would keep nothing out of a shuffle.
+_FEW_LINES = 20_000
 _LINE = ("file_path", "line_no")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -146,8 +148,10 @@ def _join_continued_lines(lines: DataFrame, splits: DataFrame, scratch: ExitStac
     claims = spans.withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
     if not (claimed := claims.count()):
         return lines
-    suspects, plain = BloomFilter.of(claims, _LINE, rows=claimed).split(lines)
-    suspects = scratch.enter_context(materialized(suspects, "continued-lines"))
+    suspects, plain = lines, lines.limit(0)
+    if claimed > _FEW_LINES:
+        suspects, plain = BloomFilter.of(claims, _LINE, rows=claimed).split(lines)
+        suspects = scratch.enter_context(materialized(suspects, "continued-lines"))
 
     contested = F.count("*").over(Window.partitionBy(*_LINE)) > 1
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))

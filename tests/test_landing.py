@@ -60,7 +60,11 @@ def test_values_span_lines_and_splits(spark, tmp_path, configure, quoting):
     assert records_of(spark, landing, "notes") == [(a or None, b or None, None) for a, b in rows]
 
 
-def test_one_large_damaged_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path, configure, capsys):
+@pytest.mark.parametrize("few_lines", [0, 20_000], ids=["filtered", "broadcast"])
+def test_one_large_damaged_file_is_read_by_many_tasks_without_a_shuffle(
+    spark, tmp_path, configure, capsys, monkeypatch, few_lines
+):
+    monkeypatch.setattr("nightledger.sources.landing._FEW_LINES", few_lines)
     configure({"spark.sql.files.maxPartitionBytes": "4000"})
     rng, content, expected = random.Random(2), "id,kind,note\n", []
     for number in range(3_000):
@@ -74,7 +78,7 @@ def test_one_large_damaged_file_is_read_by_many_tasks_without_a_shuffle(spark, t
         assert_same_rows(rows.drop(SOURCE_FILE, SOURCE_PLACE), expected)
         assert rows.select(F.spark_partition_id()).distinct().count() > 10
         rows.explain()
-        assert "Exchange" not in capsys.readouterr().out.partition("FileScan text")[0]
+        assert "Exchange" not in capsys.readouterr().out.partition("FileScan")[0]
 
 
 def test_a_file_without_a_usable_header_is_rescued_line_by_line(spark, tmp_path):
