@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import quote_name
 from nightledger.operators.bloom import BloomFilter
-from nightledger.operators.joins import lookup
+from nightledger.operators.joins import lacking_keys, lookup, union_all
 from nightledger.sources.files import exists
 from nightledger.sources.scratch import materialize, materialized
 
 _LEDGER_SCHEMA = "blob_id binary, rule_version string, spans array<struct<start: bigint, end: bigint>>"
+# Shuffling more than this share of the texts costs more than reading all of them once again.
+_MAX_SHUFFLED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -91,13 +93,12 @@ class BlobLedger:
         by_version = {rule.version: rule for rule in rules}
         text, place = F.coalesce("text", F.lit("")), F.struct(*map(quote_name, path))
         texts = versions.select(place.alias("path"), F.xxhash64(place, text).alias("holder"), text.alias("text"))
-        blob_id = F.unhex(F.sha2("text", 256))
-        addresses = materialize(texts.select("path", "holder", blob_id.alias("blob_id")), "blob-addresses")
+        addresses = materialize(_addressed(texts).drop("text"), "blob-addresses")
 
         with materialized(self._unseen(addresses, list(by_version)), "unseen-blobs") as unseen:
-            holders = BloomFilter.of(unseen, ["holder"]).possible(texts.drop("path")).withColumn("blob_id", blob_id)
-            blobs = lookup(holders, unseen, ["holder", "blob_id"])
-            _scan_blobs(blobs, by_version).write.mode("append").parquet(self.folder)
+            if not unseen.isEmpty():
+                blobs = _texts_of(unseen, texts.drop("path"), addresses)
+                _scan_blobs(blobs, by_version).write.mode("append").parquet(self.folder)
 
         found = lookup(addresses, self._findings(by_version), ["blob_id"], "left")
         findings = F.coalesce("findings", F.array()).alias("findings")
@@ -121,6 +122,29 @@ class BlobLedger:
         return spans.groupBy("blob_id").agg(findings.alias("findings"))
 
 
+def _addressed(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("blob_id", F.unhex(F.sha2("text", 256)))
+
+
+def _texts_of(unseen: DataFrame, texts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The unseen blobs with their ``text``. Filters of the holders keep most texts out of the join.
+
+    In a first scan, or after a rule has changed, the same rules are due for most rows. A row that is certainly no
+    exception to that needs no join at all, and is scanned where it lies.
+    """
+    keys = ["holder", "blob_id"]
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        return lookup(_addressed(BloomFilter.of(unseen, ["holder"]).possible(rows)), unseen, keys)
+
+    usual, n_usual = unseen.groupBy("due").count().orderBy(F.desc("count"), "due").first()
+    if n_usual <= _MAX_SHUFFLED_SHARE * addresses.count():
+        return looked_up(texts)
+    exceptions = lacking_keys(addresses, unseen.filter(F.col("due") == F.lit(usual)), keys).select("holder")
+    doubtful, certain = BloomFilter.of(materialize(exceptions, "exceptions"), ["holder"]).split(texts)
+    return union_all([looked_up(doubtful), _addressed(certain).withColumn("due", F.lit(usual))])
+
+
 def _scan_blobs(blobs: DataFrame, rules: dict[str, SecretRule]) -> DataFrame:
     """Ledger entries for the rules that are due.
 
