@@ -4,6 +4,8 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -18,22 +20,32 @@ _GZIP_MARK = b"\x1f\x8b"
 Headers = list[tuple[str, str]]
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, piecewise: bool = False) -> DataFrame:
     """One row of ``file_path`` and ``record`` per record of the archives at a path, gzipped or not.
 
-    A task holds one archive, customarily a gigabyte, and unpacks it record by record. Where a file is damaged, the
-    record at that place comes out cut short or empty, so the damage is seen downstream.
+    A task holds one archive, of 2 GB at most, and unpacks it record by record. Where a file is damaged, the record
+    at that place comes out cut short or empty, so the damage is seen downstream.
+
+    With ``piecewise``, Spark unpacks the files named ``*.gz`` as it reads them. They may then have any size, and a
+    task holds only a batch of records. Broken compression then fails the task, as in any of Spark's text sources.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for records in _in_lots(_split_archive(content.as_py())):
-                    columns = pa.repeat(name, len(records)), pa.array(records, pa.binary())
-                    yield pa.record_batch(list(columns), ["file_path", "record"])
-
-    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return archives.select("path", "content").mapInArrow(unpack, "file_path string, record binary")
+        rows = chain.from_iterable(zip(batch["file_path"].to_pylist(), batch["piece"]) for batch in batches)
+        for name, of_file in groupby(rows, itemgetter(0)):
+            archive = io.BufferedReader(_Rejoined(piece.as_py() for _, piece in of_file))
+            for records in _in_lots(_split_archive(archive)):
+                columns = pa.repeat(name, len(records)), pa.array(records, pa.binary())
+                yield pa.record_batch(list(columns), ["file_path", "record"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    pieces = files.selectExpr("_metadata.file_path", "content as piece")
+    if piecewise:
+        # Spark never splits a gzipped file, so its pieces reach one task in their order.
+        unpacked = spark.read.text(path, lineSep=RECORD_END.decode(), recursiveFileLookup=True, pathGlobFilter="*.gz")
+        others = pieces.filter(~F.col("file_path").endswith(".gz"))
+        pieces = others.union(unpacked.selectExpr("_metadata.file_path", "cast(value as binary)"))
+    return pieces.mapInArrow(unpack, "file_path string, record binary")
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
@@ -76,8 +88,23 @@ def format_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> by
     return b"".join(["\r\n".join(lines).encode(), RECORD_END, block, RECORD_END])
 
 
-def _split_archive(content: bytes) -> Iterator[bytes]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(_GZIP_MARK) else io.BytesIO(content)
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that was cut into pieces at :data:`RECORD_END`."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(RECORD_END + piece)
+        return size
+
+
+def _split_archive(archive: io.BufferedReader) -> Iterator[bytes]:
+    stream = gzip.GzipFile(fileobj=archive) if archive.peek().startswith(_GZIP_MARK) else archive
     try:
         while head := _read_head(stream):
             length = declared_length(split_message(head)[1]) or 0

@@ -5,6 +5,9 @@ import gzip
 import hashlib
 import json
 import zlib
+from itertools import product
+
+import pytest
 
 from nightledger.llm.derivatives import build_derivatives
 from nightledger.llm.warc import by_name, format_record, read_warc, split_message, write_warc
@@ -122,3 +125,25 @@ def test_archives_survive_a_round_trip_and_show_where_they_are_cut(spark, tmp_pa
 
     (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:3]))[:-40])
     assert_same_rows(read_warc(spark, str(tmp_path / "cut.warc.gz")).select("record"), zip([*records[:2], b""]))
+
+
+@pytest.mark.parametrize("piecewise", [False, True])
+def test_both_ways_of_reading_keep_every_byte(spark, tmp_path, configure, piecewise):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    bodies = [bytes(marks) for length in range(6) for marks in product(b"\r\n\xff", repeat=length)]
+    records = [response(number, body) for number, body in enumerate([*bodies, bytes(300_000)])]
+    endings = [response("last", body) for body in (b"", b"\r\n", b"\r\n\r\n")]
+    archives = {"members.warc.gz": records, "plain.warc": records[:50], "empty.warc.gz": []}
+    archives |= {f"ending {number}.warc.gz": [record] for number, record in enumerate(endings)}
+    for name, held in archives.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, held) if name.endswith(".gz") else held))
+
+    read = read_warc(spark, str(tmp_path), piecewise)
+    expected = [(name, record) for name, held in archives.items() for record in held]
+    assert_same_rows(read.selectExpr("url_decode(substring_index(file_path, '/', -1))", "record"), expected)
+
+
+def test_reading_piecewise_never_passes_over_broken_compression(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(response("cut", PAGE))[:-40])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_warc(spark, str(tmp_path), piecewise=True).collect()
