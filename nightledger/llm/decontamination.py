@@ -43,10 +43,12 @@ def find_contamination(
     """
     item_windows = materialize(_item_windows(benchmark, window_words), "item-windows")
     shingles = materialize(_window_shingles(item_windows, shingle_words, min_containment), "window-shingles")
-    places = materialize(_places(keyed_texts(docs), shingles, window_words), "shingle-places")
+    places = materialize(_places(keyed_texts(docs), shingles, window_words, shingle_words), "shingle-places")
     occurrences = places.filter("possible")
 
-    candidates = lookup(occurrences, _prefixes(shingles, occurrences), ["shingle", "width"])
+    # The second filter keeps the many places of common phrases, which are in no prefix, out of the join's shuffle.
+    prefixes = materialize(_prefixes(shingles, occurrences), "window-prefixes")
+    candidates = lookup(BloomFilter.of(prefixes, ["shingle"]).possible(occurrences), prefixes, ["shingle", "width"])
     hits = materialize(_verified(candidates), "window-hits")
 
     covered = hits.select(*DOCUMENT_KEY, F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("word"))
@@ -101,11 +103,12 @@ def _window_shingles(item_windows: DataFrame, shingle_words: int, min_containmen
     )
 
 
-def _places(texts: DataFrame, shingles: DataFrame, window_words: int) -> DataFrame:
+def _places(texts: DataFrame, shingles: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """The positions at which a shingle of the benchmark is ``possible``, and one row per text that ``is_first``.
 
     ``context`` holds the words from ``context_start`` on that a window over the position can reach. Shingles have
-    fewer words than usual only for items that do, so there are few widths, and mostly one.
+    fewer words than usual only for items that do, so there are few widths, and mostly one. Such a shingle is its
+    whole window and needs no words around it.
     """
     widths = sorted(row.width for row in shingles.select("width").distinct().collect()) or [1]
     positions = (
@@ -115,13 +118,14 @@ def _places(texts: DataFrame, shingles: DataFrame, window_words: int) -> DataFra
         .withColumn("shingle", _shingle_hash("position", widths[-1]))
         .withColumn("is_first", (F.col("position") == 0) & (F.col("width") == widths[0]))
     )
-    context = F.slice("words", F.col("context_start") + 1, 2 * window_words)
+    reach = F.when(F.col("width") < shingle_words, 0).otherwise(window_words - shingle_words)
+    context = F.slice("words", F.col("context_start") + 1, 2 * reach + F.col("width"))
     return (
         BloomFilter.of(shingles, ["shingle"])
         .probe(positions, "possible")
         .filter("possible or is_first")
         .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("context_start", F.greatest(F.col("position") - window_words + F.col("width"), F.lit(0)))
+        .withColumn("context_start", F.greatest(F.col("position") - reach, F.lit(0)))
         .withColumn("context", F.when(F.col("possible"), context))
         .drop("words")
     )
