@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.csv_fields import distinct_names, field_at, file_name, split_fields
-from nightledger.functions.text import ascii_lower, quote_name
+from nightledger.functions.csv_fields import distinct_names, file_name, split_fields
+from nightledger.functions.text import ascii_lower, quote_name, quote_text
 from nightledger.operators.dedup import dedup_keep_first
 from nightledger.operators.joins import lookup
 from nightledger.operators.layout import fence
@@ -106,16 +106,14 @@ def bind_records(
     """
     targets = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
     headers = file_headers(lines) if headers is None else headers
-    places = F.transform(F.lit(list(targets)), lambda name: F.array_position("header", name))
-    records = split_records(lines, headers.withColumn("places", places))
-
-    fields = F.col("fields")
-    values = [field_at(fields, F.col("places")[index]).alias(name) for index, name in enumerate(targets.values())]
-    sent = F.array_size(F.array_remove(fields, "")).alias("_sent")
-    bound = records.select(*LANDING_LINES.names, *values, "sound", sent)
-    taken = F.array_size(F.array_compact(F.array(*map(quote_name, targets.values()))))
-    lossy = ~F.col("sound") | (F.col("_sent") > taken)
-    return bound.withColumn(RESCUED_DATA, F.when(lossy, F.col("line_text"))).drop("_sent")
+    places = f"transform(array({', '.join(map(quote_text, targets))}), name -> array_position(header, string(name)))"
+    records = split_records(lines, headers.withColumn("places", F.expr(places)))
+
+    names = list(map(quote_name, targets.values()))
+    values = [f"nullif(get(fields, int(places[{index}]) - 1), '') as {name}" for index, name in enumerate(names)]
+    bound = records.selectExpr(*LANDING_LINES.names, *values, "sound", "array_size(array_remove(fields, '')) as _sent")
+    taken = f"array_size(array_remove(array({', '.join(f'{name} is null' for name in names)}), true))"
+    return bound.withColumn(RESCUED_DATA, F.expr(f"if(not sound or _sent > {taken}, line_text, null)")).drop("_sent")
 
 
 def as_bronze_rows(records: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ spoils its own line, which is rescued, and no other.
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import run_together
@@ -33,6 +34,7 @@ MAX_RECORD_LINES = 100_000
 _FEW_LINES = 20_000
 _LINE = ("file_path", "line_no")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_TEXT = "if(endswith(line_text, char(13)), left(line_text, length(line_text) - 1), line_text)"
 
 
 def discover_tables(spark: SparkSession, landing: str) -> list[str]:
@@ -80,7 +82,7 @@ def landing_table(
         unnumbered = scratch.enter_context(materialized(unnumbered, "lines"))
         splits = scratch.enter_context(materialized(_sum_up_splits(unnumbered), "splits"))
         lines = lookup(unnumbered, splits.select("file_path", "split", "shift"), ["file_path", "split"])
-        lines = lines.withColumn("line_no", F.col("place") + F.col("shift")).select(LANDING_LINES.names)
+        lines = lines.selectExpr("file_path", "place + shift as line_no", "line_text")
         headers = splits.filter("has_header").select("file_path", "header_line", "header_text", "header")
         records, columns = run_together(
             spark,
@@ -89,7 +91,7 @@ def landing_table(
                 lambda: columns_for(headers, AGREED_COLUMNS.get(table, ()), stored_columns),
             ],
         )
-        records = fence(records.withColumn("line_text", _without_carriage_return(F.col("line_text"))), "line_text")
+        records = fence(records.withColumn("line_text", F.expr(_TEXT)), "line_text")
         yield as_bronze_rows(bind_records(records, columns, headers))
 
 
@@ -97,73 +99,74 @@ def _sum_up_splits(lines: DataFrame) -> DataFrame:
     """Per split: the ``shift`` from its places to line numbers, its file's header, and the ``spans`` that begin in it.
 
     A quoted value that is open at the end of a line stays open until the next line with an odd number of quotes. A
-    span is two such neighbours of which the first can begin a record and the second can end it.
+    span is two such neighbours of which the first can begin a record and the second can end it. It is ``contested``
+    if it may share a line with another, and the lines of all spans are ``claimed``.
     """
-    place, text = F.col("place"), _without_carriage_return(F.col("line_text"))
-    is_odd = text.contains('"') & ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1)
-    opens, closes = _width(F.concat(text, F.lit('"'))), _width(F.concat(F.lit('"'), text))
-    whole_file = Window.partitionBy("file_path")
-    earlier = whole_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    later = whole_file.orderBy(F.desc("split")).rowsBetween(Window.unboundedPreceding, -1)
-
-    def numbered(line: Column) -> Column:
-        return line.withField("place", line["place"] + F.col("shift"))
-
-    def span(first: Column, index: Column) -> Column:
-        last = F.coalesce(F.get("odd", index + 1), "next_odd")
-        fits = (first.opens + last.closes - 1 <= F.col("width")) & (last.place - first.place < MAX_RECORD_LINES)
-        return F.when(fits, F.struct(first.place.alias("first_line"), last.place.alias("last_line")))
-
-    splits = (
+    has_odd_quotes = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
+    widths = _width(f"""{_TEXT} || '"'""").alias("opens"), _width(f"""'"' || {_TEXT}""").alias("closes")
+    earlier = "over (partition by file_path order by split rows between unbounded preceding and 1 preceding)"
+    later = "over (partition by file_path order by split desc rows between unbounded preceding and 1 preceding)"
+    spans = f"""array_compact(zip_with(odd, slice(array_append(odd, next_odd), 2, size(odd)), (a, b) -> if(
+        a.opens + b.closes - 1 <= array_size(header) and b.place - a.place < {MAX_RECORD_LINES},
+        struct(a.place as first_line, b.place as last_line), null)))"""
+    shares_a_line = "get(spans, i - 1).last_line = span.first_line or get(spans, i + 1).first_line = span.last_line"
+    return (
         lines.groupBy("file_path", "split")
         .agg(
-            F.count("*").alias("lines"),
-            F.min(place).alias("first_place"),
-            F.min(F.when(text != "", F.struct(place, text.alias("text")))).alias("top"),
-            F.collect_list(F.when(is_odd, F.struct(place, opens.alias("opens"), closes.alias("closes")))).alias("odd"),
+            F.expr(f"coalesce(sum(count(*)) {earlier}, 0) + 1 - min(place) as shift"),
+            F.expr(f"min(if(line_text in ('', char(13)), null, struct(place, {_TEXT} as text))) as top"),
+            F.collect_list(F.when(F.expr(has_odd_quotes), F.struct("place", *widths))).alias("odd"),
+        )
+        .withColumns(
+            {
+                "top": F.expr("if(top is null, null, struct(top.place + shift as place, top.text as text))"),
+                "odd": F.expr(
+                    """transform(sort_array(odd), line ->
+                    struct(line.place + shift as place, line.opens as opens, line.closes as closes))"""
+                ),
+            }
+        )
+        .selectExpr(
+            "*", "min(top) over (partition by file_path) as head", f"last(get(odd, 0), true) {later} as next_odd"
         )
-        .withColumn("shift", F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_place"))
-        .withColumns({"top": numbered(F.col("top")), "odd": F.transform(F.sort_array("odd"), numbered)})
-        .withColumn("head", F.min("top").over(whole_file))
-        .withColumn("next_odd", F.last(F.get("odd", 0), ignorenulls=True).over(later))
         .withColumn("header", split_fields(ascii_lower(F.col("head.text"))))
-        .withColumn("width", F.array_size("header"))
-    )
-    return splits.select(
-        "file_path",
-        "split",
-        "shift",
-        (F.col("top") == F.col("head")).alias("has_header"),
-        F.col("head.place").alias("header_line"),
-        F.col("head.text").alias("header_text"),
-        "header",
-        "width",
-        F.array_compact(F.transform("odd", span)).alias("spans"),
+        .withColumn("spans", F.expr(spans))
+        .selectExpr(
+            "file_path",
+            "split",
+            "shift",
+            "top = head as has_header",
+            "head.place as header_line",
+            "head.text as header_text",
+            "header",
+            "array_size(header) as width",
+            "aggregate(spans, 0L, (total, span) -> total + span.last_line - span.first_line + 1) as claimed",
+            f"""transform(spans, (span, i) -> struct(span.first_line as first_line, span.last_line as last_line,
+            coalesce({shares_a_line}, true) as contested)) as spans""",
+        )
     )
 
 
 def _join_continued_lines(lines: DataFrame, splits: DataFrame, scratch: ExitStack) -> DataFrame:
     """The lines, with those of every span that proves to be a record joined under the number of its first."""
-    spans = splits.select("file_path", "width", F.inline("spans"))
-    claims = spans.withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-    if not (claimed := claims.count()):
+    if not (claimed := splits.coalesce(1).selectExpr("sum(claimed)").first()[0]):
         return lines
+    every_line = "explode(sequence(first_line, last_line)) as line_no"
+    claims = splits.selectExpr("file_path", "width", "inline(spans)").selectExpr("*", every_line)
     suspects, plain = lines, lines.limit(0)
     if claimed > _FEW_LINES:
         suspects, plain = BloomFilter.of(claims, _LINE, rows=claimed).split(lines)
         suspects = scratch.enter_context(materialized(suspects, "continued-lines"))
 
-    contested = F.count("*").over(Window.partitionBy(*_LINE)) > 1
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     sound = (
-        lookup(suspects, claims.withColumn("contested", contested), _LINE)
-        .groupBy("file_path", "first_line", "last_line", "width")
-        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"), F.bool_or("contested").alias("contested"))
-        .filter(_width(_without_carriage_return(F.col("line_text"))) == F.col("width"))
+        lookup(suspects, claims, _LINE)
+        .groupBy("file_path", "first_line", "last_line", "width", "contested")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, char(10)) line_text"))
+        .filter(_width(_TEXT) == F.col("width"))
     )
     joined = scratch.enter_context(materialized(_first_come(sound), "joined-records"))
-    used = joined.select("file_path", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
-    records = joined.withColumnRenamed("first_line", "line_no").select(LANDING_LINES.names)
+    used = joined.selectExpr("file_path", every_line)
+    records = joined.selectExpr("file_path", "first_line as line_no", "line_text")
     return union_all([plain, lacking_keys(suspects, used, _LINE), records])
 
 
@@ -172,23 +175,20 @@ def _first_come(spans: DataFrame) -> DataFrame:
 
     That is how a reader going from the top would take them. Such chains are rare accidents of the values.
     """
-    rivals = Window.partitionBy("file_path", "alone").orderBy("first_line")
-    begins_chain = ~F.col("first_line").eqNullSafe(F.lag("last_line").over(rivals))
+    rivals = "over (partition by file_path, alone order by first_line)"
     return (
-        spans.withColumn("alone", F.when(~F.col("contested"), F.col("first_line")))
-        .withColumns({"number": F.row_number().over(rivals), "begins_chain": begins_chain})
-        .withColumn("chain_start", F.max(F.when(F.col("begins_chain"), F.col("number"))).over(rivals))
+        spans.selectExpr("*", "if(contested, null, first_line) as alone")
+        .selectExpr("*", f"row_number() {rivals} as number", f"first_line <=> lag(last_line) {rivals} as chained")
+        .selectExpr("*", f"max(if(chained, null, number)) {rivals} as chain_start")
         .filter("(number - chain_start) % 2 = 0")
         .select("file_path", "first_line", "last_line", "line_text")
     )
 
 
-def _width(record: Column) -> Column:
-    return F.array_size(split_fields(record))
-
-
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+@cache
+def _width(record: str) -> Column:
+    """The number of fields of a text given in SQL. Every table and load needs the same few, which are slow to build."""
+    return F.array_size(split_fields(F.expr(record)))
 
 
 def _described(files: DataFrame) -> DataFrame:

@@ -86,6 +86,12 @@ def test_a_file_without_a_usable_header_is_rescued_line_by_line(spark, tmp_path)
     assert records_of(spark, landing, "notes") == [('1,2"',), ("3,4",)]
 
 
+def test_no_files_and_files_without_records_give_no_rows(spark, tmp_path):
+    landing = deliver(tmp_path, {"a/notes.csv": "a,b\n", "b/notes.csv": "\r\n\n"})
+    assert records_of(spark, landing, "notes") == []
+    assert records_of(spark, landing, "notes", only_files=[]) == []
+
+
 def test_lines_are_never_joined_on_request(spark, tmp_path):
     landing = deliver(tmp_path, {"notes.csv": 'a,b\n1,"x\n2,y"\n'})
     assert records_of(spark, landing, "notes") == [("1", "x\n2,y", None)]
