@@ -8,7 +8,7 @@ A few toxic words would vanish in the weight of a long and otherwise good text.
 known, the model of raw text is a mixture that has a component for it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.ratios import sum_or_zero
 from nightledger.llm.documents import DOCUMENT_KEY, document_order, keyed_texts, send_small_batches, text_slices
-from nightledger.llm.ngrams import hashed_ngrams
+from nightledger.llm.ngrams import SLICE_BYTES, as_vector, count_buckets, hashed_ngrams
+from nightledger.llm.toxic_model import fit_toxic_model
 from nightledger.operators.dedup import count_copies
 from nightledger.operators.joins import lookup
 from nightledger.operators.running import accumulate, with_range_blocks
@@ -29,24 +30,10 @@ TOXIC_SHARE = 0.05
 MAX_EXAMPLES = 1_000_000
 SEED = 42
 
-_SLICE_BYTES = 1 << 18
-# An n-gram marks toxic text if the examples hold it so many times as often as expected, and so many times more.
-_MARKING_FACTOR, _MARKING_SURPLUS = 20, 5
-
 
 def count_ngrams(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """How many n-grams of all texts fall into each bucket. A task sends on one count per bucket."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for part in text_slices(batch["text"], _SLICE_BYTES):
-                counts += np.bincount(hashed_ngrams(batch["text"][part], buckets)[1], minlength=buckets)
-        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["bucket", "n"])
-
-    per_task = docs.select("text").mapInArrow(count, "bucket long, n long")
-    totals = per_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
+    """How many n-grams of all texts fall into each bucket."""
+    return as_vector(count_buckets(docs, lambda texts: hashed_ngrams(texts, buckets)[1], buckets), buckets)
 
 
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray, prior_ngrams: float = PRIOR_NGRAMS) -> np.ndarray:
@@ -60,25 +47,17 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray, prior_ngrams:
     return np.log(target / target.sum() / raw)
 
 
-def toxic_log_ratios(target_counts: np.ndarray, toxic_counts: np.ndarray) -> np.ndarray:
-    """The same over a model of toxic text: the target's, plus the n-grams of which the examples have far more."""
-    target = (target_counts + 1) / (target_counts + 1).sum()
-    expected = target * max(toxic_counts.sum(), 1)
-    toxic = np.where(toxic_counts > _MARKING_FACTOR * expected + _MARKING_SURPLUS, toxic_counts, expected)
-    return np.log(target * toxic.sum() / toxic)
-
+def log_weight(text: Column, mixture: Sequence[tuple[float, Callable[[pa.Array], np.ndarray]]]) -> Column:
+    """The log of the text's importance weight.
 
-def log_weight(text: Column, mixture: Sequence[tuple[float, np.ndarray]]) -> Column:
-    """The log of the text's importance weight, given the share and the log ratios of each component of raw text."""
+    Each component of raw text has a share, and a function for the log of a text's target probability over its own.
+    """
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         weights = np.zeros(len(texts))
-        for part in text_slices(texts, _SLICE_BYTES):
-            rows, buckets = hashed_ngrams(texts[part], len(mixture[0][1]))
-            raw_over_target = [
-                np.log(share) - np.bincount(rows, ratios[buckets], part.stop - part.start) for share, ratios in mixture
-            ]
+        for part in text_slices(texts, SLICE_BYTES):
+            raw_over_target = [np.log(share) - log_ratio(texts[part]) for share, log_ratio in mixture]
             weights[part] = -np.logaddexp.reduce(raw_over_target)
         return pa.array(weights)
 
@@ -97,10 +76,14 @@ def weigh_documents(
     send_small_batches(docs.sparkSession)
     target_counts = count_ngrams(target, buckets)
     ratios = log_ratios(target_counts, count_ngrams(docs, buckets))
-    mixture = [(1.0, ratios)]
+
+    def against_all_text(texts: pa.Array) -> np.ndarray:
+        rows, found = hashed_ngrams(texts, buckets)
+        return np.bincount(rows, ratios[found], len(texts))
+
+    mixture = [(1.0, against_all_text)]
     if toxic is not None and target_counts.any():
-        toxic_ratios = toxic_log_ratios(target_counts, count_ngrams(toxic, buckets))
-        mixture = [(1 - TOXIC_SHARE, ratios), (TOXIC_SHARE, toxic_ratios)]
+        mixture = [(1 - TOXIC_SHARE, against_all_text), (TOXIC_SHARE, fit_toxic_model(target, toxic))]
     return count_copies(keyed_texts(docs).select(*DOCUMENT_KEY, log_weight(F.col("text"), mixture).alias("log_weight")))
 
 

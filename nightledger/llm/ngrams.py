@@ -1,9 +1,17 @@
-"""Hashing the unigrams and bigrams of a batch of texts, in a few array passes over its bytes."""
+"""Hashing the n-grams of a batch of texts in a few array passes over its bytes, and counting them over a table."""
 
 import string
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightledger.llm.documents import text_slices
+
+SLICE_BYTES = 1 << 18
+STEM_BYTES = (4, 5, 6, 7, 8, 10, 12)
 
 _SPACE, _PUNCTUATION, _LETTER = range(3)
 _BYTE_CLASS = np.full(256, _LETTER, np.uint8)
@@ -21,34 +29,73 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     A token is a run of ASCII punctuation, or of anything else but white space; case is kept. A token that equals
     the one before it reads as a single mark of repetition, so stuffing looks alike whatever word is stuffed.
     """
-    filled = texts.cast(pa.large_binary()).fill_null(b"")
-    bounds = np.frombuffer(filled.buffers()[1], np.int64, len(filled) + 1, 8 * filled.offset)
-    content = np.frombuffer(filled.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    rows, tokens = _token_hashes(content, bounds - bounds[0])
-
+    split = _Tokens(texts)
+    rows, tokens = split.rows, split.hashes(split.starts, split.lengths)
     follows = rows[1:] == rows[:-1]
     tokens[1:][follows & (tokens[1:] == tokens[:-1])] = _REPETITION
     unigrams = _mix(tokens)
     bigrams = _mix(_mix(unigrams[:-1]) + unigrams[1:])[follows]
-    hashes = np.concat([unigrams, bigrams]) >> np.uint64(32)
-    return np.concat([rows, rows[1:][follows]]), (hashes * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-
-
-def _token_hashes(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's row, and the polynomial of its bytes modulo 2 ** 64."""
-    classes = _BYTE_CLASS[content]
-    begins = np.ones(len(content) + 1, bool)
-    begins[1:-1] = classes[1:] != classes[:-1]
-    begins[bounds] = True
-    starts = np.flatnonzero(begins[:-1])
-
-    # A run's sum has a power too many for each byte before it. The mirrored power makes that the same for all runs.
-    powers = np.cumprod(np.full(len(content), _BASE, np.uint64))
-    sums = np.add.reduceat(powers * content, starts) * powers[::-1][starts]
-    hashes = sums * np.uint64(pow(_BASE, -len(content), 1 << 64))
-    is_token = classes[starts] != _SPACE
-    per_text = np.diff(np.searchsorted(starts[is_token], bounds))
-    return np.repeat(np.arange(len(per_text)), per_text), hashes[is_token]
+    return np.concat([rows, rows[1:][follows]]), _in_buckets(np.concat([unigrams, bigrams]), buckets)
+
+
+def hashed_stems(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for every whole token and for its beginnings of :data:`STEM_BYTES`, which its inflections share."""
+    split = _Tokens(texts)
+    rows, hashes = [split.rows], [~split.hashes(split.starts, split.lengths)]
+    for length in STEM_BYTES:
+        long_enough = np.flatnonzero(split.lengths >= length)
+        rows.append(split.rows[long_enough])
+        hashes.append(split.hashes(split.starts[long_enough], length))
+    return np.concat(rows), _in_buckets(_mix(np.concat(hashes)), buckets)
+
+
+def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray], buckets: int) -> DataFrame:
+    """How often, as ``n``, each ``bucket`` is named for all of ``text``. A task sends on one count per bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for part in text_slices(batch["text"], SLICE_BYTES):
+                np.add.at(counts, buckets_of(batch["text"][part]), 1)
+        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["bucket", "n"])
+
+    return docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+
+
+def as_vector(counts: DataFrame, buckets: int) -> np.ndarray:
+    """The result of :func:`count_buckets` as one number per bucket."""
+    totals = counts.toArrow()
+    return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
+
+
+class _Tokens:
+    """The ``rows``, ``starts`` and ``lengths`` of the tokens in the bytes of a batch."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        filled = texts.cast(pa.large_binary()).fill_null(b"")
+        bounds = np.frombuffer(filled.buffers()[1], np.int64, len(filled) + 1, 8 * filled.offset)
+        content = np.frombuffer(filled.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+        classes, bounds = _BYTE_CLASS[content], bounds - bounds[0]
+        begins = np.ones(len(content) + 1, bool)
+        begins[1:-1] = classes[1:] != classes[:-1]
+        begins[bounds] = True
+        edges = np.flatnonzero(begins)
+        is_token = classes[edges[:-1]] != _SPACE
+        self.starts, self.lengths = edges[:-1][is_token], np.diff(edges)[is_token]
+        self.rows = np.repeat(np.arange(len(filled)), np.diff(np.searchsorted(self.starts, bounds)))
+
+        # A run's sum has a power too many for each byte before it. The mirrored power makes that the same for all.
+        powers = np.cumprod(np.full(len(content), _BASE, np.uint64))
+        self._sums = np.concat([np.zeros(1, np.uint64), np.cumsum(powers * content)])
+        self._mirrored, self._excess = powers[::-1], np.uint64(pow(_BASE, -len(content), 1 << 64))
+
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The polynomial of the bytes of each run, modulo 2 ** 64."""
+        return (self._sums[starts + lengths] - self._sums[starts]) * self._mirrored[starts] * self._excess
+
+
+def _in_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Importance resampling: its counts and draws against plain versions, and its choices on held-out labels."""
 
+import os
 import re
 import string
 from collections import Counter
@@ -16,6 +17,7 @@ from nightledger.llm import importance
 from nightledger.llm.documents import drop_documents
 from nightledger.llm.ngrams import hashed_ngrams
 from nightledger.llm.reports import quality_selection, read_table
+from nightledger.llm.toxic_model import fit_toxic_model
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, frame, prose
 
@@ -70,6 +72,16 @@ def test_held_out_junk_is_rejected_and_held_out_clean_prose_is_kept(spark, mediu
     assert kept[0] <= 0.15
 
 
+def test_held_out_toxic_prose_is_rejected_in_every_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    drawn = importance.resample_by_labels(docs, labels.filter("doc_id % 3 > 0")).join(docs, "doc_id")
+    held_out = drawn.join(labels.filter("doc_id % 3 = 0 and quality = 1"), "doc_id")
+    shares = held_out.groupBy("toxic", "lang").agg(F.avg(F.col("selected").cast("int")).alias("kept")).collect()
+    assert max(row.kept for row in shares if row.toxic) <= 0.25
+    assert min(row.kept for row in shares if not row.toxic) >= 0.98
+
+
 def test_a_few_toxic_words_reject_an_unlabelled_text_of_any_length(spark):
     # The insults are made up for the test.
     rows = [(number, prose(number, 300) + " grumbleworm snarkfish" * 2 * (number % 5 == 0)) for number in range(200)]
@@ -79,6 +91,21 @@ def test_a_few_toxic_words_reject_an_unlabelled_text_of_any_length(spark):
     assert_same_rows(rejected.select("doc_id"), zip(range(0, 201, 5)))
 
 
+def test_unseen_forms_of_a_toxic_stem_count_and_rare_words_of_a_copied_example_do_not(spark):
+    # The insults are made up for the test.
+    def insults(number):
+        return "".join(f" grumble{ending}{number}" for ending in "abcd")
+
+    harmless = " heliotrope marzipan quince" * 2
+    toxic = [(number, prose(number, 300) + insults(number)) for number in range(40)]
+    toxic += [(40, prose("copied", 300) + harmless + insults(0))] * 15
+    clean = [(number, prose(number, 300)) for number in range(100, 400)]
+    model = fit_toxic_model(documents(spark, clean + ODD_DOCUMENTS), documents(spark, toxic))
+    inflected, rare, plain = model(pa.array([prose("new", 300) + end for end in (insults(999), harmless, "")]))
+    assert inflected < -20 and rare > 0 and plain > 0
+    assert model(pa.array([None, ""], pa.string())).tolist() == [0, 0]
+
+
 def test_the_report_has_a_row_per_document(spark, small):
     docs = read_table(spark, small, "documents")
     assert_same_rows(quality_selection(spark, small).select("doc_id"), docs.select("doc_id"))
