@@ -1,8 +1,9 @@
 """Removing runs of lines that the corpus repeats, such as licences, signatures and mirrored sections.
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends where it is lower than at the lines around
-(Bjørner, Blass and Gurevich, JCSS 2010). Such boundaries depend on nearby lines only, so a passage is cut alike
-wherever it stands. Counting the chunks' hashes finds the suspects; only their bytes are shuffled and compared.
+(Bjørner, Blass and Gurevich, JCSS 2010). Such boundaries depend on nearby lines only, so the inside of a long passage is
+cut alike wherever it stands. Its edges and short passages are not, so a window of a few lines also slides over every
+text. Counting the hashes of chunks and windows finds the suspects; only their bytes are shuffled and compared.
 """
 
 from functools import reduce
@@ -44,13 +45,21 @@ def cut_into_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES, horizon
 
     rolled = fence(hashed.withColumn("rolling", F.transform("hashes", roll)), "rolling")
     ends = F.filter(F.transform("lines", lambda _, line: line), lambda line: (line == last) | is_boundary(line))
+    return _passages(fence(rolled.withColumn("ends", ends), "ends"), F.transform("ends", _span_to_end))
 
-    def chunk(end: Column, number: Column) -> Column:
-        first = F.coalesce(F.get("ends", number - 1) + 1, F.lit(0))
-        text = F.array_join(F.slice("lines", first + 1, end - first + 1), "\n")
-        return F.struct(first.alias("first_line"), (end - first + 1).alias("n_lines"), text.alias("chunk"))
 
-    return fence(rolled.withColumn("ends", ends), "ends").select(*DOCUMENT_KEY, F.inline(F.transform("ends", chunk)))
+def slide_windows(docs: DataFrame, n_lines: int = MIN_LINES) -> DataFrame:
+    """Every run of ``n_lines`` lines, in the columns of :func:`cut_into_chunks`.
+
+    Blank lines alone are never a repeat, so a gap that fills a window also comes as one with the line after it.
+    """
+    lines = fence(keyed_texts(docs).select(*DOCUMENT_KEY, F.split("text", "\n").alias("lines")), "lines")
+    numbers = F.transform("lines", lambda _, line: line)
+    firsts = F.filter(numbers, lambda line: line + n_lines <= F.size("lines"))
+    windows = F.transform(firsts, lambda first: _span(first, F.lit(n_lines)))
+    filled = F.filter(numbers, lambda line: F.get("lines", line).rlike(r"\S"))
+    gaps = F.filter(F.transform("ends", _span_to_end), lambda span: span["n_lines"] > n_lines)
+    return _passages(fence(lines.withColumn("ends", filled), "ends"), F.concat(windows, gaps))
 
 
 def repeated_chunks(chunks: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
@@ -60,13 +69,13 @@ def repeated_chunks(chunks: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """
     eligible = fence(chunks, "chunk").filter((F.col("n_lines") >= min_lines) & F.col("chunk").rlike(r"\S"))
     hashed = eligible.withColumn("chunk_hash", F.xxhash64("chunk"))
-    place = [*DOCUMENT_KEY, "first_line"]
+    place = [*DOCUMENT_KEY, "first_line", "n_lines"]
     with (
         materialized(hashed.groupBy("chunk_hash").count().filter("count > 1"), "repeated-hashes") as repeated,
         materialized(BloomFilter.of(repeated, ["chunk_hash"]).possible(hashed), "suspect-chunks") as suspects,
     ):
         originals = dedup_keep_first(suspects, ["chunk_hash", "chunk"], [*document_order(), "first_line"])
-        repeats = lacking_keys(suspects.select(*place, "n_lines").distinct(), originals, place, match_nulls=True)
+        repeats = lacking_keys(suspects.select(*place).distinct(), originals, place, match_nulls=True)
         return materialize(repeats, "repeated-chunks")
 
 
@@ -78,16 +87,19 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """One row per row of ``docs``: the whole ``row`` with its remaining text, ``n_lines`` and ``removed_lines``.
 
-    A repeated chunk stays where it occurs first, by document order and then by line, and is removed everywhere else,
-    also within one text. ``removed_lines`` are the sorted numbers, from 0, of the lines that went.
+    A passage of at least ``min_lines`` lines is removed wherever it has occurred before, by document order and then
+    by line, whatever surrounds it and also within one text. The first occurrence of a line always stays.
+    ``removed_lines`` are the sorted numbers, from 0, of the lines that went.
 
     Null, empty and one-line texts stay as they are, and a text that is all repeats becomes empty. Long texts are
     cut like any other. Rows that agree in id and text are one document and do not empty each other. All other
     columns, whatever their names, are kept in ``row``. An empty table gives an empty one.
     """
-    repeats = repeated_chunks(cut_into_chunks(docs, rolling_lines, horizon), min_lines)
+    longer = cut_into_chunks(docs, rolling_lines, horizon).filter(F.col("n_lines") > min_lines)
+    repeats = repeated_chunks(union_all([longer, slide_windows(docs, min_lines)]), min_lines)
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    removals = repeats.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.flatten(F.collect_list(numbers))).alias("removed"))
+    removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list(numbers))))
+    removals = repeats.groupBy(*DOCUMENT_KEY).agg(removed.alias("removed"))
     affected, others = BloomFilter.of(repeats, DOCUMENT_KEY).split(keyed_rows(docs))
     rows = union_all([lookup(affected, removals, DOCUMENT_KEY, "left", match_nulls=True), others])
 
@@ -101,5 +113,22 @@ def remove_repeated_chunks(
     )
 
 
+def _span(first: Column, n_lines: Column) -> Column:
+    return F.struct(first.alias("first_line"), n_lines.alias("n_lines"))
+
+
+def _span_to_end(end: Column, number: Column) -> Column:
+    """The lines after the previous one of ``ends``, up to and including this one."""
+    first = F.coalesce(F.get("ends", number - 1) + 1, F.lit(0))
+    return _span(first, end - first + 1)
+
+
+def _passages(lines: DataFrame, spans: Column) -> DataFrame:
+    def with_text(span: Column) -> Column:
+        return span.withField("chunk", F.array_join(F.slice("lines", span["first_line"] + 1, span["n_lines"]), "\n"))
+
+    return lines.select(*DOCUMENT_KEY, F.inline(F.transform(spans, with_text)))
+
+
 def _rotate(bits: Column, places: int) -> Column:
     return F.shiftleft(bits, places).bitwiseOR(F.shiftrightunsigned(bits, 64 - places))

@@ -1,6 +1,7 @@
 """Content-defined chunks of lines, and the removal of repeated ones, against a plain version."""
 
 import random
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -24,18 +25,27 @@ def plain_chunks(text):
     return ["\n".join(lines[first:end]) for first, end in zip([0, *ends], ends)]
 
 
+def plain_spans(text):
+    lines = text.split("\n")
+    chunk_ends = accumulate(chunk.count("\n") + 1 for chunk in plain_chunks(text))
+    gap_ends = [at + 1 for at, line in enumerate(lines) if line.strip()]
+    windows = [(first, first + 2) for first in range(len(lines) - 1)]
+    return sorted({*pairwise([0, *chunk_ends]), *pairwise([0, *gap_ends]), *windows})
+
+
 def plain_removal(rows):
     def order(row):
         return row[0] is None, row[0] or 0, signed(xxhash.xxh64_intdigest(row[1].encode(), 42))
 
     seen, remaining = set(), {}
     for row in sorted({row for row in rows if row[1] is not None}, key=order):
-        staying = []
-        for chunk in plain_chunks(row[1]):
-            if chunk not in seen or "\n" not in chunk or not chunk.strip():
-                staying.append(chunk)
+        lines, removed = row[1].split("\n"), set()
+        for first, end in plain_spans(row[1]):
+            chunk = "\n".join(lines[first:end])
+            if chunk in seen and "\n" in chunk and chunk.strip():
+                removed.update(range(first, end))
             seen.add(chunk)
-        remaining[row] = "\n".join(staying)
+        remaining[row] = "\n".join(line for at, line in enumerate(lines) if at not in removed)
     return [(row[0], remaining.get(row)) for row in rows]
 
 
@@ -65,6 +75,22 @@ def test_a_shifted_passage_is_removed_but_for_its_edges_and_a_copy_entirely(spar
     assert (result[8].row.text, result[8].removed_lines) == ("", list(range(61)))
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_passages_go_whole_whatever_surrounds_them(spark, min_lines):
+    passages = [numbered_lines(f"passage of {length}", length) for length in (1, 2, 3, 4, 5, 60)]
+    passages.append(["above a gap", "", "", " ", "", "", "", "below a gap"])
+    rows, expected = [], []
+    for passage in passages:
+        for copy in range(12):
+            doc_id = len(rows)
+            above, below = numbered_lines(f"above {doc_id}", copy % 4), numbered_lines(f"below {doc_id}", copy % 3)
+            staying = passage if copy == 0 or len(passage) < min_lines else []
+            rows.append((doc_id, "\n".join(above + passage + below)))
+            expected.append((doc_id, "\n".join(above + staying + below), len(passage) - len(staying)))
+    shortened = line_chunks.remove_repeated_chunks(documents(spark, rows), min_lines=min_lines)
+    assert_same_rows(shortened.select("row.doc_id", "row.text", F.size("removed_lines")), expected)
+
+
 def test_chunks_cover_the_text_and_have_the_length_that_the_horizon_sets(spark):
     text = "\n".join(numbered_lines("line", 2_000))
     chunks = line_chunks.cut_into_chunks(documents(spark, [(1, text)]), rolling_lines=3, horizon=3)
