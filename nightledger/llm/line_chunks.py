@@ -65,18 +65,20 @@ def slide_windows(docs: DataFrame, n_lines: int = MIN_LINES) -> DataFrame:
 def repeated_chunks(chunks: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """The key, ``first_line`` and ``n_lines`` of the chunks whose bytes equal those of an earlier one.
 
-    Chunks of fewer than ``min_lines`` lines, or of nothing but white space, never count as repeats.
+    Chunks of fewer than ``min_lines`` lines, or of nothing but white space, never count as repeats. Nor does a
+    window that overlaps its own first occurrence, as in a run of equal lines, since removing it would cut into that.
     """
     eligible = fence(chunks, "chunk").filter((F.col("n_lines") >= min_lines) & F.col("chunk").rlike(r"\S"))
     hashed = eligible.withColumn("chunk_hash", F.xxhash64("chunk"))
-    place = [*DOCUMENT_KEY, "first_line", "n_lines"]
+    place = [*DOCUMENT_KEY, "first_line", "n_lines", "chunk_hash"]
     with (
         materialized(hashed.groupBy("chunk_hash").count().filter("count > 1"), "repeated-hashes") as repeated,
         materialized(BloomFilter.of(repeated, ["chunk_hash"]).possible(hashed), "suspect-chunks") as suspects,
     ):
         originals = dedup_keep_first(suspects, ["chunk_hash", "chunk"], [*document_order(), "first_line"])
-        repeats = lacking_keys(suspects.select(*place).distinct(), originals, place, match_nulls=True)
-        return materialize(repeats, "repeated-chunks")
+        overlapping = originals.withColumn("first_line", F.explode(_line_numbers()))
+        repeats = lacking_keys(suspects.select(*place).distinct(), overlapping, place, match_nulls=True)
+        return materialize(repeats.drop("chunk_hash"), "repeated-chunks")
 
 
 def remove_repeated_chunks(
@@ -88,8 +90,9 @@ def remove_repeated_chunks(
     """One row per row of ``docs``: the whole ``row`` with its remaining text, ``n_lines`` and ``removed_lines``.
 
     A passage of at least ``min_lines`` lines is removed wherever it has occurred before, by document order and then
-    by line, whatever surrounds it and also within one text. The first occurrence of a line always stays.
-    ``removed_lines`` are the sorted numbers, from 0, of the lines that went.
+    by line, whatever surrounds it and also within one text. The first occurrence of a line always stays, and a long
+    run of equal lines keeps its first ``min_lines``. ``removed_lines`` are the sorted numbers, from 0, of the lines
+    that went.
 
     Null, empty and one-line texts stay as they are, and a text that is all repeats becomes empty. Long texts are
     cut like any other. Rows that agree in id and text are one document and do not empty each other. All other
@@ -97,8 +100,7 @@ def remove_repeated_chunks(
     """
     longer = cut_into_chunks(docs, rolling_lines, horizon).filter(F.col("n_lines") > min_lines)
     repeats = repeated_chunks(union_all([longer, slide_windows(docs, min_lines)]), min_lines)
-    numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list(numbers))))
+    removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list(_line_numbers()))))
     removals = repeats.groupBy(*DOCUMENT_KEY).agg(removed.alias("removed"))
     affected, others = BloomFilter.of(repeats, DOCUMENT_KEY).split(keyed_rows(docs))
     rows = union_all([lookup(affected, removals, DOCUMENT_KEY, "left", match_nulls=True), others])
@@ -113,6 +115,10 @@ def remove_repeated_chunks(
     )
 
 
+def _line_numbers() -> Column:
+    return F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
+
+
 def _span(first: Column, n_lines: Column) -> Column:
     return F.struct(first.alias("first_line"), n_lines.alias("n_lines"))
 

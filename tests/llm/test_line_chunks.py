@@ -37,14 +37,14 @@ def plain_removal(rows):
     def order(row):
         return row[0] is None, row[0] or 0, signed(xxhash.xxh64_intdigest(row[1].encode(), 42))
 
-    seen, remaining = set(), {}
+    seen, remaining = {}, {}
     for row in sorted({row for row in rows if row[1] is not None}, key=order):
         lines, removed = row[1].split("\n"), set()
         for first, end in plain_spans(row[1]):
             chunk = "\n".join(lines[first:end])
-            if chunk in seen and "\n" in chunk and chunk.strip():
+            first_row, first_end = seen.setdefault(chunk, (row, end))
+            if (first_row != row or first_end <= first) and "\n" in chunk and chunk.strip():
                 removed.update(range(first, end))
-            seen.add(chunk)
         remaining[row] = "\n".join(line for at, line in enumerate(lines) if at not in removed)
     return [(row[0], remaining.get(row)) for row in rows]
 
@@ -91,6 +91,20 @@ def test_passages_go_whole_whatever_surrounds_them(spark, min_lines):
     assert_same_rows(shortened.select("row.doc_id", "row.text", F.size("removed_lines")), expected)
 
 
+def test_a_run_of_equal_lines_keeps_only_its_first_passage(spark):
+    cases = [
+        (["top", *["again"] * 100, "bottom"], ["top", "again", "again", "bottom"]),
+        (["head", *["again"] * 101, "foot"], ["head", "foot"]),
+        (["three"] * 3, ["three"] * 3),
+        (["four"] * 4, ["four"] * 2),
+        (["tick", "tock"] * 50, ["tick", "tock"]),
+        (["above", *[""] * 100, "below"], ["above", *[""] * 100, "below"]),
+    ]
+    texts, expected = (["\n".join(lines) for lines in side] for side in zip(*cases))
+    shortened = line_chunks.remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert_same_rows(shortened.select("row.doc_id", "row.text"), list(enumerate(expected)))
+
+
 def test_chunks_cover_the_text_and_have_the_length_that_the_horizon_sets(spark):
     text = "\n".join(numbered_lines("line", 2_000))
     chunks = line_chunks.cut_into_chunks(documents(spark, [(1, text)]), rolling_lines=3, horizon=3)
