@@ -5,13 +5,14 @@ decides running prose and lists of links, but not headings, captions or short pa
 take the label of their nearest decided neighbours, since content and boilerplate both come in runs.
 
 What the markup says about a block, its zone, shifts the burden of proof: nothing in a menu or an advert is content,
-and in a paragraph or a marked article a lack of stop words alone condemns no block.
+and in a paragraph or a marked article a lack of stop words alone condemns no block. Text outside a marked article
+gets no support from it, but stays if it reads like prose by itself.
 """
 
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -90,10 +91,43 @@ def content_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     labels = [_judge_alone(block, rules) for block in blocks]
     for zones in ({ARTICLE, ARTICLE_HEAD}, {MAIN, ARTICLE, ARTICLE_HEAD}):
         if _holds_the_content(zones, blocks, labels):
-            marked = [(block, label) for block, label in zip(blocks, labels) if block.zone in zones]
-            body = [(block, label) for block, label in marked if (block.zone, label) != (ARTICLE_HEAD, BAD)]
-            return _judge_by_neighbours(body, beyond=GOOD)
-    return _judge_by_neighbours(list(zip(blocks, labels)), beyond=BAD)
+            good = _good_inside(zones, blocks, labels)
+            good += _good_outside(zones, blocks, sum(len(blocks[at].text) for at in good), rules)
+            break
+    else:
+        good = _judge_by_neighbours(blocks, _with_a_start(blocks, labels), beyond=BAD)
+    return [blocks[at].text for at in sorted(good)]
+
+
+def _good_inside(zones: set[str], blocks: list[Block], labels: list[str]) -> list[int]:
+    """The positions of the good blocks in the marked zones, whose ends count as good neighbours."""
+    marked = [at for at, block in enumerate(blocks) if block.zone in zones]
+    places = [at for at in marked if (blocks[at].zone, labels[at]) != (ARTICLE_HEAD, BAD)]
+    body = [blocks[at] for at in places]
+    started = _with_a_start(body, [labels[at] for at in places])
+    return [places[at] for at in _judge_by_neighbours(body, started, beyond=GOOD)]
+
+
+def _good_outside(zones: set[str], blocks: list[Block], marked_length: int, rules: BlockRules) -> list[int]:
+    """The positions of the other good blocks, which are judged as unmarked, with the marked ones as bad neighbours.
+
+    Likely blocks and paragraphs with no bad block between them are good if together they pass as prose or outweigh
+    the marked text.
+    """
+    plain = [block._replace(zone=PAGE) if block.zone == MAIN and MAIN not in zones else block for block in blocks]
+    labels = [BAD if block.zone in zones else _judge_alone(block, rules) for block in plain]
+    runs = [list(run) for bad, run in groupby(range(len(plain)), lambda at: labels[at] == BAD) if not bad]
+    for run in runs:
+        likely = [at for at in run if labels[at] == LIKELY or _is_plain_paragraph(plain[at])]
+        text = " ".join(plain[at].text for at in likely)
+        if len(text) < rules.long_length:
+            stands = len(text) > marked_length and any(labels[at] == LIKELY for at in likely)
+        else:
+            stands = len(text) > marked_length or _stop_density(text, rules) >= rules.high_stop_density
+        if stands:
+            for at in likely:
+                labels[at] = GOOD
+    return _judge_by_neighbours(plain, labels, beyond=BAD)
 
 
 def _judge_alone(block: Block, rules: BlockRules) -> str:
@@ -109,19 +143,35 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
         return BAD
     if length < rules.short_length:
         return SHORT
-    words = block.text.lower().split()
-    density = sum(word.strip(".,;:!?\"'()") in rules.stop_words for word in words) / len(words)
-    if length >= rules.long_length and (marked or density >= rules.high_stop_density):
+    density = _stop_density(block.text, rules)
+    plausible = block.tag == "p" or density >= rules.low_stop_density
+    if length >= rules.long_length and (density >= rules.high_stop_density or (marked and plausible)):
         return GOOD
-    return LIKELY if marked or block.tag == "p" or density >= rules.low_stop_density else BAD
+    return LIKELY if marked or plausible else BAD
+
+
+def _stop_density(text: str, rules: BlockRules) -> float:
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in rules.stop_words for word in words) / len(words)
+
+
+def _is_plain_paragraph(block: Block) -> bool:
+    return block.tag == "p" and not block.link_chars
+
+
+def _with_a_start(blocks: Sequence[Block], labels: list[str]) -> list[str]:
+    """Where no block is good, the longest likely one starts a run."""
+    if GOOD in labels or LIKELY not in labels:
+        return labels
+    start = max(range(len(labels)), key=lambda at: (labels[at] == LIKELY, len(blocks[at].text)))
+    return [*labels[:start], GOOD, *labels[start + 1 :]]
 
 
-def _judge_by_neighbours(judged: Sequence[tuple[Block, str]], beyond: str) -> list[str]:
-    """The second pass. ``beyond`` stands in for the neighbours before the first block and after the last.
+def _judge_by_neighbours(blocks: Sequence[Block], labels: list[str], beyond: str) -> list[int]:
+    """The second pass: the positions of the good blocks. ``beyond`` stands in for the neighbours at both ends.
 
     An undecided block between two good ones is good, and between two bad ones bad. At the edge of a good run it is
     good if it is likely, a paragraph without links, a heading that leads into the run, or inside a marked article.
-    On a page without any good block, the longest likely one starts a run.
     """
 
     def nearest(labels: Iterable[str]) -> list[str]:
@@ -130,20 +180,17 @@ def _judge_by_neighbours(judged: Sequence[tuple[Block, str]], beyond: str) -> li
     def neighbours(labels: list[str]) -> Iterable[tuple[str, str, str]]:
         return zip(nearest(labels), labels, reversed(nearest(reversed(labels))))
 
-    labels = [label for _, label in judged]
-    if GOOD not in labels and LIKELY in labels:
-        labels[max(range(len(labels)), key=lambda at: (labels[at] == LIKELY, len(judged[at][0].text)))] = GOOD
     labels = [own if own != LIKELY else GOOD if GOOD in (a, b) else BAD for a, own, b in neighbours(labels)]
 
     def inherits(block: Block, before: str, after: str) -> bool:
-        if block.zone != PAGE or (block.tag == "p" and not block.link_chars):
+        if block.zone != PAGE or _is_plain_paragraph(block):
             return GOOD in (before, after)
         return after == GOOD and (before == GOOD or block.tag in _HEADINGS)
 
     return [
-        block.text
-        for (block, _), (before, own, after) in zip(judged, neighbours(labels))
-        if own == GOOD or (own == SHORT and inherits(block, before, after))
+        at
+        for at, (before, own, after) in enumerate(neighbours(labels))
+        if own == GOOD or (own == SHORT and inherits(blocks[at], before, after))
     ]
 
 

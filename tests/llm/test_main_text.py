@@ -38,7 +38,23 @@ PAGES = {
         f"<p>{PROSE}</p><article><header><h1>Title</h1><p>By someone</p></header><p>{KEYWORDS}</p>{LINKS}"
         f'<p class=ad>Buy<p>Short.<div class="ad">Buy</div><p>Also short.<p hidden>Unseen</p>'
         f"<article><p>{PROSE}</article></article>",
-        ["Title", KEYWORDS, "Short.", "Also short."],
+        [PROSE, "Title", KEYWORDS, "Short.", "Also short."],
+    ),
+    "a long teaser does not replace the story": (
+        f"<article>{PROSE[:99]}</article>{LINKS}<h1>Title</h1><div>{PROSE}</div>",
+        [PROSE[:99], "Title", PROSE],
+    ),
+    "a teaser does not replace a story of short paragraphs": (
+        f"<article>{PROSE} {PROSE}</article>{LINKS}<p>{PROSE[:90]}<p>Yes.<p>{PROSE[:99]}<p>{PROSE[:90]}",
+        [f"{PROSE} {PROSE}", PROSE[:90], "Yes.", PROSE[:99], PROSE[:90]],
+    ),
+    "an article lends nothing to the blocks around it": (
+        f"<main><p>Log in</p><article>{PROSE}</article><p>{KEYWORDS}</p><div>{KEYWORDS * 3}</div></main>",
+        [PROSE],
+    ),
+    "stop words decide between the links of an article": (
+        f"<article>{LINKS}<div>{PROSE}</div>{LINKS}<div>{KEYWORDS * 3}</div>{LINKS}</article>",
+        [PROSE],
     ),
     "paragraphs without known stop words": (f"{LINKS}<p>{KEYWORDS}<p>{KEYWORDS}!{LINKS}", [KEYWORDS, f"{KEYWORDS}!"]),
     "a teaser is not the article": (f"<article>Next</article>{LINKS}<div>{PROSE}</div>", [PROSE]),
