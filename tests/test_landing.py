@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.records import column_for, columns_for, name_of
 from nightledger.schemas import SOURCE_FILE, SOURCE_PLACE
-from nightledger.sources.landing import discover_tables, landing_table
+from nightledger.sources.landing import discover_tables, landing_table, list_files
 from tests.compare import assert_same_rows, rows_of
 from tests.exports import ODD_TEXT, deliver
 
@@ -81,6 +81,23 @@ def test_one_large_damaged_file_is_read_by_many_tasks_without_a_shuffle(
         assert "Exchange" not in capsys.readouterr().out.partition("FileScan")[0]
 
 
+def test_small_files_share_the_tasks_that_list_and_read_them(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    context, count = spark.sparkContext, 40 * spark.sparkContext.defaultParallelism
+    landing = deliver(tmp_path, {f"{number} 5%+{{x}}/notes.csv": f"a\n{number}\n" for number in range(count)})
+    context.setLocalProperty("spark.jobGroup.id", "small-files")
+    try:
+        paths = [row.file_path for row in list_files(spark, landing, "notes").collect()]
+        records = records_of(spark, landing, "notes", only_files=paths)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(records, [(str(number), None) for number in range(count)])
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small-files"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= count / 4
+
+
 def test_a_file_without_a_usable_header_is_rescued_line_by_line(spark, tmp_path):
     landing = deliver(tmp_path, {"notes.csv": 'a,"b\n1,2"\n3,4\n'})
     assert records_of(spark, landing, "notes") == [('1,2"',), ("3,4",)]
