@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import run_together
+from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.dedup import dedup_keep_first
 from nightledger.operators.joins import lacking_keys, lookup
 from nightledger.operators.layout import shared
 from nightledger.operators.rules import as_double, drop_incomplete
 from nightledger.plans import kpis, silver
 from nightledger.sources.loads import Layout, LoadStore, once_per_load
+from nightledger.sources.scratch import materialized
 
 _DELIVERY = ("booking_id", "landed_at")
 _BOOKING_VALUES = silver.VERSION_ORDER[1:]
@@ -70,23 +72,29 @@ def extend_booking_history(store: LoadStore, load_id: int, raw_bookings: DataFra
 
     A delivery that only repeats the version before it is stored as well, without a number: a late row may yet come
     between the two and make it a version of its own.
+
+    The only row of a booking is its first version as it stands, so just the bookings with several rows are sorted.
     """
     identified = drop_incomplete(silver.clean_bookings(raw_bookings), ["booking_id"])
     offered = identified.select("booking_id", *silver.VERSION_ORDER).withColumns(
         {"version_no": F.lit(None).cast("int"), "valid_to": F.lit(None).cast("timestamp_ntz")}
     )
-    run_together(
-        store.spark,
-        [
-            lambda: store.merge("deliveries", _DELIVERY, offered, _number_versions, Layout.by_key("booking_id")),
-            lambda: store.append("quarantine", raw_bookings.filter("booking_id is null")),
-        ],
-    )
+    layout = Layout.by_key("booking_id")
+    nearby = store.history_in("deliveries", offered, layout, offered.select(layout.slot))
+    ids = offered.selectExpr("booking_id", "true as is_offered").union(nearby.selectExpr("booking_id", "false"))
+    recurring = ids.groupBy("booking_id").agg(F.expr("count(*) > 1 and any(is_offered) as recurs")).filter("recurs")
+    with materialized(recurring, "recurring-ids") as recurring:
+        amended, single = BloomFilter.of(recurring, ["booking_id"]).split(offered)
+        with materialized(amended, "amended-bookings") as amended:
+            stored = store.current_of_few("deliveries", _DELIVERY, amended, layout)
+            numbered = _number_versions(amended.unionByName(stored))
+            store.upsert("deliveries", _DELIVERY, single.fillna({"version_no": 1}).unionByName(numbered), layout)
+    store.append("quarantine", raw_bookings.filter("booking_id is null"))
 
 
 def stored_booking_history(store: LoadStore) -> DataFrame:
     """One row per version of a booking, valid from its delivery until the next version's, or still if that is null."""
-    versions = drop_incomplete(store.current("deliveries", _DELIVERY), ["version_no"])
+    versions = drop_incomplete(store.current_in_place("deliveries", _DELIVERY), ["version_no"])
     valid_from = F.col("landed_at").alias("valid_from")
     return versions.select("booking_id", "version_no", *_BOOKING_VALUES, valid_from, "valid_to")
 

@@ -16,6 +16,8 @@ RECORD_END = b"\r\n\r\n"
 
 _BATCH_BYTES = 8 << 20
 _GZIP_MARK = b"\x1f\x8b"
+# The highest level that takes a match without looking for a better one, which on prose costs much and saves little.
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 Headers = list[tuple[str, str]]
 
@@ -52,7 +54,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
     """Write the non-null values of ``record`` into a new folder, as one gzipped archive per task."""
     unterminated = F.substring("record", 1, F.length("record") - len(RECORD_END)).cast("string")
     present = records.filter(F.col("record").isNotNull()).select(unterminated)
-    present.write.text(folder, compression="gzip", lineSep=RECORD_END.decode())
+    present.write.options(**_QUICK_GZIP).text(folder, lineSep=RECORD_END.decode())
 
 
 def split_message(message: bytes) -> tuple[str, Headers, bytes]:

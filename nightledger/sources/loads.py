@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from nightledger.operators.bloom import BloomFilter
 from nightledger.operators.dedup import dedup_keep_first
 from nightledger.operators.joins import having_keys
 from nightledger.sources import files
@@ -121,6 +122,17 @@ class LoadStore:
             rows = having_keys(rows, only, keys[:1], match_nulls=True)
         return _plain(_latest(rows, keys) if len(self._folders(table, 0, self.next_version())) > 1 else rows)
 
+    def current_of_few(self, table: str, keys: Sequence[str], only: DataFrame, layout: Layout) -> DataFrame:
+        """:meth:`current` for a stored ``only`` with a small share of the keys. The other rows are not shuffled."""
+        rows = BloomFilter.of(only, keys[:1]).possible(self._committed(table, only, layout, only.select(layout.slot)))
+        return _plain(_latest(having_keys(rows, only, keys[:1], match_nulls=True), keys))
+
+    def current_in_place(self, table: str, keys: Sequence[str]) -> DataFrame:
+        """:meth:`current` for a large table. Only the rows that share their first key with another are shuffled."""
+        rows = self._committed(table, None)
+        rivals, settled = BloomFilter.of_repeated(rows, keys[:1]).split(rows)
+        return _plain(settled.unionByName(_latest(rivals, keys)))
+
     def merge(
         self,
         table: str,

@@ -49,6 +49,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Run an action and tell how many bytes it wrote to shuffles."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def measure(action: Callable[[], object]) -> int:
+        before = so_far()
+        action()
+        return so_far() - before
+
+    return measure
+
+
 @pytest.fixture
 def unusual_session(configure: Callable[[dict[str, str]], None]) -> None:
     configure(UNUSUAL_SETTINGS)

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zlib
 from itertools import product
 
@@ -147,3 +148,14 @@ def test_reading_piecewise_never_passes_over_broken_compression(spark, tmp_path)
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(response("cut", PAGE))[:-40])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_warc(spark, str(tmp_path), piecewise=True).collect()
+
+
+def test_archives_are_gzipped_at_a_quick_level(spark, tmp_path):
+    rng = random.Random(3)
+    words = [rng.randbytes(3).hex() for _ in range(300)]
+    record = response("long", " ".join(rng.choices(words, range(1, 301), k=50_000)).encode())
+    write_warc(spark.createDataFrame([(record,)], "record binary").coalesce(1), str(tmp_path / "out"))
+    (archive,) = [path.read_bytes() for path in (tmp_path / "out").glob("*.gz")]
+    assert gzip.decompress(archive) == record
+    quick, thorough = (len(gzip.compress(record, level)) for level in (3, 6))
+    assert abs(len(archive) - quick) < abs(len(archive) - thorough)

@@ -1,5 +1,6 @@
 """Tables kept load by load end up as a rebuild would leave them, in whatever order the loads come."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -68,6 +69,25 @@ def test_booking_history(store, awkward):
     assert_matches_sql(incremental.stored_booking_history(store), silver_sql.BOOKING_VERSIONS, awkward)
 
 
+def test_bookings_that_are_never_amended_are_shuffled_only_to_be_stored(spark, store, shuffled_bytes):
+    template = raw_frame(spark, "bookings", stay("b", None, None, landed_at=datetime(2024, 1, 1)))
+    made_up = spark.range(20_000).selectExpr("string(id) as booking_id", "sha2(string(id), 512) as notes")
+    first = made_up.crossJoin(F.broadcast(template.drop(*made_up.columns)))
+    amended = first.filter("booking_id like '%00'").withColumns(
+        {"notes": F.lit("amended"), "landed_at": F.expr("timestamp_ntz'2025'")}
+    )
+    versions = []
+
+    def load_and_read():
+        for load_id, rows in enumerate([first, amended]):
+            incremental.extend_booking_history(store, load_id, rows)
+        versions.extend(incremental.stored_booking_history(store).collect())
+
+    assert shuffled_bytes(load_and_read) < 2 * shuffled_bytes(first.repartition("booking_id").toArrow)
+    kinds = Counter((row.version_no, row.valid_to) for row in versions)
+    assert kinds == {(1, None): 19_801, (1, datetime(2025, 1, 1)): 199, (2, None): 199}
+
+
 def test_a_late_row_turns_a_repeat_into_a_version(spark, store):
     def apply(load_id, *deliveries):
         rows = [stay("b", None, None, status=status, landed_at=landed_at) for landed_at, status in deliveries]

@@ -2,8 +2,10 @@
 
 import csv
 import io
+import os
 import random
 from itertools import product
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +100,30 @@ def test_small_files_share_the_tasks_that_list_and_read_them(spark, tmp_path, co
     assert max(stage.numTasks for stage in stages if stage) <= count / 4
 
 
+def test_lines_are_read_in_place_and_not_from_a_copy(spark, tmp_path):
+    rng = random.Random(1)
+    content = as_csv([("a", "b"), ("two\nlines", ""), *[(rng.randbytes(50).hex(), "") for _ in range(5_000)]])
+    with landing_table(spark, deliver(tmp_path, {"notes.csv": content}), "notes") as rows:
+        assert rows.count() == 5_001
+        scratch = [urlparse(path).path for path in rows.inputFiles() if not path.endswith("notes.csv")]
+        assert sum(map(os.path.getsize, scratch)) < len(content) / 10
+
+
+def test_a_file_overwritten_during_its_load_fails_the_load(spark, tmp_path):
+    landing = deliver(tmp_path, {"notes.csv": "a,b\n1,2\n"})
+    with pytest.raises(OSError, match="changed while loading"), landing_table(spark, landing, "notes") as rows:
+        deliver(tmp_path, {"notes.csv": "b,a\n2,10\n"})
+        rows.collect()
+    assert records_of(spark, landing, "notes") == [("2", "10", None)]
+
+
+def test_other_splits_in_a_later_pass_fail_the_load(spark, tmp_path, configure):
+    with landing_table(spark, deliver(tmp_path, {"notes.csv": "a,b\n" + "1,2\n" * 500}), "notes") as rows:
+        configure({"spark.sql.files.maxPartitionBytes": "500"})
+        with pytest.raises(Exception, match="changed while loading"):
+            rows.collect()
+
+
 def test_a_file_without_a_usable_header_is_rescued_line_by_line(spark, tmp_path):
     landing = deliver(tmp_path, {"notes.csv": 'a,"b\n1,2"\n3,4\n'})
     assert records_of(spark, landing, "notes") == [('1,2"',), ("3,4",)]

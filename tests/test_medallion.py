@@ -13,7 +13,7 @@ from nightledger import cli
 from nightledger.jobs import arrivals, erasure, layers, medallion
 from nightledger.jobs.export import export_kpis
 from nightledger.models.fitted import FittedModel
-from nightledger.schemas import BRONZE, GOLD, SILVER
+from nightledger.schemas import BRONZE, GOLD, SILVER, SOURCE_FILE
 from nightledger.sources import files
 from nightledger.sources.csv_lake import CsvLake
 from nightledger.sources.warehouse import Warehouse
@@ -177,6 +177,16 @@ def test_reloading_takes_every_csv_and_stamps_it_with_the_start_of_the_run(wareh
     assert warehouse.read(BRONZE, "hotels").isEmpty()
 
 
+def test_reloaded_rows_do_not_repeat_the_path_of_the_landing_folder(spark, tmp_path):
+    lake = CsvLake(spark, str(tmp_path / "lake"))
+    drops = {"2/customers.csv": CUSTOMERS + "c,Later,,\n", "1/customers.csv": CUSTOMERS + "\nc,First,,\n"}
+    layers.reload_bronze(lake, deliver(tmp_path / "night exports", drops))
+    sources = lake.read(BRONZE, "customers").select(SOURCE_FILE)
+    assert_same_rows(sources, [("1/customers.csv",), ("2/customers.csv",)])
+    layers.refresh_silver(lake, ["customers"])
+    assert rows_of(lake.read(SILVER, "customers").select("first_name")) == [("First",)]
+
+
 def test_export_is_ordered_across_files_and_leaves_an_empty_kpi_alone(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lake, folder = CsvLake(spark, str(tmp_path)), tmp_path / "gold/kpi_customer_value"

@@ -5,6 +5,7 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -70,6 +71,22 @@ def test_writing_a_table_replaces_rows_schema_and_description(spark, warehouse):
     assert spark.catalog.getTable(warehouse.table(GOLD, "kpi")).description == "It's \\ after"
 
 
+def test_tables_loads_and_rewrites_are_stored_compactly(spark, warehouse, tmp_path):
+    def size(table):
+        return sum(Path(urlparse(path).path).stat().st_size for path in table.inputFiles())
+
+    rows = spark.range(20_000, numPartitions=1).selectExpr("format_string('B%010d', id * 7919 % 100003) as id")
+    rows.write.parquet(str(tmp_path / "plain"))
+    warehouse.write(GOLD, "written", rows, "Ids")
+    for name in ("loaded", "rewritten"):
+        warehouse.prepare_for_loads(GOLD, name, rows.schema, "Ids")
+        warehouse.append_load(GOLD, name, 0, rows)
+    warehouse.rewrite(GOLD, "rewritten", lambda stored: stored, 0)
+    for name in ("written", "loaded", "rewritten"):
+        assert_same_rows(warehouse.read(GOLD, name).select("id"), rows)
+        assert size(warehouse.read(GOLD, name)) < 0.7 * size(spark.read.parquet(str(tmp_path / "plain")))
+
+
 def test_loads_replace_themselves_and_outlive_the_catalog(spark, warehouse):
     first, wider = spark.sql("SELECT 'a' AS id"), spark.sql("SELECT 'b' AS id, 'new' AS extra")
     warehouse.prepare_for_loads(BRONZE, "rooms", first.schema, "Rooms")
