@@ -2,6 +2,7 @@
 
 import pytest
 
+from nightledger.operators.overlaps import overlap_self_join, starts_within
 from nightledger.plans import kpis, silver
 from tests.compare import assert_same_rows
 
@@ -15,6 +16,7 @@ def bookings(spark):
         "timestamp_ntz'2024-01-01' + make_dt_interval(0, int(id)) as checkin_date",
         "timestamp_ntz'2024-01-03' + make_dt_interval(0, int(id)) as checkout_date",
         "cast(id % 997 as decimal(18,2)) as total_amount",
+        "'confirmed' as status",
     )
 
 
@@ -31,3 +33,22 @@ def test_stays_are_shuffled_once_under_a_low_broadcast_threshold(bookings, confi
     configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
     once = shuffled_bytes(kpis.dated_stays(bookings).repartition("room_id").toArrow)
     assert shuffled_bytes(lambda: kpis.contested_stays(bookings).collect()) < 1.6 * once
+
+
+def test_stays_that_overlap_few_others_are_paired_with_one_shuffle(bookings, shuffled_bytes):
+    stays = kpis.dated_stays(bookings.withColumn("room_id", bookings.hotel_id))
+    once = shuffled_bytes(stays.repartition("room_id").toArrow)
+    assert shuffled_bytes(lambda: overlap_self_join(stays, kpis.STAY).toArrow()) < 1.3 * once
+
+
+@pytest.mark.parametrize("hot_rooms", ["false", "room_id = 0"], ids=["ordinary", "hot"])
+def test_neighbours_and_the_grid_together_find_each_pair_once(spark, monkeypatch, hot_rooms):
+    monkeypatch.setattr("nightledger.operators.overlaps.hot_keys", lambda rows, keys: rows.filter(hot_rooms))
+    stays = spark.range(600).selectExpr(
+        "id % 3 as room_id",
+        "id % 90 as booking_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(int(id * id % 101)) as checkin_date",
+        "checkin_date + make_dt_interval(int(id % 17)) as checkout_date",
+    )
+    together, grid_alone = overlap_self_join(stays, kpis.STAY), starts_within(stays, stays, kpis.STAY)
+    assert_same_rows(together.selectExpr("to_json(struct(*))"), grid_alone.selectExpr("to_json(struct(*))"))
