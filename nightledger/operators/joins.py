@@ -5,8 +5,8 @@ threshold; otherwise it shuffles both, and adaptive execution splits the oversiz
 
 It does so only if the join has shuffles of its own, which it would share with a grouping by the same key just
 before or after it. So these joins match on a hash of the keys as well as on the keys, which no grouping does.
-Sorting by that hash is also quicker than sorting ids that all begin alike. It travels with every row and cannot be
-compressed, so it is kept short.
+Sorting by that hash is also quicker than sorting ids that all begin alike. It stands only in the condition: as a
+column it would travel with every row, and cannot be compressed.
 """
 
 from collections.abc import Iterable, Sequence
@@ -17,13 +17,6 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import quote_name
 
-_HASH_MASK = 0xFFFF
-
-
-def short_hash(keys: Sequence[str]) -> str:
-    """A 16-bit hash of the keys in SQL, to partition and sort by ahead of the keys themselves."""
-    return f"xxhash64({', '.join(map(quote_name, keys))}) & {_HASH_MASK}"
-
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
@@ -54,8 +47,7 @@ def _join(
     if any(facts.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {', '.join(keys)} need the same types on both sides, or their hashes differ.")
     names, aliases = [quote_name(key) for key in keys], [f"_key_{number}" for number in range(len(keys))]
-    hashed, equals = short_hash(keys), "<=>" if match_nulls else "="
-    left = facts.selectExpr("*", f"{hashed} as _hash")
-    right = table.selectExpr(f"{hashed} as _key_hash", *map("{} as {}".format, names, aliases), *map(quote_name, added))
-    matches = ["_hash = _key_hash", *[f"{name} {equals} {alias}" for name, alias in zip(names, aliases)]]
-    return left.join(right, F.expr(" and ".join(matches)), how).drop("_hash", "_key_hash", *aliases)
+    right = table.selectExpr(*map("{} as {}".format, names, aliases), *map(quote_name, added))
+    same_hash, equals = f"xxhash64({', '.join(names)}) = xxhash64({', '.join(aliases)})", "<=>" if match_nulls else "="
+    matches = [same_hash, *[f"{name} {equals} {alias}" for name, alias in zip(names, aliases)]]
+    return facts.join(right, F.expr(" and ".join(matches)), how).drop(*aliases)
