@@ -176,10 +176,11 @@ class LoadStore:
 
     def _save(self, rows: DataFrame, folder: str, layout: Layout | None) -> None:
         if layout is None:
-            rows.write.parquet(folder, mode="overwrite")
+            rows.write.options(**files.COMPACT_PARQUET).parquet(folder, mode="overwrite")
             return
         placed = layout.place(rows)
-        placed.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=_PART)
+        writer = placed.write.options(**files.COMPACT_PARQUET, partitionOverwriteMode="static")
+        writer.parquet(folder, mode="overwrite", partitionBy=_PART)
         if not files.matches_any(self.spark, f"{folder}/{_PART}=*"):
             placed.drop(_PART).limit(0).write.parquet(f"{folder}/{_PART}=0")
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,15 @@ def test_tables_loads_and_rewrites_are_stored_compactly(spark, warehouse, tmp_pa
         assert size(warehouse.read(GOLD, name)) < 0.7 * size(spark.read.parquet(str(tmp_path / "plain")))
 
 
+@pytest.mark.parametrize("by_key", [False, True])
+def test_a_load_store_keeps_its_rows_compactly(spark, store, by_key):
+    rows = spark.range(1_000).selectExpr("format_string('B%010d', id) as id")
+    stored = store.append("ids", rows, Layout.by_key("id") if by_key else None)
+    assert_same_rows(stored, rows)
+    footers = [pq.read_metadata(urlparse(path).path) for path in stored.inputFiles()]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_loads_replace_themselves_and_outlive_the_catalog(spark, warehouse):
     first, wider = spark.sql("SELECT 'a' AS id"), spark.sql("SELECT 'b' AS id, 'new' AS extra")
     warehouse.prepare_for_loads(BRONZE, "rooms", first.schema, "Rooms")
